@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import first_midnight_from
 from tillhouse.ingest.updates import PRODUCT_UPDATE_COLUMNS, UPDATE_ORDER
-from tillhouse.model import PRODUCT_UPDATES
 from tillhouse.operators.ordering import Groups
 from tillhouse.operators.relational import latest_per_key
 from tillhouse.operators.staging import stage
@@ -17,6 +16,7 @@ from tillhouse.sources.warehouse import Warehouse
 STATUS_HISTORY = "pedido_status_historico"
 PRICE_HISTORY = "produto_preco_historico"
 PRODUCT_DIMENSION = "dim_produto"
+MERGED_UPDATES = "dim_produto_alteracoes"
 
 PRODUCT_KEY = "id_produto_trusted"
 PRODUCT_ATTRIBUTES = (*PRODUCT_UPDATE_COLUMNS, "preco_sugerido")
@@ -88,7 +88,7 @@ def merge_product_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame
     makes the second start a version after all. So the updates are kept, and the products that
     the new ones touch are rebuilt from them. Versions that survive keep their ids.
     """
-    log, dimension = warehouse.trusted(PRODUCT_UPDATES.name), warehouse.refined(PRODUCT_DIMENSION)
+    log, dimension = warehouse.refined(MERGED_UPDATES), warehouse.refined(PRODUCT_DIMENSION)
     arrived = log.append(updates)
     if not dimension.exists():
         return dimension.replace(product_versions(log.read())).read()

@@ -1,13 +1,14 @@
-"""The CSV dialect of the deliveries, as column expressions.
+"""The CSV dialect of the deliveries, as Spark SQL expressions.
 
-Spark's own CSV functions repair broken quoting in silence, bind cells by position and cut 2.5
-to 2. A load must refuse the first, follow each file's header and round the last.
+Spark's own CSV functions repair broken quoting in silence, bind cells by position and refuse
+2.0 as an integer. A load must refuse the first, follow each file's header and accept the last.
+
+The functions take and return SQL text. Parsing a table needs hundreds of expression nodes, and
+building them as columns would cost several calls into the JVM for each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.model import HEADER_ALIASES, Field
@@ -33,65 +34,80 @@ _JSON_TOKENS = (
     r"|true|false|null)*+\z"
 )
 
+_QUOTE = "'\"'"
+
+
+def literal(value: str | bool) -> str:
+    if isinstance(value, bool):
+        return str(value)
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def matches(text: str, pattern: str) -> str:
+    return f"({text} RLIKE r'{pattern}')"
+
 
-def is_well_formed(record: Column) -> Column:
+def is_well_formed(record: str) -> str:
     """Whether every cell is either wholly quoted or free of quotes, commas and line breaks."""
-    return _is_plain(record) | record.rlike(_RECORD)
+    special = " OR ".join(f"contains({record}, {character})" for character in (_QUOTE, "chr(10)", "chr(13)"))
+    return f"(NOT ({special}) OR {matches(record, _RECORD)})"
 
 
-def ends_inside_quotes(text: Column) -> Column:
+def ends_inside_quotes(text: str) -> str:
     """Whether ``text`` is the well-formed start of a record whose last cell is still open."""
-    return text.rlike(_UNFINISHED_RECORD)
+    return matches(text, _UNFINISHED_RECORD)
 
 
-def split_cells(record: Column) -> Column:
-    """The cells of a well-formed record, with their quotes still on."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"))
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+def continuing_a_cell(line: str) -> str:
+    """``line`` as it reads when it starts inside a quoted cell."""
+    return f"concat({_QUOTE}, {line})"
 
 
-def column_position(header_cells: Column, name: str) -> Column:
-    """Where a header first mentions the column ``name`` or an alias of it, from 1; null if nowhere."""
-    names = [name, *(alias for alias, column in HEADER_ALIASES.items() if column == name)]
-    spellings = [spelling for known in names for spelling in (known, f'"{known}"')]
-    return F.least(*(F.nullifzero(F.array_position(header_cells, spelling)) for spelling in spellings)).cast("int")
+def header_names(header: str) -> str:
+    """The array of the column names in a well-formed header, with aliases resolved."""
+    aliases = " ".join(f"WHEN {literal(alias)} THEN {literal(name)}" for alias, name in HEADER_ALIASES.items())
+    return f"transform({_split(header)}, name -> CASE name {aliases} ELSE name END)"
 
 
-def cell_text(cell: Column) -> Column:
-    """What a cell says: its text without the quoting, or null for a null marker."""
-    markers = [*NULL_CELLS, *(f'"{marker}"' for marker in NULL_CELLS)]
-    unquoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin(markers), None).when(cell.startswith('"'), unquoted).otherwise(cell)
+def cell_texts(record: str) -> str:
+    """The array of what a well-formed record's cells say, with null for a null marker."""
+    return f"transform({_split(record)}, text -> if(text IN ({', '.join(map(literal, NULL_CELLS))}), NULL, text))"
 
 
-def typed_value(text: Column, field: Field) -> Column:
+def typed_value(text: str, field: Field) -> str:
     """``text`` as a value of ``field``, or null if it doesn't fit the field's type or length."""
+    sql_type = field.type.simpleString()
     if isinstance(field.type, T.DecimalType):
-        return F.when(text.rlike(_NUMBER), text.try_cast(field.type))
+        return f"if({matches(text, _NUMBER)}, try_cast({text} AS {sql_type}), NULL)"
     if isinstance(field.type, T.IntegralType):
         # A cast to decimal rounds halves away from zero, where one to an integer refuses any fraction.
-        return F.when(text.rlike(_NUMBER), text.try_cast(T.DecimalType(19, 0)).try_cast(field.type))
+        whole = f"if(contains({text}, '.'), string(try_cast({text} AS decimal(19, 0))), {text})"
+        return f"if({matches(text, _NUMBER)}, try_cast({whole} AS {sql_type}), NULL)"
     if isinstance(field.type, T.DateType):
-        return F.when(text.rlike(_DAY), text.try_cast(field.type))
+        return f"if({matches(text, _DAY)}, try_cast({text} AS date), NULL)"
     if not isinstance(field.type, T.StringType):
-        return text.try_cast(field.type)
+        return f"try_cast({text} AS {sql_type})"
     if field.json:
-        return F.when(is_json(text), text)
-    kept = F.rtrim(text) if field.padded else text
-    return kept if field.length is None else F.when(F.length(kept) <= field.length, kept)
+        return f"if({is_json(text)}, {text}, NULL)"
+    kept = f"rtrim({text})" if field.padded else text
+    return kept if field.length is None else f"if(length({kept}) <= {field.length}, {kept}, NULL)"
 
 
-def is_json(text: Column) -> Column:
+def is_json(text: str) -> str:
     """Whether ``text`` is exactly one well-formed JSON value.
 
     Spark's JSON functions take single quotes, ignore whatever follows the first value, or refuse
     repeated keys. So a pattern checks the tokens, and two arrays around the text check the
     structure: a text that closed the bracket early would give both the same length.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return text.rlike(_JSON_TOKENS) & alone.eqNullSafe(1) & followed.eqNullSafe(2)
+    alone = f"json_array_length(concat('[', {text}, ']'))"
+    followed = f"json_array_length(concat('[', {text}, ',0]'))"
+    return f"({matches(text, _JSON_TOKENS)} AND {alone} <=> 1 AND {followed} <=> 2)"
 
 
-def _is_plain(record: Column) -> Column:
-    return ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+def _split(record: str) -> str:
+    """The cells of a well-formed record, without their quoting."""
+    cells = f"regexp_extract_all(concat(',', {record}), r',({_CELL})')"
+    unquoted = f"replace(substring(cell, 2, length(cell) - 2), repeat({_QUOTE}, 2), {_QUOTE})"
+    slowly = f"transform({cells}, cell -> if(startswith(cell, {_QUOTE}), {unquoted}, cell))"
+    return f"if(contains({record}, {_QUOTE}), {slowly}, split({record}, ','))"

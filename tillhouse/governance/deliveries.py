@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import percentage
 from tillhouse.ingest.loader import DELIVERED_TABLES
-from tillhouse.ingest.records import REASON, parse_records
+from tillhouse.ingest.records import REASON, record_faults
 from tillhouse.model import HOLIDAYS, PERIOD_TARGETS, TableSpec
-from tillhouse.operators.relational import union_all
 from tillhouse.operators.staging import stage
 from tillhouse.sources.warehouse import Warehouse
 
@@ -24,20 +23,11 @@ _KEY = ["dia", "tabela"]
 
 def delivery_metrics(deliveries: DataFrame, specs: Sequence[TableSpec] = MONITORED_TABLES) -> DataFrame:
     """Per day of arrival and table: files, records, bytes, and the records that are faulty in themselves."""
-    records = union_all(
-        parse_records(deliveries, spec).select(
-            F.col("recebido_em").cast("date").alias("dia"),
-            F.lit(spec.delivered_as).alias("tabela"),
-            "arquivo",
-            F.octet_length("registro").alias("bytes"),
-            REASON,
-        )
-        for spec in specs
-    )
-    return records.groupBy(*_KEY).agg(
+    day = F.col("recebido_em").cast("date").alias("dia")
+    return record_faults(deliveries, specs).groupBy(day, "tabela").agg(
         F.count_distinct("arquivo").alias("qtd_arquivos"),
         F.count("*").alias("qtd_lidos"),
-        F.sum("bytes").alias("qtd_bytes"),
+        F.sum(F.octet_length("registro")).alias("qtd_bytes"),
         F.count(REASON).alias("qtd_invalidos"),
         percentage(F.count(REASON), F.count("*")).alias("pct_erro"),
     )

@@ -43,6 +43,9 @@ DELIVERED_TABLES = (
     model.BRANDS, model.PRODUCTS, model.CALENDAR, model.CUSTOMERS, model.ORDERS, model.LINES, model.MONTHLY_TARGETS
 )
 
+# Those, and the ones that are delivered only now and then.
+LOADABLE_TABLES = (*DELIVERED_TABLES, model.CATEGORIES, model.PLACES, model.PSEUDONYMS)
+
 # A file sent again under the same name is a new delivery, and its records are judged again.
 _FILE = ["tabela", "arquivo", "recebido_em"]
 

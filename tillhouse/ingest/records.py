@@ -6,11 +6,12 @@ its origin. Parsing needs nothing else, so it runs in the scan, without a shuffl
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import cell_text, column_position, is_well_formed, split_cells, typed_value
-from tillhouse.functions.logic import any_of
+from tillhouse.functions import csv_text
 from tillhouse.model import Field, TableSpec
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.relational import latest_per_key
@@ -39,28 +40,18 @@ def parse_records(deliveries: DataFrame, spec: TableSpec) -> DataFrame:
     Cells are bound by header name. A column that the header lacks takes its default, whereas
     a null or missing cell stays null.
     """
-    records = deliveries.where(F.col("tabela") == spec.delivered_as).withColumnRenamed("id", RECORD_ID)
-    header, record = F.col("cabecalho"), F.col("registro")
-    header_cells, cells = F.col("_header_cells"), F.col("_cells")
-    fields = spec.fields
-
-    split = records.select(*ORIGIN, split_cells(header).alias("_header_cells"), split_cells(record).alias("_cells"))
-    located = split.withColumns({_position(f): column_position(header_cells, f.name) for f in fields})
-    bound = located.withColumns({_cell(f): F.try_element_at(cells, F.col(_position(f))) for f in fields})
-    read = bound.withColumns({_cell(f): cell_text(F.col(_cell(f))) for f in fields})
-    typed = read.withColumns({f.name: _value(f) for f in fields})
-
-    broken = ~is_well_formed(header) | ~is_well_formed(record) | (F.size(cells) > F.size(header_cells))
-    reason = (
-        F.when(broken, BAD_FORMAT)
-        .when(any_of(F.col(_cell(f)).isNotNull() & F.col(f.name).isNull() for f in fields), BAD_TYPE)
-        .when(any_of(_is_missing(f) for f in fields if f.required), MISSING_VALUE)
-        .when(any_of(_failed_checks(fields)), FAILED_CHECK)
-    )
+    values = [f"{value} AS {name}" for value, name in zip(_values(spec), spec.field_names)]
+    typed = _bind_cells(deliveries, [spec]).selectExpr("*", *values)
     # Unpacking through a generator stops later filters from being pushed into the parsing,
     # which would repeat the splitting of the record for every column that they mention.
-    parsed = F.struct(*spec.field_names, reason.alias(REASON))
-    return typed.select(*ORIGIN, F.inline(F.array(parsed)))
+    row = ", ".join([*spec.field_names, f"{_reason(spec, spec.field_names)} AS {REASON}"])
+    return typed.selectExpr(*ORIGIN, f"inline(array(struct({row})))")
+
+
+def record_faults(deliveries: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """The origin, ``tabela`` and `REASON` of the records for any of ``specs``, from one scan."""
+    reasons = " ".join(f"WHEN '{spec.delivered_as}' THEN {_reason(spec, _values(spec))}" for spec in specs)
+    return _bind_cells(deliveries, specs).selectExpr(*ORIGIN, "tabela", f"CASE tabela {reasons} END AS {REASON}")
 
 
 def corrected_rows(deliveries: DataFrame, spec: TableSpec) -> DataFrame:
@@ -80,24 +71,51 @@ def assign_serial_keys(parsed: DataFrame, stored: DataFrame, column: str) -> Dat
     return number_rows(valid.where(F.col(column).isNull()), [RECORD_ID], column, start=max(highest or 0, 0) + 1)
 
 
-def _position(field: Field) -> str:
-    return f"_position_{field.name}"
-
-
-def _cell(field: Field) -> str:
-    return f"_cell_{field.name}"
+def _bind_cells(deliveries: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """The records for ``specs`` with two arrays in the order of their table's fields.
 
-
-def _value(field: Field) -> Column:
-    value = typed_value(F.col(_cell(field)), field)
-    return value if field.default is None else F.when(F.col(_position(field)).isNull(), field.default).otherwise(value)
-
-
-def _is_missing(field: Field) -> Column:
-    is_null = F.col(field.name).isNull()
-    return is_null & F.col(_position(field)).isNotNull() if field.serial else is_null
+    ``_positions`` says where the header first mentions each field, from 1, or is 0. ``_texts`` holds those cells.
+    """
+    fields = " ".join(
+        f"WHEN '{spec.delivered_as}' THEN array({', '.join(map(csv_text.literal, spec.field_names))})" for spec in specs
+    )
+    well_formed = " AND ".join(map(csv_text.is_well_formed, ("cabecalho", "registro")))
+    return (
+        deliveries.where(F.col("tabela").isin([spec.delivered_as for spec in specs]))
+        .withColumnRenamed("id", RECORD_ID)
+        .selectExpr("*", f"{csv_text.header_names('cabecalho')} AS _header", f"{csv_text.cell_texts('registro')} AS _cells")
+        .selectExpr(
+            "*",
+            f"transform(CASE tabela {fields} END, field -> int(array_position(_header, field))) AS _positions",
+            f"NOT ({well_formed}) OR size(_cells) > size(_header) AS _broken",
+        )
+        .selectExpr("*", "transform(_positions, place -> get(_cells, place - 1)) AS _texts")
+    )
 
 
-def _failed_checks(fields: tuple[Field, ...]) -> list[Column]:
-    patterns = [~F.col(f.name).rlike(f.pattern) for f in fields if f.pattern]
-    return patterns + [~F.col(f.name).between(*f.bounds) for f in fields if f.bounds]
+def _values(spec: TableSpec) -> list[str]:
+    """The SQL for each field's typed value."""
+    values = []
+    for index, field in enumerate(spec.fields):
+        value = csv_text.typed_value(f"get(_texts, {index})", field)
+        if field.default is not None:
+            value = f"if(get(_positions, {index}) = 0, {csv_text.literal(field.default)}, {value})"
+        values.append(value)
+    return values
+
+
+def _reason(spec: TableSpec, values: Sequence[str]) -> str:
+    """The SQL for a record's first fault, given that for its typed ``values``."""
+    faults = {BAD_FORMAT: ["_broken"], BAD_TYPE: [], MISSING_VALUE: [], FAILED_CHECK: []}
+    for index, (field, value) in enumerate(zip(spec.fields, values)):
+        text, in_header = f"get(_texts, {index})", f"get(_positions, {index}) > 0"
+        faults[BAD_TYPE].append(f"{text} IS NOT NULL AND {value} IS NULL")
+        if field.required:
+            filled_if_absent = field.serial or field.default is not None
+            faults[MISSING_VALUE].append(f"{text} IS NULL AND {in_header}" if filled_if_absent else f"{text} IS NULL")
+        if field.pattern:
+            faults[FAILED_CHECK].append(f"NOT {csv_text.matches(value, field.pattern)}")
+        if field.bounds:
+            faults[FAILED_CHECK].append(f"{value} NOT BETWEEN {field.bounds[0]} AND {field.bounds[1]}")
+    branches = [f"WHEN {' OR '.join(tests)} THEN '{reason}'" for reason, tests in faults.items() if tests]
+    return f"CASE {' '.join(branches)} END"

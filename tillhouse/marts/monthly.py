@@ -212,9 +212,11 @@ def _order_figures(sales: Sales, keys: Sequence[str], revenue: Revenue, count_br
     Orders are counted in the order table and products by grouping on them. Counting both as
     distinct values of one join would send every line through the shuffle once per count.
     """
-    term = _revenue_term(revenue)
+    term, by_value = _revenue_term(revenue), revenue is Revenue.LINE_VALUE
+    order_columns = [*keys, "status"] if by_value else [*keys, "status", "vlr_total"]
+    line_columns = ["qtd_produto", "vlr_unitario"] if by_value else ["qtd_produto"]
     per_product = (
-        sales.live_lines_or_order(*dict.fromkeys([*keys, "qtd_produto", *_revenue_columns(revenue)]))
+        sales.live_lines_or_order(*order_columns, *line_columns)
         .groupBy(order_month(), *keys, "id_produto")
         .agg(F.sum(term).alias("valor"), F.count(term).alias("parcelas"), F.sum("qtd_produto").alias("qtd"))
     )
@@ -233,8 +235,7 @@ def _order_figures(sales: Sales, keys: Sequence[str], revenue: Revenue, count_br
     order_figures = [F.count("*").alias("qtd_pedidos"), F.count_if(is_cancelled()).alias("qtd_cancelamentos")]
     if once_per_order:
         order_figures.append(F.sum("vlr_total").alias("valor_pedidos"))
-    orders = sales.orders(*keys, "status", *(["vlr_total"] if once_per_order else []))
-    of_orders = orders.groupBy(order_month(), *keys).agg(*order_figures)
+    of_orders = sales.orders(*order_columns).groupBy(order_month(), *keys).agg(*order_figures)
 
     total = "valor_pedidos" if once_per_order else "valor_linhas"
     tickets = "parcelas" if revenue is Revenue.PER_LINE_TOTAL else "qtd_pedidos"

@@ -325,8 +325,8 @@ DELIVERIES = TableSpec(
     layer=RESTRICTED,
 )
 
-# The tables that a folder of existing data provides, and all those that a warehouse holds.
+# The business's own tables, and all those that a warehouse holds from its start.
 BASE_TABLES = (BRANDS, CATEGORIES, PLACES, CALENDAR, PRODUCTS, CUSTOMERS, ORDERS, LINES, MONTHLY_TARGETS)
-WAREHOUSE_TABLES = (*BASE_TABLES, PSEUDONYMS)
+WAREHOUSE_TABLES = (*BASE_TABLES, PSEUDONYMS, ORDER_UPDATES, PRODUCT_UPDATES)
 
-SPECS = {spec.name: spec for spec in (*WAREHOUSE_TABLES, ORDER_UPDATES, PRODUCT_UPDATES, DELIVERIES)}
+SPECS = {spec.name: spec for spec in (*WAREHOUSE_TABLES, DELIVERIES)}

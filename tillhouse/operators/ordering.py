@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.relational import join_groups
 from tillhouse.operators.staging import stage
 from tillhouse.sources.literal import literal_rows
 
@@ -97,7 +96,7 @@ class Groups:
 
         def joined(rows: DataFrame) -> DataFrame:
             totals = rows.groupBy(self.key).agg(*(total.alias(name) for name, total in aggregates.items()))
-            return join_groups(rows, totals, [self.key])
+            return rows.join(stage(totals), self.key)
 
         return self._each(windowed, joined)
 

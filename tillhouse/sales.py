@@ -81,7 +81,8 @@ class Sales:
 
     def orders(self, *columns: str, where: Column | None = None) -> DataFrame:
         """Each order once."""
-        stored = self.tables["pedido"]
+        # Spark adds this filter under inner joins. Having it everywhere lets all uses share one shuffle.
+        stored = self.tables["pedido"].where(F.col("id").isNotNull())
         chosen = stored if where is None else stored.where(where)
         return chosen.select(F.col("id").alias("id_pedido"), "data", *columns).distinct()
 

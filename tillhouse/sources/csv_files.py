@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import or_zero
-from tillhouse.functions.csv_text import ends_inside_quotes, is_well_formed
+from tillhouse.functions.csv_text import continuing_a_cell, ends_inside_quotes, is_well_formed
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.relational import join_groups, union_all
 
@@ -53,8 +53,8 @@ def _read_lines(spark: SparkSession, folder: str, tables: Iterable[str]) -> Data
     path, line = F.col("_metadata.file_path"), F.col("value")
     modified = F.timestamp_add("MICROSECOND", F.unix_micros("_metadata.file_modification_time"), _epoch())
     quoted = line.contains('"')
-    opens = quoted & ends_inside_quotes(line)
-    stays_open = ~quoted | ends_inside_quotes(F.concat(F.lit('"'), line))
+    opens = quoted & F.expr(ends_inside_quotes("value"))
+    stays_open = ~quoted | F.expr(ends_inside_quotes(continuing_a_cell("value")))
     return files.where(_table_of(path, tables).isNotNull()).select(
         path.alias("arquivo"),
         _table_of(path, tables).alias("tabela"),
@@ -133,8 +133,9 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     record, text = ["arquivo", "start"], F.col("registro")
     continues = F.col("start") < F.col("linha")
     spans_lines = continues | (F.col("flips") == 1)
-    closes = continues & is_well_formed(F.concat(F.lit('"'), _without_final_return(text)))
-    closed = lines.where(closes).select(*record, F.lit(True).alias("closed"))
+    continuations = lines.where(continues).withColumn("registro", _without_final_return(text))
+    closers = continuations.where(is_well_formed(continuing_a_cell("registro")))
+    closed = closers.select(*record, F.lit(True).alias("closed"))
     pieces = join_groups(lines.where(spans_lines), closed, record, "left")
     joined = pieces.where(F.col("closed")).groupBy(*record).agg(
         F.min_by(F.struct(*_ORIGIN), "linha").alias("first"),

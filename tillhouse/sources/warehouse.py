@@ -86,6 +86,10 @@ class StoredTable:
         """How many changes the table has had."""
         return self._manifest().version
 
+    @property
+    def schema(self) -> T.StructType:
+        return self.read([]).schema
+
     @property
     def parts(self) -> dict[str, str]:
         """The folder of each part, by name."""
@@ -245,6 +249,5 @@ class Warehouse:
         for layer in LAYERS:
             self._files.make_folder(f"{self.root}/{layer}")
         for spec in WAREHOUSE_TABLES:
-            original = starting_from.find(spec.name) if starting_from and spec in BASE_TABLES else None
-            self.table(spec.layer, spec.name).create(spec.schema, original)
+            self.table(spec.layer, spec.name).create(spec.schema, starting_from and starting_from.find(spec.name))
         return self
