@@ -37,11 +37,10 @@ def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """The quotient rounded to 2 places, halves away from zero; null if the divisor is 0.
 
     Spark rounds a wide quotient to 6 places, so rounding that again would turn 0.0049996 into
-    0.01. Taking off the remainder first cuts the quotient at 3 places, which rounds exactly.
+    0.01. A quotient that is cut at 3 places instead rounds exactly.
     """
     top, bottom = _column(dividend).cast(_OPERAND), _column(divisor).cast(_OPERAND)
-    remainder = F.try_mod(top, bottom * F.lit(Decimal("0.001")))
-    return amount(F.round(F.try_divide(top - remainder, bottom), 2))
+    return amount(F.round(_cut_quotient(top, bottom, places=3), 2))
 
 
 def percentage(part: Column | str, whole: Column | str) -> Column:
@@ -51,5 +50,16 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
 
 def share_in_cents(total: Column, weight: Column, all_weights: Column) -> Column:
     """total × weight ÷ all_weights, cut toward zero to cents; null if ``all_weights`` is 0."""
-    cents = F.call_function("div", total * 100 * weight, F.when(all_weights != 0, all_weights))
-    return cents * F.lit(Decimal("0.01"))
+    return _cut_quotient(total * weight, all_weights, places=2)
+
+
+def _cut_quotient(top: Column, bottom: Column, places: int) -> Column:
+    """The quotient cut toward zero at ``places`` decimals, for operands with at most 4 and 2.
+
+    Dividing wide decimals is about ten times slower than dividing 64-bit integers, so it is left
+    to the operands that don't fit those.
+    """
+    step = F.lit(Decimal(1).scaleb(-places))
+    whole_top, whole_bottom = (top * 10 ** (places + 2)).try_cast("bigint"), (bottom * 100).try_cast("bigint")
+    steps = F.when(bottom != 0, F.call_function("div", whole_top, whole_bottom))
+    return F.coalesce(steps * step, F.try_divide(top - F.try_mod(top, bottom * step), bottom))

@@ -59,7 +59,7 @@ def top_products_by_region(sales: Sales, places: int = 10) -> DataFrame:
 
     Here the mean price is weighted: revenue over units.
     """
-    entries = stage(region_entries(sales))
+    entries = stage(region_entries(sales).drop("preco_medio_unitario"))
     best = top_ranked(entries, IN_REGION, UNITS, "ranking", places)
     national = rank_of_values(entries, [MONTH], UNITS, "ranking_nacional")
     return (
