@@ -24,6 +24,8 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"|[^",\r\n]*+)'
 _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _UNFINISHED_RECORD = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
+_NEXT_CELL = rf',"?+((?<="){_INSIDE_QUOTES}|[^,]*+)'
+_QUOTED_NAME = rf'"([^",]*+)"(?!")|"{_INSIDE_QUOTES}"'
 
 _NUMBER = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -63,15 +65,34 @@ def continuing_a_cell(line: str) -> str:
     return f"concat({_QUOTE}, {line})"
 
 
-def header_names(header: str) -> str:
-    """The array of the column names in a well-formed header, with aliases resolved."""
-    aliases = " ".join(f"WHEN {literal(alias)} THEN {literal(name)}" for alias, name in HEADER_ALIASES.items())
-    return f"transform({_split(header)}, name -> CASE name {aliases} ELSE name END)"
+def plain_header(header: str) -> str:
+    """A well-formed header without its quoting. Names that needed it, as no column's does, become empty."""
+    return f"if(contains({header}, {_QUOTE}), regexp_replace({header}, r'{_QUOTED_NAME}', '$1'), {header})"
 
 
-def cell_texts(record: str) -> str:
-    """The array of what a well-formed record's cells say, with null for a null marker."""
-    return f"transform({_split(record)}, text -> if(text IN ({', '.join(map(literal, NULL_CELLS))}), NULL, text))"
+def header_size(names: str) -> str:
+    """The number of cells in a `plain_header`."""
+    return f"(octet_length({names}) - octet_length(replace({names}, ',')) + 1)"
+
+
+def position_in(names: str, column: str) -> str:
+    """Where a `plain_header` first mentions ``column`` or an alias of it, from 1; 0 if it never does."""
+    spellings = [column, *(alias for alias, name in HEADER_ALIASES.items() if name == column)]
+    positions = [f"find_in_set({literal(spelling)}, {names})" for spelling in spellings]
+    if len(positions) == 1:
+        return positions[0]
+    return f"coalesce(array_min(array_remove(array({', '.join(positions)}), 0)), 0)"
+
+
+def cells_of(record: str) -> str:
+    """The array of a well-formed record's cells, without their outer quotes."""
+    slowly = f"regexp_extract_all(concat(',', {record}), r'{_NEXT_CELL}')"
+    return f"if(contains({record}, {_QUOTE}), {slowly}, split({record}, ','))"
+
+
+def cell_text(cell: str) -> str:
+    """What one of `cells_of` says; null for a null marker."""
+    return f"if({cell} IN ({', '.join(map(literal, NULL_CELLS))}), NULL, replace({cell}, repeat({_QUOTE}, 2), {_QUOTE}))"
 
 
 def typed_value(text: str, field: Field) -> str:
@@ -103,11 +124,3 @@ def is_json(text: str) -> str:
     alone = f"json_array_length(concat('[', {text}, ']'))"
     followed = f"json_array_length(concat('[', {text}, ',0]'))"
     return f"({matches(text, _JSON_TOKENS)} AND {alone} <=> 1 AND {followed} <=> 2)"
-
-
-def _split(record: str) -> str:
-    """The cells of a well-formed record, without their quoting."""
-    cells = f"regexp_extract_all(concat(',', {record}), r',({_CELL})')"
-    unquoted = f"replace(substring(cell, 2, length(cell) - 2), repeat({_QUOTE}, 2), {_QUOTE})"
-    slowly = f"transform({cells}, cell -> if(startswith(cell, {_QUOTE}), {unquoted}, cell))"
-    return f"if(contains({record}, {_QUOTE}), {slowly}, split({record}, ','))"

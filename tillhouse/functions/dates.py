@@ -32,6 +32,11 @@ def moment(value: datetime | date) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def utc_clock_time(instant: Column | str) -> Column:
+    """What a clock in UTC shows at ``instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(date(1970, 1, 1)))
+
+
 def first_midnight_from(time: Column) -> Column:
     """The first day whose 00:00:00 is at or after ``time``."""
     day = time.cast("date")

@@ -51,7 +51,9 @@ def parse_records(deliveries: DataFrame, spec: TableSpec) -> DataFrame:
 def record_faults(deliveries: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """The origin, ``tabela`` and `REASON` of the records for any of ``specs``, from one scan."""
     reasons = " ".join(f"WHEN '{spec.delivered_as}' THEN {_reason(spec, _values(spec))}" for spec in specs)
-    return _bind_cells(deliveries, specs).selectExpr(*ORIGIN, "tabela", f"CASE tabela {reasons} END AS {REASON}")
+    # Outside a lambda, Spark would turn all tables' tests into one method, too long for the JVM to compile.
+    reason = f"get(transform(array(tabela), target -> CASE target {reasons} END), 0)"
+    return _bind_cells(deliveries, specs).selectExpr(*ORIGIN, "tabela", f"{reason} AS {REASON}")
 
 
 def corrected_rows(deliveries: DataFrame, spec: TableSpec) -> DataFrame:
@@ -76,23 +78,27 @@ def _bind_cells(deliveries: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 
     ``_positions`` says where the header first mentions each field, from 1, or is 0. ``_texts`` holds those cells.
     """
-    fields = " ".join(
-        f"WHEN '{spec.delivered_as}' THEN array({', '.join(map(csv_text.literal, spec.field_names))})" for spec in specs
-    )
+    layouts = " ".join(f"WHEN '{spec.delivered_as}' THEN {_positions(spec)}" for spec in specs)
     well_formed = " AND ".join(map(csv_text.is_well_formed, ("cabecalho", "registro")))
     return (
         deliveries.where(F.col("tabela").isin([spec.delivered_as for spec in specs]))
         .withColumnRenamed("id", RECORD_ID)
-        .selectExpr("*", f"{csv_text.header_names('cabecalho')} AS _header", f"{csv_text.cell_texts('registro')} AS _cells")
+        .selectExpr(
+            "*", f"{csv_text.plain_header('cabecalho')} AS _header", f"{csv_text.cells_of('registro')} AS _cells"
+        )
         .selectExpr(
             "*",
-            f"transform(CASE tabela {fields} END, field -> int(array_position(_header, field))) AS _positions",
-            f"NOT ({well_formed}) OR size(_cells) > size(_header) AS _broken",
+            f"CASE tabela {layouts} END AS _positions",
+            f"NOT ({well_formed}) OR size(_cells) > {csv_text.header_size('_header')} AS _broken",
         )
-        .selectExpr("*", "transform(_positions, place -> get(_cells, place - 1)) AS _texts")
+        .selectExpr("*", f"transform(_positions, place -> {csv_text.cell_text('get(_cells, place - 1)')}) AS _texts")
     )
 
 
+def _positions(spec: TableSpec) -> str:
+    return f"array({', '.join(csv_text.position_in('_header', name) for name in spec.field_names)})"
+
+
 def _values(spec: TableSpec) -> list[str]:
     """The SQL for each field's typed value."""
     values = []

@@ -3,115 +3,131 @@
 Spark's CSV reader has one header for all files, loses a record's original text, and reads a
 file in a single task as soon as cells may hold line breaks. Here files are read as lines, in
 splits of any size. Whether a split starts inside a quoted cell follows from a short summary of
-the splits before it, so even one huge file is spread over the cluster.
+the splits before it, so even one huge file is spread over the cluster. Only the splits in which
+a cell does span lines are shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import or_zero
 from tillhouse.functions.csv_text import continuing_a_cell, ends_inside_quotes, is_well_formed
+from tillhouse.functions.dates import utc_clock_time
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.relational import join_groups, union_all
+from tillhouse.operators.staging import stage
 
 _BYTE_ORDER_MARK = "\ufeff"
 
 # More lines than this can't be in one split.
 _LINES_PER_SPLIT = 2**32
 
-_SPLIT = ("arquivo", "split")
+_SPLIT = ["arquivo", "split"]
 _ORIGIN = ("id", "arquivo", "tabela", "cabecalho", "linha", "recebido_em")
 
 
-def read_deliveries(spark: SparkSession, folder: str, tables: Iterable[str]) -> DataFrame:
+def read_deliveries(spark: SparkSession, folder: str, tables: Sequence[str], staging: str | None = None) -> DataFrame:
     """The records of the UTF-8 ``*.csv`` files anywhere under ``folder`` that belong to one of ``tables``.
 
     A file belongs to the table that its name starts with (``pedido.csv``, ``pedido_0007.csv``),
     or else to the one that its folder is named after. Its first line is the header. Record ids
     ascend by file path and position, ``linha`` is the line on which a record starts, and
     ``recebido_em`` is the file's modification time in UTC. Empty lines are skipped.
+
+    The files are read once, now. ``staging`` is where their text is kept, if not in the scratch folder.
     """
-    lines = _with_record_starts(_read_lines(spark, folder, tables))
-    text = F.col("registro")
+    lines = stage(_read_lines(spark, folder, tables), staging)
+    splits = stage(_describe_splits(lines))
+    row, text = F.col("position") - F.col("first") + 1, F.col("registro")
+    lines = lines.join(splits, _SPLIT).withColumns({
+        "id": F.col("split_number") * _LINES_PER_SPLIT + row,
+        "linha": F.col("offset") + row,
+    })
+    records = lines.where(~F.col("has_open_cells")).select(*_ORIGIN, text)
+    if not splits.where("has_open_cells").isEmpty():
+        pieces = stage(_with_record_starts(lines.where("has_open_cells")), staging)
+        records = records.unionByName(stage(_join_continued_lines(pieces), staging))
     # Only the carriage return that ends a record belongs to the line ending.
-    records = _join_continued_lines(lines).withColumn("registro", _without_final_return(text))
-    return records.where((F.col("linha") > 1) & (text != "")).select(*_ORIGIN[:-1], "registro", "recebido_em")
+    records = records.withColumn("registro", _without_final_return(text))
+    return records.where((F.col("linha") > 1) & (text != "")).select(*_ORIGIN[:-1], text, "recebido_em")
 
 
-def _read_lines(spark: SparkSession, folder: str, tables: Iterable[str]) -> DataFrame:
+def _read_lines(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
     """Every line, with what it does to the state "inside a quoted cell".
 
     A line can keep that state, flip it (it opens a cell, and would end one that was open), or
     reset it to "outside" whatever it was, as every broken line does.
     """
     files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    path, line = F.col("_metadata.file_path"), F.col("value")
-    modified = F.timestamp_add("MICROSECOND", F.unix_micros("_metadata.file_modification_time"), _epoch())
-    quoted = line.contains('"')
+    quoted = F.col("value").contains('"')
     opens = quoted & F.expr(ends_inside_quotes("value"))
     stays_open = ~quoted | F.expr(ends_inside_quotes(continuing_a_cell("value")))
-    return files.where(_table_of(path, tables).isNotNull()).select(
-        path.alias("arquivo"),
-        _table_of(path, tables).alias("tabela"),
-        modified.alias("recebido_em"),
+    return files.where(_table_of_file(tables).isNotNull()).select(
+        F.col("_metadata.file_path").alias("arquivo"),
+        _table_of_file(tables).alias("tabela"),
+        utc_clock_time("_metadata.file_modification_time").alias("recebido_em"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
-        line.alias("registro"),
+        F.col("value").alias("registro"),
         opens.cast("int").alias("flips"),
         (~opens & ~stays_open).alias("resets"),
     )
 
 
-def _table_of(path: Column, tables: Iterable[str]) -> Column:
-    names = "|".join(re.escape(name) for name in sorted(tables, key=len, reverse=True))
-    by_name = F.regexp_extract(path, rf"/({names})(?:[-_.][0-9][^/]*)?\.csv\z", 1)
-    by_folder = F.regexp_extract(path, rf"/({names})/[^/]*\z", 1)
-    return F.coalesce(F.nullif(by_name, F.lit("")), F.nullif(by_folder, F.lit("")))
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")
+def _table_of_file(tables: Sequence[str]) -> Column:
+    names = "|".join(re.escape(name) for name in tables)
+    by_name = F.regexp_extract("_metadata.file_name", rf"\A({names})(?:[-_.][0-9].*)?\.csv\z", 1)
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return F.coalesce(F.nullif(by_name, F.lit("")), F.when(folder.isin(list(tables)), folder))
 
 
-def _with_record_starts(lines: DataFrame) -> DataFrame:
-    """Add each line's ``id``, number and header, and ``start``: the number of the line on which its record starts."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
-    lines = _with_flips_before(lines.withColumn("row", F.row_number().over(in_split)), in_split)
-    opener = F.when(F.col("flips") == 1, F.col("row"))
-
-    flips_at_end = F.when(F.col("resets"), 0).otherwise(F.col("flips_before") + F.col("flips"))
-    splits = lines.groupBy(*_SPLIT).agg(
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """Per split: its number, its file's header, the lines before it, and the state in which it starts."""
+    position, flips = F.col("position"), F.col("flips") == 1
+    extents = stage(lines.groupBy(*_SPLIT).agg(
+        F.min(position).alias("first"),
         F.count("*").alias("size"),
-        F.max("resets").alias("resets"),
-        F.max_by(flips_at_end, "row").alias("flips"),
-        F.max(opener).alias("last_opener"),
-        F.max(F.when(F.col("row") == 1, F.col("registro"))).alias("first_line"),
+        F.max(F.when(F.col("resets"), position)).alias("last_reset"),
+        F.max(F.when(flips, position)).alias("last_opener"),
+    ))
+    after_last_reset = F.col("last_reset").isNull() | (position > F.col("last_reset"))
+    is_header = (F.col("split") == 0) & (position == F.col("first"))
+    header = _without_final_return(F.ltrim("registro", F.lit(_BYTE_ORDER_MARK)))
+    details = lines.join(extents, _SPLIT).where(flips | is_header).groupBy(*_SPLIT).agg(
+        F.count_if(flips & after_last_reset).alias("flips"), F.max(F.when(is_header, header)).alias("header")
     )
+    splits = extents.join(details, _SPLIT, "left").withColumns({
+        "flips": or_zero("flips"),
+        "resets": F.col("last_reset").isNotNull(),
+    })
+
     in_file = Window.partitionBy("arquivo").orderBy("split")
     splits = _with_flips_before(splits, in_file).withColumn("offset", or_zero(F.sum("size").over(_before(in_file))))
-    header = _without_final_return(F.ltrim(F.first("first_line").over(in_file), F.lit(_BYTE_ORDER_MARK)))
-    entries = splits.select(
+    last_opener_line = F.col("offset") + F.col("last_opener") - F.col("first") + 1
+    described = splits.select(
         *_SPLIT,
+        "first",
         "offset",
-        header.alias("cabecalho"),
+        F.first("header").over(in_file).alias("cabecalho"),
         F.col("flips_before").alias("entry_flips"),
-        F.max(F.col("offset") + F.col("last_opener")).over(_before(in_file)).alias("entry_opener"),
+        F.max(last_opener_line).over(_before(in_file)).alias("entry_opener"),
+        ((F.col("flips_before") % 2 == 1) | F.col("last_opener").isNotNull()).alias("has_open_cells"),
     )
+    return number_rows(described, _SPLIT, "split_number", start=0)
+
 
-    lines = lines.withColumn("opener", F.max(opener).over(_before(in_split)))
-    lines = lines.join(number_rows(entries, _SPLIT, "split_number", start=0), list(_SPLIT))
-    number = F.col("offset") + F.col("row")
+def _with_record_starts(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``start``: the number of the line on which their record starts."""
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
     inside = (F.col("flips_before") + F.when(F.col("was_reset"), 0).otherwise(F.col("entry_flips"))) % 2 == 1
-    return lines.withColumns({
-        "id": F.col("split_number") * _LINES_PER_SPLIT + F.col("row"),
-        "linha": number,
-        "start": F.when(inside, F.coalesce(F.col("offset") + F.col("opener"), "entry_opener")).otherwise(number),
-    })
+    opener = F.max(F.when(F.col("flips") == 1, F.col("linha"))).over(_before(in_split))
+    start = F.when(inside, F.coalesce(opener, "entry_opener")).otherwise(F.col("linha"))
+    return _with_flips_before(lines, in_split).select(*_ORIGIN, "registro", "flips", start.alias("start"))
 
 
 def _with_flips_before(steps: DataFrame, order: WindowSpec) -> DataFrame:
