@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import awkward_tables
+from tests.support import write_tables
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -14,6 +16,9 @@ def spark(tmp_path_factory):
     session = build_session("local[*]", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tables this small are done before the JVM's optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving time, on which no result may depend.
@@ -32,3 +37,8 @@ def warehouse(spark, tmp_path):
 def samples():
     """Finds a folder of sample tables by name."""
     return lambda name: str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,19 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.model import SPECS
+from tillhouse.operators.ordering import HEAVY_GROUP_ROWS
+from tillhouse.sources.files import Files
+
+# Makes tiny tables take the paths of huge ones: shuffled joins, split partitions and sliced groups.
+AS_AT_SCALE = {
+    HEAVY_GROUP_ROWS: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.shuffle.partitions": "3",
+}
 
 _FROM_TEXT = {T.DateType: date.fromisoformat, T.TimestampNTZType: datetime.fromisoformat, T.DecimalType: Decimal}
 
@@ -112,3 +126,22 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopping_before_write(table, times=float("inf")):
+    """Raise `Stopped` when new rows of ``table`` are on disk but not yet part of it, at most ``times`` times."""
+    create_text, stops = Files.create_text, []
+
+    def stop_or_create(files, path, text):
+        if f"/{table}/manifests/" in path and len(stops) < times:
+            stops.append(path)
+            raise Stopped(table)
+        create_text(files, path, text)
+
+    with mock.patch.object(Files, "create_text", stop_or_create):
+        yield

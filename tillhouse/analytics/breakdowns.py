@@ -58,7 +58,8 @@ def brand_penetration(sales: Sales) -> DataFrame:
     """The share of each state's monthly orders and customers that bought a brand.
 
     Every order counts once for each of its brands, and once under a null brand that stands for
-    all of them. So the shares' divisors come out of the same pass as their dividends.
+    all of them. So the shares' divisors come out of the same pass as their dividends. An order's
+    set of brands stays small however many lines it has, since brands are few.
     """
     place, brand = ["mes_ano", "sgl_uf_entrega"], F.col("id_marca")
     lines = sales.sold_lines("sgl_uf_entrega", "cliente_id_hash").where(F.col("sgl_uf_entrega").isNotNull())

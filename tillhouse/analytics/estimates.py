@@ -51,7 +51,7 @@ def dominant_products(lines: DataFrame, share: float = 0.005) -> DataFrame:
     counters = round(10 / share)
     sold = lines.where(is_live() & (F.col("qtd_produto") > 0))
     units = sold.select("id_produto", F.col("qtd_produto").cast("bigint").alias("qtd"))
-    summaries = stage(units.mapInArrow(_frequent_items(counters), units.schema))
+    summaries = stage(units.mapInArrow(_frequent_items(counters), units.schema.toNullable()))
     total = summaries.agg(F.sum("qtd")).first()[0] or 0
     estimates = summaries.where(F.col("id_produto").isNotNull()).groupBy("id_produto").agg(
         F.sum("qtd").alias("qtd_estimada"), F.lit(total).cast("bigint").alias("qtd_total")

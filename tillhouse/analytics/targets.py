@@ -11,6 +11,8 @@ from tillhouse.operators.relational import join_groups, union_all
 from tillhouse.operators.staging import stage
 from tillhouse.sales import Sales, line_value
 
+ATTAINMENT = "atingimento_metas"
+
 # The columns that can narrow a target. Null means any.
 SCOPE = ("id_marca", "id_categoria", "id_canal", "id_geografia")
 

@@ -11,17 +11,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics.targets import ATTAINMENT, target_attainment
+from tillhouse.dimensions.calendar import mark_stored_calendar
 from tillhouse.dimensions.star import publish_star, star_summary
 from tillhouse.functions.dates import LANGUAGES, PORTUGUESE
 from tillhouse.ingest.loader import LOADABLE_TABLES, Loader, RejectedRecords
+from tillhouse.ingest.records import corrected_rows
 from tillhouse.marts.publish import PUBLICATION_SCHEMA, publish_marts, refresh_region_ranking, shared_by_all_marts
-from tillhouse.model import REFINED, TRUSTED
+from tillhouse.model import HOLIDAYS, PERIOD_TARGETS, REFINED, TRUSTED, TableSpec
 from tillhouse.plans.daily import DailyRun, RunFailed
 from tillhouse.quality.refined import validate_refined
 from tillhouse.quality.trusted import post_load_profile, validate_trusted
 from tillhouse.sales import Sales
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import register_views
+from tillhouse.sources.csv_files import read_deliveries
+from tillhouse.sources.database import Database, DatabaseTables
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.parquet import ParquetFolder
 from tillhouse.sources.warehouse import Warehouse
@@ -108,6 +113,34 @@ def star(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return True
 
 
+def holidays(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Mark the holidays of a folder's feriado files on the calendar."""
+    calendar = mark_stored_calendar(_warehouse(spark, arguments), _corrected(spark, arguments, HOLIDAYS))
+    _show(calendar.where("eh_feriado").orderBy("data"), arguments)
+    return True
+
+
+def targets(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Publish the attainment of the period targets in a folder's metas files."""
+    warehouse = _warehouse(spark, arguments)
+    attainment = target_attainment(Sales(warehouse), _corrected(spark, arguments, PERIOD_TARGETS))
+    _show(warehouse.refined(ATTAINMENT).replace(attainment).read(), arguments)
+    return True
+
+
+def migrate(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Copy the trusted tables of the database that the environment names into those that are still empty."""
+    warehouse, source = _warehouse(spark, arguments), DatabaseTables(Database.from_environment(spark), arguments.schema)
+    found = [spec for spec in LOADABLE_TABLES if source.find(spec.name)]
+    for spec in found:
+        if warehouse[spec.name].isEmpty():
+            warehouse.table(spec.layer, spec.name).append(source[spec.name])
+            log.info("copied %s", spec.name)
+    if not found:
+        log.error("the database has none of the tables in its schema %s", arguments.schema)
+    return bool(found)
+
+
 def sql(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Run a SQL statement over the warehouse's tables, such as refined.kpis_vendas."""
     register_views(_warehouse(spark, arguments))
@@ -117,7 +150,9 @@ def sql(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 
 def query(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Run a ready-made query over a folder of Parquet tables."""
-    result = ready_made_queries()[arguments.name](spark, arguments.tables)
+    job = ready_made_queries()[arguments.name]
+    storage = {"output": arguments.warehouse} if "output" in inspect.signature(job).parameters else {}
+    result = job(spark, arguments.tables, **storage)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -130,6 +165,10 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, arguments.warehouse).create_layers(existing)
 
 
+def _corrected(spark: SparkSession, arguments: argparse.Namespace, spec: TableSpec) -> DataFrame:
+    return corrected_rows(read_deliveries(spark, arguments.csv, [spec.delivered_as]), spec)
+
+
 def _show(rows: DataFrame, arguments: argparse.Namespace) -> None:
     rows.show(arguments.rows, truncate=False)
 
@@ -143,8 +182,10 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--start-from", help="folder of Parquet tables that a new warehouse starts with")
     stored.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
 
-    loading = argparse.ArgumentParser(add_help=False, parents=[stored])
-    loading.add_argument("--csv", required=True, help="folder of delivered CSV files")
+    delivered = argparse.ArgumentParser(add_help=False, parents=[stored])
+    delivered.add_argument("--csv", required=True, help="folder of delivered CSV files")
+
+    loading = argparse.ArgumentParser(add_help=False, parents=[delivered])
     loading.add_argument("--language", choices=LANGUAGES, default=PORTUGUESE, help="of new calendar labels")
 
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
@@ -162,9 +203,13 @@ def _parser() -> argparse.ArgumentParser:
     add(publish, stored)
     add(validate, stored).add_argument("layer", choices=(TRUSTED, REFINED))
     add(star, stored)
+    add(holidays, delivered)
+    add(targets, delivered)
+    add(migrate, stored).add_argument("--schema", default=TRUSTED, help="the database's schema to copy from")
     add(sql, stored).add_argument("statement")
     options = add(query, printing)
     options.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
     options.add_argument("--tables", required=True, help="folder of Parquet tables")
+    options.add_argument("--warehouse", help="where a job keeps its tables; default: a new scratch warehouse")
     options.add_argument("--save", help="new folder to write the whole result to, as Parquet")
     return parser

@@ -56,3 +56,9 @@ def with_holidays(calendar: DataFrame, holidays: DataFrame) -> DataFrame:
     """``calendar`` with its holiday columns set from ``holidays``, which has one row per day."""
     marks = holidays.select("data", F.lit(True), "nome", "tipo").toDF("data", *HOLIDAY_COLUMNS)
     return calendar.drop(*HOLIDAY_COLUMNS).join(marks, "data", "left").fillna({"eh_feriado": False})
+
+
+def mark_stored_calendar(warehouse: Warehouse, holidays: DataFrame) -> DataFrame:
+    """Set the trusted calendar's holiday columns from all known ``holidays``, and return the calendar."""
+    table = warehouse.trusted(CALENDAR.name)
+    return table.replace(with_holidays(table.read(), holidays)).read()

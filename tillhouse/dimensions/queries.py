@@ -15,7 +15,7 @@ from tillhouse.defaults import QUARTER_ENDS, RUN_TIME, SNAPSHOT
 from tillhouse.dimensions import calendar, categories, customers, fact, histories, star
 from tillhouse.functions.dates import ENGLISH, PORTUGUESE, day_label, moment
 from tillhouse.ingest.records import corrected_rows
-from tillhouse.model import CALENDAR, HOLIDAYS
+from tillhouse.model import HOLIDAYS
 from tillhouse.operators.versions import VALIDITY
 from tillhouse.sales import Sales
 from tillhouse.sources.parquet import ParquetFolder
@@ -40,9 +40,9 @@ def build_calendar(
 def sync_holidays(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Mark the delivered holidays, corrections included, on the trusted calendar."""
     source = ParquetFolder(spark, folder)
-    table = Warehouse.at(spark, output).create_layers(source).trusted(CALENDAR.name)
-    marked = calendar.with_holidays(table.read(), corrected_rows(source["carga_csv"], HOLIDAYS))
-    return table.replace(marked).read().select("data", *calendar.HOLIDAY_COLUMNS)
+    warehouse = Warehouse.at(spark, output).create_layers(source)
+    marked = calendar.mark_stored_calendar(warehouse, corrected_rows(source["carga_csv"], HOLIDAYS))
+    return marked.select("data", *calendar.HOLIDAY_COLUMNS)
 
 
 def category_paths(spark: SparkSession, folder: str) -> DataFrame:

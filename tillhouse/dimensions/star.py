@@ -21,7 +21,7 @@ from tillhouse.dimensions.histories import PRODUCT_ATTRIBUTES, PRODUCT_DIMENSION
 from tillhouse.functions.arithmetic import sum_or_zero
 from tillhouse.functions.dates import moment
 from tillhouse.ingest.updates import PRODUCT_UPDATE_COLUMNS
-from tillhouse.model import STAR
+from tillhouse.model import CAMPAIGNS, CHANNELS, PLACES, STAR, TableSpec
 from tillhouse.operators.relational import union_all
 from tillhouse.operators.staging import stage
 from tillhouse.operators.versions import join_as_of, merge_observations
@@ -60,20 +60,15 @@ def _days(sales: Sales, _: datetime) -> DataFrame:
     return labelled.withColumn("descricao", F.coalesce("rotulo", "descricao")).drop("rotulo")
 
 
-def _channels(sales: Sales, _: datetime) -> DataFrame:
-    orders = sales.tables["pedido"]
-    return orders.groupBy(F.col("id_canal").alias("id_canal_trusted")).agg(F.min("data").alias("data_inicio"))
-
-
-def _campaigns(sales: Sales, _: datetime) -> DataFrame:
-    per_campaign = sales.tables["pedido"].groupBy(F.col("id_campanha").alias("id_campanha_trusted"))
-    return per_campaign.agg(F.min("data").alias("data_inicio"), F.max("data").alias("data_fim"))
+def _master_data(table: str, spec: TableSpec, source_column: str, tracked: Sequence[str] = ()) -> Dimension:
+    """The dimension of a table that orders refer to, with its ``tracked`` columns or else all of them."""
+    (key,), columns = spec.key, tuple(tracked or spec.field_names[1:])
 
+    def members(sales: Sales, _: datetime) -> DataFrame:
+        described = sales.tables[spec.name].select(F.col(key).alias(f"{key}_trusted"), *columns)
+        return _with_mentioned(described, sales.tables["pedido"].select(source_column))
 
-def _places(sales: Sales, _: datetime) -> DataFrame:
-    key = F.col("id_geografia").alias("id_geografia_trusted")
-    described = sales.tables["geografia"].select(key, "cidade", "uf", "regiao")
-    return _with_mentioned(described, sales.tables["pedido"].select("id_geografia_entrega"))
+    return Dimension(table, f"{key}_trusted", columns, source_column, key, members)
 
 
 def _customers(sales: Sales, run_time: datetime) -> DataFrame:
@@ -98,14 +93,9 @@ def _with_mentioned(described: DataFrame, keys: DataFrame) -> DataFrame:
 
 ORDER_DIMENSIONS = (
     Dimension("dim_tempo", "data", ("descricao",), "data", "id_tempo", _days),
-    Dimension("dim_canal", "id_canal_trusted", ("data_inicio",), "id_canal", "id_canal", _channels),
-    Dimension(
-        "dim_campanha", "id_campanha_trusted", ("data_inicio", "data_fim"), "id_campanha", "id_campanha", _campaigns
-    ),
-    Dimension(
-        "dim_geografia", "id_geografia_trusted", ("cidade", "uf", "regiao"), "id_geografia_entrega", "id_geografia",
-        _places,
-    ),
+    _master_data("dim_canal", CHANNELS, "id_canal"),
+    _master_data("dim_campanha", CAMPAIGNS, "id_campanha"),
+    _master_data("dim_geografia", PLACES, "id_geografia_entrega", ["cidade", "uf", "regiao"]),
     Dimension(CUSTOMER_DIMENSION, CUSTOMER, SCORE_COLUMNS, CUSTOMER, "id_cliente", _customers),
 )
 PRODUCTS = Dimension(

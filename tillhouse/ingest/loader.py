@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
-from functools import partial
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ from tillhouse.ingest.records import REASON, RECORD_ID, assign_serial_keys, is_s
 from tillhouse.model import TableSpec
 from tillhouse.operators.relational import union_all
 from tillhouse.operators.staging import stage
-from tillhouse.session import concurrently
+from tillhouse.session import Result, concurrently
 from tillhouse.sources.csv_files import read_deliveries
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.warehouse import Batch, StoredTable, Warehouse
@@ -44,7 +44,7 @@ DELIVERED_TABLES = (
 )
 
 # Those, and the ones that are delivered only now and then.
-LOADABLE_TABLES = (*DELIVERED_TABLES, model.CATEGORIES, model.PLACES, model.PSEUDONYMS)
+LOADABLE_TABLES = (*DELIVERED_TABLES, model.CATEGORIES, model.PLACES, *model.OPTIONAL_TABLES)
 
 # A file sent again under the same name is a new delivery, and its records are judged again.
 _FILE = ["tabela", "arquivo", "recebido_em"]
@@ -110,13 +110,17 @@ def quarantined_records(warehouse: Warehouse) -> DataFrame:
 
 def log_ingestion(warehouse: Warehouse, spec: TableSpec, rows: int, batch: Batch, run_time: datetime) -> None:
     """Record in the audit log who loaded how many rows into which table, and when."""
-    table = warehouse.trusted(AUDIT_LOG)
+    table = _audit_log(warehouse)
     user = warehouse.spark.sparkContext.sparkUser()
     with _AUDIT_LOCK:
-        entry = (table.version + 1, _audit_name(spec), run_time, user, rows)
+        entry = (table.version, _audit_name(spec), run_time, user, rows)
         table.append(literal_rows(warehouse.spark, [entry], _AUDIT_SCHEMA), batch)
 
 
+def _audit_log(warehouse: Warehouse) -> StoredTable:
+    return warehouse.trusted(AUDIT_LOG).create(T.DataType.fromDDL(_AUDIT_SCHEMA))
+
+
 def _audit_name(spec: TableSpec) -> str:
     return f"{model.TRUSTED}.{spec.delivered_as}"
 
@@ -125,7 +129,7 @@ class Loader:
     """Loads deliveries into the ``specs`` tables of a warehouse. Records for other tables are left for later.
 
     Refused records go to the quarantine. A ``strict`` loader instead raises `RejectedRecords`
-    before it writes any row of their table. ``language`` is that of new calendar labels.
+    before it writes any row of any table. ``language`` is that of new calendar labels.
     """
 
     def __init__(
@@ -144,32 +148,24 @@ class Loader:
         self.strict = strict
         self.stopwatch = stopwatch or Stopwatch()
         self._ledger = warehouse.trusted(FILE_LEDGER).create(T.DataType.fromDDL(_LEDGER_SCHEMA))
-        warehouse.trusted(AUDIT_LOG).create(T.DataType.fromDDL(_AUDIT_SCHEMA))
+        self._audit_log = _audit_log(warehouse)
 
     def load_folder(self, folder: str) -> list[TableSpec]:
         """`load` the CSV files under ``folder``. They may hold personal data, and are staged accordingly."""
-        records = read_deliveries(self.warehouse.spark, folder, [spec.delivered_as for spec in self.specs])
-        return self.load(self._stage(records, model.DELIVERIES))
+        tables = [spec.delivered_as for spec in self.specs]
+        return self.load(read_deliveries(self.warehouse.spark, folder, tables, self._staging(model.DELIVERIES)))
 
     def load(self, deliveries: DataFrame) -> list[TableSpec]:
         """Load the new files of ``deliveries`` and label the calendar. Returns the tables that had any."""
-        spark = self.warehouse.spark
-        parsed = dict(zip(self.specs, concurrently(spark, partial(self._parse_new_files, deliveries), self.specs)))
-
-        def load_table(spec: TableSpec) -> None:
+        for spec in self.specs:
             self.audit_last_load(spec)
-            if parsed[spec] is None:
-                log.warning("no new files for %s; skipped", spec.delivered_as)
-                return
-            with self.stopwatch.measure("load", spec.delivered_as):
-                self._write(parsed[spec], spec)
-                self.audit_last_load(spec)
-
-        for wave in parents_first(self.specs):
-            concurrently(spark, load_table, wave)
+        judged = self._judge(self._parse(deliveries))
+        self._each("quarantine", judged, lambda spec: self._keep_files_and_refusals(judged[spec], spec))
+        for wave in parents_first(list(judged)):
+            self._each("load", wave, lambda spec: self._append(judged[spec], spec))
         if model.CALENDAR in self.specs:
             label_stored_calendar(self.warehouse, self.language)
-        return [spec for spec in self.specs if parsed[spec] is not None]
+        return list(judged)
 
     def last_load(self, spec: TableSpec) -> Batch:
         """The latest load whose rows are in the table."""
@@ -178,8 +174,9 @@ class Loader:
     def audit_last_load(self, spec: TableSpec) -> None:
         """Give the table's latest load its audit row, unless it has one."""
         batch = self.last_load(spec)
-        if not self.warehouse.trusted(AUDIT_LOG).holds(batch):
-            log_ingestion(self.warehouse, spec, self.last_loaded_rows(spec).count(), batch, self.run_time)
+        if not self._audit_log.holds(batch):
+            accepted = self._ledger.read([batch.name]).agg(sum_or_zero("qtd_registros")).first()[0]
+            log_ingestion(self.warehouse, spec, accepted, batch, self.run_time)
 
     def last_loaded_rows(self, spec: TableSpec) -> DataFrame:
         """The rows that the table's latest load appended, as long as the table hasn't been rewritten since."""
@@ -198,31 +195,60 @@ class Loader:
 
     def audit_trail(self) -> DataFrame:
         """The audit log, each entry with the present size of its table."""
-        return self.warehouse.trusted(AUDIT_LOG).read().join(self._sizes(_audit_name), "tabela")
+        return self._audit_log.read().join(self._sizes(_audit_name), "tabela")
+
+    def _each(self, step: str, specs: Collection[TableSpec], job: Callable[[TableSpec], Result]) -> dict[TableSpec, Result]:
+        """Run and time a step for several tables side by side."""
 
-    def _parse_new_files(self, deliveries: DataFrame, spec: TableSpec) -> DataFrame | None:
-        with self.stopwatch.measure("parse", spec.delivered_as):
+        def timed(spec: TableSpec) -> Result:
+            with self.stopwatch.measure(step, spec.delivered_as):
+                return job(spec)
+
+        return dict(zip(specs, concurrently(self.warehouse.spark, timed, specs)))
+
+    def _parse(self, deliveries: DataFrame) -> dict[TableSpec, DataFrame]:
+        """The typed records of the files that aren't loaded yet, for the tables that have any."""
+
+        def parse(spec: TableSpec) -> DataFrame | None:
             new = deliveries.join(self._loaded_files(spec).select(*_FILE), _FILE, "left_anti")
-            parsed = self._stage(parse_records(new, spec), spec)
-            return None if parsed.isEmpty() else self._with_serial_keys(parsed, spec)
-
-    def _with_serial_keys(self, parsed: DataFrame, spec: TableSpec) -> DataFrame:
-        for column in (field.name for field in spec.fields if field.serial):
-            numbered = assign_serial_keys(parsed, self.warehouse[spec.name], column)
-            parsed = parsed.where(~is_sound() | F.col(column).isNotNull()).unionByName(numbered)
-        return parsed
-
-    def _write(self, parsed: DataFrame, spec: TableSpec) -> None:
-        judged = self._stage(enforce_keys(parsed, spec, self.warehouse), spec) if spec.key else parsed
-        if self.strict and (refused := judged.where(~is_sound()).groupBy(REASON).count().collect()):
-            raise RejectedRecords(f"{spec.delivered_as} refuses records: {dict(refused)}")
+            parsed = stage(parse_records(new, spec), self._staging(spec))
+            if parsed.isEmpty():
+                log.warning("no new files for %s; skipped", spec.delivered_as)
+                return None
+            for column in (field.name for field in spec.fields if field.serial):
+                numbered = assign_serial_keys(parsed, self.warehouse[spec.name], column)
+                parsed = parsed.where(~is_sound() | F.col(column).isNotNull()).unionByName(numbered)
+            return parsed
+
+        return {spec: rows for spec, rows in self._each("parse", self.specs, parse).items() if rows is not None}
+
+    def _judge(self, parsed: dict[TableSpec, DataFrame]) -> dict[TableSpec, DataFrame]:
+        """``parsed`` with the keys enforced. Accepted records count as parents, although nothing is stored yet."""
+        judged, tables = {}, ChainMap({}, self.warehouse)
+
+        def judge(spec: TableSpec) -> DataFrame:
+            rows = stage(enforce_keys(parsed[spec], spec, tables), self._staging(spec)) if spec.key else parsed[spec]
+            if self.strict and (refused := rows.where(~is_sound()).groupBy(REASON).count().collect()):
+                raise RejectedRecords(f"{spec.delivered_as} refuses records: {dict(refused)}")
+            return rows
+
+        for wave in parents_first(list(parsed)):
+            judged |= self._each("constraints", wave, judge)
+            for spec in wave:
+                tables[spec.name] = union_all([tables[spec.name], trusted_rows(judged[spec], spec, self.run_time)])
+        return judged
+
+    def _keep_files_and_refusals(self, judged: DataFrame, spec: TableSpec) -> None:
         batch = self.last_load(spec).next
         files = judged.groupBy(F.lit(spec.delivered_as).alias("tabela"), "arquivo", "recebido_em").agg(
             F.count("*").alias("qtd_lidos"), F.count_if(is_sound()).alias("qtd_registros")
         )
         self._ledger.put(batch.name, files)
         quarantine(self.warehouse, judged, spec, batch, self.run_time)
-        self._table(spec).append(trusted_rows(judged, spec, self.run_time), batch)
+
+    def _append(self, judged: DataFrame, spec: TableSpec) -> None:
+        self._table(spec).append(trusted_rows(judged, spec, self.run_time), self.last_load(spec).next)
+        self.audit_last_load(spec)
 
     def _table(self, spec: TableSpec) -> StoredTable:
         return self.warehouse.table(spec.layer, spec.name)
@@ -236,7 +262,6 @@ class Loader:
     def _loaded_files(self, *specs: TableSpec) -> DataFrame:
         return self._ledger.read(name for spec in specs for name in self.last_load(spec).names_so_far)
 
-    def _stage(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
-        """Stage ``rows``; personal data doesn't leave the restricted layer even for that."""
-        restricted = spec.layer == model.RESTRICTED
-        return stage(rows, under=f"{self.warehouse.root}/{spec.layer}/staging" if restricted else None)
+    def _staging(self, spec: TableSpec) -> str | None:
+        """Where a table's records are staged: personal data doesn't leave the restricted layer even for that."""
+        return f"{self.warehouse.root}/{spec.layer}/staging" if spec.layer == model.RESTRICTED else None

@@ -148,6 +148,30 @@ PLACES = TableSpec(
     ),
 )
 
+CHANNELS = TableSpec(
+    "canal",
+    key=("id_canal",),
+    fields=(
+        Field("id_canal", BIGINT, "Sales channel id", required=True),
+        Field("nome", TEXT, "Channel name", length=100),
+        Field("tipo", TEXT, "Online, offline or marketplace", length=50),
+        Field("plataforma", TEXT, "Where it sells, such as the site, the app or a shop", length=100),
+    ),
+)
+
+CAMPAIGNS = TableSpec(
+    "campanha",
+    key=("id_campanha",),
+    fields=(
+        Field("id_campanha", BIGINT, "Marketing campaign id", required=True),
+        Field("nome", TEXT, "Campaign name", length=200),
+        Field("tipo", TEXT, "Medium, such as email or SMS", length=50),
+        Field("data_inicio", DATE, "First day of the campaign"),
+        Field("data_fim", DATE, "Last day of the campaign"),
+        Field("investimento", MONEY, "What was spent on it"),
+    ),
+)
+
 CALENDAR = TableSpec(
     "calendario",
     key=("data",),
@@ -325,8 +349,9 @@ DELIVERIES = TableSpec(
     layer=RESTRICTED,
 )
 
-# The business's own tables, and all those that a warehouse holds from its start.
+# The business's own tables, those it may do without, and all that a warehouse holds from its start.
 BASE_TABLES = (BRANDS, CATEGORIES, PLACES, CALENDAR, PRODUCTS, CUSTOMERS, ORDERS, LINES, MONTHLY_TARGETS)
-WAREHOUSE_TABLES = (*BASE_TABLES, PSEUDONYMS, ORDER_UPDATES, PRODUCT_UPDATES)
+OPTIONAL_TABLES = (CHANNELS, CAMPAIGNS, PSEUDONYMS)
+WAREHOUSE_TABLES = (*BASE_TABLES, *OPTIONAL_TABLES, ORDER_UPDATES, PRODUCT_UPDATES)
 
 SPECS = {spec.name: spec for spec in (*WAREHOUSE_TABLES, DELIVERIES)}

@@ -67,8 +67,10 @@ class Sales:
         return Sales(ChainMap({"pedido": orders}, self.tables))
 
     def with_lines(self, lines: DataFrame) -> Sales:
-        """The same sales with ``lines`` in place of the stored line table."""
-        return Sales(ChainMap({"pedido_item": lines}, self.tables))
+        """The sales of ``lines`` alone. If they are few, the other orders are scanned but never shuffled."""
+        mentioned = lines.select(F.col("id_pedido").alias("id")).distinct()
+        orders = self.tables["pedido"].join(mentioned, "id", "left_semi")
+        return Sales(ChainMap({"pedido": orders, "pedido_item": lines}, self.tables))
 
     def of_orders(self, condition: Column) -> Sales:
         """The sales of the orders that meet ``condition``, which reaches the scan."""

@@ -6,13 +6,14 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import SPECS
+from tillhouse.model import OPTIONAL_TABLES, SPECS
 from tillhouse.session import enable_skew_splitting
 from tillhouse.sources.files import Files
+from tillhouse.sources.literal import literal_rows
 
 
 class Tables(Protocol):
-    """Anything that gives the retail tables by name: a `ParquetFolder`, a warehouse or a dict."""
+    """Anything that gives the retail tables by name: a `ParquetFolder`, a warehouse, a database or a dict."""
 
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
@@ -26,7 +27,10 @@ class ParquetFolder:
         self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SPECS[name].schema).parquet(f"{self.folder}/{name}.parquet")
+        spec = SPECS[name]
+        if spec in OPTIONAL_TABLES and not self.find(name):
+            return literal_rows(self.spark, [], spec.schema)
+        return self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{name}.parquet")
 
     def find(self, name: str) -> str | None:
         """The full address of a table's data, if the folder has it."""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.model import BASE_TABLES, LAYERS, REFINED, SPECS, TRUSTED, WAREHOUSE_TABLES
+from tillhouse.model import LAYERS, REFINED, SPECS, TRUSTED, WAREHOUSE_TABLES
 from tillhouse.session import enable_skew_splitting, scratch_root
 from tillhouse.sources.files import Files
 from tillhouse.sources.literal import literal_rows
@@ -131,7 +131,10 @@ class StoredTable:
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None, instead_of: Iterable[str] = ()) -> DataFrame:
-        """Add ``rows`` as one part and return them as stored. The parts ``instead_of`` leave in the same step."""
+        """Add ``rows`` as one part and return them as stored, with nulls for the columns that they lack.
+
+        The parts ``instead_of`` leave the table in the same step.
+        """
         name = batch.name if batch else uuid.uuid4().hex
         if not self.holds(batch):
             self._publish(rows.schema, {name: self._write(rows)}, dropped=instead_of, batch=batch)
@@ -183,8 +186,8 @@ class StoredTable:
                 manifest.parts.pop(name, None)
             if clashes := manifest.parts.keys() & added.keys():
                 raise ValueError(f"{self.folder} already has the parts {sorted(clashes)}")
-            if manifest.parts and _types(T.StructType.fromJson(manifest.schema)) != _types(schema):
-                raise ValueError(f"{schema.simpleString()} are not the columns of {self.folder}")
+            if manifest.parts and not _columns(schema) <= _columns(T.StructType.fromJson(manifest.schema)):
+                raise ValueError(f"{schema.simpleString()} are not all columns of {self.folder}")
             if not manifest.parts:
                 manifest.schema = schema.toNullable().jsonValue()
             if batch:
@@ -207,8 +210,8 @@ class StoredTable:
         return _Manifest(**json.loads(self._files.read_text(self._manifest_path(last)))) if last else _Manifest()
 
 
-def _types(schema: T.StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+def _columns(schema: T.StructType) -> set[str]:
+    return {column.simpleString() for column in schema}
 
 
 class Warehouse:
