@@ -14,12 +14,13 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.model import SPECS
-from tillhouse.operators.ordering import HEAVY_GROUP_ROWS
+from tillhouse.operators.sizing import BROADCAST_ROWS, HEAVY_GROUP_ROWS
 from tillhouse.sources.files import Files
 
 # Makes tiny tables take the paths of huge ones: shuffled joins, split partitions and sliced groups.
 AS_AT_SCALE = {
     HEAVY_GROUP_ROWS: "20",
+    BROADCAST_ROWS: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",

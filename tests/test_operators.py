@@ -15,6 +15,7 @@ from tillhouse.operators.ordering import Groups, number_rows
 from tillhouse.operators.quantiles import exact_cut_points
 from tillhouse.operators.ranking import top_ranked, with_rank
 from tillhouse.operators.relational import latest_per_key
+from tillhouse.operators.sizing import HEAVY_GROUP_ROWS, HEAVY_KEY_BOUND, heavy_keys
 from tillhouse.operators.staging import stage, staging_scope
 from tillhouse.operators.versions import build_versions, join_as_of, merge_observations
 from tillhouse.session import CHECKPOINT_DIR, concurrently, scratch_root
@@ -51,6 +52,14 @@ def test_rows_are_numbered_without_gaps_across_slices(rows):
     assert number_rows(rows.limit(0), ["step"], "number").isEmpty()
 
 
+def test_heavy_keys_stand_out_even_where_all_keys_exceed_the_setting(spark):
+    even = spark.range(10 * HEAVY_KEY_BOUND).select(F.col("id") % (2 * HEAVY_KEY_BOUND))
+    extra = literal_rows(spark, [(-1,)] * 11 + [(-2,)] * 10 + [(None,)] * 50, "key bigint")
+    with settings(spark, {HEAVY_GROUP_ROWS: "1"}):
+        assert heavy_keys(extra.union(even), "key") == [-1]
+    assert heavy_keys(extra, "key") == []
+
+
 def test_a_heavy_key_is_spread_and_still_finds_its_neighbours_and_totals(rows):
     groups = Groups.of(rows, "key", ["step"])
     slices = groups.heavy.groupBy("key", "_slice").count().collect()

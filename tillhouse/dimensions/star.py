@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.dimensions.calendar import calendar_covering
 from tillhouse.dimensions.customers import CUSTOMER, CUSTOMER_DIMENSION, SCORE_COLUMNS, customer_rfm
-from tillhouse.dimensions.fact import FACT_MEASURES, SALES_FACT, allocated_lines, order_months, store_fact
+from tillhouse.dimensions.fact import (
+    FACT_MEASURES,
+    SALES_FACT,
+    SHARED_AMOUNTS,
+    allocated_lines,
+    order_months,
+    store_fact,
+)
 from tillhouse.dimensions.histories import PRODUCT_ATTRIBUTES, PRODUCT_DIMENSION, PRODUCT_KEY, product_observations
 from tillhouse.functions.arithmetic import sum_or_zero
 from tillhouse.functions.dates import moment
@@ -109,10 +116,12 @@ def publish_star(warehouse: Warehouse, sales: Sales, run_time: datetime) -> None
     concurrently(warehouse.spark, lambda dimension: _update(warehouse, dimension, sales, run_time), DIMENSIONS)
 
     # Five of the keys are looked up per order, before the orders are multiplied into lines.
-    orders = sales.tables["pedido"]
+    looked_up = [dimension.source_column for dimension in ORDER_DIMENSIONS]
+    orders = sales.tables["pedido"].select("id", *looked_up, *SHARED_AMOUNTS).distinct()
     for dimension in ORDER_DIMENSIONS:
         orders = _with_fact_key(orders, warehouse, dimension)
-    lines = allocated_lines(sales.with_orders(orders), *(dimension.fact_key for dimension in ORDER_DIMENSIONS))
+    keyed = sales.with_orders(stage(orders))
+    lines = allocated_lines(keyed, *(dimension.fact_key for dimension in ORDER_DIMENSIONS))
     fact = _with_fact_key(lines, warehouse, PRODUCTS, order_months(sales))
     keys = [dimension.fact_key for dimension in DIMENSIONS]
     store_fact(warehouse, fact.select("id", "id_pedido", "data", *keys, *FACT_MEASURES), STAR)

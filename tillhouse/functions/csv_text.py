@@ -65,23 +65,21 @@ def continuing_a_cell(line: str) -> str:
     return f"concat({_QUOTE}, {line})"
 
 
-def plain_header(header: str) -> str:
-    """A well-formed header without its quoting. Names that needed it, as no column's does, become empty."""
-    return f"if(contains({header}, {_QUOTE}), regexp_replace({header}, r'{_QUOTED_NAME}', '$1'), {header})"
+def header_names(header: str) -> str:
+    """The names in a well-formed header, for ``find_in_set``: unquoted, aliases resolved, each followed by a comma.
 
-
-def header_size(names: str) -> str:
-    """The number of cells in a `plain_header`."""
-    return f"(octet_length({names}) - octet_length(replace({names}, ',')) + 1)"
+    A name that can't do without its quotes is no column's, and becomes empty.
+    """
+    unquoted = f"if(contains({header}, {_QUOTE}), regexp_replace({header}, r'{_QUOTED_NAME}', '$1'), {header})"
+    names = f"concat(',', {unquoted}, ',')"
+    for alias, name in HEADER_ALIASES.items():
+        names = f"replace({names}, ',{alias},', ',{name},')"
+    return f"substring({names}, 2)"
 
 
-def position_in(names: str, column: str) -> str:
-    """Where a `plain_header` first mentions ``column`` or an alias of it, from 1; 0 if it never does."""
-    spellings = [column, *(alias for alias, name in HEADER_ALIASES.items() if name == column)]
-    positions = [f"find_in_set({literal(spelling)}, {names})" for spelling in spellings]
-    if len(positions) == 1:
-        return positions[0]
-    return f"coalesce(array_min(array_remove(array({', '.join(positions)}), 0)), 0)"
+def header_size(names: str) -> str:
+    """How many `header_names` there are."""
+    return f"(octet_length({names}) - octet_length(replace({names}, ',')))"
 
 
 def cells_of(record: str) -> str:

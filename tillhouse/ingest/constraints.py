@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.logic import all_of
 from tillhouse.functions.privacy import pseudonym
 from tillhouse.ingest.records import DUPLICATE, REASON, RECORD_ID, UNKNOWN_PARENT, is_sound
 from tillhouse.model import CUSTOMERS, PSEUDONYMS, ForeignKey, TableSpec
 from tillhouse.operators.relational import join_groups
+from tillhouse.operators.sizing import few_enough_to_broadcast
 from tillhouse.operators.staging import stage
 from tillhouse.sources.parquet import Tables
 
@@ -30,17 +30,15 @@ def enforce_keys(parsed: DataFrame, spec: TableSpec, tables: Tables) -> DataFram
 
 
 def _enforce(parsed: DataFrame, spec: TableSpec, stored: DataFrame, parents: Tables) -> DataFrame:
-    judged = parsed
+    delivery = _Delivery(parsed)
     for foreign_key in spec.foreign_keys:
-        column = foreign_key.column
-        judged = _with_match(judged, parsed, _parent_keys(parents, foreign_key), [column])
-        judged = _refuse(judged, F.col(column).isNotNull() & F.col("_match").isNull(), UNKNOWN_PARENT).drop("_match")
+        delivery.refuse_orphans(_parent_keys(parents, foreign_key))
     keys = [list(spec.key), *([column] for column in spec.unique)]
     for key in keys:
-        judged = _refuse(_with_match(judged, parsed, stored.select(*key), key), F.col("_match"), DUPLICATE).drop("_match")
+        delivery.refuse_stored(stored.select(*key))
     for key in keys:
-        judged = _refuse_later_copies(judged, key)
-    return judged
+        delivery.refuse_later_copies(key)
+    return delivery.judged
 
 
 def _enforce_on_tree(parsed: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
@@ -65,22 +63,42 @@ def _parent_keys(tables: Tables, foreign_key: ForeignKey) -> DataFrame:
     return keys.toDF(foreign_key.column)
 
 
-def _with_match(judged: DataFrame, parsed: DataFrame, stored_keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``_match``: true where the record's ``key`` is among ``stored_keys``, else null.
+class _Delivery:
+    """Records on their way through a table's constraints. A record keeps the first reason that it gets.
 
-    The stored table is narrowed to the delivered keys first. A day's delivery is small enough for
-    Spark to broadcast, and then the table's whole history is scanned but never shuffled.
+    The keys of a small delivery are broadcast, so that neither its records nor the tables'
+    whole history is shuffled. A large one is joined with the tables' distinct keys.
     """
-    found = stored_keys.join(parsed.select(*key).distinct(), list(key), "left_semi").distinct()
-    return join_groups(judged, found.withColumn("_match", F.lit(True)), key, "left")
 
-
-def _refuse_later_copies(judged: DataFrame, key: Sequence[str]) -> DataFrame:
-    contenders = judged.where(is_sound() & all_of(F.col(column).isNotNull() for column in key))
-    claims = contenders.groupBy(*key).agg(F.min(RECORD_ID).alias("_first"), F.count("*").alias("_claims"))
-    contested = join_groups(judged, claims.where(F.col("_claims") > 1).drop("_claims"), key, "left")
-    return _refuse(contested, F.col(RECORD_ID) > F.col("_first"), DUPLICATE).drop("_first")
-
-
-def _refuse(judged: DataFrame, condition: Column, reason: str) -> DataFrame:
-    return judged.withColumn(REASON, F.coalesce(REASON, F.when(condition, reason)))
+    def __init__(self, parsed: DataFrame) -> None:
+        self.judged = parsed
+        self._parsed = parsed
+        self._is_small = few_enough_to_broadcast(parsed)
+
+    def refuse_orphans(self, parent_keys: DataFrame) -> None:
+        (column,) = parent_keys.columns
+        is_orphan = F.col(column).isNotNull() & F.col("_finding").isNull()
+        self._refuse(self._delivered_among(parent_keys), is_orphan, UNKNOWN_PARENT)
+
+    def refuse_stored(self, stored_keys: DataFrame) -> None:
+        self._refuse(self._delivered_among(stored_keys), F.col("_finding"), DUPLICATE)
+
+    def refuse_later_copies(self, key: Sequence[str]) -> None:
+        contenders = self.judged.where(is_sound()).dropna(subset=key)
+        claims = contenders.groupBy(*key).agg(F.min(RECORD_ID).alias("_finding"), F.count("*").alias("_claims"))
+        contested = claims.where(F.col("_claims") > 1).drop("_claims")
+        self._refuse(contested, F.col(RECORD_ID) > F.col("_finding"), DUPLICATE)
+
+    def _delivered_among(self, keys: DataFrame) -> DataFrame:
+        delivered = self._parsed.select(*keys.columns)
+        if self._is_small:
+            found = keys.join(F.broadcast(delivered), keys.columns, "left_semi").distinct()
+        else:
+            found = keys.distinct().join(delivered.distinct(), keys.columns)
+        return found.withColumn("_finding", F.lit(True))
+
+    def _refuse(self, findings: DataFrame, condition: Column, reason: str) -> None:
+        """Give ``reason`` where ``condition`` holds. ``findings`` has at most one ``_finding`` per delivered key."""
+        key = findings.drop("_finding").columns
+        informed = join_groups(self.judged, F.broadcast(findings) if self._is_small else findings, key, "left")
+        self.judged = informed.withColumn(REASON, F.coalesce(REASON, F.when(condition, reason))).drop("_finding")

@@ -24,13 +24,12 @@ def unconstrained(spec: TableSpec) -> TableSpec:
     return replace(spec, fields=fields, key=(), foreign_keys=(), unique=())
 
 
-def land_csv_folder(warehouse: Warehouse, folder: str, specs: Sequence[TableSpec], run_time: datetime) -> DataFrame:
-    """Append a folder's CSV files to the ``specs`` tables, repeats and all; returns the loaded tables' profile.
+def land_csv_folder(warehouse: Warehouse, folder: str, specs: Sequence[TableSpec], run_time: datetime) -> None:
+    """Append a folder's CSV files to the ``specs`` tables, repeats and all, with an audit row per table.
 
     Only records that can't be read as the table's types go to the quarantine.
     """
-    loaded = Loader(warehouse, run_time, [unconstrained(spec) for spec in specs]).load_folder(folder)
-    return column_profile(warehouse, loaded)
+    Loader(warehouse, run_time, [unconstrained(spec) for spec in specs]).load_folder(folder)
 
 
 def column_profile(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFrame:

@@ -78,27 +78,25 @@ def _bind_cells(deliveries: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 
     ``_positions`` says where the header first mentions each field, from 1, or is 0. ``_texts`` holds those cells.
     """
-    layouts = " ".join(f"WHEN '{spec.delivered_as}' THEN {_positions(spec)}" for spec in specs)
+    fields = " ".join(
+        f"WHEN '{spec.delivered_as}' THEN array({', '.join(map(csv_text.literal, spec.field_names))})" for spec in specs
+    )
     well_formed = " AND ".join(map(csv_text.is_well_formed, ("cabecalho", "registro")))
     return (
         deliveries.where(F.col("tabela").isin([spec.delivered_as for spec in specs]))
         .withColumnRenamed("id", RECORD_ID)
         .selectExpr(
-            "*", f"{csv_text.plain_header('cabecalho')} AS _header", f"{csv_text.cells_of('registro')} AS _cells"
+            "*", f"{csv_text.header_names('cabecalho')} AS _header", f"{csv_text.cells_of('registro')} AS _cells"
         )
         .selectExpr(
             "*",
-            f"CASE tabela {layouts} END AS _positions",
+            f"transform(CASE tabela {fields} END, field -> find_in_set(field, _header)) AS _positions",
             f"NOT ({well_formed}) OR size(_cells) > {csv_text.header_size('_header')} AS _broken",
         )
         .selectExpr("*", f"transform(_positions, place -> {csv_text.cell_text('get(_cells, place - 1)')}) AS _texts")
     )
 
 
-def _positions(spec: TableSpec) -> str:
-    return f"array({', '.join(csv_text.position_in('_header', name) for name in spec.field_names)})"
-
-
 def _values(spec: TableSpec) -> list[str]:
     """The SQL for each field's typed value."""
     values = []

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import REPORT_MONTH, RUN_TIME
 from tillhouse.functions.dates import moment
-from tillhouse.ingest.updates import updated_orders
+from tillhouse.ingest.updates import ORDER_UPDATE_COLUMNS, updated_orders
 from tillhouse.marts import monthly, publish, regions, reports
 from tillhouse.sales import Sales
 from tillhouse.sources.literal import literal_rows
@@ -157,8 +157,8 @@ def refresh_changed_months(
     if not table.exists():
         publish.publish_by_month(table, mart.build(sales))
 
-    orders = sales.tables["pedido"]
+    orders = sales.tables["pedido"].select("id", "data", *ORDER_UPDATE_COLUMNS)
     feed = sales.tables["pedido_alteracao"].where(F.col("recebido_em") >= moment(since))
-    changed = orders.join(feed.select(F.col("id_pedido").alias("id")).distinct(), "id", "left_semi")
+    changed = sales.orders().join(feed.select("id_pedido").distinct(), "id_pedido")
     publish.refresh_months(table, mart.build, sales.with_orders(updated_orders(orders, feed, RUN_TIME)), changed)
     return table.read()

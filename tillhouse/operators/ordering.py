@@ -8,13 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import heavy_keys
 from tillhouse.operators.staging import stage
+from tillhouse.session import prepare_session
 from tillhouse.sources.literal import literal_rows
 
-# Session setting: a key with more rows than this is spread over tasks.
-HEAVY_GROUP_ROWS = "spark.tillhouse.heavyGroupRows"
-_DEFAULT_HEAVY_GROUP_ROWS = "20000"
-
 _SLICE = "_slice"
 _POSITION = "_position"
 
@@ -61,13 +59,12 @@ class Groups:
 
         ``sized_by`` is a cheaper table in which to look for heavy keys, such as the raw source of ``rows``.
         """
-        limit = int(rows.sparkSession.conf.get(HEAVY_GROUP_ROWS, _DEFAULT_HEAVY_GROUP_ROWS))
-        sizes = (rows if sized_by is None else sized_by).groupBy(key).count()
-        heavy_keys = stage(sizes.where(F.col("count") > limit).select(key))
-        if heavy_keys.isEmpty():
+        prepare_session(rows.sparkSession)
+        found = heavy_keys(rows if sized_by is None else sized_by, key)
+        if not found:
             return cls(key, order, rows, None)
-        heavy = _in_slices(rows.join(heavy_keys, key, "left_semi"), [key, *order]).drop(_POSITION)
-        return cls(key, order, rows.join(heavy_keys, key, "left_anti"), heavy)
+        is_heavy = F.col(key).isin(found)
+        return cls(key, order, rows.where(~is_heavy), _in_slices(rows.where(is_heavy), [key, *order]).drop(_POSITION))
 
     @property
     def rows(self) -> DataFrame:
@@ -96,7 +93,8 @@ class Groups:
 
         def joined(rows: DataFrame) -> DataFrame:
             totals = rows.groupBy(self.key).agg(*(total.alias(name) for name, total in aggregates.items()))
-            return rows.join(stage(totals), self.key)
+            # One row per heavy key, and their number is bounded.
+            return rows.join(F.broadcast(totals), self.key)
 
         return self._each(windowed, joined)
 

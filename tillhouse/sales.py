@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.model import CANCELLED, CANCELLED_FLAG, COMPLETED, LINES, LIVE_FLAG
 from tillhouse.operators.relational import union_all
+from tillhouse.operators.sizing import few_enough_to_broadcast, heavy_keys
 from tillhouse.operators.staging import stage
 from tillhouse.sources.parquet import ParquetFolder, Tables
 
@@ -67,9 +69,10 @@ class Sales:
         return Sales(ChainMap({"pedido": orders}, self.tables))
 
     def with_lines(self, lines: DataFrame) -> Sales:
-        """The sales of ``lines`` alone. If they are few, the other orders are scanned but never shuffled."""
-        mentioned = lines.select(F.col("id_pedido").alias("id")).distinct()
-        orders = self.tables["pedido"].join(mentioned, "id", "left_semi")
+        """The sales of the staged ``lines`` alone. If they are few, the other orders are scanned but never shuffled."""
+        orders = self.tables["pedido"]
+        if few_enough_to_broadcast(lines):
+            orders = orders.join(F.broadcast(lines.select(F.col("id_pedido").alias("id"))), "id", "left_semi")
         return Sales(ChainMap({"pedido": orders, "pedido_item": lines}, self.tables))
 
     def of_orders(self, condition: Column) -> Sales:
@@ -136,17 +139,25 @@ class Sales:
     def _joined(
         self, columns: Sequence[str], order_filter: Column, line_filter: Column, keep_orders: bool = False
     ) -> DataFrame:
-        # Copies of a line belong to one order, so the join's shuffle brings them together and
-        # dropping them afterwards needs no second one. Spark splits a huge order's partition.
         of_line = [column for column in columns if column in LINES.field_names]
         orders = self.orders(*(column for column in columns if column not in of_line), where=order_filter)
         lines = self.tables["pedido_item"].where(line_filter)
         lines = lines.select("id_pedido", F.col("id").alias("id_item"), "id_produto", *of_line)
-        if not keep_orders:
-            return lines.join(orders, "id_pedido").distinct()
-        # An outer join would do, but Spark can't split the lines of a huge order across one.
-        bare_orders = orders.join(lines.select("id_pedido").distinct(), "id_pedido", "left_anti")
-        return union_all([lines.join(orders, "id_pedido").distinct(), bare_orders])
+        # Copies of a line belong to one order, so the join's shuffle brings them together and
+        # dropping them afterwards needs no second one.
+        is_huge, how = F.col("id_pedido").isin(self._huge_orders), "left" if keep_orders else "inner"
+        joined = [orders.join(lines, "id_pedido", how).where(~is_huge).distinct()]
+        if self._huge_orders:
+            # Their lines never meet in one task: the orders, whose number is bounded, come to them.
+            orders, lines = orders.where(is_huge), lines.where(is_huge)
+            joined.append(lines.distinct().join(F.broadcast(orders), "id_pedido"))
+            if keep_orders:
+                joined.append(orders.join(lines.select("id_pedido").distinct(), "id_pedido", "left_anti"))
+        return union_all(joined)
+
+    @cached_property
+    def _huge_orders(self) -> list[int]:
+        return heavy_keys(self.tables["pedido_item"], "id_pedido")
 
 
 class _SharedSales(Sales):

@@ -17,12 +17,17 @@ Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Most jobs aggregate right after a join, on the join's partitioning. Spark splits the hot
-# partitions of such a join only if it may pay for that with one more shuffle.
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# What the jobs' plans rely on. `prepare_session` also gives it to sessions that were built elsewhere.
+PLANNER_SETTINGS = {
+    # Many jobs aggregate right after a join, on the join's partitioning. Spark splits the hot
+    # partitions of such a join only if it may pay for that with one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark 4.1 may skip the shuffle after a union of like-partitioned inputs and then, once it has
+    # reused an exchange below, fail to line their partitions up. Groups come out split and wrong.
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
-SETTINGS = {
-    SPLIT_SKEWED_JOINS: "true",
+SETTINGS = PLANNER_SETTINGS | {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -35,10 +40,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def enable_skew_splitting(spark: SparkSession) -> None:
-    """Let Spark split every skewed join, unless the session's owner has decided otherwise."""
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+def prepare_session(spark: SparkSession, settings: dict[str, str] = PLANNER_SETTINGS) -> list[str]:
+    """Apply those ``settings`` that the session's owner has left unset, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

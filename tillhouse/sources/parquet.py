@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import OPTIONAL_TABLES, SPECS
-from tillhouse.session import enable_skew_splitting
+from tillhouse.session import prepare_session
 from tillhouse.sources.files import Files
 from tillhouse.sources.literal import literal_rows
 
@@ -22,7 +22,7 @@ class ParquetFolder:
     """A folder with one ``<table>.parquet`` file or directory per table. It is only ever read."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        enable_skew_splitting(spark)
+        prepare_session(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.model import LAYERS, REFINED, SPECS, TRUSTED, WAREHOUSE_TABLES
-from tillhouse.session import enable_skew_splitting, scratch_root
+from tillhouse.session import prepare_session, scratch_root
 from tillhouse.sources.files import Files
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.parquet import ParquetFolder
@@ -218,7 +218,7 @@ class Warehouse:
     """The layers of tables under one root folder. Indexing it reads a table of the model."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        enable_skew_splitting(spark)
+        prepare_session(spark)
         self.spark = spark
         self._files = Files(spark, str(root))
         self.root = self._files.absolute(str(root))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.staging import stage, staging_scope
+from tillhouse.session import prepare_session
 from tillhouse.sources.warehouse import Batch, StoredTable, Warehouse, partitions_of
 
 # The rows seen so far grow with the stream, so they are kept on disk and checkpointed as changes.
@@ -87,9 +88,7 @@ class RunningTable:
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that are unset while a query starts; it keeps a copy of the session."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    unset = prepare_session(spark, settings)
     try:
         yield
     finally:
