@@ -34,7 +34,8 @@ def awkward_tables(seed):
     def time():
         # The third is in the hour that New York skips.
         midnight = datetime.combine(pick(days), datetime.min.time())
-        return pick([midnight, midnight + timedelta(microseconds=rng.randrange(86_400 * 10**6)), datetime(2024, 3, 10, 2, 30)])
+        later = midnight + timedelta(microseconds=rng.randrange(86_400 * 10**6))
+        return pick([midnight, later, datetime(2024, 3, 10, 2, 30)])
 
     def hot(count):
         return 1 if rng.random() < 1 / 3 else rng.randrange(-1, count)
@@ -87,11 +88,13 @@ def awkward_tables(seed):
         ]),
         "pedido_alteracao": with_copies([
             {"id": i, "id_pedido": hot(60) * 7, "status": pick(STATUSES[4:]), "sgl_uf_entrega": pick(STATES),
-             "vlr_total": pick(AMOUNTS), "alterado_em": time(), "recebido_em": pick([time()] * 9 + [datetime(2025, 1, 1)])}
+             "vlr_total": pick(AMOUNTS), "alterado_em": time(),
+             "recebido_em": pick([time()] * 9 + [datetime(2025, 1, 1)])}
             for i in range(300)
         ]),
         "produto_alteracao": with_copies([
-            {"id": i, "id_produto": hot(9) * 2, "nome": pick(NAMES[2:4]), "id_marca": 1, "id_categoria": pick([None, 2]),
+            {"id": i, "id_produto": hot(9) * 2, "nome": pick(NAMES[2:4]), "id_marca": 1,
+             "id_categoria": pick([None, 2]),
              "preco_sugerido": pick([None, "9.99", "9.99", "10.00"]), "alterado_em": time(), "recebido_em": time()}
             for i in range(300)
         ]),
@@ -117,7 +120,8 @@ def _deliveries(rng, days, hashes):
                         "flg_cancelado": ["N", "S "], "qtd_produto": ["1", "2.5", "2147483647.5"],
                         "vlr_unitario": ["9.99"]},
         "meta": {"ano": ["2024", "2025"], "mes": numbers(1, 3), "id_marca": numbers(1, 9), "vlr_meta": money},
-        "feriado": {"data": dates[:12], "nome": ["Festa", "Dia", ""], "tipo": ["Nacional", "Estadual"], "uf": ["", "sp"]},
+        "feriado": {"data": dates[:12], "nome": ["Festa", "Dia", ""], "tipo": ["Nacional", "Estadual"],
+                    "uf": ["", "sp"]},
         "metas": {"id": numbers(0, 70), "id_tipo_meta": ["1", "2", ""], "id_marca": ["", "", "1", "3"],
                   "id_categoria": ["", "", "", "2"], "id_canal": ["", "1"], "id_geografia": ["", "", "0"],
                   "periodo_inicio": dates, "periodo_fim": dates + ["9999-12-31"], "valor": money},
@@ -130,7 +134,8 @@ def _deliveries(rng, days, hashes):
             if variant == 1:
                 names = [name for name in names if name not in ("status", "descricao", "flg_cancelado")] + ["extra"]
             if variant == 2:
-                names = [name for name in names if name != "id" or table != "pedido_item"] + names[:1] * (table == "pedido")
+                names = [name for name in names if name != "id" or table != "pedido_item"]
+                names += names[:1] * (table == "pedido")
             texts = []
             for _ in range(30):
                 record = [rng.choice(_ODD_CELLS if rng.random() < 0.06 else cells.get(name, ["?"])) for name in names]

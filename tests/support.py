@@ -99,7 +99,8 @@ def assert_same_rows(actual, expected, sorted_by=()):
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(actual.to_pylist(), expected.to_pylist()):
-        assert got == {k: pytest.approx(v, rel=1e-9, abs=1e-6) if isinstance(v, float) else v for k, v in wanted.items()}
+        floats = {k: pytest.approx(v, rel=1e-9, abs=1e-6) for k, v in wanted.items() if isinstance(v, float)}
+        assert got == wanted | floats
 
 
 def as_text(rows, *columns):

@@ -54,7 +54,8 @@ def test_a_stage_that_fails_twice_skips_the_rest(warehouse):
     with stopping_before_write("marca"), pytest.raises(RunFailed):
         run.run()
     assert list(run.statuses.values()) == ["ERROR", "SKIPPED", "SKIPPED", "SKIPPED"]
-    assert as_text(warehouse.trusted(RUN_TIMES).read().where("etapa = 'stage'"), "passo", "status") == ["load,ERROR"] * 2
+    stages = warehouse.trusted(RUN_TIMES).read().where("etapa = 'stage'")
+    assert as_text(stages, "passo", "status") == ["load,ERROR"] * 2
 
 
 def test_the_gate_keeps_marts_from_a_trusted_layer_with_errors(warehouse):
@@ -69,7 +70,8 @@ def test_run_times_are_reported_across_runs(warehouse):
         stopwatch = Stopwatch()
         stopwatch.timings.append(Timing("load", "marca", status, seconds))
         stopwatch.save(warehouse, NOW.replace(day=day))
-    assert as_text(run_time_report(warehouse.trusted(RUN_TIMES).read())) == ["load,marca,2,1,3.0,5.0,1.0,2024-04-02 00:00:00"]
+    report = run_time_report(warehouse.trusted(RUN_TIMES).read())
+    assert as_text(report) == ["load,marca,2,1,3.0,5.0,1.0,2024-04-02 00:00:00"]
 
 
 def test_validation_fails_until_the_marts_are_published(command, shop):
@@ -86,7 +88,8 @@ def test_a_strict_load_ends_with_a_failing_status(command, tmp_path):
 def test_holidays_and_targets_come_from_their_files_with_corrections(command, warehouse, shop, tmp_path):
     (tmp_path / "feriado_1.csv").write_text("data,nome\n2024-01-01,Errado\n")
     (tmp_path / "feriado_2.csv").write_text("data,nome\n2024-01-01,Ano Novo\n")
-    (tmp_path / "metas.csv").write_text("id,id_marca,periodo_inicio,periodo_fim,valor\n1,2,2024-01-01,2024-12-31,1400\n")
+    header = "id,id_marca,periodo_inicio,periodo_fim,valor"
+    (tmp_path / "metas.csv").write_text(f"{header}\n1,2,2024-01-01,2024-12-31,1400\n")
     assert command("holidays", "--csv", tmp_path, "--start-from", shop) == command("targets", "--csv", tmp_path) == 0
     assert as_text(warehouse["calendario"].where("eh_feriado"), "nome_feriado") == ["Ano Novo"]
     assert as_text(warehouse.refined("atingimento_metas").read()) == ["1,1400.00,700.00,50.00"]
@@ -103,4 +106,5 @@ def test_a_database_is_copied_once(spark, command, warehouse, monkeypatch):
 
 def test_a_ready_made_query_keeps_its_tables_and_saves_its_result(spark, command, warehouse, shop, tmp_path):
     assert command("query", "build_calendar", "--tables", shop, "--save", tmp_path / "result") == 0
-    assert spark.read.parquet(str(tmp_path / "result")).count() == warehouse.refined("calendario_completo").read().count() == 56
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 56
+    assert warehouse.refined("calendario_completo").read().count() == 56

@@ -47,7 +47,9 @@ def test_snapshots_merged_one_by_one_or_again_give_the_same_history(spark, wareh
 def test_the_last_line_takes_what_is_left_of_discount_and_freight(spark):
     tables = make_tables(
         spark,
-        pedido=records("id data vlr_desconto vlr_frete", (1, "2024-01-01", "-1.00", "0.02"), (2, "2024-01-01", "5.00", None)),
+        pedido=records(
+            "id data vlr_desconto vlr_frete", (1, "2024-01-01", "-1.00", "0.02"), (2, "2024-01-01", "5.00", None)
+        ),
         pedido_item=records(
             "id id_pedido flg_cancelado qtd_produto vlr_unitario",
             (1, 1, "N", 1, "1.00"), (2, 1, "N", 2, "1.00"), (3, 1, "N", None, "1.00"), (4, 1, "S", 9, "9.00"),

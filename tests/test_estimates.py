@@ -47,7 +47,8 @@ def test_distinct_counts_and_their_totals(spark, folder):
 
 def test_dominant_products(spark, folder):
     units = exact(folder, """
-        SELECT id_produto, sum(qtd_produto)::BIGINT FROM pedido_item WHERE flg_cancelado = 'N' AND qtd_produto > 0 GROUP BY 1
+        SELECT id_produto, sum(qtd_produto)::BIGINT FROM pedido_item
+        WHERE flg_cancelado = 'N' AND qtd_produto > 0 GROUP BY 1
     """)
     assert_finds_dominant(queries.approx_best_sellers(spark, folder).collect(), dict(units))
 

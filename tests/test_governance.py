@@ -46,7 +46,8 @@ def test_metrics_are_kept_once_per_day_and_table(spark, warehouse):
 
     keep("2025-01-02", "1,é")
     keep("2025-01-03", "1,a")
-    assert keep("2025-01-03", "1,a", "1,a", "x,a") == ["2025-01-02,marca,1,1,4,0,0.00", "2025-01-03,marca,1,3,9,1,33.33"]
+    kept = keep("2025-01-03", "1,a", "1,a", "x,a")
+    assert kept == ["2025-01-02,marca,1,1,4,0,0.00", "2025-01-03,marca,1,3,9,1,33.33"]
 
 
 def test_changes_are_appended_to_the_shared_log_with_their_run_time(spark, warehouse):
@@ -67,4 +68,5 @@ def test_an_update_stamps_its_row_even_if_no_value_differs(spark):
 
 @pytest.mark.parametrize("merge", [ingest.apply_order_updates, ingest.upsert_products])
 def test_merging_a_feed_twice_gives_the_same_rows(spark, warehouse, awkward_folder, merge):
-    assert as_text(merge(spark, awkward_folder, warehouse.root)) == as_text(merge(spark, awkward_folder, warehouse.root))
+    once = as_text(merge(spark, awkward_folder, warehouse.root))
+    assert as_text(merge(spark, awkward_folder, warehouse.root)) == once

@@ -1,12 +1,13 @@
 """The ingestion job: constraints, audit, and finishing after a stop. All records and customers are made up."""
 
 import hashlib
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stopped, as_text, deliveries, frame, stopping_before_write
+from tests.small_shop import SHOP
+from tests.support import Stopped, as_text, deliveries, frame, stopping_before_write, write_tables
 from tillhouse import model
 from tillhouse.dimensions.calendar import mark_stored_calendar
 from tillhouse.functions.dates import ENGLISH
@@ -21,6 +22,7 @@ from tillhouse.ingest.loader import (
     parents_first,
     quarantined_records,
 )
+from tillhouse.ingest.queries import recover_early_lines
 from tillhouse.sources.literal import literal_rows
 
 NOW = datetime(2025, 1, 16, 3, 0)
@@ -77,11 +79,28 @@ def test_a_load_that_stopped_anywhere_is_finished_by_the_next(warehouse, table):
 
 
 def test_a_strict_load_writes_nothing_if_any_table_refuses_a_record(warehouse):
+    files = [("marca", "id,nome", "1,Alfa"), ("produto", "id,id_marca,nome", "1,2,x")]
     with pytest.raises(RejectedRecords, match="produto.*reference"):
-        load(warehouse, CATALOGUE, ("marca", "id,nome", "1,Alfa"), ("produto", "id,id_marca,nome", "1,2,x"), strict=True)
+        load(warehouse, CATALOGUE, *files, strict=True)
     assert warehouse["marca"].isEmpty() and warehouse.trusted(AUDIT_LOG).read().isEmpty()
 
 
+def test_lines_that_came_a_run_before_their_order_are_recovered_once(spark, warehouse, tmp_path):
+    early = deliveries(
+        ("pedido_item", "id_pedido,id_produto", "1,10", "1,10", "2,10", "1,x"),
+        ("pedido_item", "id,id_pedido,id_produto", "7,1,11", "7,1,12", "500,1,10"),
+    )
+    late = deliveries(("pedido", "id,data", "1,2024-01-01"), first_id=20, received="2025-01-10")
+    folder = write_tables(tmp_path / "tables", **SHOP, carga_csv=early + late)
+    recovered = [as_text(recover_early_lines(spark, folder, warehouse.root), "id", "id_produto") for _ in range(2)]
+    assert recovered == [["507,10", "508,10", "7,11"], []]
+
+    loader = Loader(warehouse, datetime(2025, 2, 1), [model.ORDERS, model.LINES])
+    loader.load(frame(spark, "carga_csv", deliveries(("pedido", "id,data", "2,2024-01-01"))))
+    loader.retry_orphans()
+    assert as_text(warehouse["pedido_item"].where("id_pedido < 100"), "id_pedido") == ["1", "1", "1", "2"]
+
+
 def test_a_category_gets_in_only_below_one_that_did(warehouse):
     records = ["3,C,2,3", "2,B,1,2", "1,A,,1", "4,D,5,2", "5,E,4,2", "6,F,,4", "7,G,6,2", "8,A,,1"]
     load(warehouse, [model.CATEGORIES], ("categoria", "id_categoria,nome,id_categoria_pai,nivel", *records))
@@ -118,7 +137,7 @@ def test_personal_data_is_written_nowhere_but_in_the_restricted_layer(warehouse,
 
 def test_new_days_are_labelled_and_join_a_calendar_that_has_holidays(spark, warehouse):
     load(warehouse, [model.CALENDAR], ("data", "data,descricao", "2024-03-05,", "2024-03-06,Feira"))
-    holidays = literal_rows(spark, [(datetime(2024, 3, 6).date(), "Festa", None)], "data date, nome string, tipo string")
+    holidays = literal_rows(spark, [(date(2024, 3, 6), "Festa", None)], "data date, nome string, tipo string")
     mark_stored_calendar(warehouse, holidays)
     load(warehouse, [model.CALENDAR], ("data", "data", "2024-03-09"), first_id=9, language=ENGLISH)
     assert as_text(warehouse["calendario"], "descricao", "nome_feriado") == [

@@ -89,12 +89,14 @@ def test_the_forecast_is_sound_on_awkward_sales_and_ignores_the_future(spark, aw
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_risk_model_is_as_good_as_the_channels_rates(spark, samples, scale):
     baseline = run_sql(samples(scale), statement("""
-        SELECT id, data, avg((status = 'CANCELADO')::INT) FILTER (data < '2024-10-01') OVER (PARTITION BY id_canal) AS rate
+        SELECT id, data,
+               avg((status = 'CANCELADO')::INT) FILTER (data < '2024-10-01') OVER (PARTITION BY id_canal) AS rate
         FROM orders WHERE status IN ('CANCELADO', 'FINALIZADO') QUALIFY data >= '2024-10-01'
     """)).to_pandas()
     scored = queries.cancellation_risk(spark, samples(scale)).toPandas().merge(baseline, how="outer", validate="1:1")
     assert not scored.isna().any(axis=None)
-    assert area_under_curve(scored.probabilidade, scored.cancelado) > area_under_curve(scored.rate, scored.cancelado) - 0.01
+    of_baseline = area_under_curve(scored.rate, scored.cancelado)
+    assert area_under_curve(scored.probabilidade, scored.cancelado) > of_baseline - 0.01
     assert scored.probabilidade.mean() == pytest.approx(scored.rate.mean(), abs=0.03)
 
 
@@ -122,6 +124,7 @@ def test_the_risk_model_finds_a_risky_state_without_seeing_the_outcomes_it_score
 
 @pytest.mark.parametrize("earlier, probability", [([], "0.0"), (["FINALIZADO"], "0.0"), (["CANCELADO", "x"], "1.0")])
 def test_without_both_outcomes_the_risk_is_the_overall_rate(spark, earlier, probability):
-    orders = [(number, "2024-01-01", status) for number, status in enumerate(earlier)] + [(9, "2042-01-01", "CANCELADO")]
+    orders = [(number, "2024-01-01", status) for number, status in enumerate(earlier)]
+    orders.append((9, "2042-01-01", "CANCELADO"))
     sales = Sales(make_tables(spark, pedido=records("id data status", *orders)))
     assert as_text(cancellation_risk(sales, HOLDOUT_START)) == [f"9,True,{probability}"]

@@ -5,13 +5,17 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.small_shop import SHOP
-from tests.support import as_text, make_tables, records
+from tests.support import AS_AT_SCALE, as_text, make_tables, records, settings
+from tillhouse.dimensions.fact import allocated_lines
 from tillhouse.marts.publish import BEST_SELLERS, BRAND_PERFORMANCE, publish_marts
 from tillhouse.quality.profiles import flag_anomalies
+from tillhouse.quality.queries import validate_star_schema
 from tillhouse.quality.refined import rank_integrity, reconcile, refined_checks, validate_refined
 from tillhouse.quality.report import HISTORY, verdicts
+from tillhouse.quality.star import broken_histories, diverging_months, misused_versions
 from tillhouse.quality.trusted import validate_trusted
 from tillhouse.sales import Sales
 from tillhouse.sources.literal import literal_rows
@@ -49,7 +53,8 @@ def test_each_trusted_check_counts_its_planted_defect(spark, warehouse):
         "marca": records("id nome", (1, "Alfa"), (1, "Other"), (4, None), *((i, "Alfa") for i in range(5, 9))),
         "produto": records("id id_marca nome", (10, 1, None), (13, None, "x"), *((i, 1, "x") for i in range(14, 18))),
         "calendario": records(
-            "data ano mes dia", ("2024-01-15", 2024, 1, 16), ("2024-05-01", None, None, None), ("2024-05-02", 2024, 13, 2)
+            "data ano mes dia",
+            ("2024-01-15", 2024, 1, 16), ("2024-05-01", None, None, None), ("2024-05-02", 2024, 13, 2),
         ),
         "pedido": SHOP["pedido"][:1] * 2 + records(
             "id data sgl_uf_entrega vlr_total",
@@ -140,3 +145,45 @@ def test_an_anomaly_needs_a_full_history_that_varies(spark):
     assert as_text(flagged.where("z IS NOT NULL OR anomalia"), "serie", "z", "anomalia") == [
         "jump,4.0,True", "limit,-3.0,False"
     ]
+
+
+def test_a_star_of_awkward_sales_passes_its_checks(spark, awkward_folder):
+    with settings(spark, AS_AT_SCALE):
+        assert as_text(validate_star_schema(spark, awkward_folder), "status", "observed") == ["SUCCESS,0"] * 19
+
+
+def test_every_way_to_break_a_history_is_found(spark):
+    histories = {
+        "sound": [(1, 2), (2, 5), (5, None)],
+        "single": [(1, None)],
+        "gap": [(1, 2), (3, None)],
+        "overlap": [(1, 3), (2, 3), (3, None)],
+        "two current": [(1, None), (2, None)],
+        "none current": [(1, 2)],
+        "repeated": [(1, None), (1, None)],
+        "backwards": [(2, 1), (1, None)],
+        "wrong flag": [(1, None)],
+    }
+    rows = [
+        (key, NOW.replace(day=start), end and NOW.replace(day=end), end is None and key != "wrong flag")
+        for key, spans in histories.items()
+        for start, end in spans
+    ]
+    schema = "key string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
+    found = broken_histories(literal_rows(spark, rows, schema), "key")
+    assert as_text(found) == sorted(histories.keys() - {"sound", "single"})
+
+
+def test_a_fact_must_name_the_version_of_its_day(spark):
+    spans = [(number, NOW.replace(day=2), NOW.replace(day=4)) for number in range(4)]
+    versions = literal_rows(spark, spans, "id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    uses = [(0, 1), (1, 2), (1, 3), (2, 1), (2, 2), (3, 4), (9, 2), (None, 2)]
+    fact = literal_rows(spark, [(key, date(2024, 4, day)) for key, day in uses], "id_canal bigint, data date")
+    assert as_text(misused_versions(fact, "id_canal", versions)) == ["", "2", "3", "9"]
+
+
+def test_a_cent_too_much_or_a_lost_line_shows_in_its_month(sales):
+    fact = allocated_lines(sales)
+    assert as_text(diverging_months(fact.where("id != 501"), sales)) == ["2024-01-01"]
+    overcharged = fact.withColumn("vlr_frete", F.when(F.col("id") == 505, F.lit(Decimal("0.01"))))
+    assert as_text(diverging_months(overcharged, sales)) == ["2024-03-01"]

@@ -15,8 +15,10 @@ from tillhouse.sales import Sales
 
 @pytest.fixture
 def plan_of(spark, samples, capsys):
+    all_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+
     def plan(query):
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        with settings(spark, all_large):
             query(spark, samples("sf0.001")).explain()
         return capsys.readouterr().out
 

@@ -107,7 +107,8 @@ def test_the_first_fault_is_the_reason(spark):
 
 def test_a_later_valid_record_corrects_an_earlier_one(spark):
     delivered = deliveries(("feriado", "data,nome", "2024-01-01,Old", "2024-01-01,New", "2024-01-01,Broken,"))
-    assert [row.nome for row in corrected_rows(frame(spark, "carga_csv", delivered), model.HOLIDAYS).collect()] == ["New"]
+    holidays = corrected_rows(frame(spark, "carga_csv", delivered), model.HOLIDAYS)
+    assert [row.nome for row in holidays.collect()] == ["New"]
 
 
 def test_serial_keys_start_above_every_stored_and_validly_delivered_one(spark):

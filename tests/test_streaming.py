@@ -36,7 +36,9 @@ def feed_in_parts(folder, streamed, run, stop_before):
     (queries.stream_order_line_matching, sql.ORDER_LINE_MATCHES, ["pedido", "pedido_item"], orders.MATCHING_COUNTS),
     (queries.stream_quality_monitor, sql.DAILY_ORDER_CHECKS, ["pedido"], HISTORY),
 ], ids=["upserts", "daily_sales", "best_sellers", "matching", "monitor"])
-def test_a_stopped_stream_resumes_to_the_batch_result(spark, warehouse, tmp_path, query, statement, streamed, stop_before):
+def test_a_stopped_stream_resumes_to_the_batch_result(
+    spark, warehouse, tmp_path, query, statement, streamed, stop_before
+):
     folder = str(tmp_path / "tables")
     result = feed_in_parts(folder, streamed, lambda: query(spark, folder, warehouse.root), stop_before)
     assert_same_rows(result.toArrow(), run_sql(folder, statement))

@@ -29,7 +29,8 @@ months AS (
 ),
 years AS (SELECT id_produto, regiao, sum(total_qtd) AS units, max(total_qtd) AS peak FROM months GROUP BY ALL)""",
     f"""
-SELECT months.*, if(units > 0, {quotient("total_qtd", "units", 12)}, NULL) AS indice_sazonal, total_qtd = peak AS mes_pico
+SELECT months.*, if(units > 0, {quotient("total_qtd", "units", 12)}, NULL) AS indice_sazonal,
+       total_qtd = peak AS mes_pico
 FROM months JOIN years USING (id_produto, regiao)""",
 )
 
@@ -66,7 +67,8 @@ CANCELLATION_LOSSES = statement(
     _losses("states", "sgl_uf_entrega"),
     """
 SELECT pairs.*, brands.pct_perdido AS pct_marca, states.pct_perdido AS pct_estado
-FROM pairs JOIN brands USING (id_marca) JOIN states ON states.sgl_uf_entrega IS NOT DISTINCT FROM pairs.sgl_uf_entrega""",
+FROM pairs JOIN brands USING (id_marca)
+JOIN states ON states.sgl_uf_entrega IS NOT DISTINCT FROM pairs.sgl_uf_entrega""",
 )
 
 TARGET_ATTAINMENT = statement(

@@ -18,9 +18,10 @@ from tillhouse.functions.dates import LANGUAGES, PORTUGUESE
 from tillhouse.ingest.loader import LOADABLE_TABLES, Loader, RejectedRecords
 from tillhouse.ingest.records import corrected_rows
 from tillhouse.marts.publish import PUBLICATION_SCHEMA, publish_marts, refresh_region_ranking, shared_by_all_marts
-from tillhouse.model import HOLIDAYS, PERIOD_TARGETS, REFINED, TRUSTED, TableSpec
+from tillhouse.model import HOLIDAYS, PERIOD_TARGETS, REFINED, STAR, TRUSTED, TableSpec
 from tillhouse.plans.daily import DailyRun, RunFailed
 from tillhouse.quality.refined import validate_refined
+from tillhouse.quality.star import validate_star
 from tillhouse.quality.trusted import post_load_profile, validate_trusted
 from tillhouse.sales import Sales
 from tillhouse.session import build_session
@@ -29,7 +30,7 @@ from tillhouse.sources.csv_files import read_deliveries
 from tillhouse.sources.database import Database, DatabaseTables
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.parquet import ParquetFolder
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import MissingTable, Warehouse
 from tillhouse.status import SUCCESS
 
 _QUERY_PACKAGES = ("ingest", "marts", "quality", "dimensions", "governance", "analytics", "streaming", "plans")
@@ -43,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return 0 if arguments.command(SparkSession.getActiveSession() or build_session(), arguments) else 1
-    except (RejectedRecords, RunFailed) as error:
+    except (MissingTable, RejectedRecords, RunFailed) as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1
 
@@ -84,6 +85,14 @@ def load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return True
 
 
+def retry(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Load the quarantined records whose missing parent has arrived since."""
+    loader = Loader(_warehouse(spark, arguments), arguments.run_time, LOADABLE_TABLES)
+    loader.retry_orphans()
+    _show(loader.summary(), arguments)
+    return True
+
+
 def publish(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Rebuild the six marts and the region ranking."""
     warehouse = _warehouse(spark, arguments)
@@ -100,7 +109,8 @@ def validate(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     if arguments.layer == TRUSTED:
         report = validate_trusted(warehouse, warehouse, arguments.run_time)
     else:
-        report = validate_refined(warehouse, Sales(warehouse), arguments.run_time)
+        suite = validate_refined if arguments.layer == REFINED else validate_star
+        report = suite(warehouse, Sales(warehouse), arguments.run_time)
     _show(report.rows, arguments)
     return report.passed
 
@@ -200,8 +210,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--gate", action="store_true", help="keep the old marts if the trusted layer fails a check")
     options.add_argument("--retry-delay", type=float, default=300, help="seconds before a failed stage's second try")
     add(load, loading).add_argument("--strict", action="store_true", help="fail instead of quarantining records")
+    add(retry, stored)
     add(publish, stored)
-    add(validate, stored).add_argument("layer", choices=(TRUSTED, REFINED))
+    add(validate, stored).add_argument("layer", choices=(TRUSTED, REFINED, STAR))
     add(star, stored)
     add(holidays, delivered)
     add(targets, delivered)

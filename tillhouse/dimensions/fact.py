@@ -35,7 +35,7 @@ def allocated_lines(sales: Sales, *order_columns: str) -> DataFrame:
         for name in SHARED_AMOUNTS
     }
     shared = (
-        Groups.of(lines, "id_pedido", ["id_item"], sized_by=sales.tables["pedido_item"])
+        Groups.of(lines, "id_pedido", ["id_item"], sales.huge_orders)
         .with_totals(peso_total=F.sum("peso"), ultimo_item=F.max("id_item"))
         .with_columns(**shares)
         .with_totals(**{f"soma_{name}": F.sum(f"parte_{name}") for name in SHARED_AMOUNTS})

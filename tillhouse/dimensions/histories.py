@@ -9,6 +9,7 @@ from tillhouse.functions.dates import first_midnight_from
 from tillhouse.ingest.updates import PRODUCT_UPDATE_COLUMNS, UPDATE_ORDER
 from tillhouse.operators.ordering import Groups
 from tillhouse.operators.relational import latest_per_key
+from tillhouse.operators.sizing import heavy_keys
 from tillhouse.operators.staging import stage
 from tillhouse.operators.versions import VALIDITY, build_versions, keep_surrogate_ids
 from tillhouse.sources.warehouse import Warehouse
@@ -26,7 +27,7 @@ def status_changes(updates: DataFrame) -> Groups:
     """Per order, the updates that change its status, with ``status_anterior``. An order starts without one."""
     distinct = updates.select("id_pedido", *UPDATE_ORDER, "status").distinct()
     return (
-        Groups.of(distinct, "id_pedido", UPDATE_ORDER, sized_by=updates)
+        Groups.of(distinct, "id_pedido", UPDATE_ORDER, heavy_keys(updates, "id_pedido"))
         .with_previous("status_anterior", "status")
         .where(~F.col("status").eqNullSafe(F.col("status_anterior")))
     )
@@ -64,7 +65,8 @@ def products_at_midnight(updates: DataFrame) -> DataFrame:
         "valid_from", first_midnight_from(F.col("alterado_em")).cast("timestamp_ntz")
     )
     daily = latest_per_key(dated, ["id_produto", "valid_from"], UPDATE_ORDER).drop(*UPDATE_ORDER)
-    return daily.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("id_produto").orderBy("valid_from")))
+    by_day = Window.partitionBy("id_produto").orderBy("valid_from")
+    return daily.withColumn("valid_to", F.lead("valid_from").over(by_day))
 
 
 def product_observations(updates: DataFrame) -> DataFrame:
@@ -76,8 +78,8 @@ def product_observations(updates: DataFrame) -> DataFrame:
 
 def product_versions(updates: DataFrame) -> DataFrame:
     """The type 2 product dimension. A version's surrogate ``id`` is that of the update that started it."""
-    sizes = updates.select(F.col("id_produto").alias(PRODUCT_KEY))
-    versions = build_versions(product_observations(updates), PRODUCT_KEY, PRODUCT_ATTRIBUTES, sized_by=sizes)
+    heavy = heavy_keys(updates, "id_produto")
+    versions = build_versions(product_observations(updates), PRODUCT_KEY, PRODUCT_ATTRIBUTES, heavy)
     return versions.select("id", PRODUCT_KEY, *PRODUCT_ATTRIBUTES, *VALIDITY)
 
 

@@ -87,7 +87,8 @@ def customer_dimension_history(
     spark: SparkSession, folder: str, output: str | None = None, snapshots: Sequence[date] = QUARTER_ENDS
 ) -> DataFrame:
     """Store and return the history of each customer's score across ``snapshots``."""
-    versions = customers.merge_customer_snapshots(Warehouse.at(spark, output), Sales.in_folder(spark, folder), snapshots)
+    warehouse, sales = Warehouse.at(spark, output), Sales.in_folder(spark, folder)
+    versions = customers.merge_customer_snapshots(warehouse, sales, snapshots)
     return versions.select(customers.CUSTOMER, *customers.SCORE_COLUMNS, *VALIDITY)
 
 

@@ -14,7 +14,8 @@ _PORTUGUESE_LABEL = """
 
 _WALKS = """
 walks AS (
-    SELECT id_categoria AS origin, id_categoria AS reached, id_categoria_pai AS above, [id_categoria] AS seen, nome AS path
+    SELECT id_categoria AS origin, id_categoria AS reached, id_categoria_pai AS above,
+           [id_categoria] AS seen, nome AS path
     FROM categoria
     UNION ALL
     SELECT origin, id_categoria, id_categoria_pai, list_append(seen, id_categoria), nome || ' > ' || path
@@ -23,7 +24,8 @@ walks AS (
 
 _PRODUCT_STATES = """
 product_states AS (
-    SELECT * FROM produto_alteracao QUALIFY row_number() OVER (PARTITION BY id_produto, alterado_em ORDER BY id DESC) = 1
+    SELECT * FROM produto_alteracao
+    QUALIFY row_number() OVER (PARTITION BY id_produto, alterado_em ORDER BY id DESC) = 1
 )"""
 
 
@@ -39,7 +41,8 @@ measures AS (
     WHERE status = 'FINALIZADO' AND cliente_id_hash IS NOT NULL GROUP BY day, cliente_id_hash
 ),
 scores AS (
-    SELECT *, round(({points("recencia_dias DESC")} + {points("frequencia_compras")} + {points("valor_total")}) / 3)::INT
+    SELECT *,
+           round(({points("recencia_dias DESC")} + {points("frequencia_compras")} + {points("valor_total")}) / 3)::INT
                   AS score_rfm,
            if(score_rfm = 5, 'VIP', 'Regular') AS segmento
     FROM measures
@@ -118,14 +121,17 @@ FROM scores""")
 CUSTOMER_SCORE_HISTORY = statement(_scores("2024-03-31", "2024-06-30", "2024-09-30", "2024-12-31"), """
 SELECT cliente_id_hash, score_rfm, segmento, day::TIMESTAMP AS valid_from,
        lead(day::TIMESTAMP) OVER (PARTITION BY cliente_id_hash ORDER BY day) AS valid_to, valid_to IS NULL AS is_current
-FROM (FROM scores QUALIFY score_rfm IS DISTINCT FROM lag(score_rfm) OVER (PARTITION BY cliente_id_hash ORDER BY day))""")
+FROM (
+    FROM scores QUALIFY score_rfm IS DISTINCT FROM lag(score_rfm) OVER (PARTITION BY cliente_id_hash ORDER BY day)
+)""")
 
 SALES_FACT = statement(
     _PRODUCT_STATES,
     """
 weighed AS (
     SELECT l.*, p.id_marca, p.id_categoria, p.preco_sugerido, if(worth > 0, worth * 100, 0)::HUGEINT AS weight,
-           sum(weight) OVER (PARTITION BY id_pedido) AS order_weight, max(l.id) OVER (PARTITION BY id_pedido) AS last_line
+           sum(weight) OVER (PARTITION BY id_pedido) AS order_weight,
+           max(l.id) OVER (PARTITION BY id_pedido) AS last_line
     FROM (FROM lines WHERE flg_cancelado = 'N') l
     ASOF LEFT JOIN product_states p ON p.id_produto = l.id_produto AND p.alterado_em <= l.data::TIMESTAMP
 )""",

@@ -90,7 +90,8 @@ def cells_of(record: str) -> str:
 
 def cell_text(cell: str) -> str:
     """What one of `cells_of` says; null for a null marker."""
-    return f"if({cell} IN ({', '.join(map(literal, NULL_CELLS))}), NULL, replace({cell}, repeat({_QUOTE}, 2), {_QUOTE}))"
+    markers = ", ".join(map(literal, NULL_CELLS))
+    return f"if({cell} IN ({markers}), NULL, replace({cell}, repeat({_QUOTE}, 2), {_QUOTE}))"
 
 
 def typed_value(text: str, field: Field) -> str:

@@ -16,9 +16,13 @@ WHERE operacao <> 'UPDATE' OR p.{column} IS DISTINCT FROM u.{column}"""
     for column in ("nome", "id_marca", "id_categoria")
 )
 
+_ALL_RECORDS = " UNION ALL ".join(
+    f"SELECT recebido_em, tabela, arquivo, registro, fault FROM parsed_{spec.name}" for spec in MONITORED_TABLES
+)
+
 DELIVERY_METRICS = statement(*map(parsed, MONITORED_TABLES), f"""
 SELECT recebido_em::DATE AS dia, tabela, count(DISTINCT arquivo) AS qtd_arquivos, count(*) AS qtd_lidos,
        sum(strlen(registro))::BIGINT AS qtd_bytes, count(fault) AS qtd_invalidos,
        {percent("count(fault)", "count(*)")} AS pct_erro
-FROM ({" UNION ALL ".join(f"SELECT recebido_em, tabela, arquivo, registro, fault FROM parsed_{t.name}" for t in MONITORED_TABLES)})
+FROM ({_ALL_RECORDS})
 GROUP BY ALL""")

@@ -42,7 +42,8 @@ def column_profile(warehouse: Warehouse, specs: Sequence[TableSpec]) -> DataFram
         for spec in specs
     ]
     declared = [(spec.name, f.name, isinstance(f.type, T.StringType), None, 0) for spec in specs for f in spec.fields]
-    columns = literal_rows(warehouse.spark, declared, "tabela string, coluna string, texto boolean, valor string, count long")
+    schema = "tabela string, coluna string, texto boolean, valor string, count long"
+    columns = literal_rows(warehouse.spark, declared, schema)
     value, copies = F.col("valor"), F.col("count")
     return union_all([*values, columns]).groupBy("tabela", "coluna").agg(
         sum_or_zero(copies).alias("qtd_registros"),

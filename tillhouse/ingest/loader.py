@@ -24,8 +24,9 @@ from tillhouse.dimensions.calendar import label_stored_calendar
 from tillhouse.functions.arithmetic import sum_or_zero
 from tillhouse.functions.dates import PORTUGUESE, moment
 from tillhouse.ingest.constraints import enforce_keys
-from tillhouse.ingest.records import REASON, RECORD_ID, assign_serial_keys, is_sound, parse_records
+from tillhouse.ingest.records import REASON, RECORD_ID, UNKNOWN_PARENT, assign_serial_keys, is_sound, parse_records
 from tillhouse.model import TableSpec
+from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.relational import union_all
 from tillhouse.operators.staging import stage
 from tillhouse.session import Result, concurrently
@@ -102,10 +103,10 @@ def quarantine(warehouse: Warehouse, judged: DataFrame, spec: TableSpec, batch:
     warehouse.table(spec.layer, QUARANTINE).put(batch.name, refused.hint("rebalance"))
 
 
-def quarantined_records(warehouse: Warehouse) -> DataFrame:
-    """All refused records, including the customers' from the restricted layer."""
-    schema = T.DataType.fromDDL(_QUARANTINE_SCHEMA)
-    return union_all(warehouse.table(layer, QUARANTINE).create(schema).read() for layer in (model.TRUSTED, model.RESTRICTED))
+def quarantined_records(warehouse: Warehouse, loads: Sequence[str] | None = None) -> DataFrame:
+    """The refused records of all or some ``loads``, including the customers' from the restricted layer."""
+    schema, layers = T.DataType.fromDDL(_QUARANTINE_SCHEMA), (model.TRUSTED, model.RESTRICTED)
+    return union_all(warehouse.table(layer, QUARANTINE).create(schema).read(loads) for layer in layers)
 
 
 def log_ingestion(warehouse: Warehouse, spec: TableSpec, rows: int, batch: Batch, run_time: datetime) -> None:
@@ -167,6 +168,19 @@ class Loader:
             label_stored_calendar(self.warehouse, self.language)
         return list(judged)
 
+    def retry_orphans(self) -> list[TableSpec]:
+        """`load` again the records that earlier runs refused for a missing parent, which may have come since.
+
+        They count as their files sent again at the time of the refusal. So each refusal is retried
+        once, and a record that is refused anew waits for the next retry.
+        """
+        loads = [name for spec in self.specs for name in self.last_load(spec).names_so_far]
+        earlier = quarantined_records(self.warehouse, loads).where(F.col("rejeitado_em") < moment(self.run_time))
+        orphans = earlier.where(F.col(REASON) == UNKNOWN_PARENT).withColumnRenamed("rejeitado_em", "recebido_em")
+        # Record ids are unique only within a run.
+        resent = number_rows(orphans, ["recebido_em", "id", "arquivo"], "id")
+        return self.load(resent.select(*model.DELIVERIES.field_names))
+
     def last_load(self, spec: TableSpec) -> Batch:
         """The latest load whose rows are in the table."""
         return self._table(spec).last_batch(f"load-{spec.name}")
@@ -197,7 +211,9 @@ class Loader:
         """The audit log, each entry with the present size of its table."""
         return self._audit_log.read().join(self._sizes(_audit_name), "tabela")
 
-    def _each(self, step: str, specs: Collection[TableSpec], job: Callable[[TableSpec], Result]) -> dict[TableSpec, Result]:
+    def _each(
+        self, step: str, specs: Collection[TableSpec], job: Callable[[TableSpec], Result]
+    ) -> dict[TableSpec, Result]:
         """Run and time a step for several tables side by side."""
 
         def timed(spec: TableSpec) -> Result:

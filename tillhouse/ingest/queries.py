@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import model
 from tillhouse.defaults import RUN_TIME
+from tillhouse.functions.dates import moment
 from tillhouse.ingest import updates
 from tillhouse.ingest.loader import DELIVERED_TABLES, Loader, quarantined_records
 from tillhouse.ingest.records import REASON, RECORD_ID, assign_serial_keys, parse_records
@@ -66,6 +67,27 @@ def load_customers(
     return _appended(spark, folder, output, run_time, model.CUSTOMERS)
 
 
+def recover_early_lines(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    previous_run: datetime = datetime(2025, 1, 9),
+) -> DataFrame:
+    """Load orders and lines in two runs, then retry the first run's orphans; returns the lines that got in so.
+
+    Those are the lines that were delivered before ``previous_run``, and their order only after it.
+    """
+    source, specs = ParquetFolder(spark, folder), [model.ORDERS, model.LINES]
+    warehouse, deliveries = Warehouse.at(spark, output).create_layers(source), source["carga_csv"]
+    Loader(warehouse, previous_run, specs).load(deliveries.where(F.col("recebido_em") < moment(previous_run)))
+    loader = Loader(warehouse, run_time, specs)
+    loader.load(deliveries)
+    retried = loader.retry_orphans()
+    recovered = loader.last_loaded_rows(model.LINES)
+    return recovered if model.LINES in retried else recovered.where(F.lit(False))
+
+
 def assign_line_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The valid order lines delivered without an id, with the ids that a load gives them."""
     tables = ParquetFolder(spark, folder)

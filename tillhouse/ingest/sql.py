@@ -29,7 +29,8 @@ def _cell(field: Field) -> str:
 def _converted(field: Field) -> str:
     cell, sql_type = _cell(field), field.type.simpleString()
     if sql_type == "date":
-        return rf"if(regexp_full_match({cell}, '\d{{4}}-\d\d-\d\d') AND {cell} >= '0001', try_cast({cell} AS DATE), NULL)"
+        written_in_full = rf"regexp_full_match({cell}, '\d{{4}}-\d\d-\d\d') AND {cell} >= '0001'"
+        return f"if({written_in_full}, try_cast({cell} AS DATE), NULL)"
     if sql_type != "string":
         number = f"try_cast({cell} AS {sql_type if sql_type.startswith('decimal') else 'DECIMAL(38, 0)'})"
         return rf"if(regexp_full_match({cell}, ' *[+-]?\d+(\.\d+)? *'), try_cast({number} AS {sql_type}), NULL)"
@@ -45,7 +46,8 @@ def parsed(spec: TableSpec) -> str:
     values, misfits, missing, failed = [], [], [], ["false"]
     for field in spec.fields:
         given, value = f"list_contains(names, '{field.name}')", f"value_{field.name}"
-        values.append(f"if({given}, {_converted(field)}, {repr(field.default) if field.default else 'NULL'}) AS {value}")
+        default = repr(field.default) if field.default else "NULL"
+        values.append(f"if({given}, {_converted(field)}, {default}) AS {value}")
         misfits.append(f"({_cell(field)} IS NOT NULL AND {value} IS NULL)")
         if field.required:
             missing.append(f"({value} IS NULL AND {given if field.serial else 'true'})")
@@ -77,7 +79,8 @@ def judged(specs: Sequence[TableSpec] = _PARENTS_FIRST) -> str:
         orphaned = ["false"]
         for key in spec.foreign_keys:
             by_hash = key.parent == model.PSEUDONYMS.name
-            parent, value = ("cliente_pii", "sha256(cliente_id::VARCHAR)") if by_hash else (key.parent, key.parent_column)
+            parent = "cliente_pii" if by_hash else key.parent
+            value = "sha256(cliente_id::VARCHAR)" if by_hash else key.parent_column
             known = f"SELECT {value} FROM {parent}"
             if model.SPECS[parent] in specs:
                 known += f" UNION SELECT {value} FROM judged_{parent} WHERE motivo IS NULL"
@@ -85,7 +88,8 @@ def judged(specs: Sequence[TableSpec] = _PARENTS_FIRST) -> str:
         same_key = " AND ".join(f"other.{column} = r.{column}" for column in spec.key)
         subqueries.append(f"""{parsed(spec)},
 linked_{spec.name} AS (
-    SELECT * REPLACE (coalesce(fault, if({" OR ".join(orphaned)}, 'reference', NULL)) AS fault) FROM parsed_{spec.name} r
+    SELECT * REPLACE (coalesce(fault, if({" OR ".join(orphaned)}, 'reference', NULL)) AS fault)
+    FROM parsed_{spec.name} r
 ),
 judged_{spec.name} AS MATERIALIZED (
     SELECT *, coalesce(fault, if(
@@ -98,7 +102,8 @@ judged_{spec.name} AS MATERIALIZED (
 
 
 def _accepted(spec: TableSpec) -> str:
-    return statement(judged([spec]), f"SELECT {', '.join(spec.field_names)} FROM judged_{spec.name} WHERE motivo IS NULL")
+    columns = ", ".join(spec.field_names)
+    return statement(judged([spec]), f"SELECT {columns} FROM judged_{spec.name} WHERE motivo IS NULL")
 
 
 ACCEPTED_ORDERS = _accepted(model.ORDERS)
@@ -123,7 +128,10 @@ REJECTED_RECORDS = statement(judged(), " UNION ALL ".join(
 
 ASSIGNED_LINE_KEYS = statement(
     parsed(model.LINES),
-    "taken AS (SELECT 0 AS id UNION SELECT id FROM pedido_item UNION SELECT id FROM parsed_pedido_item WHERE fault IS NULL)",
+    """
+taken AS (
+    SELECT 0 AS id UNION SELECT id FROM pedido_item UNION SELECT id FROM parsed_pedido_item WHERE fault IS NULL
+)""",
     """
 SELECT id_carga, (SELECT max(id) FROM taken) + row_number() OVER (ORDER BY id_carga) AS id,
        id_pedido, id_produto, flg_cancelado, qtd_produto, vlr_unitario

@@ -15,7 +15,10 @@ BRAND_MONTHS = f"""
 brand_months AS (
     SELECT ano, mes, id_marca AS id, marca AS nome_marca, {money("vendido")} AS vlr_total_vendido,
            coalesce(valor, 0)::DECIMAL(12, 2) AS vlr_meta, {percent("vendido", "valor")} AS perc_atingimento_meta
-    FROM (SELECT ano, mes, id_marca, marca, sum(vlr_total) AS vendido FROM branded JOIN calendario USING (data) GROUP BY ALL)
+    FROM (
+        SELECT ano, mes, id_marca, marca, sum(vlr_total) AS vendido
+        FROM branded JOIN calendario USING (data) GROUP BY ALL
+    )
     LEFT JOIN meta USING (ano, mes, id_marca)
 )"""
 
@@ -24,7 +27,8 @@ _WEIGHTED_ORDERS = """
 weighted AS (
     SELECT orders.*, coalesce(live, 1) AS times, units
     FROM orders LEFT JOIN (
-        SELECT id_pedido AS id, count(*) AS live, sum(qtd_produto) AS units FROM items WHERE flg_cancelado = 'N' GROUP BY ALL
+        SELECT id_pedido AS id, count(*) AS live, sum(qtd_produto) AS units
+        FROM items WHERE flg_cancelado = 'N' GROUP BY ALL
     ) USING (id)
 )"""
 
@@ -33,7 +37,8 @@ _CANCELLED = "count(*) FILTER (status = 'CANCELADO')"
 
 MONTHLY_KPIS = f"""{_WEIGHTED_ORDERS},
 monthly_kpis AS (
-    SELECT mes_ano, count(*) AS qtd_pedidos, {money("sum(vlr_total * times)")} AS receita_bruta, {_TICKET} AS ticket_medio,
+    SELECT mes_ano, count(*) AS qtd_pedidos, {money("sum(vlr_total * times)")} AS receita_bruta,
+           {_TICKET} AS ticket_medio,
            {_CANCELLED} AS qtd_cancelamentos, {percent(_CANCELLED, "count(*)")} AS pct_cancelamento,
            (SELECT count(DISTINCT id_produto) FROM lines WHERE flg_cancelado = 'N' AND lines.mes_ano = weighted.mes_ano)
                AS qtd_produtos_distintos,
@@ -50,7 +55,8 @@ placed AS (
 
 REGION_RANKS = f"""{_PLACED},
 entries AS (
-    SELECT mes_ano AS mes_referencia, regiao, uf, id_produto, nome_produto, marca, sum(qtd_produto)::BIGINT AS qtd_vendida,
+    SELECT mes_ano AS mes_referencia, regiao, uf, id_produto, nome_produto, marca,
+           sum(qtd_produto)::BIGINT AS qtd_vendida,
            count(DISTINCT id_pedido) AS qtd_pedidos, {money("sum(worth)")} AS receita_total,
            {quotient("sum(vlr_unitario)", "count(vlr_unitario)")} AS preco_medio_unitario
     FROM placed GROUP BY mes_ano, stored_region, regiao, uf, id_produto, nome_produto, marca
@@ -95,7 +101,8 @@ totals AS (
     f"""
 SELECT now.*,
        if(was.total_qtd > 0, {percent("now.total_qtd - was.total_qtd", "was.total_qtd")}, NULL) AS pct_variacao_qtd,
-       if(was.total_valor > 0, {percent("now.total_valor - was.total_valor", "was.total_valor")}, NULL) AS pct_variacao_valor
+       if(was.total_valor > 0, {percent("now.total_valor - was.total_valor", "was.total_valor")}, NULL)
+           AS pct_variacao_valor
 FROM totals now ASOF LEFT JOIN totals was ON was.categoria = now.categoria AND was.mes_ano < now.mes_ano""",
 )
 
@@ -127,7 +134,8 @@ figures AS (
     UNION ALL BY NAME SELECT ano, mes, id_marca, valor FROM meta
 )""",
     f"""
-SELECT ano, mes, id, nome AS nome_marca, {money("coalesce(sum(worth), 0)")} AS vlr_total_vendido, max(valor) AS vlr_meta,
+SELECT ano, mes, id, nome AS nome_marca, {money("coalesce(sum(worth), 0)")} AS vlr_total_vendido,
+       max(valor) AS vlr_meta,
        {percent("coalesce(sum(worth), 0)", "max(valor)")} AS perc_atingimento_meta
 FROM figures JOIN marca ON id = id_marca GROUP BY ALL""",
 )
@@ -141,7 +149,8 @@ TOP_PRODUCTS_STATES_MERGED = statement(
     _PLACED,
     f"""
 regional AS (
-    SELECT mes_ano AS mes_referencia, regiao, id_produto, nome_produto, coalesce(sum(qtd_produto), 0)::BIGINT AS qtd_vendida,
+    SELECT mes_ano AS mes_referencia, regiao, id_produto, nome_produto,
+           coalesce(sum(qtd_produto), 0)::BIGINT AS qtd_vendida,
            {money("coalesce(sum(worth), 0)")} AS receita_total
     FROM placed GROUP BY ALL
 ),
@@ -181,7 +190,8 @@ FROM (SELECT DISTINCT mes_referencia, nome_produto, regiao FROM region_ranks WHE
 GROUP BY ALL HAVING count(*) = 5 ORDER BY mes_referencia DESC""")
 
 STATE_MONTH_TOP = statement(STATE_RANKS, """
-SELECT * FROM state_ranks WHERE mes_ano = DATE '2024-01-01' AND sgl_uf_entrega = 'SP' AND posicao <= 5 ORDER BY posicao""")
+SELECT * FROM state_ranks WHERE mes_ano = DATE '2024-01-01' AND sgl_uf_entrega = 'SP' AND posicao <= 5
+ORDER BY posicao""")
 
 YEARLY_TOP_PRODUCTS = statement("""
 SELECT nome_produto, sum(qtd_produto)::BIGINT AS total_vendido, count(DISTINCT sgl_uf_entrega) AS qtd_estados

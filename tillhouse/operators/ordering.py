@@ -54,16 +54,16 @@ class Groups:
     heavy: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str], sized_by: DataFrame | None = None) -> Groups:
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str], heavy: list | None = None) -> Groups:
         """Group ``rows`` by a non-null ``key``; ``order`` must tell a key's rows apart.
 
-        ``sized_by`` is a cheaper table in which to look for heavy keys, such as the raw source of ``rows``.
+        Pass the ``heavy`` keys if they are known or cheaper to find elsewhere, such as in the raw source of ``rows``.
         """
         prepare_session(rows.sparkSession)
-        found = heavy_keys(rows if sized_by is None else sized_by, key)
-        if not found:
+        heavy = heavy_keys(rows, key) if heavy is None else heavy
+        if not heavy:
             return cls(key, order, rows, None)
-        is_heavy = F.col(key).isin(found)
+        is_heavy = F.col(key).isin(heavy)
         return cls(key, order, rows.where(~is_heavy), _in_slices(rows.where(is_heavy), [key, *order]).drop(_POSITION))
 
     @property

@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import first_midnight_from, month_of
 from tillhouse.operators.ordering import Groups, number_rows
+from tillhouse.operators.sizing import heavy_keys
 from tillhouse.operators.staging import stage
 
 VALIDITY = ("valid_from", "valid_to", "is_current")
 
 
-def build_versions(
-    observations: DataFrame, key: str, tracked: Sequence[str], sized_by: DataFrame | None = None
-) -> DataFrame:
+def build_versions(observations: DataFrame, key: str, tracked: Sequence[str], heavy: list | None = None) -> DataFrame:
     """The versions behind ``observations``, which say at most once per ``valid_from`` how a ``key`` looked.
 
     A version starts at a key's first observation and wherever a ``tracked`` column differs from
     the observation before; null is a value. Other columns show the version's first observation.
+    ``heavy`` is as for `Groups.of`.
     """
     state = F.struct(key, *tracked)
     return (
-        Groups.of(observations, key, ["valid_from"], sized_by)
+        Groups.of(observations, key, ["valid_from"], heavy)
         .with_previous("_before", state)
         .where(~state.eqNullSafe(F.col("_before")))
         .with_next("valid_to", "valid_from")
@@ -58,8 +58,8 @@ def merge_observations(
         earlier = stored.select(*observed.columns).join(observations, [key, "valid_from"], "left_anti")
         observed = keep_surrogate_ids(observed, stored, key).unionByName(earlier)
         highest = stored.agg(F.max("id")).first()[0] or 0
-    sizes = observations.select(key) if stored is None else observations.select(key).union(stored.select(key))
-    versions = stage(build_versions(observed, key, tracked, sized_by=sizes))
+    keys = observations.select(key) if stored is None else observations.select(key).union(stored.select(key))
+    versions = stage(build_versions(observed, key, tracked, heavy_keys(keys, key)))
     numbered = number_rows(versions.where(F.col("id").isNull()), [key, "valid_from"], "id", start=highest + 1)
     return versions.where(F.col("id").isNotNull()).unionByName(numbered).select(*observed.columns, *VALIDITY[1:])
 

@@ -10,10 +10,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import RUN_TIME
+from tillhouse.dimensions.star import publish_star
 from tillhouse.marts import regions
 from tillhouse.marts.publish import BEST_SELLERS, BRAND_PERFORMANCE, KPIS, publish_marts
 from tillhouse.operators.relational import union_all
-from tillhouse.quality import findings, profiles, refined, report, trusted
+from tillhouse.quality import findings, profiles, refined, report, star, trusted
 from tillhouse.sales import Sales
 from tillhouse.sources.parquet import ParquetFolder
 from tillhouse.sources.warehouse import Warehouse
@@ -36,6 +37,15 @@ def validate_refined_layer(
     return refined.validate_refined(warehouse, sales, run_time).rows
 
 
+def validate_star_schema(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Publish the star schema, then check its keys, histories, links and totals as stored."""
+    warehouse, sales = Warehouse.at(spark, output), Sales.in_folder(spark, folder)
+    publish_star(warehouse, sales, run_time)
+    return star.validate_star(warehouse, sales, run_time).rows
+
+
 def quality_report(
     spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

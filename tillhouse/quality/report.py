@@ -30,6 +30,24 @@ def status_if(finding: Column, severity: str = ERROR) -> Column:
     return F.when(finding, severity).otherwise(SUCCESS)
 
 
+def check_result(check: str, subject: str, status: Column, observed: Column) -> Column:
+    return F.struct(
+        F.lit(check).alias("check_name"),
+        F.lit(subject).alias("subject"),
+        status.alias("status"),
+        observed.alias("observed"),
+    )
+
+
+def count_offenders(
+    offenders: DataFrame, check: str, subject: str, severity: str = ERROR, observed: Column | None = None
+) -> DataFrame:
+    """The one result row of a check that passes without ``offenders``. ``observed`` is another way to count them."""
+    observed = F.count("*") if observed is None else observed
+    result = check_result(check, subject, status_if(observed > 0, severity), observed)
+    return offenders.agg(result.alias("result")).select("result.*")
+
+
 @dataclass(frozen=True)
 class Report:
     """A suite's result rows, and how many have each status."""

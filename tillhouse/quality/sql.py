@@ -24,7 +24,8 @@ mismatches AS (
 _RANK_FIGURES = f"""{STATE_RANKS},
 rank_figures AS (
     SELECT mes_ano, sgl_uf_entrega, count(*) AS qtd_produtos, min(posicao) AS min_posicao,
-           count(*) FILTER (posicao <> preceding_rank + 1) AS qtd_gaps, count(*) FILTER (posicao <> due) AS qtd_gaps_reais
+           count(*) FILTER (posicao <> preceding_rank + 1) AS qtd_gaps,
+           count(*) FILTER (posicao <> due) AS qtd_gaps_reais
     FROM (
         SELECT *, lag(posicao) OVER ranks AS preceding_rank, rank() OVER ranks AS due
         FROM state_ranks WINDOW ranks AS (PARTITION BY mes_ano, sgl_uf_entrega ORDER BY posicao)
@@ -61,7 +62,8 @@ _OBSERVATIONS = [
     ),
     *_counts("format", _in_table("pedido.sgl_uf_entrega", MALFORMED_STATE)),
     *_counts("unique", *(
-        (key, f"(SELECT {key} FROM {key.partition('.')[0]} GROUP BY {key} HAVING count(*) > 1)") for key in _UNIQUE.split()
+        (key, f"(SELECT {key} FROM {key.partition('.')[0]} GROUP BY {key} HAVING count(*) > 1)")
+        for key in _UNIQUE.split()
     )),
     *_counts("date_fields", _in_table("calendario", _WRONG_DATE_PART)),
     *_counts("no_lines", ("pedido", "orders WHERE id NOT IN (SELECT id_pedido FROM items)")),
@@ -174,7 +176,8 @@ MONTHLY_RECONCILIATION = statement(
 totals AS (FROM (
     SELECT mes_ano, 'units' AS medida,
            (SELECT {money("sum(qtd_produto)")} FROM catalogued c WHERE c.mes_ano = k.mes_ano) AS mart,
-           (SELECT {money("sum(qtd_produto)")} FROM lines l WHERE l.mes_ano = k.mes_ano AND flg_cancelado = 'N') AS source
+           (SELECT {money("sum(qtd_produto)")} FROM lines l WHERE l.mes_ano = k.mes_ano AND flg_cancelado = 'N')
+               AS source
     FROM monthly_kpis k
     UNION ALL
     SELECT mes_ano, 'value', receita_bruta, (SELECT sum(vlr_total) FROM orders o WHERE o.mes_ano = k.mes_ano)
@@ -188,7 +191,8 @@ FROM totals""",
 )
 
 RANKING_PROFILE = statement(REGION_RANKS, """
-SELECT count(*) AS total_linhas, count(DISTINCT (ano, mes)) AS meses_distintos, count(DISTINCT regiao) AS regioes_distintas,
+SELECT count(*) AS total_linhas, count(DISTINCT (ano, mes)) AS meses_distintos,
+       count(DISTINCT regiao) AS regioes_distintas,
        min(mes_referencia) AS primeiro_mes, max(mes_referencia) AS ultimo_mes
 FROM region_ranks""")
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import sum_or_zero
 from tillhouse.model import SPECS, TRUSTED
 from tillhouse.operators.relational import union_all
 from tillhouse.quality import findings
-from tillhouse.quality.report import Report, file_report, status_if
+from tillhouse.quality.report import Report, check_result, count_offenders, file_report, status_if
 from tillhouse.sales import Sales
 from tillhouse.sources.parquet import Tables
 from tillhouse.sources.warehouse import Warehouse
@@ -26,14 +26,15 @@ PLAUSIBLE_SIZE = 10
 
 def trusted_checks(tables: Tables) -> DataFrame:
     """One row per check with its status and the number of offenders, as a single plan."""
-    checks = [_row_checks(tables[table], table) for table in CHECKED_TABLES]
+    checks, sales = [_row_checks(tables[table], table) for table in CHECKED_TABLES], Sales(tables)
     for table, column in findings.CHECKED_FOREIGN_KEYS:
-        stranded = findings.orphans(tables, table, column)
-        checks.append(_check(stranded, "foreign_key", f"{table}.{column}", observed=sum_or_zero("qtd_registros")))
+        orphans, stranded = findings.orphans(tables, table, column), sum_or_zero("qtd_registros")
+        checks.append(count_offenders(orphans, "foreign_key", f"{table}.{column}", observed=stranded))
     for table in KEYED_TABLES:
-        checks.append(_check(findings.repeated_keys(tables, table), "unique", f"{table}.{SPECS[table].key[0]}"))
-    checks.append(_check(findings.orders_without_lines(Sales(tables)), "no_lines", "pedido", WARNING))
-    checks.append(_check(findings.order_total_mismatches(Sales(tables)), "order_total", "pedido", WARNING))
+        repeated = findings.repeated_keys(tables, table)
+        checks.append(count_offenders(repeated, "unique", f"{table}.{SPECS[table].key[0]}"))
+    checks.append(count_offenders(findings.orders_without_lines(sales), "no_lines", "pedido", WARNING))
+    checks.append(count_offenders(findings.order_total_mismatches(sales), "order_total", "pedido", WARNING))
     return union_all(checks)
 
 
@@ -57,29 +58,12 @@ def post_load_profile(tables: Tables) -> DataFrame:
     return union_all(row.unpivot([], row.columns, "metrica", "valor") for row in counts)
 
 
-def _result(check: str, subject: str, status: Column, observed: Column) -> Column:
-    return F.struct(
-        F.lit(check).alias("check_name"),
-        F.lit(subject).alias("subject"),
-        status.alias("status"),
-        observed.alias("observed"),
-    )
-
-
 def _row_checks(rows: DataFrame, table: str) -> DataFrame:
     """A table's size and all its row rules, in one scan."""
     size = F.count("*")
     size_status = F.when(size == 0, ERROR).otherwise(status_if(size < PLAUSIBLE_SIZE, WARNING))
-    results = [_result("row_count", table, size_status, size)]
+    results = [check_result("row_count", table, size_status, size)]
     for rule in findings.row_rules(table):
         offenders = F.count_if(rule.broken)
-        results.append(_result(rule.check, rule.subject, status_if(offenders > 0), offenders))
+        results.append(check_result(rule.check, rule.subject, status_if(offenders > 0), offenders))
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-
-def _check(
-    offenders: DataFrame, check: str, subject: str, severity: str = ERROR, observed: Column | None = None
-) -> DataFrame:
-    observed = F.count("*") if observed is None else observed
-    result = _result(check, subject, status_if(observed > 0, severity), observed)
-    return offenders.agg(result.alias("result")).select("result.*")

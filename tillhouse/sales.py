@@ -64,6 +64,11 @@ class Sales:
     def in_folder(cls, spark: SparkSession, folder: str) -> Sales:
         return cls(ParquetFolder(spark, folder))
 
+    @cached_property
+    def huge_orders(self) -> list[int]:
+        """The ids of the orders that have too many lines, copies included, for one task."""
+        return heavy_keys(self.tables["pedido_item"], "id_pedido")
+
     def with_orders(self, orders: DataFrame) -> Sales:
         """The same sales with ``orders`` in place of the stored order table."""
         return Sales(ChainMap({"pedido": orders}, self.tables))
@@ -145,9 +150,9 @@ class Sales:
         lines = lines.select("id_pedido", F.col("id").alias("id_item"), "id_produto", *of_line)
         # Copies of a line belong to one order, so the join's shuffle brings them together and
         # dropping them afterwards needs no second one.
-        is_huge, how = F.col("id_pedido").isin(self._huge_orders), "left" if keep_orders else "inner"
+        is_huge, how = F.col("id_pedido").isin(self.huge_orders), "left" if keep_orders else "inner"
         joined = [orders.join(lines, "id_pedido", how).where(~is_huge).distinct()]
-        if self._huge_orders:
+        if self.huge_orders:
             # Their lines never meet in one task: the orders, whose number is bounded, come to them.
             orders, lines = orders.where(is_huge), lines.where(is_huge)
             joined.append(lines.distinct().join(F.broadcast(orders), "id_pedido"))
@@ -155,10 +160,6 @@ class Sales:
                 joined.append(orders.join(lines.select("id_pedido").distinct(), "id_pedido", "left_anti"))
         return union_all(joined)
 
-    @cached_property
-    def _huge_orders(self) -> list[int]:
-        return heavy_keys(self.tables["pedido_item"], "id_pedido")
-
 
 class _SharedSales(Sales):
     """Sales whose line views all read one staged join."""

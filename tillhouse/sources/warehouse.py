@@ -110,7 +110,7 @@ class StoredTable:
         """The rows as they are now, or those of some parts alone. Later writes don't affect the result."""
         manifest = self._manifest()
         if manifest.schema is None:
-            raise MissingTable(self.folder)
+            raise MissingTable(f"{self.folder} has never been written")
         schema = T.StructType.fromJson(manifest.schema)
         wanted = manifest.parts if parts is None else set(parts)
         folders = [folder for name, folder in manifest.parts.items() if name in wanted]
@@ -121,7 +121,8 @@ class StoredTable:
     def parts_holding(self, keys: DataFrame) -> list[str]:
         """The parts that have a row matching one of ``keys``."""
         located = self.read().select(*keys.columns, F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
-        found = {row[0] for row in located.join(keys, keys.columns, "left_semi").drop(*keys.columns).distinct().collect()}
+        folders = located.join(keys, keys.columns, "left_semi").drop(*keys.columns).distinct()
+        found = {row[0] for row in folders.collect()}
         return [name for name, folder in self.parts.items() if folder.rpartition("/")[2] in found]
 
     def create(self, schema: T.StructType, initial_data: str | None = None) -> StoredTable:

@@ -43,4 +43,5 @@ def percent(part: str, whole: str) -> str:
 
 def last_update(feed: str, target: str) -> str:
     """A subquery with each target's update that happened last."""
-    return f"(SELECT * FROM {feed} QUALIFY row_number() OVER (PARTITION BY {target} ORDER BY alterado_em DESC, id DESC) = 1)"
+    latest_first = f"PARTITION BY {target} ORDER BY alterado_em DESC, id DESC"
+    return f"(SELECT * FROM {feed} QUALIFY row_number() OVER ({latest_first}) = 1)"

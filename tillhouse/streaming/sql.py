@@ -17,7 +17,8 @@ FROM {last_update("pedido_alteracao", "id_pedido")}"""
 
 DAILY_SALES = statement(f"""
 SELECT data, sgl_uf_entrega, count(*) AS qtd_pedidos, count(*) FILTER (status = 'CANCELADO') AS qtd_cancelamentos,
-       count(*) FILTER (criado_em::DATE > data + 1) AS qtd_atrasados, {money("coalesce(sum(vlr_total), 0)")} AS receita_bruta
+       count(*) FILTER (criado_em::DATE > data + 1) AS qtd_atrasados,
+       {money("coalesce(sum(vlr_total), 0)")} AS receita_bruta
 FROM orders GROUP BY ALL""")
 
 LIVE_BEST_SELLERS = statement("""

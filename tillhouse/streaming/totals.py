@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.arithmetic import amount, percentage, sum_or_zero
-from tillhouse.functions.dates import month_of
 from tillhouse.marts.monthly import rank_in_state, units_by_state
 from tillhouse.operators.relational import sum_by, union_all
 from tillhouse.operators.staging import stage
