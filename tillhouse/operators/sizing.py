@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Session settings: one task may take this many rows of one key, and this many keys may be broadcast.
+# Session setting: one task may take this many rows of one key.
 HEAVY_GROUP_ROWS = "spark.tillhouse.heavyGroupRows"
-BROADCAST_ROWS = "spark.tillhouse.broadcastRows"
-_DEFAULTS = {HEAVY_GROUP_ROWS: "20000", BROADCAST_ROWS: "500000"}
+_DEFAULT_HEAVY_GROUP_ROWS = "20000"
 
 # A heavy key has more than one in this many of all rows, so there are always fewer of them than this.
 HEAVY_KEY_BOUND = 4096
 _BUCKETS = 4 * HEAVY_KEY_BOUND
 
+_BYTES_PER_BROADCAST_KEY = 32
+
 
 def heavy_keys(rows: DataFrame, key: str) -> list:
     """The non-null values of ``key`` that have too many of the ``rows`` for one task.
@@ -21,7 +24,7 @@ def heavy_keys(rows: DataFrame, key: str) -> list:
     Rows are counted per hash bucket first, which every task reduces to a fixed number of
     counters. Only if a bucket is heavy does a second scan count the keys inside it.
     """
-    allowed = _setting(rows, HEAVY_GROUP_ROWS)
+    allowed = int(rows.sparkSession.conf.get(HEAVY_GROUP_ROWS, _DEFAULT_HEAVY_GROUP_ROWS))
     keys, bucket = rows.select(key).dropna(), F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
     sizes = dict(keys.groupBy(bucket).count().where(F.col("count") > allowed).collect())
     allowed = max(allowed, sum(sizes.values()) // HEAVY_KEY_BOUND)
@@ -33,9 +36,11 @@ def heavy_keys(rows: DataFrame, key: str) -> list:
 
 
 def few_enough_to_broadcast(staged: DataFrame) -> bool:
-    """Whether a key of each row may be sent to every executor. Counting staged rows reads only their footers."""
-    return staged.count() <= _setting(staged, BROADCAST_ROWS)
+    """Whether one key per row fits under the session's broadcast threshold.
 
-
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, _DEFAULTS[name]))
+    Spark would judge by the size of the whole rows. Counting staged rows reads only their files' footers.
+    """
+    threshold = staged.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    allowed = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return staged.count() * _BYTES_PER_BROADCAST_KEY <= allowed

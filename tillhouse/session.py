@@ -29,6 +29,10 @@ PLANNER_SETTINGS = {
 
 SETTINGS = PLANNER_SETTINGS | {
     "spark.ui.enabled": "false",
+    # A small shuffle that feeds a join should still be spread over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A daily run generates far more classes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
