@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_text, make_tables, records, run_sql
+from tests.support import as_text, frame, make_tables, records, run_sql
 from tillhouse.analytics import queries
 from tillhouse.analytics.forecasts import category_demand_forecast
 from tillhouse.analytics.risk import cancellation_risk
 from tillhouse.analytics.segments import customer_clusters
 from tillhouse.defaults import HOLDOUT_START, SNAPSHOT
 from tillhouse.sales import Sales
+from tillhouse.sources.parquet import ParquetFolder
 from tillhouse.sql import statement
 
 
@@ -23,6 +24,11 @@ def area_under_curve(scores, outcomes):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def error_against_base(forecast):
+    rows = forecast.collect()
+    return sum(abs(r.qtd_prevista - r.qtd_real) for r in rows) / sum(abs(r.qtd_base - r.qtd_real) for r in rows)
+
+
 def squared_distances(points, labels):
     """From each point to the mean of each label's points."""
     means = np.array([points[labels == label].mean(axis=0) for label in range(labels.max() + 1)])
@@ -56,8 +62,16 @@ def test_equal_customers_share_a_cluster_however_few_they_are(spark, totals, exp
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_the_mean_of_the_last_three_months(spark, samples, scale):
-    rows = queries.category_demand_forecast(spark, samples(scale)).collect()
-    assert sum(abs(r.qtd_prevista - r.qtd_real) for r in rows) < 0.8 * sum(abs(r.qtd_base - r.qtd_real) for r in rows)
+    assert error_against_base(queries.category_demand_forecast(spark, samples(scale))) < 0.8
+
+
+@pytest.mark.parametrize("day", ["2023-11-20", "2024-01-10"])
+def test_one_order_with_a_third_of_all_lines_doesnt_mislead_the_forecast(spark, samples, day):
+    tables = {name: ParquetFolder(spark, samples("sf0.01"))[name] for name in ("pedido", "pedido_item", "produto")}
+    bulk = tables["pedido_item"].where("id % 2 = 0").withColumns({"id": -F.col("id"), "id_pedido": F.lit(-1)})
+    tables["pedido_item"] = tables["pedido_item"].union(bulk)
+    tables["pedido"] = tables["pedido"].union(frame(spark, "pedido", [{"id": -1, "data": day, "status": "FINALIZADO"}]))
+    assert error_against_base(category_demand_forecast(Sales(tables), HOLDOUT_START)) < 0.8
 
 
 def test_the_forecast_learns_season_and_growth(spark):

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import statistics
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import amount, sum_or_zero
+from tillhouse.operators.relational import sum_by
 from tillhouse.operators.staging import stage
 from tillhouse.sales import Sales, line_value
 
@@ -49,30 +51,36 @@ def category_demand_forecast(sales: Sales, start: date, horizon: int = 3) -> Dat
     A forecast is the same month a year before, times the growth since. Both are pulled toward
     those of all categories together, the more so the less a category sells. Without a year of
     history it is ``qtd_base``, the mean of the last three months. ``qtd_real`` is what happened.
+
+    A bulk order or one freak month says nothing about next year. So season and growth are learned
+    from each order's average line, and the overall growth and the scale back to units are medians over months.
     """
     if not 1 <= horizon <= _YEAR:
         raise ValueError("the horizon must be from 1 to 12 months")
-    month, units = F.col("mes"), F.col("qtd")
-    lines = sales.sold_lines("qtd_produto")
-    demand = stage(sales.totals_by("id_categoria", lines, [_months_from(start).alias("mes")], qtd=F.col("qtd_produto")))
-    history = demand.where(month.between(-2 * _YEAR, -1) & (units > 0))
-    overall = dict(history.groupBy("mes").sum("qtd").collect())
+    month, units, signal = F.col("mes"), F.col("qtd"), F.col("sinal")
+    demand = stage(_monthly_demand(sales, start))
+    overall = dict(demand.where(month.between(-2 * _YEAR, -1) & (signal > 0)).groupBy("mes").sum("sinal").collect())
+
+    def signal_in(months: list[int]) -> Column:
+        return sum_or_zero(F.when(month.isin(months), signal))
 
-    def demand_in(months: list[int]) -> Column:
-        return sum_or_zero(F.when(month.isin(months) & (units > 0), units))
+    def expected_in(months: list[int], going_by: list[int]) -> Column:
+        """A category's signal in ``months`` if it had the share of all categories that it has in ``going_by``."""
+        return signal_in(going_by) * (sum(map(overall.get, months)) / sum(map(overall.get, going_by)))
 
     last_year = [m for m in overall if m >= -_YEAR]
-    compared = [m for m in last_year if m - _YEAR in overall]
-    year_before = [m - _YEAR for m in compared]
-    overall_growth = sum(overall[m] for m in compared) / sum(overall[m] for m in year_before) if compared else 1.0
-    growth = overall_growth * _lift(demand_in(compared), demand_in(year_before) * overall_growth)
+    growth = F.lit(1.0)
+    if compared := [m for m in last_year if m - _YEAR in overall]:
+        own_growth = _lift(signal_in(compared), expected_in(compared, [m - _YEAR for m in compared]))
+        growth = own_growth * statistics.median(overall[m] / overall[m - _YEAR] for m in compared)
+    to_units = F.greatest(F.median(F.when(month < 0, F.try_divide(units, signal))), F.lit(0.0))
     base = sum_or_zero(F.when(month.between(-_BASE_MONTHS, -1), units)) / _BASE_MONTHS
 
     def forecast(ahead: int) -> Column:
         if ahead - _YEAR not in overall:
             return F.greatest(base, F.lit(0.0))
-        usual = demand_in(last_year) * (overall[ahead - _YEAR] / sum(overall[m] for m in last_year))
-        return usual * _lift(demand_in([ahead - _YEAR]), usual) * growth
+        usual = expected_in([ahead - _YEAR], last_year)
+        return usual * _lift(signal_in([ahead - _YEAR]), usual) * growth * to_units
 
     outlook = [
         F.struct(
@@ -87,6 +95,15 @@ def category_demand_forecast(sales: Sales, start: date, horizon: int = 3) -> Dat
     return categories.where(F.col("inicio") < 0).select("id_categoria", F.inline("meses"))
 
 
+def _monthly_demand(sales: Sales, start: date) -> DataFrame:
+    """Per category and month counted from ``start``: its units, and the sum of its orders' average lines."""
+    lines = sales.sold_lines("qtd_produto").join(sales.products("id_categoria"), "id_produto")
+    orders = lines.groupBy("id_categoria", _months_from(start).alias("mes"), "id_pedido").agg(
+        F.sum("qtd_produto").alias("qtd"), F.greatest(F.round(F.avg("qtd_produto")), F.lit(0)).alias("sinal")
+    )
+    return sum_by(orders.drop("id_pedido"), ["id_categoria", "mes"])
+
+
 def _months_from(start: date) -> Column:
     return (F.year("data") - start.year) * _YEAR + F.month("data") - start.month
 
