@@ -127,6 +127,7 @@ def test_orders_may_carry_the_standard_or_a_delivered_pseudonym(warehouse):
 
 def test_personal_data_is_written_nowhere_but_in_the_restricted_layer(warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr("tillhouse.operators.staging.scratch_root", lambda _: str(tmp_path / "scratch"))
+    monkeypatch.setattr("tillhouse.sources.files.TemporaryFolder.discard", lambda _: None)
     (tmp_path / "cliente_pii.csv").write_text('cliente_id,nome_full\n1,"Secret\nName"\nx,Secret Name\n')
     Loader(warehouse, NOW, [model.CUSTOMERS, model.BRANDS]).load_folder(str(tmp_path))
     holders = [path for path in tmp_path.rglob("*.parquet") if "Secret" in str(pq.read_table(path).to_pylist())]

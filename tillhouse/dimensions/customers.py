@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import amount, or_zero, ratio
 from tillhouse.operators.quantiles import exact_cut_points
-from tillhouse.operators.staging import stage
+from tillhouse.operators.staging import stage, staging_scope
 from tillhouse.operators.versions import merge_observations
 from tillhouse.sales import Sales, is_completed
 from tillhouse.sources.warehouse import Warehouse
@@ -82,6 +82,7 @@ def customer_rfm(sales: Sales, snapshots: Sequence[date]) -> DataFrame:
     )
 
 
+@staging_scope()
 def merge_customer_snapshots(warehouse: Warehouse, sales: Sales, snapshots: Sequence[date]) -> DataFrame:
     """Merge ``snapshots`` into the stored type 2 customer dimension, and return the dimension.
 

@@ -10,7 +10,7 @@ from tillhouse.ingest.updates import PRODUCT_UPDATE_COLUMNS, UPDATE_ORDER
 from tillhouse.operators.ordering import Groups
 from tillhouse.operators.relational import latest_per_key
 from tillhouse.operators.sizing import heavy_keys
-from tillhouse.operators.staging import stage
+from tillhouse.operators.staging import stage, staging_scope
 from tillhouse.operators.versions import VALIDITY, build_versions, keep_surrogate_ids
 from tillhouse.sources.warehouse import Warehouse
 
@@ -83,6 +83,7 @@ def product_versions(updates: DataFrame) -> DataFrame:
     return versions.select("id", PRODUCT_KEY, *PRODUCT_ATTRIBUTES, *VALIDITY)
 
 
+@staging_scope()
 def merge_product_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Merge ``updates``, however late, into the stored product dimension, and return the dimension.
 

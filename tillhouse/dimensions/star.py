@@ -30,7 +30,7 @@ from tillhouse.functions.dates import moment
 from tillhouse.ingest.updates import PRODUCT_UPDATE_COLUMNS
 from tillhouse.model import CAMPAIGNS, CHANNELS, PLACES, STAR, TableSpec
 from tillhouse.operators.relational import union_all
-from tillhouse.operators.staging import stage
+from tillhouse.operators.staging import stage, staging_scope
 from tillhouse.operators.versions import join_as_of, merge_observations
 from tillhouse.sales import Sales
 from tillhouse.session import concurrently
@@ -111,6 +111,7 @@ PRODUCTS = Dimension(
 DIMENSIONS = (*ORDER_DIMENSIONS, PRODUCTS)
 
 
+@staging_scope()
 def publish_star(warehouse: Warehouse, sales: Sales, run_time: datetime) -> None:
     """Bring the six dimensions up to date, then rebuild the fact against the versions valid on each order day."""
     concurrently(warehouse.spark, lambda dimension: _update(warehouse, dimension, sales, run_time), DIMENSIONS)

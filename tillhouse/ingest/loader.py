@@ -28,7 +28,7 @@ from tillhouse.ingest.records import REASON, RECORD_ID, UNKNOWN_PARENT, assign_s
 from tillhouse.model import TableSpec
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.relational import union_all
-from tillhouse.operators.staging import stage
+from tillhouse.operators.staging import stage, staging_scope
 from tillhouse.session import Result, concurrently
 from tillhouse.sources.csv_files import read_deliveries
 from tillhouse.sources.literal import literal_rows
@@ -151,11 +151,13 @@ class Loader:
         self._ledger = warehouse.trusted(FILE_LEDGER).create(T.DataType.fromDDL(_LEDGER_SCHEMA))
         self._audit_log = _audit_log(warehouse)
 
+    @staging_scope()
     def load_folder(self, folder: str) -> list[TableSpec]:
         """`load` the CSV files under ``folder``. They may hold personal data, and are staged accordingly."""
         tables = [spec.delivered_as for spec in self.specs]
         return self.load(read_deliveries(self.warehouse.spark, folder, tables, self._staging(model.DELIVERIES)))
 
+    @staging_scope()
     def load(self, deliveries: DataFrame) -> list[TableSpec]:
         """Load the new files of ``deliveries`` and label the calendar. Returns the tables that had any."""
         for spec in self.specs:
@@ -168,6 +170,7 @@ class Loader:
             label_stored_calendar(self.warehouse, self.language)
         return list(judged)
 
+    @staging_scope()
     def retry_orphans(self) -> list[TableSpec]:
         """`load` again the records that earlier runs refused for a missing parent, which may have come since.
 

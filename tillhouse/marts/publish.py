@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.arithmetic import amount, sum_or_zero
 from tillhouse.functions.dates import month_of
 from tillhouse.marts import monthly, regions
+from tillhouse.operators.staging import staging_scope
 from tillhouse.sales import Sales
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import StoredTable, Warehouse, partitions_of
@@ -77,6 +78,7 @@ def publish_marts(
     return concurrently(warehouse.spark, publish, marts)
 
 
+@staging_scope()
 def refresh_region_ranking(warehouse: Warehouse, sales: Sales) -> DataFrame:
     """Recompute the stored region ranking in full and return it. A failure leaves the old version in place.
 

@@ -14,6 +14,7 @@ from tillhouse.defaults import REPORT_MONTH, RUN_TIME
 from tillhouse.functions.dates import moment
 from tillhouse.ingest.updates import ORDER_UPDATE_COLUMNS, updated_orders
 from tillhouse.marts import monthly, publish, regions, reports
+from tillhouse.operators.staging import staging_scope
 from tillhouse.sales import Sales
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.warehouse import Warehouse
@@ -134,6 +135,7 @@ def brands_below_target(spark: SparkSession, folder: str) -> DataFrame:
     return reports.brands_below_target(brand_performance(spark, folder))
 
 
+@staging_scope()
 def publish_refined_marts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rebuild and replace the six marts; returns each one's status, size and control total."""
     sales = publish.shared_by_all_marts(Sales.in_folder(spark, folder))

@@ -32,7 +32,7 @@ def stage(rows: DataFrame, under: str | None = None, reader: SparkSession | None
 
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Discard what the block stages as soon as it ends, not only when the application does."""
+    """Discard what a block or decorated function stages as soon as it ends, not only when the application does."""
     folders: list[TemporaryFolder] = []
     token = _SCOPE.set(folders)
     try:

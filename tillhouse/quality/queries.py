@@ -14,6 +14,7 @@ from tillhouse.dimensions.star import publish_star
 from tillhouse.marts import regions
 from tillhouse.marts.publish import BEST_SELLERS, BRAND_PERFORMANCE, KPIS, publish_marts
 from tillhouse.operators.relational import union_all
+from tillhouse.operators.staging import staging_scope
 from tillhouse.quality import findings, profiles, refined, report, star, trusted
 from tillhouse.sales import Sales
 from tillhouse.sources.parquet import ParquetFolder
@@ -27,6 +28,7 @@ def validate_trusted_layer(
     return trusted.validate_trusted(Warehouse.at(spark, output), ParquetFolder(spark, folder), run_time).rows
 
 
+@staging_scope()
 def validate_refined_layer(
     spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

@@ -6,6 +6,7 @@ micro-batch and skipped if it was made before, which makes a batch safe to repla
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,7 +24,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_START_LOCK = threading.Lock()
 
 ORDERS_PER_BUCKET = 10_000_000
 _ORDER_BUCKETS = 10_000
@@ -65,7 +68,7 @@ def start_stream(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(process)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(spark, _STATE_SETTINGS):
+    with _START_LOCK, _defaults(spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}").start()
 
 
