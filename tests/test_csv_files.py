@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import settings
-from tillhouse.sources.csv_files import read_deliveries
+from tests.support import as_text, settings
+from tillhouse.sources.csv_files import find_stray_file, read_deliveries
 
 TABLES = ["pedido", "pedido_item", "produto"]
 
@@ -41,6 +41,8 @@ def test_files_go_to_the_table_in_their_name_or_folder(spark, tmp_path):
         ("produto", "produto/part-0.csv"),
         ("pedido", "produto/pedido.csv"),
     ]
+    assert find_stray_file(spark, str(tmp_path), [*TABLES, "marca"]).endswith("/pedido_antigo.csv")
+    assert find_stray_file(spark, str(tmp_path / "a"), TABLES) is None
 
 
 def test_each_file_has_its_own_header_line_endings_and_time(spark, tmp_path):
@@ -84,5 +86,15 @@ def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path, split_bytes):
     assert [row.registro for row in read(spark, tmp_path, split_bytes)] == written
 
 
+def test_known_files_are_skipped_unless_they_were_sent_again(spark, tmp_path):
+    folder = tmp_path / "entregas de março 100%"
+    write(folder, "pedido_1.csv", "id\nknown\n")
+    os.utime(write(folder, "pedido_2.csv", "id\nknown\n"), (0, 1_700_000_000))
+    known = read_deliveries(spark, str(folder), TABLES)
+    write(folder, "pedido_2.csv", "id\nagain\n")
+    write(folder, "pedido_3.csv", "id\nnew\n")
+    assert as_text(read_deliveries(spark, str(folder), TABLES, skipping=known), "registro") == ["again", "new"]
+
+
 def test_a_folder_without_files_has_no_records(spark, tmp_path):
     assert read(spark, tmp_path) == []

@@ -148,7 +148,8 @@ def test_new_days_are_labelled_and_join_a_calendar_that_has_holidays(spark, ware
 
 def test_landing_keeps_repeats_and_orphans_and_profiles_them(warehouse, tmp_path):
     (tmp_path / "marca.csv").write_text(f"nome,id\n{'é' * 101},1\nNA,1\nx,one\n", encoding="utf-8")
-    land_csv_folder(warehouse, str(tmp_path), CATALOGUE, NOW)
+    for _ in range(2):
+        land_csv_folder(warehouse, str(tmp_path), CATALOGUE, NOW)
     profile = column_profile(warehouse, [model.BRANDS])
     assert as_text(profile) == ["marca,id,2,0,1,", "marca,nome,2,1,1,101"]
     assert refusals(warehouse) == ["type,x,one"]

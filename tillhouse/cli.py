@@ -80,7 +80,7 @@ def load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     warehouse = _warehouse(spark, arguments)
     loader = Loader(warehouse, arguments.run_time, LOADABLE_TABLES, arguments.language, arguments.strict)
     loader.load_folder(arguments.csv)
-    _show(loader.summary(), arguments)
+    _show(loader.summary().orderBy("tabela"), arguments)
     _show(post_load_profile(warehouse), arguments)
     return True
 
@@ -89,7 +89,7 @@ def retry(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Load the quarantined records whose missing parent has arrived since."""
     loader = Loader(_warehouse(spark, arguments), arguments.run_time, LOADABLE_TABLES)
     loader.retry_orphans()
-    _show(loader.summary(), arguments)
+    _show(loader.summary().orderBy("tabela"), arguments)
     return True
 
 
@@ -153,6 +153,8 @@ def migrate(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 
 def sql(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Run a SQL statement over the warehouse's tables, such as refined.kpis_vendas."""
+    # Spark would look for a stream's log under each view's path pattern, and print a stack trace for every miss.
+    spark.conf.set("spark.sql.streaming.fileStreamSink.ignoreMetadata", "true")
     register_views(_warehouse(spark, arguments))
     _show(spark.sql(arguments.statement), arguments)
     return True

@@ -30,7 +30,7 @@ from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.relational import union_all
 from tillhouse.operators.staging import stage, staging_scope
 from tillhouse.session import Result, concurrently
-from tillhouse.sources.csv_files import read_deliveries
+from tillhouse.sources.csv_files import find_stray_file, read_deliveries
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.warehouse import Batch, StoredTable, Warehouse
 from tillhouse.timing import Stopwatch
@@ -154,8 +154,12 @@ class Loader:
     @staging_scope()
     def load_folder(self, folder: str) -> list[TableSpec]:
         """`load` the CSV files under ``folder``. They may hold personal data, and are staged accordingly."""
-        tables = [spec.delivered_as for spec in self.specs]
-        return self.load(read_deliveries(self.warehouse.spark, folder, tables, self._staging(model.DELIVERIES)))
+        spark, tables = self.warehouse.spark, [spec.delivered_as for spec in self.specs]
+        expected = [spec.delivered_as for spec in (*LOADABLE_TABLES, model.HOLIDAYS, model.PERIOD_TARGETS)]
+        if stray := find_stray_file(spark, folder, expected):
+            log.warning("files whose name and folder are no table's are ignored, such as %s", stray)
+        staging, loaded = self._staging(model.DELIVERIES), self._loaded_files(*self.specs)
+        return self.load(read_deliveries(spark, folder, tables, staging, skipping=loaded))
 
     @staging_scope()
     def load(self, deliveries: DataFrame) -> list[TableSpec]:

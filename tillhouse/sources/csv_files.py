@@ -22,6 +22,7 @@ from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.relational import join_groups, union_all
 from tillhouse.operators.staging import stage
 
+_ALL_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 _BYTE_ORDER_MARK = "\ufeff"
 
 # More lines than this can't be in one split.
@@ -31,7 +32,13 @@ _SPLIT = ["arquivo", "split"]
 _ORIGIN = ("id", "arquivo", "tabela", "cabecalho", "linha", "recebido_em")
 
 
-def read_deliveries(spark: SparkSession, folder: str, tables: Sequence[str], staging: str | None = None) -> DataFrame:
+def read_deliveries(
+    spark: SparkSession,
+    folder: str,
+    tables: Sequence[str],
+    staging: str | None = None,
+    skipping: DataFrame | None = None,
+) -> DataFrame:
     """The records of the UTF-8 ``*.csv`` files anywhere under ``folder`` that belong to one of ``tables``.
 
     A file belongs to the table that its name starts with (``pedido.csv``, ``pedido_0007.csv``),
@@ -39,9 +46,15 @@ def read_deliveries(spark: SparkSession, folder: str, tables: Sequence[str], sta
     ascend by file path and position, ``linha`` is the line on which a record starts, and
     ``recebido_em`` is the file's modification time in UTC. Empty lines are skipped.
 
-    The files are read once, now. ``staging`` is where their text is kept, if not in the scratch folder.
+    The files are read once, now. ``staging`` is where their text is kept, if not in the scratch
+    folder. Files whose ``arquivo`` and ``recebido_em`` are in ``skipping`` aren't even opened.
     """
-    lines = stage(_read_lines(spark, folder, tables), staging)
+    files = spark.read.text(folder, lineSep="\n", **_ALL_CSV_FILES)
+    if skipping is not None and not skipping.isEmpty():
+        # Only the new files' names are collected, and Spark holds the whole listing anyway.
+        new = _listing(spark, folder).join(skipping, ["arquivo", "recebido_em"], "left_anti").select("arquivo")
+        files = files.where(F.col("_metadata.file_path").isin([row.arquivo for row in new.collect()]))
+    lines = stage(_classify_lines(files, tables), staging)
     splits = stage(_describe_splits(lines))
     row, text = F.col("position") - F.col("first") + 1, F.col("registro")
     lines = lines.join(splits, _SPLIT).withColumns({
@@ -57,20 +70,34 @@ def read_deliveries(spark: SparkSession, folder: str, tables: Sequence[str], sta
     return records.where((F.col("linha") > 1) & (text != "")).select(*_ORIGIN[:-1], text, "recebido_em")
 
 
-def _read_lines(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
+def find_stray_file(spark: SparkSession, folder: str, tables: Sequence[str]) -> str | None:
+    """One of the files under ``folder`` that belong to none of ``tables``, if there are any."""
+    stray = _listing(spark, folder).where(_table_of_file(tables).isNull()).select("arquivo").first()
+    return stray and stray.arquivo
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file. Their content is not selected, and so never read."""
+    return spark.read.load(folder, "binaryFile", **_ALL_CSV_FILES).select("_metadata", *_file_identity())
+
+
+def _file_identity() -> list[Column]:
+    arrival = utc_clock_time("_metadata.file_modification_time")
+    return [F.col("_metadata.file_path").alias("arquivo"), arrival.alias("recebido_em")]
+
+
+def _classify_lines(files: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Every line, with what it does to the state "inside a quoted cell".
 
     A line can keep that state, flip it (it opens a cell, and would end one that was open), or
     reset it to "outside" whatever it was, as every broken line does.
     """
-    files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
     quoted = F.col("value").contains('"')
     opens = quoted & F.expr(ends_inside_quotes("value"))
     stays_open = ~quoted | F.expr(ends_inside_quotes(continuing_a_cell("value")))
     return files.where(_table_of_file(tables).isNotNull()).select(
-        F.col("_metadata.file_path").alias("arquivo"),
+        *_file_identity(),
         _table_of_file(tables).alias("tabela"),
-        utc_clock_time("_metadata.file_modification_time").alias("recebido_em"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("registro"),
@@ -97,7 +124,7 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
     ))
     after_last_reset = F.col("last_reset").isNull() | (position > F.col("last_reset"))
     is_header = (F.col("split") == 0) & (position == F.col("first"))
-    header = _without_final_return(F.ltrim("registro", F.lit(_BYTE_ORDER_MARK)))
+    header = _without_final_return(F.regexp_replace("registro", rf"\A{_BYTE_ORDER_MARK}", ""))
     details = lines.join(extents, _SPLIT).where(flips | is_header).groupBy(*_SPLIT).agg(
         F.count_if(flips & after_last_reset).alias("flips"), F.max(F.when(is_header, header)).alias("header")
     )

@@ -45,7 +45,7 @@ class Stopwatch:
         finally:
             timing = Timing(stage, step, status, time.monotonic() - started)
             self.timings.append(timing)
-            log.info("%s %s: %s in %.1f s", *timing)
+            log.info("%s %s %s after %.1f s", stage, step, "ended" if status == SUCCESS else "failed", timing.seconds)
 
     def save(self, warehouse: Warehouse, run_time: datetime) -> None:
         """Append the timings to the warehouse's history."""
