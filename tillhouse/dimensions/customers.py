@@ -69,7 +69,8 @@ def customer_rfm(sales: Sales, snapshots: Sequence[date]) -> DataFrame:
     points = sum(
         (merit > F.col("cuts")[name][cut]).cast("int") for name, merit in merits.items() for cut in range(BANDS - 1)
     )
-    scored = customers.join(stage(per_snapshot.toDF(SNAPSHOT_DAY, "cuts")), SNAPSHOT_DAY).withColumn(
+    # The cuts are one row per snapshot.
+    scored = customers.join(F.broadcast(per_snapshot.toDF(SNAPSHOT_DAY, "cuts")), SNAPSHOT_DAY).withColumn(
         "score_rfm", 1 + F.round(points / len(merits)).cast("int")
     )
     return scored.select(

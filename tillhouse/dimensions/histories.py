@@ -97,6 +97,6 @@ def merge_product_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame
         return dimension.replace(product_versions(log.read())).read()
 
     stored, touched = dimension.read(), stage(arrived.select("id_produto").distinct())
-    rebuilt = product_versions(log.read().join(touched, "id_produto", "left_semi"))
+    rebuilt = product_versions(stage(log.read().join(touched, "id_produto", "left_semi")))
     untouched = stored.join(touched.toDF(PRODUCT_KEY), PRODUCT_KEY, "left_anti")
     return dimension.replace(keep_surrogate_ids(rebuilt, stored, PRODUCT_KEY).unionByName(untouched)).read()

@@ -66,8 +66,9 @@ def _parent_keys(tables: Tables, foreign_key: ForeignKey) -> DataFrame:
 class _Delivery:
     """Records on their way through a table's constraints. A record keeps the first reason that it gets.
 
-    The keys of a small delivery are broadcast, so that neither its records nor the tables'
-    whole history is shuffled. A large one is joined with the tables' distinct keys.
+    Each constraint works out its offending keys from distinct keys alone. Those are few as a rule,
+    and then the records themselves are never shuffled. A small delivery's keys are broadcast
+    first, so that the stored tables' whole history isn't shuffled either.
     """
 
     def __init__(self, parsed: DataFrame) -> None:
@@ -76,12 +77,10 @@ class _Delivery:
         self._is_small = few_enough_to_broadcast(parsed)
 
     def refuse_orphans(self, parent_keys: DataFrame) -> None:
-        (column,) = parent_keys.columns
-        is_orphan = F.col(column).isNotNull() & F.col("_finding").isNull()
-        self._refuse(self._delivered_among(parent_keys), is_orphan, UNKNOWN_PARENT)
+        self._refuse(self._delivered_keys(parent_keys, "left_anti"), F.col("_finding"), UNKNOWN_PARENT)
 
     def refuse_stored(self, stored_keys: DataFrame) -> None:
-        self._refuse(self._delivered_among(stored_keys), F.col("_finding"), DUPLICATE)
+        self._refuse(self._delivered_keys(stored_keys, "left_semi"), F.col("_finding"), DUPLICATE)
 
     def refuse_later_copies(self, key: Sequence[str]) -> None:
         contenders = self.judged.where(is_sound()).dropna(subset=key)
@@ -89,16 +88,16 @@ class _Delivery:
         contested = claims.where(F.col("_claims") > 1).drop("_claims")
         self._refuse(contested, F.col(RECORD_ID) > F.col("_finding"), DUPLICATE)
 
-    def _delivered_among(self, keys: DataFrame) -> DataFrame:
-        delivered = self._parsed.select(*keys.columns)
+    def _delivered_keys(self, known: DataFrame, how: str) -> DataFrame:
+        """The non-null delivered keys that are among ``known`` (a semi join) or aren't (an anti join)."""
+        delivered = self._parsed.select(*known.columns).dropna()
         if self._is_small:
-            found = keys.join(F.broadcast(delivered), keys.columns, "left_semi").distinct()
-        else:
-            found = keys.distinct().join(delivered.distinct(), keys.columns)
-        return found.withColumn("_finding", F.lit(True))
+            known = known.join(F.broadcast(delivered), known.columns, "left_semi")
+        return delivered.distinct().join(known.distinct(), known.columns, how).withColumn("_finding", F.lit(True))
 
     def _refuse(self, findings: DataFrame, condition: Column, reason: str) -> None:
         """Give ``reason`` where ``condition`` holds. ``findings`` has at most one ``_finding`` per delivered key."""
         key = findings.drop("_finding").columns
-        informed = join_groups(self.judged, F.broadcast(findings) if self._is_small else findings, key, "left")
+        sized = F.broadcast(findings) if self._is_small else stage(findings)
+        informed = join_groups(self.judged, sized, key, "left")
         self.judged = informed.withColumn(REASON, F.coalesce(REASON, F.when(condition, reason))).drop("_finding")

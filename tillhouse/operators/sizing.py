@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Session setting: one task may take this many rows of one key.
 HEAVY_GROUP_ROWS = "spark.tillhouse.heavyGroupRows"
-_DEFAULT_HEAVY_GROUP_ROWS = "20000"
+_DEFAULT_HEAVY_GROUP_ROWS = "5000"
 
 # A heavy key has more than one in this many of all rows, so there are always fewer of them than this.
 HEAVY_KEY_BOUND = 4096

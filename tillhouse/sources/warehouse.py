@@ -26,6 +26,7 @@ from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.parquet import ParquetFolder
 
 _PARTITION = "particao"
+_SHARDS_PER_PARTITION = 16
 
 # Jobs that run side by side append to the same logs.
 _MANIFEST_LOCK = threading.Lock()
@@ -171,9 +172,10 @@ class StoredTable:
         return folder
 
     def _write_partitions(self, rows: DataFrame, partition: Column) -> dict[str, str]:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        named = rows.withColumn(_PARTITION, partition_name(partition)).hint("rebalance", _PARTITION)
-        folder = self._write(named, _PARTITION)
+        # Each partition starts as a few shards. Rebalancing merges small ones and splits large ones further.
+        shard = F.pmod(F.hash(*rows.columns), F.lit(_SHARDS_PER_PARTITION))
+        named = rows.withColumns({_PARTITION: partition_name(partition), "_shard": shard})
+        folder = self._write(named.hint("rebalance", _PARTITION, "_shard").drop("_shard"), _PARTITION)
         prefix = f"{_PARTITION}="
         written = (name for name in self._files.names_in(folder) if name.startswith(prefix))
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in written}

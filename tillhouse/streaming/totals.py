@@ -78,13 +78,13 @@ def monitor_orders(warehouse: Warehouse, orders: DataFrame, tables: Tables, ever
     is_first = F.col("primeira")
 
     def absorb(rows: DataFrame, batch: Batch) -> None:
-        known_days = tables["calendario"].select("data", F.lit(True).alias("conhecida"))
-        added = rows.join(known_days, "data", "left").groupBy("dia").agg(
+        per_order_day = rows.groupBy("dia", "data").agg(
             F.count_if(~is_first).alias("qtd_registros"),
             *(F.count_if(rule.name).alias(rule.name) for rule in rules),
-            F.count_if(~is_first & F.col("conhecida").isNull()).alias("unknown_day"),
             (F.count_if(~is_first) - F.count_if(is_first)).alias("repeated"),
         )
+        dated = per_order_day.join(tables["calendario"].select("data", F.lit(0).alias("unknown_day")), "data", "left")
+        added = dated.withColumn("unknown_day", F.coalesce("unknown_day", "qtd_registros")).drop("data")
         counts.absorb(stage(added), batch)
         results = counts.table.read().unpivot(["dia", "qtd_registros"], list(MONITOR_CHECKS), "check_name", "observed")
         judged = results.withColumns({"subject": F.lit("pedido"), "status": status_if(F.col("observed") > 0)})
