@@ -45,6 +45,7 @@ def test_a_reports_month_and_state_reach_the_scan_and_its_cut_precedes_the_shuff
     plan = plan_of(marts.state_month_top)
     for pushed in ("GreaterThanOrEqual(data,2024-01-01)", "LessThan(data,2024-02-01)", "EqualTo(sgl_uf_entrega,SP)"):
         assert pushed in plan
+    assert "GreaterThanOrEqual(id_pedido," in plan
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 

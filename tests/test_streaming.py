@@ -12,6 +12,7 @@ from tillhouse.model import ORDERS
 from tillhouse.quality.report import HISTORY
 from tillhouse.sources.parquet import ParquetFolder
 from tillhouse.streaming import orders, queries, sql, totals
+from tillhouse.streaming.runtime import OrderBuckets
 
 TABLES = awkward_tables(seed=2)
 
@@ -49,7 +50,7 @@ def test_late_updates_revise_the_transitions_of_their_own_buckets_alone(spark, w
 
     def run():
         updates = ParquetFolder(spark, folder).stream("pedido_alteracao")
-        orders.track_status_transitions(warehouse, updates, orders_per_bucket=100).awaitTermination()
+        orders.track_status_transitions(warehouse, updates, buckets=OrderBuckets(width=100)).awaitTermination()
         return warehouse.trusted(orders.STATUS_UPDATES).parts
 
     before = feed_in_parts(folder, ["pedido_alteracao"], run, orders.TRANSITION_COUNTS)

@@ -38,7 +38,7 @@ def heavy_keys(rows: DataFrame, key: str) -> list:
 def few_enough_to_broadcast(staged: DataFrame) -> bool:
     """Whether one key per row fits under the session's broadcast threshold.
 
-    Spark would judge by the size of the whole rows. Counting staged rows reads only their files' footers.
+    Spark would go by the size of the whole rows. Counting staged rows reads only their files' footers.
     """
     threshold = staged.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()

@@ -81,8 +81,15 @@ class Sales:
         return Sales(ChainMap({"pedido": orders, "pedido_item": lines}, self.tables))
 
     def of_orders(self, condition: Column) -> Sales:
-        """The sales of the orders that meet ``condition``, which reaches the scan."""
-        return self.with_orders(self.tables["pedido"].where(condition))
+        """The sales of the orders that meet ``condition``, which reaches the scan.
+
+        Lines have no day of their own to filter on. But order ids rise with time, so the range
+        that the chosen ones span keeps most lines that can't match out of the join's shuffle.
+        """
+        orders = self.tables["pedido"].where(condition)
+        lowest, highest = map(F.lit, orders.agg(F.min("id"), F.max("id")).first())
+        lines = self.tables["pedido_item"].where(F.col("id_pedido").between(lowest, highest))
+        return Sales(ChainMap({"pedido": orders, "pedido_item": lines}, self.tables))
 
     def in_months(self, first: date, months: int = 1) -> Sales:
         """The sales of ``months`` months, starting with that of ``first``."""
@@ -148,12 +155,13 @@ class Sales:
         orders = self.orders(*(column for column in columns if column not in of_line), where=order_filter)
         lines = self.tables["pedido_item"].where(line_filter)
         lines = lines.select("id_pedido", F.col("id").alias("id_item"), "id_produto", *of_line)
+        is_huge = F.col("id_pedido").isin(self.huge_orders)
         # Copies of a line belong to one order, so the join's shuffle brings them together and
         # dropping them afterwards needs no second one.
-        is_huge, how = F.col("id_pedido").isin(self.huge_orders), "left" if keep_orders else "inner"
-        joined = [orders.join(lines, "id_pedido", how).where(~is_huge).distinct()]
+        ordinary = orders.where(~is_huge).join(lines.where(~is_huge), "id_pedido", "left" if keep_orders else "inner")
+        joined = [ordinary.distinct()]
         if self.huge_orders:
-            # Their lines never meet in one task: the orders, whose number is bounded, come to them.
+            # A huge order's lines never meet in one task. There are under 4,096 such orders, so they are broadcast.
             orders, lines = orders.where(is_huge), lines.where(is_huge)
             joined.append(lines.distinct().join(F.broadcast(orders), "id_pedido"))
             if keep_orders:

@@ -161,7 +161,7 @@ class StoredTable:
             self._publish(rows.schema, self._write_partitions(rows, partition), dropped=names, batch=batch)
 
     def unused_folders(self) -> list[str]:
-        """Data folders of earlier versions and of failed or running writes, for a retention policy to judge."""
+        """Data folders of earlier versions and of failed or running writes, for a retention policy to act on."""
         in_use = {folder.partition(f"/{_PARTITION}=")[0] for folder in self.parts.values()}
         written = (f"{self.folder}/data/{name}" for name in self._files.names_in(f"{self.folder}/data"))
         return [folder for folder in written if folder not in in_use]

@@ -19,7 +19,7 @@ from tillhouse.ingest.updates import ORDER_UPDATE_COLUMNS, UPDATE_ORDER
 from tillhouse.operators.relational import latest_per_key, sum_by, union_all
 from tillhouse.quality.findings import billable_value, totals_disagree
 from tillhouse.sources.warehouse import Batch, Warehouse
-from tillhouse.streaming.runtime import ORDERS_PER_BUCKET, RunningTable, first_arrivals, order_bucket, start_stream
+from tillhouse.streaming.runtime import OrderBuckets, RunningTable, first_arrivals, start_stream
 
 CURRENT_ORDERS = "pedido_atual"
 MATCHED_ORDERS = "pedido_conciliado"
@@ -32,11 +32,11 @@ _TRANSITION = ("mes_ano", "status_anterior", "status_novo")
 
 
 def keep_current_orders(
-    warehouse: Warehouse, updates: DataFrame, every: str | None = None, orders_per_bucket: int = ORDERS_PER_BUCKET
+    warehouse: Warehouse, updates: DataFrame, every: str | None = None, buckets: OrderBuckets = OrderBuckets()
 ) -> StreamingQuery:
     """Keep each order's latest update in `CURRENT_ORDERS`. An older one that arrives later changes nothing."""
     latest = partial(latest_per_key, key=["id_pedido"], order=["alterado_em", "id_alteracao"])
-    current = RunningTable(warehouse.trusted(CURRENT_ORDERS), order_bucket(orders_per_bucket), latest)
+    current = RunningTable(warehouse.trusted(CURRENT_ORDERS), buckets.number, latest)
     rows = updates.select("id_pedido", *ORDER_UPDATE_COLUMNS, "alterado_em", F.col("id").alias("id_alteracao"))
     return start_stream(warehouse, CURRENT_ORDERS, rows, current.absorb, every)
 
@@ -46,14 +46,14 @@ def match_orders_and_lines(
     orders: DataFrame,
     lines: DataFrame,
     every: str | None = None,
-    orders_per_bucket: int = ORDERS_PER_BUCKET,
+    buckets: OrderBuckets = OrderBuckets(),
 ) -> StreamingQuery:
     """Match two streams by order, whichever side comes first, and keep the counts for `matching_report`.
 
     A stream join would hold every line forever. Here an order's state is one row: what the order
     says, and the count and value of its lines so far.
     """
-    bucket = order_bucket(orders_per_bucket)
+    bucket = buckets.number
     matched = RunningTable(warehouse.trusted(MATCHED_ORDERS), bucket, _merge_sides)
     outcome = (
         F.when(F.col("data").isNull(), "no_order")
@@ -83,10 +83,10 @@ def matching_report(warehouse: Warehouse) -> DataFrame:
 
 
 def track_status_transitions(
-    warehouse: Warehouse, updates: DataFrame, every: str | None = None, orders_per_bucket: int = ORDERS_PER_BUCKET
+    warehouse: Warehouse, updates: DataFrame, every: str | None = None, buckets: OrderBuckets = OrderBuckets()
 ) -> StreamingQuery:
     """Keep the figures for `transition_report`. Updates are kept too, as a late one can fall between any two."""
-    bucket = order_bucket(orders_per_bucket)
+    bucket = buckets.number
     received = RunningTable(warehouse.trusted(STATUS_UPDATES), bucket, lambda rows: rows.distinct())
     wait = or_zero(whole_seconds_between(F.col("mudanca_anterior"), F.col("alterado_em")))
 

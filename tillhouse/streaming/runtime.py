@@ -28,16 +28,21 @@ _STATE_SETTINGS = {
 }
 _START_LOCK = threading.Lock()
 
-ORDERS_PER_BUCKET = 10_000_000
-_ORDER_BUCKETS = 10_000
 
+@dataclass(frozen=True)
+class OrderBuckets:
+    """Partitions a table by ranges of ``width`` order ids, dealt in turn to ``count`` buckets.
 
-def order_bucket(orders_per_bucket: int) -> Column:
-    """Partitions a table by ranges of ``id_pedido``. The size must stay the same for the table's life.
-
-    Most news is about recent orders, whose ids are close, so a batch rewrites few buckets.
+    Most news is about recent orders, whose ids are close, so a batch rewrites few buckets. Neither
+    number may change during a table's life: choose ``count`` for the orders that it will ever hold.
     """
-    return F.pmod(F.call_function("div", F.col("id_pedido"), F.lit(orders_per_bucket)), F.lit(_ORDER_BUCKETS))
+
+    width: int = 10_000_000
+    count: int = 256
+
+    @property
+    def number(self) -> Column:
+        return F.pmod(F.call_function("div", F.col("id_pedido"), F.lit(self.width)), F.lit(self.count))
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
