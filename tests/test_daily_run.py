@@ -11,6 +11,7 @@ from tillhouse import model
 from tillhouse.cli import main
 from tillhouse.marts.publish import KPIS, MARTS, REGION_RANKING
 from tillhouse.plans.daily import DailyRun, RunFailed
+from tillhouse.plans.queries import stage_run_times
 from tillhouse.sources.database import URL_VARIABLE, Database
 from tillhouse.timing import RUN_TIMES, Stopwatch, Timing, run_time_report
 
@@ -74,6 +75,21 @@ def test_run_times_are_reported_across_runs(warehouse):
     assert as_text(report) == ["load,marca,2,1,3.0,5.0,1.0,2024-04-02 00:00:00"]
 
 
+def test_two_days_time_every_stage_twice_and_each_load_on_the_day_it_arrived(spark, tmp_path):
+    arrivals = [("marca", "id,nome", "4,Delta"), ("meta", "ano,mes,id_marca", "2024,2,4")]
+    delivered = deliveries(*arrivals, received="2025-01-14")
+    delivered += deliveries(("marca", "id,nome", "5,"), first_id=9, received="2025-01-15")
+    report = stage_run_times(spark, write_tables(tmp_path, **SHOP, carga_csv=delivered)).collect()
+    runs = {(row.etapa, row.passo): row.qtd_execucoes for row in report}
+    assert {step: count for (stage, step), count in runs.items() if stage == "load"} == {"marca": 2, "meta": 1}
+    assert [count for (stage, _), count in runs.items() if stage in ("stage", "mart", "check")] == [2] * (4 + 7 + 6)
+    assert all(row.qtd_falhas == 0 and 0 < row.segundos_media <= row.segundos_max for row in report)
+
+
+def test_a_new_warehouse_has_nothing_to_retry_and_no_star_to_validate(command):
+    assert (command("retry"), command("validate", "star")) == (0, 1)
+
+
 def test_validation_fails_until_the_marts_are_published(command, shop):
     assert command("validate", "refined", "--start-from", shop) == 1
     assert command("publish") == 0

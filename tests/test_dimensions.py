@@ -11,6 +11,7 @@ from tillhouse.dimensions.calendar import calendar_between
 from tillhouse.dimensions.customers import merge_customer_snapshots
 from tillhouse.dimensions.fact import SALES_FACT, allocated_lines, sales_fact, store_fact
 from tillhouse.dimensions.histories import merge_product_updates
+from tillhouse.dimensions.queries import publish_star_schema
 from tillhouse.model import STAR
 from tillhouse.sales import Sales
 
@@ -68,9 +69,9 @@ def test_one_month_of_the_fact_is_read_alone(spark, warehouse):
     assert all("2024-03-01" in path for path in march.inputFiles())
 
 
-def test_star_keys_stay_stable_and_facts_meet_the_versions_of_their_day(spark, warehouse):
+def test_star_keys_stay_stable_and_facts_meet_the_versions_of_their_day(spark, warehouse, tmp_path_factory):
     def publish(rows, run_time):
-        star.publish_star(warehouse, Sales(make_tables(spark, **rows)), run_time)
+        publish_star_schema(spark, write_tables(tmp_path_factory.mktemp("day"), **rows), warehouse.root, run_time)
         return {
             (dimension.table, version)
             for dimension in star.DIMENSIONS

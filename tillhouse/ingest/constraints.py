@@ -1,9 +1,14 @@
-"""Foreign, primary and unique keys, enforced on parsed records before they are stored."""
+"""Foreign, primary and unique keys, enforced on parsed records before they are stored.
+
+Each constraint works out its offending keys from distinct keys alone, and stages them. They are
+few as a rule, and then Spark broadcasts them and the records themselves are never shuffled.
+"""
 
 from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +19,28 @@ from tillhouse.model import CUSTOMERS, PSEUDONYMS, ForeignKey, TableSpec
 from tillhouse.operators.relational import join_groups
 from tillhouse.operators.sizing import few_enough_to_broadcast
 from tillhouse.operators.staging import stage
+from tillhouse.session import concurrently
 from tillhouse.sources.parquet import Tables
 
+_FINDING = "_finding"
+
+
+class _Lookup(NamedTuple):
+    """Refuses for ``reason`` the non-null keys that are among ``known`` (a semi join) or aren't (an anti join)."""
+
+    known: DataFrame
+    how: str
+    reason: str
+
+    def offenders(self, parsed: DataFrame, is_small: bool) -> DataFrame:
+        known, key = self.known, self.known.columns
+        delivered = parsed.select(*key).dropna()
+        if is_small:
+            # The stored table's whole history is then scanned, but never shuffled.
+            known = known.join(F.broadcast(delivered), key, "left_semi")
+        found = delivered.distinct().join(known.distinct(), key, self.how)
+        return stage(found).withColumn(_FINDING, F.lit(self.reason))
+
 
 def enforce_keys(parsed: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
     """``parsed`` with a reason also on the valid records that ``tables`` can't take.
@@ -30,15 +55,18 @@ def enforce_keys(parsed: DataFrame, spec: TableSpec, tables: Tables) -> DataFram
 
 
 def _enforce(parsed: DataFrame, spec: TableSpec, stored: DataFrame, parents: Tables) -> DataFrame:
-    delivery = _Delivery(parsed)
-    for foreign_key in spec.foreign_keys:
-        delivery.refuse_orphans(_parent_keys(parents, foreign_key))
     keys = [list(spec.key), *([column] for column in spec.unique)]
+    lookups = [_Lookup(_parent_keys(parents, key), "left_anti", UNKNOWN_PARENT) for key in spec.foreign_keys]
+    lookups += [_Lookup(stored.select(*key), "left_semi", DUPLICATE) for key in keys]
+    is_small = few_enough_to_broadcast(parsed)
+
+    judged = parsed
+    for offenders in concurrently(parsed.sparkSession, lambda lookup: lookup.offenders(parsed, is_small), lookups):
+        judged = _refuse(judged, offenders, F.col(_FINDING))
     for key in keys:
-        delivery.refuse_stored(stored.select(*key))
-    for key in keys:
-        delivery.refuse_later_copies(key)
-    return delivery.judged
+        is_later_copy = F.col(RECORD_ID) > F.col(_FINDING)
+        judged = _refuse(judged, _first_of_contested(judged, key), F.when(is_later_copy, DUPLICATE))
+    return judged
 
 
 def _enforce_on_tree(parsed: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
@@ -63,41 +91,14 @@ def _parent_keys(tables: Tables, foreign_key: ForeignKey) -> DataFrame:
     return keys.toDF(foreign_key.column)
 
 
-class _Delivery:
-    """Records on their way through a table's constraints. A record keeps the first reason that it gets.
+def _first_of_contested(judged: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values of ``key`` that several sound records claim, each with the first of those records."""
+    contenders = judged.where(is_sound()).dropna(subset=key)
+    claims = contenders.groupBy(*key).agg(F.min(RECORD_ID).alias(_FINDING), F.count("*").alias("_claims"))
+    return stage(claims.where(F.col("_claims") > 1).drop("_claims"))
 
-    Each constraint works out its offending keys from distinct keys alone. Those are few as a rule,
-    and then the records themselves are never shuffled. A small delivery's keys are broadcast
-    first, so that the stored tables' whole history isn't shuffled either.
-    """
 
-    def __init__(self, parsed: DataFrame) -> None:
-        self.judged = parsed
-        self._parsed = parsed
-        self._is_small = few_enough_to_broadcast(parsed)
-
-    def refuse_orphans(self, parent_keys: DataFrame) -> None:
-        self._refuse(self._delivered_keys(parent_keys, "left_anti"), F.col("_finding"), UNKNOWN_PARENT)
-
-    def refuse_stored(self, stored_keys: DataFrame) -> None:
-        self._refuse(self._delivered_keys(stored_keys, "left_semi"), F.col("_finding"), DUPLICATE)
-
-    def refuse_later_copies(self, key: Sequence[str]) -> None:
-        contenders = self.judged.where(is_sound()).dropna(subset=key)
-        claims = contenders.groupBy(*key).agg(F.min(RECORD_ID).alias("_finding"), F.count("*").alias("_claims"))
-        contested = claims.where(F.col("_claims") > 1).drop("_claims")
-        self._refuse(contested, F.col(RECORD_ID) > F.col("_finding"), DUPLICATE)
-
-    def _delivered_keys(self, known: DataFrame, how: str) -> DataFrame:
-        """The non-null delivered keys that are among ``known`` (a semi join) or aren't (an anti join)."""
-        delivered = self._parsed.select(*known.columns).dropna()
-        if self._is_small:
-            known = known.join(F.broadcast(delivered), known.columns, "left_semi")
-        return delivered.distinct().join(known.distinct(), known.columns, how).withColumn("_finding", F.lit(True))
-
-    def _refuse(self, findings: DataFrame, condition: Column, reason: str) -> None:
-        """Give ``reason`` where ``condition`` holds. ``findings`` has at most one ``_finding`` per delivered key."""
-        key = findings.drop("_finding").columns
-        sized = F.broadcast(findings) if self._is_small else stage(findings)
-        informed = join_groups(self.judged, sized, key, "left")
-        self.judged = informed.withColumn(REASON, F.coalesce(REASON, F.when(condition, reason))).drop("_finding")
+def _refuse(judged: DataFrame, findings: DataFrame, reason: Column) -> DataFrame:
+    """Give the records that have no reason yet the one that follows from their key's finding, if any."""
+    informed = join_groups(judged, findings, findings.drop(_FINDING).columns, "left")
+    return informed.withColumn(REASON, F.coalesce(REASON, reason)).drop(_FINDING)
