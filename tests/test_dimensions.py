@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from tests.small_shop import SHOP
-from tests.support import as_text, frame, lines_of, make_tables, records
+from tests.support import as_text, frame, lines_of, make_tables, records, write_tables
 from tillhouse.dimensions import star
 from tillhouse.dimensions.calendar import calendar_between
 from tillhouse.dimensions.customers import merge_customer_snapshots
