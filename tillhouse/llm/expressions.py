@@ -52,5 +52,5 @@ def unused_name() -> str:
 
 def content_hash(rows: DataFrame) -> Column:
     """A hash of all columns of ``rows``, of whatever type, that breaks ties in the same way in every run."""
-    columns = [rows[number] for number in range(len(rows.columns))]
+    columns = [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
     return F.xxhash64(*(part for column in columns for part in (column.isNull(), column.cast("string"))))
