@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # HTML elements by how they are laid out.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | frozenset("blockquote p pre".split())
-_TEXT_HOLDERS = PARAGRAPHS | frozenset("caption dd dt figcaption li summary td th".split())
-_BLOCKS = _TEXT_HOLDERS | frozenset("""
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre summary td th".split())
+_BLOCKS = PARAGRAPHS | frozenset("""
     address article aside body center details dialog div dl fieldset figure footer form header hgroup hr html legend
     main menu nav ol section table tbody tfoot thead tr ul
 """.split())
@@ -91,7 +90,7 @@ class _BlockParser(HTMLParser):
         hidden = top.hidden or tag in _NOT_TEXT or _is_hidden(attributes)
         is_furniture = _is_furniture(tag, attributes)
         # Inside running text, a class such as "comment" is only a style.
-        is_block = not hidden and (tag in _BLOCKS or is_furniture and parent.tag not in _TEXT_HOLDERS)
+        is_block = not hidden and (tag in _BLOCKS or is_furniture and parent.tag not in PARAGRAPHS)
         if is_block:
             self.end_block()
         elif tag == "br":
@@ -129,7 +128,7 @@ class _BlockParser(HTMLParser):
 
     def _break_line(self, inside: str) -> None:
         """In a paragraph a line break is white space. In bare text it is all that separates paragraphs."""
-        if inside in _TEXT_HOLDERS:
+        if inside in PARAGRAPHS:
             self.handle_data(" ")
         elif not self._stack[-1].hidden:
             self.end_block()
@@ -143,7 +142,7 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if tag in LANDMARKS or tag == "form" or attributes.get("role") in _FURNITURE_ROLES:
         return True
     # A heading's id is commonly made from its own text.
-    names = attributes.get("class", "").split() + ([] if tag in HEADINGS else attributes.get("id", "").split())
+    names = attributes.get("class", "").split() + ([] if tag in _HEADINGS else attributes.get("id", "").split())
     for name in names:
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _DESCRIBING_WORDS:
