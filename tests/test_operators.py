@@ -15,7 +15,7 @@ from tillhouse.operators.ordering import Groups, number_rows
 from tillhouse.operators.quantiles import exact_cut_points
 from tillhouse.operators.ranking import top_ranked, with_rank
 from tillhouse.operators.relational import latest_per_key
-from tillhouse.operators.sizing import HEAVY_GROUP_ROWS, HEAVY_KEY_BOUND, few_enough_to_broadcast, heavy_keys
+from tillhouse.operators.sizing import HEAVY_GROUP_ROWS, HEAVY_KEY_BOUND, heavy_keys, keys_fit_a_broadcast
 from tillhouse.operators.staging import stage, staging_scope
 from tillhouse.operators.versions import build_versions, join_as_of, merge_observations
 from tillhouse.session import CHECKPOINT_DIR, concurrently, scratch_root
@@ -63,7 +63,7 @@ def test_heavy_keys_stand_out_even_where_all_keys_exceed_the_setting(spark):
 @pytest.mark.parametrize("threshold, expected", [("10MB", True), ("4k", True), ("3199b", False), ("-1", False)])
 def test_keys_are_broadcast_only_under_the_sessions_threshold(spark, threshold, expected):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert few_enough_to_broadcast(spark.range(100)) is expected
+        assert keys_fit_a_broadcast(spark, 100) is expected
 
 
 def test_a_heavy_key_is_spread_and_still_finds_its_neighbours_and_totals(rows):

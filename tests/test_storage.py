@@ -63,6 +63,24 @@ def test_the_catalog_shows_all_layers_but_the_restricted_one(spark, warehouse, t
     assert source["marca"].count() == 3
 
 
+def test_a_part_that_lacks_columns_is_stored_with_them(spark, warehouse):
+    table = warehouse.refined("numbers").replace(spark.range(1).withColumn("added", F.lit("x")))
+    table.append(spark.range(1, 2))
+    table.put("later", spark.range(2, 3))
+    assert all(spark.read.parquet(folder).columns == ["id", "added"] for folder in table.parts.values())
+    register_views(warehouse, ["refined"])
+    assert as_text(spark.table("refined.numbers")) == ["0,x", "1,", "2,"]
+
+
+def test_a_text_too_long_for_the_database_is_an_error_and_never_cut(spark):
+    database, longest = Database.embedded(spark), "é" * 32_672
+    database.upsert(frame(spark, "marca", records("id nome", (1, longest))), "marca", ["id"])
+    for too_long in ("x" * 40_000, "😀" * 20_000):
+        with pytest.raises(PySparkException, match="can't hold nome"):
+            database.upsert(frame(spark, "marca", records("id nome", (1, too_long))), "marca", ["id"])
+    assert as_text(database.read("marca", "id"), "nome") == [longest]
+
+
 def test_values_survive_a_database_exactly_and_upserts_replace_by_key(spark):
     orders = records(
         "id data status vlr_total criado_em",

@@ -7,7 +7,7 @@ Portuguese because the business's files and dashboards are.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -75,7 +75,10 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table. Files deliver its ``fields``; the load stamps its ``audit`` columns."""
+    """A table. Files deliver its ``fields``; the load stamps its ``audit`` columns.
+
+    Loaded rows are stored in the order ``sorted_by``, so that Parquet's statistics serve as an index on it.
+    """
 
     name: str
     key: tuple[str, ...]
@@ -85,6 +88,7 @@ class TableSpec:
     unique: tuple[str, ...] = ()
     layer: str = TRUSTED
     alias: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def delivered_as(self) -> str:
@@ -246,6 +250,7 @@ ORDERS = TableSpec(
         ForeignKey("data", "calendario", "data"),
         ForeignKey("cliente_id_hash", "cliente_pseudo", "cliente_id_hash"),
     ),
+    sorted_by=("data", "sgl_uf_entrega"),
 )
 
 LINES = TableSpec(
@@ -260,6 +265,7 @@ LINES = TableSpec(
         Field("vlr_unitario", PRICE, "Price of one unit"),
     ),
     foreign_keys=(ForeignKey("id_pedido", "pedido"), ForeignKey("id_produto", "produto")),
+    sorted_by=("id_pedido", "id"),
 )
 
 MONTHLY_TARGETS = TableSpec(
@@ -349,9 +355,12 @@ DELIVERIES = TableSpec(
     layer=RESTRICTED,
 )
 
+# A second source, which delivers categories, places and pseudonyms in the same form.
+MASTER_DATA_DELIVERIES = replace(DELIVERIES, name="carga_cadastro")
+
 # The business's own tables, those it may do without, and all that a warehouse holds from its start.
 BASE_TABLES = (BRANDS, CATEGORIES, PLACES, CALENDAR, PRODUCTS, CUSTOMERS, ORDERS, LINES, MONTHLY_TARGETS)
 OPTIONAL_TABLES = (CHANNELS, CAMPAIGNS, PSEUDONYMS)
 WAREHOUSE_TABLES = (*BASE_TABLES, *OPTIONAL_TABLES, ORDER_UPDATES, PRODUCT_UPDATES)
 
-SPECS = {spec.name: spec for spec in (*WAREHOUSE_TABLES, DELIVERIES)}
+SPECS = {spec.name: spec for spec in (*WAREHOUSE_TABLES, DELIVERIES, MASTER_DATA_DELIVERIES)}

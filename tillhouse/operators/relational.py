@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import all_of
+from tillhouse.operators.sizing import keys_fit_a_broadcast
+
+# Salts reach the partitions by hash, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,6 +31,27 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def salts(rows: DataFrame, key: str, heavy: Sequence, row_id: str) -> tuple[Column, Column]:
+    """A second join key that spreads the ``rows`` of each ``heavy`` value of ``key`` over all shuffle partitions.
+
+    Returns its value for one of those rows, and the generator of its values for a row of the other side.
+    """
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
+    spread = F.when(F.col(key).isin(list(heavy)), count).otherwise(1)
+    return F.pmod(F.hash(row_id), spread), F.explode(F.sequence(F.lit(0), spread - 1))
+
+
+def having_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``stored`` rows that match one of the staged ``keys``, a single column.
+
+    The keys' range reaches the scan. If they are few, the other rows are dropped without a shuffle.
+    """
+    (key,) = keys.columns
+    lowest, highest, count = keys.agg(F.min(key), F.max(key), F.count(key)).first()
+    wanted = F.broadcast(keys) if keys_fit_a_broadcast(keys.sparkSession, count) else keys.distinct()
+    return stored.where(F.col(key).between(lowest, highest)).join(wanted, key, "left_semi")
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ``order``. Every task picks its own first, so a hot key costs one row per task."""
     values = [column for column in rows.columns if column not in key]

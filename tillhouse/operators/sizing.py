@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: one task may take this many rows of one key.
 HEAVY_GROUP_ROWS = "spark.tillhouse.heavyGroupRows"
 _DEFAULT_HEAVY_GROUP_ROWS = "5000"
+_ONE_TASK_BYTES = 16 << 20
 
 # A heavy key has more than one in this many of all rows, so there are always fewer of them than this.
 HEAVY_KEY_BOUND = 4096
 _BUCKETS = 4 * HEAVY_KEY_BOUND
 
+_BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 _BYTES_PER_BROADCAST_KEY = 32
 
 
@@ -35,12 +37,25 @@ def heavy_keys(rows: DataFrame, key: str) -> list:
     return sorted(row[key] for row in counted.where(F.col("count") > allowed).collect())
 
 
-def few_enough_to_broadcast(staged: DataFrame) -> bool:
-    """Whether one key per row fits under the session's broadcast threshold.
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether ``rows`` are so small that no key can be heavy, unless the session has its own `HEAVY_GROUP_ROWS`."""
+    return rows.sparkSession.conf.get(HEAVY_GROUP_ROWS, None) is None and _estimated_bytes(rows) <= _ONE_TASK_BYTES
 
-    Spark would go by the size of the whole rows. Counting staged rows reads only their files' footers.
-    """
-    threshold = staged.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
-    allowed = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    return staged.count() * _BYTES_PER_BROADCAST_KEY <= allowed
+
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast ``rows`` of its own accord."""
+    return _estimated_bytes(rows) <= _setting_in_bytes(rows.sparkSession, _BROADCAST_THRESHOLD)
+
+
+def keys_fit_a_broadcast(spark: SparkSession, count: int) -> bool:
+    """Whether ``count`` keys fit under the session's broadcast threshold. Spark would go by their whole rows."""
+    return count * _BYTES_PER_BROADCAST_KEY <= _setting_in_bytes(spark, _BROADCAST_THRESHOLD)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _setting_in_bytes(spark: SparkSession, name: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

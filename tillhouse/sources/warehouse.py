@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.model import LAYERS, REFINED, SPECS, TRUSTED, WAREHOUSE_TABLES
+from tillhouse.operators.relational import having_keys
 from tillhouse.session import prepare_session, scratch_root
 from tillhouse.sources.files import Files
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.parquet import ParquetFolder
 
+# The one part of a table that was last replaced without partitions.
+WHOLE = "all"
+
 _PARTITION = "particao"
 _SHARDS_PER_PARTITION = 16
 
@@ -139,26 +143,43 @@ class StoredTable:
         """
         name = batch.name if batch else uuid.uuid4().hex
         if not self.holds(batch):
+            rows = self._with_all_columns(rows)
             self._publish(rows.schema, {name: self._write(rows)}, dropped=instead_of, batch=batch)
         return self.read([name])
 
+    def append_new(self, rows: DataFrame, key: str) -> None:
+        """Add, once each, those of ``rows`` whose ``key`` the table lacks."""
+        stored = having_keys(self.read().select(key), rows.select(key))
+        self.append(rows.distinct().join(stored, key, "left_anti"))
+
     def put(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the part ``name``, in place of any earlier one, and return them as stored."""
+        rows = self._with_all_columns(rows)
         self._publish(rows.schema, {name: self._write(rows)}, dropped=[name])
         return self.read([name])
 
-    def replace(self, rows: DataFrame, partition: Column | None = None) -> StoredTable:
-        """Make ``rows`` the whole table. They may derive from the table itself."""
-        parts = {"all": self._write(rows)} if partition is None else self._write_partitions(rows, partition)
+    def retire(self, name: str) -> None:
+        """Take the part ``name``, if there is one, out of the table. Its files stay."""
+        if name in self.parts:
+            self._publish(self.schema, {}, dropped=[name])
+
+    def replace(self, rows: DataFrame, partition: Column | None = None, order: Sequence[str] = ()) -> StoredTable:
+        """Make ``rows``, which may derive from it, the whole table: the part `WHOLE`, or partitions in ``order``."""
+        parts = {WHOLE: self._write(rows)} if partition is None else self._write_partitions(rows, partition, order)
         self._publish(rows.schema, parts, dropped=self.parts)
         return self
 
     def replace_partitions(
-        self, rows: DataFrame, partition: Column, names: Iterable[str], batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        partition: Column,
+        names: Iterable[str],
+        batch: Batch | None = None,
+        order: Sequence[str] = (),
     ) -> None:
         """Make ``rows`` the content of the partitions ``names``, which end up empty where no row falls."""
         if not self.holds(batch):
-            self._publish(rows.schema, self._write_partitions(rows, partition), dropped=names, batch=batch)
+            self._publish(rows.schema, self._write_partitions(rows, partition, order), dropped=names, batch=batch)
 
     def unused_folders(self) -> list[str]:
         """Data folders of earlier versions and of failed or running writes, for a retention policy to act on."""
@@ -166,16 +187,24 @@ class StoredTable:
         written = (f"{self.folder}/data/{name}" for name in self._files.names_in(f"{self.folder}/data"))
         return [folder for folder in written if folder not in in_use]
 
+    def _with_all_columns(self, rows: DataFrame) -> DataFrame:
+        """Parts agree in their columns, so a reader that takes the schema from any one file finds them all."""
+        manifest = self._manifest()
+        columns = T.StructType.fromJson(manifest.schema) if manifest.parts else []
+        lacking = [column for column in columns if column.name not in rows.columns]
+        return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in lacking})
+
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{self.folder}/data/{uuid.uuid4().hex}"
         rows.write.parquet(folder, partitionBy=partition_by)
         return folder
 
-    def _write_partitions(self, rows: DataFrame, partition: Column) -> dict[str, str]:
+    def _write_partitions(self, rows: DataFrame, partition: Column, order: Sequence[str]) -> dict[str, str]:
         # Each partition starts as a few shards. Rebalancing merges small ones and splits large ones further.
         shard = F.pmod(F.hash(*rows.columns), F.lit(_SHARDS_PER_PARTITION))
         named = rows.withColumns({_PARTITION: partition_name(partition), "_shard": shard})
-        folder = self._write(named.hint("rebalance", _PARTITION, "_shard").drop("_shard"), _PARTITION)
+        balanced = named.hint("rebalance", _PARTITION, "_shard").drop("_shard")
+        folder = self._write(balanced.sortWithinPartitions(_PARTITION, *order), _PARTITION)
         prefix = f"{_PARTITION}="
         written = (name for name in self._files.names_in(folder) if name.startswith(prefix))
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in written}
