@@ -1,15 +1,19 @@
 """Reading CSV files as records. The broken CSV text is made up for the tests."""
 
 import csv
+import gzip
 import io
 import os
 import random
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import as_text, settings
-from tillhouse.sources.csv_files import find_stray_file, read_deliveries
+from tillhouse.operators.staging import stage
+from tillhouse.sources.csv_files import read_deliveries, stray_files
 
 TABLES = ["pedido", "pedido_item", "produto"]
 
@@ -30,19 +34,35 @@ def read(spark, folder, split_bytes=1 << 20):
 def test_files_go_to_the_table_in_their_name_or_folder(spark, tmp_path):
     names = [
         "a/pedido_item_0002.csv", "a/pedido_2025-01-03.csv", "pedido.csv", "produto/part-0.csv", "produto/pedido.csv",
-        "pedido_antigo.csv", "marca.csv", "pedido.txt",
+        "pedido_jan.csv", "Produto.CSV", "marca.csv", "pedido.txt", "pedidos.csv", "pedido_alteracao_1.csv",
     ]
     for name in names:
         write(tmp_path, name, f"nome\n{name}\n")
+    (tmp_path / "pedido.csv.gz").write_bytes(gzip.compress(b"nome\nzipped\n"))
     assert [(row.tabela, row.registro) for row in read(spark, tmp_path)] == [
+        ("produto", "Produto.CSV"),
         ("pedido", "a/pedido_2025-01-03.csv"),
         ("pedido_item", "a/pedido_item_0002.csv"),
         ("pedido", "pedido.csv"),
+        ("pedido", "zipped"),
+        ("pedido", "pedido_jan.csv"),
         ("produto", "produto/part-0.csv"),
         ("pedido", "produto/pedido.csv"),
     ]
-    assert find_stray_file(spark, str(tmp_path), [*TABLES, "marca"]).endswith("/pedido_antigo.csv")
-    assert find_stray_file(spark, str(tmp_path / "a"), TABLES) is None
+    skipped = as_text(stray_files(spark, str(tmp_path), [*TABLES, "marca"]), "arquivo")
+    assert [path.rpartition("/")[2] for path in skipped] == ["pedido.txt", "pedido_alteracao_1.csv", "pedidos.csv"]
+    assert stray_files(spark, str(tmp_path / "a"), TABLES).isEmpty()
+
+
+def test_records_of_one_line_are_not_copied_and_a_file_that_changes_meanwhile_is_an_error(spark, tmp_path):
+    path = write(tmp_path / "files", "pedido.csv", 'id,status\n1,"plain text"\n')
+    records = read_deliveries(spark, str(tmp_path / "files"), TABLES, staging=str(tmp_path / "staging"))
+    assert as_text(records, "registro") == ['1,"plain text"']
+    staged = [file.removeprefix("file:") for file in records.inputFiles() if file.endswith(".parquet")]
+    assert staged and not any("plain text" in str(pq.read_table(file).to_pylist()) for file in staged)
+    path.write_text("id,status\n1\n2\n3\n")
+    with pytest.raises(PySparkException, match="while it was read"):
+        records.collect()
 
 
 def test_each_file_has_its_own_header_line_endings_and_time(spark, tmp_path):
@@ -90,9 +110,9 @@ def test_known_files_are_skipped_unless_they_were_sent_again(spark, tmp_path):
     folder = tmp_path / "entregas de março 100%"
     write(folder, "pedido_1.csv", "id\nknown\n")
     os.utime(write(folder, "pedido_2.csv", "id\nknown\n"), (0, 1_700_000_000))
-    known = read_deliveries(spark, str(folder), TABLES)
+    known = stage(read_deliveries(spark, str(folder), TABLES))
     write(folder, "pedido_2.csv", "id\nagain\n")
-    write(folder, "pedido_3.csv", "id\nnew\n")
+    os.utime(write(folder, "pedido_3.csv", "id\nnew\n"), (0, 1_600_000_000))
     assert as_text(read_deliveries(spark, str(folder), TABLES, skipping=known), "registro") == ["again", "new"]
 
 

@@ -29,6 +29,8 @@ _QUOTED_NAME = rf'"([^",]*+)"(?!")|"{_INSIDE_QUOTES}"'
 
 _NUMBER = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TRUE = r"(?i)\A *+(?:true|t|yes|y|on|1) *+\z"
+_FALSE = r"(?i)\A *+(?:false|f|no|n|off|0) *+\z"
 _JSON_TOKENS = (
     r"\A(?:[ \t\r\n{}\[\],:]++"
     r'|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
@@ -105,6 +107,8 @@ def typed_value(text: str, field: Field) -> str:
         return f"if({matches(text, _NUMBER)}, try_cast({whole} AS {sql_type}), NULL)"
     if isinstance(field.type, T.DateType):
         return f"if({matches(text, _DAY)}, try_cast({text} AS date), NULL)"
+    if isinstance(field.type, T.BooleanType):
+        return f"CASE WHEN {matches(text, _TRUE)} THEN true WHEN {matches(text, _FALSE)} THEN false END"
     if not isinstance(field.type, T.StringType):
         return f"try_cast({text} AS {sql_type})"
     if field.json:

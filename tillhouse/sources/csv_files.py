@@ -4,7 +4,7 @@ Spark's CSV reader has one header for all files, loses a record's original text,
 file in a single task as soon as cells may hold line breaks. Here files are read as lines, in
 splits of any size. Whether a split starts inside a quoted cell follows from a short summary of
 the splits before it, so even one huge file is spread over the cluster. Only the splits in which
-a cell does span lines are shuffled.
+a cell does span lines are shuffled and stored. All others go from the file straight to the parser.
 """
 
 from __future__ import annotations
@@ -18,18 +18,29 @@ from pyspark.sql import functions as F
 from tillhouse.functions.arithmetic import or_zero
 from tillhouse.functions.csv_text import continuing_a_cell, ends_inside_quotes, is_well_formed
 from tillhouse.functions.dates import utc_clock_time
+from tillhouse.model import HOLIDAYS, PERIOD_TARGETS, SPECS
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.relational import join_groups, union_all
 from tillhouse.operators.staging import stage
+from tillhouse.session import prepare_session
+from tillhouse.sources.literal import literal_rows
 
-_ALL_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_CSV_ENDING = r"\.csv(\.gz|\.bz2)?\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
+# Longest first, so that pedido_item_1.csv is no file of pedido, even to a reader that wants only that table.
+_TABLE_NAMES = sorted((spec.delivered_as for spec in (*SPECS.values(), HOLIDAYS, PERIOD_TARGETS)), key=len)[::-1]
+
 # More lines than this can't be in one split.
 _LINES_PER_SPLIT = 2**32
 
+_FILE = ["arquivo", "recebido_em"]
 _SPLIT = ["arquivo", "split"]
 _ORIGIN = ("id", "arquivo", "tabela", "cabecalho", "linha", "recebido_em")
+_RECORD_COLUMNS = (
+    "id bigint, arquivo string, tabela string, cabecalho string, linha bigint, registro string, "
+    "recebido_em timestamp_ntz"
+)
 
 
 def read_deliveries(
@@ -39,46 +50,57 @@ def read_deliveries(
     staging: str | None = None,
     skipping: DataFrame | None = None,
 ) -> DataFrame:
-    """The records of the UTF-8 ``*.csv`` files anywhere under ``folder`` that belong to one of ``tables``.
+    """The records of the UTF-8 CSV files anywhere under ``folder`` that belong to one of ``tables``.
 
-    A file belongs to the table that its name starts with (``pedido.csv``, ``pedido_0007.csv``),
-    or else to the one that its folder is named after. Its first line is the header. Record ids
-    ascend by file path and position, ``linha`` is the line on which a record starts, and
-    ``recebido_em`` is the file's modification time in UTC. Empty lines are skipped.
+    A file ends in ``.csv``, ``.csv.gz`` or ``.csv.bz2``. It belongs to the table whose name is the
+    first word of its own (``pedido.csv``, ``Pedido_jan.CSV``), or else to the one that its folder is
+    named after. Its first line is the header. Record ids ascend by file path and position,
+    ``linha`` is the line on which a record starts, and ``recebido_em`` is the file's modification
+    time in UTC. Empty lines are skipped, and so are the files listed in ``skipping``.
 
-    The files are read once, now. ``staging`` is where their text is kept, if not in the scratch
-    folder. Files whose ``arquivo`` and ``recebido_em`` are in ``skipping`` aren't even opened.
+    The files are summarized now and read again with the result, which fails if their lines have
+    moved. ``staging`` is where records that span lines are kept, if not in the scratch folder.
     """
-    files = spark.read.text(folder, lineSep="\n", **_ALL_CSV_FILES)
-    if skipping is not None and not skipping.isEmpty():
-        # Only the new files' names are collected, and Spark holds the whole listing anyway.
-        new = _listing(spark, folder).join(skipping, ["arquivo", "recebido_em"], "left_anti").select("arquivo")
-        files = files.where(F.col("_metadata.file_path").isin([row.arquivo for row in new.collect()]))
-    lines = stage(_classify_lines(files, tables), staging)
-    splits = stage(_describe_splits(lines))
-    row, text = F.col("position") - F.col("first") + 1, F.col("registro")
-    lines = lines.join(splits, _SPLIT).withColumns({
-        "id": F.col("split_number") * _LINES_PER_SPLIT + row,
-        "linha": F.col("offset") + row,
-    })
-    records = lines.where(~F.col("has_open_cells")).select(*_ORIGIN, text)
+    records = [literal_rows(spark, [], _RECORD_COLUMNS)]
+    new = _listing(spark, folder).where(F.col("tabela").isin(list(tables)))
+    if skipping is not None:
+        new = new.join(skipping, _FILE, "left_anti")
+    new = stage(new)
+    oldest = dict(new.groupBy("tabela").agg(F.min("modified")).collect())
+    if not oldest:
+        return records[0]
+
+    # Left unset, this follows the number of executors, and the second scan could cut the files elsewhere.
+    prepare_session(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+    files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = {table: _lines(files, table, modified) for table, modified in oldest.items()}
+    splits = _describe_splits(_classified(union_all(lines.values())))
+    splits = stage(splits.join(new.select("arquivo", F.lit(True).alias("is_new")), "arquivo", "left"))
+    # Each table has a scan of its own, so that a reader of one table opens no other's files.
+    placed = union_all(_placed(own, splits).withColumn("tabela", F.lit(table)) for table, own in lines.items())
+
+    text = F.col("registro")
+    records.append(placed.where(~F.col("has_open_cells")).select(*_ORIGIN, text))
     if not splits.where("has_open_cells").isEmpty():
-        pieces = stage(_with_record_starts(lines.where("has_open_cells")), staging)
-        records = records.unionByName(stage(_join_continued_lines(pieces), staging))
+        pieces = stage(_with_record_starts(_classified(placed.where("has_open_cells"))), staging)
+        records.append(stage(_join_continued_lines(pieces), staging))
     # Only the carriage return that ends a record belongs to the line ending.
-    records = records.withColumn("registro", _without_final_return(text))
-    return records.where((F.col("linha") > 1) & (text != "")).select(*_ORIGIN[:-1], text, "recebido_em")
+    whole = union_all(records).withColumn("registro", _without_final_return(text))
+    return whole.where((F.col("linha") > 1) & (text != ""))
 
 
-def find_stray_file(spark: SparkSession, folder: str, tables: Sequence[str]) -> str | None:
-    """One of the files under ``folder`` that belong to none of ``tables``, if there are any."""
-    stray = _listing(spark, folder).where(_table_of_file(tables).isNull()).select("arquivo").first()
-    return stray and stray.arquivo
+def stray_files(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
+    """Every file under ``folder`` that is no CSV file of one of ``tables``.
+
+    Empty files hold nothing to lose. Names that start with a dot or an underscore are hidden from Spark.
+    """
+    return _listing(spark, folder).where(~F.col("tabela").isin(list(tables)).eqNullSafe(True)).select(*_FILE)
 
 
 def _listing(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file. Their content is not selected, and so never read."""
-    return spark.read.load(folder, "binaryFile", **_ALL_CSV_FILES).select("_metadata", *_file_identity())
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(*_file_identity(), _table_of_file().alias("tabela"), _modified().alias("modified"))
 
 
 def _file_identity() -> list[Column]:
@@ -86,51 +108,55 @@ def _file_identity() -> list[Column]:
     return [F.col("_metadata.file_path").alias("arquivo"), arrival.alias("recebido_em")]
 
 
-def _classify_lines(files: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """Every line, with what it does to the state "inside a quoted cell".
+def _modified() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")
 
-    A line can keep that state, flip it (it opens a cell, and would end one that was open), or
-    reset it to "outside" whatever it was, as every broken line does.
-    """
-    quoted = F.col("value").contains('"')
-    opens = quoted & F.expr(ends_inside_quotes("value"))
-    stays_open = ~quoted | F.expr(ends_inside_quotes(continuing_a_cell("value")))
-    return files.where(_table_of_file(tables).isNotNull()).select(
+
+def _table_of_file() -> Column:
+    name = F.lower("_metadata.file_name")
+    by_name = F.regexp_extract(name, rf"\A({'|'.join(map(re.escape, _TABLE_NAMES))})(?!\p{{L}})", 1)
+    folder = F.lower(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
+    table = F.coalesce(F.nullif(by_name, F.lit("")), F.when(folder.isin(_TABLE_NAMES), folder))
+    return F.when(name.rlike(_CSV_ENDING), table)
+
+
+def _lines(files: DataFrame, table: str, modified_from: int) -> DataFrame:
+    """The lines of a table's files. Files older than ``modified_from`` aren't even opened."""
+    return files.where((_table_of_file() == table) & (_modified() >= modified_from)).select(
         *_file_identity(),
-        _table_of_file(tables).alias("tabela"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("registro"),
-        opens.cast("int").alias("flips"),
-        (~opens & ~stays_open).alias("resets"),
     )
 
 
-def _table_of_file(tables: Sequence[str]) -> Column:
-    names = "|".join(re.escape(name) for name in tables)
-    by_name = F.regexp_extract("_metadata.file_name", rf"\A({names})(?:[-_.][0-9].*)?\.csv\z", 1)
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return F.coalesce(F.nullif(by_name, F.lit("")), F.when(folder.isin(list(tables)), folder))
+def _classified(lines: DataFrame) -> DataFrame:
+    """``lines`` with what each does to the state "inside a quoted cell".
+
+    A line can keep that state, flip it (it opens a cell, and would end one that was open), or
+    reset it to "outside" whatever it was, as every broken line does.
+    """
+    quoted = F.col("registro").contains('"')
+    opens = quoted & F.expr(ends_inside_quotes("registro"))
+    stays_open = ~quoted | F.expr(ends_inside_quotes(continuing_a_cell("registro")))
+    return lines.withColumns({"flips": opens.cast("int"), "resets": ~opens & ~stays_open})
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
     """Per split: its number, its file's header, the lines before it, and the state in which it starts."""
-    position, flips = F.col("position"), F.col("flips") == 1
-    extents = stage(lines.groupBy(*_SPLIT).agg(
+    position, last_reset = F.col("position"), F.col("last_reset")
+    extents = lines.groupBy(*_SPLIT).agg(
         F.min(position).alias("first"),
         F.count("*").alias("size"),
         F.max(F.when(F.col("resets"), position)).alias("last_reset"),
-        F.max(F.when(flips, position)).alias("last_opener"),
-    ))
-    after_last_reset = F.col("last_reset").isNull() | (position > F.col("last_reset"))
-    is_header = (F.col("split") == 0) & (position == F.col("first"))
-    header = _without_final_return(F.regexp_replace("registro", rf"\A{_BYTE_ORDER_MARK}", ""))
-    details = lines.join(extents, _SPLIT).where(flips | is_header).groupBy(*_SPLIT).agg(
-        F.count_if(flips & after_last_reset).alias("flips"), F.max(F.when(is_header, header)).alias("header")
+        F.collect_list(F.when(F.col("flips") == 1, position)).alias("openers"),
+        F.min_by(F.when(F.col("split") == 0, F.col("registro")), position).alias("header"),
     )
-    splits = extents.join(details, _SPLIT, "left").withColumns({
-        "flips": or_zero("flips"),
-        "resets": F.col("last_reset").isNotNull(),
+    splits = extents.withColumns({
+        "header": _without_final_return(F.regexp_replace("header", rf"\A{_BYTE_ORDER_MARK}", "")),
+        "flips": F.size(F.filter("openers", lambda opener: last_reset.isNull() | (opener > last_reset))),
+        "resets": last_reset.isNotNull(),
+        "last_opener": F.array_max("openers"),
     })
 
     in_file = Window.partitionBy("arquivo").orderBy("split")
@@ -139,6 +165,7 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
     described = splits.select(
         *_SPLIT,
         "first",
+        "size",
         "offset",
         F.first("header").over(in_file).alias("cabecalho"),
         F.col("flips_before").alias("entry_flips"),
@@ -148,6 +175,15 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
     return number_rows(described, _SPLIT, "split_number", start=0)
 
 
+def _placed(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The ``lines`` of new files with their record id, their line number and their split's description."""
+    row = F.col("position") - F.col("first") + 1
+    moved = F.raise_error(F.concat("arquivo", F.lit(" changed, or was split differently, while it was read")))
+    described = lines.join(splits, _SPLIT, "left")
+    wanted = described.where(F.when(row.between(1, F.col("size")), F.col("is_new")).otherwise(moved))
+    return wanted.withColumns({"id": F.col("split_number") * _LINES_PER_SPLIT + row, "linha": F.col("offset") + row})
+
+
 def _with_record_starts(lines: DataFrame) -> DataFrame:
     """``lines`` with ``start``: the number of the line on which their record starts."""
     in_split = Window.partitionBy(*_SPLIT).orderBy("position")
