@@ -5,18 +5,32 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.small_shop import SHOP
-from tests.support import Stopped, as_text, deliveries, frame, stopping_before_write, write_tables
+from tests.support import (
+    AS_AT_SCALE,
+    Stopped,
+    as_text,
+    deliveries,
+    frame,
+    settings,
+    stopping_before_write,
+    write_tables,
+)
 from tillhouse import model
 from tillhouse.dimensions.calendar import mark_stored_calendar
-from tillhouse.functions.dates import ENGLISH
+from tillhouse.functions.dates import ENGLISH, moment
+from tillhouse.ingest import constraints
 from tillhouse.ingest.landing import column_profile, land_csv_folder
 from tillhouse.ingest.loader import (
     AUDIT_LOG,
+    DELIVERED_TABLES,
     FILE_LEDGER,
     LOADABLE_TABLES,
     QUARANTINE,
+    RESERVED_IDS,
+    SKIPPED_FILES,
     Loader,
     RejectedRecords,
     parents_first,
@@ -24,6 +38,8 @@ from tillhouse.ingest.loader import (
 )
 from tillhouse.ingest.queries import recover_early_lines
 from tillhouse.sources.literal import literal_rows
+from tillhouse.sources.parquet import ParquetFolder
+from tillhouse.sources.warehouse import Warehouse
 
 NOW = datetime(2025, 1, 16, 3, 0)
 
@@ -93,18 +109,71 @@ def test_lines_that_came_a_run_before_their_order_are_recovered_once(spark, ware
     late = deliveries(("pedido", "id,data", "1,2024-01-01"), first_id=20, received="2025-01-10")
     folder = write_tables(tmp_path / "tables", **SHOP, carga_csv=early + late)
     recovered = [as_text(recover_early_lines(spark, folder, warehouse.root), "id", "id_produto") for _ in range(2)]
-    assert recovered == [["507,10", "508,10", "7,11"], []]
+    assert recovered == [[",10", ",10", "7,11"], []]
+    assigned = [f"{RESERVED_IDS + number},10" for number in (1, 2)]
+    assert as_text(warehouse["pedido_item"].where("id_pedido = 1"), "id", "id_produto") == [*assigned, "7,11"]
 
-    loader = Loader(warehouse, datetime(2025, 2, 1), [model.ORDERS, model.LINES])
-    loader.load(frame(spark, "carga_csv", deliveries(("pedido", "id,data", "2,2024-01-01"))))
-    loader.retry_orphans()
+    load(warehouse, [model.ORDERS], ("pedido", "id,data", "2,2024-01-01"))
+    Loader(warehouse, NOW, [model.LINES]).retry_orphans()
     assert as_text(warehouse["pedido_item"].where("id_pedido < 100"), "id_pedido") == ["1", "1", "1", "2"]
 
 
+def test_deliveries_loaded_over_several_days_end_as_if_loaded_at_once(spark, samples):
+    source = ParquetFolder(spark, samples("sf0.01"))
+
+    def loaded(*days):
+        warehouse = Warehouse.at(spark, None).create_layers(source)
+        for day in days:
+            loader = Loader(warehouse, NOW.replace(day=day))
+            loader.load(source["carga_csv"].where(F.col("recebido_em") < moment(date(2025, 1, day))))
+        lines = warehouse["pedido_item"].withColumn("id", F.least("id", F.lit(RESERVED_IDS)))
+        others = [warehouse[spec.name].select(*spec.field_names) for spec in DELIVERED_TABLES if spec != model.LINES]
+        refused = quarantined_records(warehouse).drop("rejeitado_em")
+        return [as_text(rows) for rows in (loader.summary(), refused, lines, *others)]
+
+    assert loaded(6, 9, 16) == loaded(16)
+
+
+@pytest.mark.parametrize("table", [QUARANTINE, "produto", AUDIT_LOG])
+def test_a_waiting_record_gets_in_once_wherever_its_parents_load_stops(warehouse, table):
+    load(warehouse, CATALOGUE, ("produto", "id,id_marca,nome", "1,7,Early", "2,8,Orphan"))
+    parent = ("marca", "id,nome", "7,Alfa")
+    with stopping_before_write(table), pytest.raises(Stopped):
+        load(warehouse, CATALOGUE, parent)
+    load(warehouse, CATALOGUE, parent, strict=True)
+    assert as_text(warehouse["produto"], "nome") == ["Early"] and refusals(warehouse) == ["reference,2,8,Orphan"]
+
+
+def test_a_large_load_reads_only_its_key_ranges_and_stages_its_text_once(spark, warehouse, tmp_path, monkeypatch):
+    staged, stage = [], constraints.stage
+
+    def recording(rows, *arguments):
+        staged.append((rows.columns, rows._jdf.queryExecution().executedPlan().toString()))
+        return stage(rows, *arguments)
+
+    monkeypatch.setattr(constraints, "stage", recording)
+    warehouse.create_layers(ParquetFolder(spark, write_tables(tmp_path / "tables", **SHOP)))
+    with settings(spark, AS_AT_SCALE | {"spark.sql.maxMetadataStringLength": "999"}):
+        load(warehouse, [model.LINES], ("pedido_item", "id,id_pedido,id_produto", "506,103,10", "507,104,12"))
+    (records, _), (refused, plan) = staged
+    assert "registro" in records and len(refused) == 2 and "Broadcast" not in plan
+    for pushed in ("GreaterThanOrEqual(id,506)", "LessThanOrEqual(id,507)", "GreaterThanOrEqual(id,103)"):
+        assert pushed in plan
+
+
+def test_every_skipped_file_is_reported(warehouse, tmp_path, caplog):
+    (folder := tmp_path / "files").mkdir()
+    for name in ("marca.xlsx", "outra.csv", "marca_jan.csv"):
+        (folder / name).write_text("id,nome\n1,Alfa\n")
+    Loader(warehouse, NOW, [model.BRANDS]).load_folder(str(folder))
+    assert "marca.xlsx" in caplog.text and "outra.csv" in caplog.text
+    assert warehouse.trusted(SKIPPED_FILES).read().count() == 2 and as_text(warehouse["marca"], "nome") == ["Alfa"]
+
+
 def test_a_category_gets_in_only_below_one_that_did(warehouse):
     records = ["3,C,2,3", "2,B,1,2", "1,A,,1", "4,D,5,2", "5,E,4,2", "6,F,,4", "7,G,6,2", "8,A,,1"]
     load(warehouse, [model.CATEGORIES], ("categoria", "id_categoria,nome,id_categoria_pai,nivel", *records))
-    assert as_text(warehouse["categoria"], "nome", "ativo") == ["A,True", "B,True", "C,True"]
+    assert as_text(warehouse["categoria"], "ativo", "caminho_completo") == ["True,A", "True,A > B", "True,A > B > C"]
     assert refusals(warehouse) == [
         "check,6,F,,4", "duplicate,8,A,,1", "reference,4,D,5,2", "reference,5,E,4,2", "reference,7,G,6,2"
     ]
@@ -146,6 +215,18 @@ def test_new_days_are_labelled_and_join_a_calendar_that_has_holidays(spark, ware
     ]
 
 
+def test_later_holidays_are_merged_by_day_and_wait_for_their_day(spark, warehouse):
+    def sync(*holidays):
+        rows = [(date(2024, 1, day), name, None) for day, name in holidays]
+        marked = mark_stored_calendar(warehouse, literal_rows(spark, rows, "data date, nome string, tipo string"))
+        return as_text(marked.where("eh_feriado"), "nome_feriado")
+
+    load(warehouse, [model.CALENDAR], ("data", "data", "2024-01-01", "2024-01-02"))
+    assert sync((1, "Ano Novo"), (2, "Errado"), (3, "Adiante")) == ["Ano Novo", "Errado"]
+    load(warehouse, [model.CALENDAR], ("data", "data", "2024-01-03"), first_id=9)
+    assert sync((2, "Festa")) == ["Adiante", "Ano Novo", "Festa"]
+
+
 def test_landing_keeps_repeats_and_orphans_and_profiles_them(warehouse, tmp_path):
     (tmp_path / "marca.csv").write_text(f"nome,id\n{'é' * 101},1\nNA,1\nx,one\n", encoding="utf-8")
     for _ in range(2):

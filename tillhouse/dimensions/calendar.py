@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import PORTUGUESE, day_label
-from tillhouse.model import CALENDAR
+from tillhouse.model import CALENDAR, HOLIDAYS
+from tillhouse.operators.relational import union_all
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.warehouse import Warehouse
 
@@ -59,6 +60,10 @@ def with_holidays(calendar: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def mark_stored_calendar(warehouse: Warehouse, holidays: DataFrame) -> DataFrame:
-    """Set the trusted calendar's holiday columns from all known ``holidays``, and return the calendar."""
-    table = warehouse.trusted(CALENDAR.name)
-    return table.replace(with_holidays(table.read(), holidays)).read()
+    """Merge ``holidays`` by day into those known, mark them all on the trusted calendar, and return the calendar.
+
+    The holidays are kept in a table of their own, so one whose day joins the calendar later is marked then.
+    """
+    known, table = warehouse.trusted(HOLIDAYS.name).create(HOLIDAYS.schema), warehouse.trusted(CALENDAR.name)
+    known.replace(union_all([known.read().join(holidays, "data", "left_anti"), holidays]))
+    return table.replace(with_holidays(table.read(), known.read())).read()

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import amount, sum_or_zero
+from tillhouse.model import CATEGORIES
 from tillhouse.operators.hierarchy import ancestors
 from tillhouse.sales import Sales, line_value, order_month
+from tillhouse.sources.warehouse import WHOLE, Warehouse
 
 PATH_SEPARATOR = " > "
 DEEPEST_LEVEL = 3
@@ -33,6 +35,15 @@ def category_paths(categories: DataFrame) -> DataFrame:
     return resolved.select("id_categoria", "id_raiz", "nivel", "caminho_completo", valid.alias("valido"))
 
 
+def store_category_paths(warehouse: Warehouse) -> None:
+    """Give the trusted categories their ``caminho_completo``, unless none has been added since the last time."""
+    table = warehouse.trusted(CATEGORIES.name)
+    if table.parts.keys() - {WHOLE}:
+        categories = table.read().drop("caminho_completo")
+        paths = category_paths(categories).select("id_categoria", "caminho_completo")
+        table.replace(categories.join(paths, "id_categoria"))
+
+
 def category_tree_sales(sales: Sales) -> DataFrame:
     """Monthly sales of each category with all below it; ``valor_proprio`` is that of its own products.
 

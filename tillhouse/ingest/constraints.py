@@ -1,104 +1,145 @@
 """Foreign, primary and unique keys, enforced on parsed records before they are stored.
 
-Each constraint works out its offending keys from distinct keys alone, and stages them. They are
-few as a rule, and then Spark broadcasts them and the records themselves are never shuffled.
+The records are staged once. The constraints read only their key columns, compare distinct keys,
+and store the ids of the refused records. Those are few as a rule, and then Spark broadcasts them
+and the records themselves are never shuffled.
+
+Of a stored table only the range of keys that the delivery spans is read. Ids rise with time, so
+that leaves most of the history unopened.
 """
 
 from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.privacy import pseudonym
+from tillhouse.functions.logic import all_of
+from tillhouse.governance.pseudonyms import pseudonymize
 from tillhouse.ingest.records import DUPLICATE, REASON, RECORD_ID, UNKNOWN_PARENT, is_sound
 from tillhouse.model import CUSTOMERS, PSEUDONYMS, ForeignKey, TableSpec
-from tillhouse.operators.relational import join_groups
-from tillhouse.operators.sizing import few_enough_to_broadcast
+from tillhouse.operators.hierarchy import ancestors
+from tillhouse.operators.relational import join_groups, union_all
+from tillhouse.operators.sizing import keys_fit_a_broadcast
 from tillhouse.operators.staging import stage
-from tillhouse.session import concurrently
 from tillhouse.sources.parquet import Tables
+from tillhouse.sources.warehouse import Warehouse
+
+# Every customer has the standard pseudonym, whether or not one was delivered for them.
+STANDARD_PSEUDONYMS = "cliente_hash"
 
 _FINDING = "_finding"
 
 
-class _Lookup(NamedTuple):
-    """Refuses for ``reason`` the non-null keys that are among ``known`` (a semi join) or aren't (an anti join)."""
+@dataclass(frozen=True)
+class Delivery:
+    """A table's staged ``records``, their ``count``, and the least and greatest value of each key column."""
+
+    records: DataFrame
+    count: int
+    spans: dict[str, list]
 
-    known: DataFrame
-    how: str
-    reason: str
+    @classmethod
+    def staged(cls, parsed: DataFrame, spec: TableSpec, under: str | None = None) -> Delivery:
+        """Stage and measure ``parsed``."""
+        records, columns = stage(parsed, under), _key_columns(spec)
+        # An Observation would save this job, but Spark 4.1 can't serialize a session's ML models after one.
+        count, *spans = records.agg(F.count("*"), *(F.array(F.min(key), F.max(key)) for key in columns)).first()
+        return cls(records, count, dict(zip(columns, spans)))
 
-    def offenders(self, parsed: DataFrame, is_small: bool) -> DataFrame:
-        known, key = self.known, self.known.columns
-        delivered = parsed.select(*key).dropna()
-        if is_small:
-            # The stored table's whole history is then scanned, but never shuffled.
-            known = known.join(F.broadcast(delivered), key, "left_semi")
-        found = delivered.distinct().join(known.distinct(), key, self.how)
-        return stage(found).withColumn(_FINDING, F.lit(self.reason))
+    def narrowed(self, known: DataFrame) -> DataFrame:
+        """The distinct ``known`` keys, less most or all of those that no record has."""
+        key = known.columns
+        known = known.where(all_of(F.col(column).between(*self.spans[column]) for column in key))
+        if keys_fit_a_broadcast(known.sparkSession, self.count):
+            known = known.join(F.broadcast(self.records.select(*key)), key, "left_semi")
+        return known.distinct()
 
 
-def enforce_keys(parsed: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
-    """``parsed`` with a reason also on the valid records that ``tables`` can't take.
+def with_standard_pseudonyms(warehouse: Warehouse) -> ChainMap:
+    """The warehouse's tables and `STANDARD_PSEUDONYMS`. Each part of the customer table is hashed only once."""
+    customers, hashed = (warehouse.table(CUSTOMERS.layer, name) for name in (CUSTOMERS.name, STANDARD_PSEUDONYMS))
+    parts, done = customers.parts, hashed.create(PSEUDONYMS.schema).parts
+    for name, folder in parts.items():
+        if folder not in done:
+            hashed.put(folder, pseudonymize(customers.read([name])))
+    return ChainMap({STANDARD_PSEUDONYMS: hashed.read(parts.values())}, warehouse)
 
-    A record needs a stored parent for every foreign key that isn't null. Its keys must be
-    neither stored nor taken by an earlier record that passes. ``parsed`` is read once per
-    constraint, so stage it first.
+
+def enforce_keys(delivery: Delivery, spec: TableSpec, tables: Tables, repeats_allowed: bool = False) -> DataFrame:
+    """The delivery's records, with a reason also on the valid ones that ``tables`` can't take.
+
+    A record needs a stored parent for every foreign key that isn't null. Unless ``repeats_allowed``,
+    its keys must be neither stored nor taken by an earlier record that passes.
     """
-    if any(foreign_key.parent == spec.name for foreign_key in spec.foreign_keys):
-        return _enforce_on_tree(parsed, spec, tables)
-    return _enforce(parsed, spec, tables[spec.name], tables)
-
-
-def _enforce(parsed: DataFrame, spec: TableSpec, stored: DataFrame, parents: Tables) -> DataFrame:
-    keys = [list(spec.key), *([column] for column in spec.unique)]
-    lookups = [_Lookup(_parent_keys(parents, key), "left_anti", UNKNOWN_PARENT) for key in spec.foreign_keys]
-    lookups += [_Lookup(stored.select(*key), "left_semi", DUPLICATE) for key in keys]
-    is_small = few_enough_to_broadcast(parsed)
-
-    judged = parsed
-    for offenders in concurrently(parsed.sparkSession, lambda lookup: lookup.offenders(parsed, is_small), lookups):
-        judged = _refuse(judged, offenders, F.col(_FINDING))
-    for key in keys:
-        is_later_copy = F.col(RECORD_ID) > F.col(_FINDING)
-        judged = _refuse(judged, _first_of_contested(judged, key), F.when(is_later_copy, DUPLICATE))
-    return judged
-
-
-def _enforce_on_tree(parsed: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
-    """Judge a table that refers to itself level by level, so that no cycle and no child of a refused row gets in."""
-    known = tables[spec.name].select(*spec.field_names)
-    accepted, pending = parsed.limit(0), parsed
-    while True:
-        judged = stage(_enforce(pending, spec, known, ChainMap({spec.name: known}, tables)))
-        level = judged.where(is_sound())
-        if level.isEmpty():
-            return accepted.unionByName(judged)
-        accepted, known = accepted.unionByName(level), known.unionByName(level.select(*spec.field_names))
-        retried = F.when(F.col(REASON) != UNKNOWN_PARENT, F.col(REASON))
-        pending = judged.where(~is_sound()).withColumn(REASON, retried)
+    keys = delivery.records.where(is_sound()).select(RECORD_ID, REASON, *_key_columns(spec))
+    to_itself = [key for key in spec.foreign_keys if key.parent == spec.name]
+    for key in spec.foreign_keys:
+        if key not in to_itself:
+            keys = _refuse(keys, _missing(delivery, _parent_keys(tables, key)), F.col(_FINDING), UNKNOWN_PARENT)
+
+    unique = [] if repeats_allowed else [list(spec.key), *([column] for column in spec.unique)]
+    valid = keys
+    for key in unique:
+        stored = delivery.narrowed(tables[spec.name].select(*key)).withColumn(_FINDING, F.lit(True))
+        keys = _refuse(keys, stored, F.col(_FINDING), DUPLICATE)
+    for key in unique:
+        # In a tree, whether a record passes depends on which record is its parent, so the first valid one holds a key.
+        firsts = _first_of_contested(valid if to_itself else keys, key)
+        keys = _refuse(keys, firsts, F.col(RECORD_ID) > F.col(_FINDING), DUPLICATE)
+    for key in to_itself:
+        keys = stage(keys)
+        keys = _refuse(keys, _unrooted(keys.where(is_sound()), tables[spec.name], key), F.col(_FINDING), UNKNOWN_PARENT)
+
+    refused = stage(keys.where(~is_sound()).select(RECORD_ID, F.col(REASON).alias(_FINDING)))
+    judged = delivery.records.join(refused, RECORD_ID, "left")
+    return judged.withColumn(REASON, F.coalesce(REASON, _FINDING)).drop(_FINDING)
+
+
+def _key_columns(spec: TableSpec) -> list[str]:
+    return list(dict.fromkeys([*spec.key, *spec.unique, *(key.column for key in spec.foreign_keys)]))
 
 
 def _parent_keys(tables: Tables, foreign_key: ForeignKey) -> DataFrame:
-    keys = tables[foreign_key.parent].select(foreign_key.parent_column)
-    if foreign_key.parent == PSEUDONYMS.name:
-        # Every customer has the standard pseudonym, whether or not one was delivered for them.
-        keys = keys.union(tables[CUSTOMERS.name].select(pseudonym(F.col("cliente_id"))))
-    return keys.toDF(foreign_key.column)
+    parents = [foreign_key.parent] + [STANDARD_PSEUDONYMS] * (foreign_key.parent == PSEUDONYMS.name)
+    return union_all(tables[name].select(foreign_key.parent_column) for name in parents).toDF(foreign_key.column)
+
 
+def _missing(delivery: Delivery, parents: DataFrame) -> DataFrame:
+    """The values that the records refer to and ``parents`` lack.
 
-def _first_of_contested(judged: DataFrame, key: Sequence[str]) -> DataFrame:
+    The join is an outer one because Spark would move an anti join back in front of ``distinct``.
+    """
+    key, known = parents.columns, delivery.narrowed(parents).withColumn("_known", F.lit(True))
+    referred = delivery.records.select(*key).dropna().distinct().join(known, key, "left")
+    return referred.where(F.col("_known").isNull()).select(*key, F.lit(True).alias(_FINDING))
+
+
+def _first_of_contested(keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of ``key`` that several sound records claim, each with the first of those records."""
-    contenders = judged.where(is_sound()).dropna(subset=key)
+    contenders = keys.where(is_sound()).dropna(subset=key)
     claims = contenders.groupBy(*key).agg(F.min(RECORD_ID).alias(_FINDING), F.count("*").alias("_claims"))
-    return stage(claims.where(F.col("_claims") > 1).drop("_claims"))
+    return claims.where(F.col("_claims") > 1).drop("_claims")
 
 
-def _refuse(judged: DataFrame, findings: DataFrame, reason: Column) -> DataFrame:
-    """Give the records that have no reason yet the one that follows from their key's finding, if any."""
-    informed = join_groups(judged, findings, findings.drop(_FINDING).columns, "left")
-    return informed.withColumn(REASON, F.coalesce(REASON, reason)).drop(_FINDING)
+def _unrooted(new: DataFrame, stored: DataFrame, link: ForeignKey) -> DataFrame:
+    """The ``new`` nodes that lie on a cycle or lack their parent, and the new nodes that hang from those.
+
+    A stored node is a good parent even if it is broken itself.
+    """
+    node, parent = link.parent_column, link.column
+    nodes = stage(union_all([stored.select(node, parent, F.lit(True).alias("is_stored")), new.select(node, parent)]))
+    above = ancestors(nodes, node, parent).join(nodes.withColumnRenamed(node, "ancestor"), "ancestor")
+    on_a_cycle, lacks_parent = F.bool_or(F.col(parent) == F.col(node)), (F.max("steps") == 0) & (F.count(parent) > 0)
+    states = above.groupBy(F.col(node).alias("ancestor")).agg((on_a_cycle | lacks_parent).alias("is_broken"))
+    nearest = join_groups(above, states, ["ancestor"]).where(F.col("is_stored") | F.col("is_broken")).groupBy(node)
+    return nearest.agg(F.min_by(F.col("is_stored").isNull(), "steps").alias(_FINDING))
+
+
+def _refuse(keys: DataFrame, findings: DataFrame, offends: Column, reason: str) -> DataFrame:
+    """Give ``reason`` to the records that have none yet and that ``offends`` picks by their key's finding."""
+    informed = join_groups(keys, findings, findings.drop(_FINDING).columns, "left")
+    return informed.withColumn(REASON, F.coalesce(REASON, F.when(offends, reason))).drop(_FINDING)

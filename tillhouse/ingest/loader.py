@@ -4,6 +4,9 @@ Appending its accepted rows is the moment at which a table's load counts. What i
 that, the list of its files and its quarantined records, is replaced by the next attempt. What
 comes after, the audit row, is added by the next attempt if missing. So a load that stopped at
 any point is finished by running it again, and no file is loaded twice.
+
+A record whose parent is missing waits in the quarantine. Every load judges the waiting records
+again, ahead of the new ones, so a parent counts whenever it arrives.
 """
 
 from __future__ import annotations
@@ -13,24 +16,29 @@ import threading
 from collections import ChainMap
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
+from functools import partial
 from graphlib import TopologicalSorter
+from operator import call
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse import model
 from tillhouse.dimensions.calendar import label_stored_calendar
+from tillhouse.dimensions.categories import store_category_paths
 from tillhouse.functions.arithmetic import sum_or_zero
 from tillhouse.functions.dates import PORTUGUESE, moment
-from tillhouse.ingest.constraints import enforce_keys
+from tillhouse.governance.pseudonyms import pseudonymize
+from tillhouse.ingest.constraints import STANDARD_PSEUDONYMS, Delivery, enforce_keys, with_standard_pseudonyms
 from tillhouse.ingest.records import REASON, RECORD_ID, UNKNOWN_PARENT, assign_serial_keys, is_sound, parse_records
 from tillhouse.model import TableSpec
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.relational import union_all
-from tillhouse.operators.staging import stage, staging_scope
+from tillhouse.operators.staging import staging_scope
 from tillhouse.session import Result, concurrently
-from tillhouse.sources.csv_files import find_stray_file, read_deliveries
+from tillhouse.sources.csv_files import read_deliveries, stray_files
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.warehouse import Batch, StoredTable, Warehouse
 from tillhouse.timing import Stopwatch
@@ -38,6 +46,10 @@ from tillhouse.timing import Stopwatch
 FILE_LEDGER = "arquivos_carregados"
 AUDIT_LOG = "log_ingestao"
 QUARANTINE = "quarentena"
+SKIPPED_FILES = "arquivos_ignorados"
+
+# Ids that the loader assigns lie above this, so that no source will deliver the same ones later.
+RESERVED_IDS = 2**62
 
 # The tables that the daily deliveries feed.
 DELIVERED_TABLES = (
@@ -50,6 +62,9 @@ LOADABLE_TABLES = (*DELIVERED_TABLES, model.CATEGORIES, model.PLACES, *model.OPT
 # A file sent again under the same name is a new delivery, and its records are judged again.
 _FILE = ["tabela", "arquivo", "recebido_em"]
 
+# Record ids are unique only within a run. Waiting records are numbered anew in this range, ahead of all new ones.
+_WAITING = range(-(2**62), -(2**61))
+
 _LEDGER_SCHEMA = "tabela string, arquivo string, recebido_em timestamp_ntz, qtd_lidos bigint, qtd_registros bigint"
 _AUDIT_SCHEMA = "id bigint, tabela string, data_ingestao timestamp_ntz, usuario string, qtd_registros bigint"
 _QUARANTINE_SCHEMA = (
@@ -67,6 +82,14 @@ class RejectedRecords(ValueError):
     """A strict load met records that its table can't take."""
 
 
+class _Arrivals(NamedTuple):
+    """What a load judges for one table. The quarantine's ``waiting`` rows, if any, have their record id in it."""
+
+    delivery: Delivery
+    waiting: DataFrame | None
+    has_new: bool
+
+
 def parents_first(specs: Sequence[TableSpec]) -> list[list[TableSpec]]:
     """``specs`` in waves: the tables of a wave depend only on those of earlier ones."""
     parents = {spec.name: {key.parent for key in spec.foreign_keys} - {spec.name} for spec in specs}
@@ -88,9 +111,28 @@ def trusted_rows(judged: DataFrame, spec: TableSpec, run_time: datetime) -> Data
     return judged.where(is_sound()).select(*spec.field_names, *stamps)
 
 
-def quarantine(warehouse: Warehouse, judged: DataFrame, spec: TableSpec, batch: Batch, run_time: datetime) -> None:
-    """Keep the refused records, as delivered and with the reason, in the layer of their table."""
-    refused = judged.where(~is_sound()).select(
+def quarantine(warehouse: Warehouse, judged: DataFrame, spec: TableSpec, part: str, run_time: datetime) -> None:
+    """Keep the refused records, as delivered and with the reason, as a ``part`` in the layer of their table."""
+    warehouse.table(spec.layer, QUARANTINE).put(part, _refusals(judged, spec, run_time).hint("rebalance"))
+
+
+def quarantined_records(warehouse: Warehouse, parts: Sequence[str] | None = None) -> DataFrame:
+    """The refused records of all or some ``parts``, including the customers' from the restricted layer."""
+    schema, layers = T.DataType.fromDDL(_QUARANTINE_SCHEMA), (model.TRUSTED, model.RESTRICTED)
+    return union_all(warehouse.table(layer, QUARANTINE).create(schema).read(parts) for layer in layers)
+
+
+def log_ingestion(warehouse: Warehouse, spec: TableSpec, rows: int, batch: Batch, run_time: datetime) -> None:
+    """Record in the audit log who loaded how many rows into which table, and when."""
+    table = _audit_log(warehouse)
+    user = warehouse.spark.sparkContext.sparkUser()
+    with _AUDIT_LOCK:
+        entry = (table.version, _audit_name(spec), run_time, user, rows)
+        table.append(literal_rows(warehouse.spark, [entry], _AUDIT_SCHEMA), batch)
+
+
+def _refusals(judged: DataFrame, spec: TableSpec, run_time: datetime) -> DataFrame:
+    return judged.where(~is_sound()).select(
         F.col(RECORD_ID).alias("id"),
         "arquivo",
         F.col("linha").cast("bigint"),
@@ -100,22 +142,19 @@ def quarantine(warehouse: Warehouse, judged: DataFrame, spec: TableSpec, batch:
         "registro",
         moment(run_time).alias("rejeitado_em"),
     )
-    warehouse.table(spec.layer, QUARANTINE).put(batch.name, refused.hint("rebalance"))
 
 
-def quarantined_records(warehouse: Warehouse, loads: Sequence[str] | None = None) -> DataFrame:
-    """The refused records of all or some ``loads``, including the customers' from the restricted layer."""
-    schema, layers = T.DataType.fromDDL(_QUARANTINE_SCHEMA), (model.TRUSTED, model.RESTRICTED)
-    return union_all(warehouse.table(layer, QUARANTINE).create(schema).read(loads) for layer in layers)
+def _waiting_part(load: Batch) -> str:
+    """The part of the quarantine with all of a table's records that still lacked a parent after ``load``."""
+    return f"{load.name}-waiting"
 
 
-def log_ingestion(warehouse: Warehouse, spec: TableSpec, rows: int, batch: Batch, run_time: datetime) -> None:
-    """Record in the audit log who loaded how many rows into which table, and when."""
-    table = _audit_log(warehouse)
-    user = warehouse.spark.sparkContext.sparkUser()
-    with _AUDIT_LOCK:
-        entry = (table.version, _audit_name(spec), run_time, user, rows)
-        table.append(literal_rows(warehouse.spark, [entry], _AUDIT_SCHEMA), batch)
+def _is_new() -> Column:
+    return F.col(RECORD_ID) >= _WAITING.stop
+
+
+def _is_orphan() -> Column:
+    return F.col(REASON).eqNullSafe(UNKNOWN_PARENT)
 
 
 def _audit_log(warehouse: Warehouse) -> StoredTable:
@@ -153,40 +192,40 @@ class Loader:
 
     @staging_scope()
     def load_folder(self, folder: str) -> list[TableSpec]:
-        """`load` the CSV files under ``folder``. They may hold personal data, and are staged accordingly."""
+        """`load` the CSV files under ``folder``. They may hold personal data, and are staged accordingly.
+
+        Every file that no job would take gets a warning, and a row in `SKIPPED_FILES` until the next load.
+        """
         spark, tables = self.warehouse.spark, [spec.delivered_as for spec in self.specs]
         expected = [spec.delivered_as for spec in (*LOADABLE_TABLES, model.HOLIDAYS, model.PERIOD_TARGETS)]
-        if stray := find_stray_file(spark, folder, expected):
-            log.warning("files whose name and folder are no table's are ignored, such as %s", stray)
+        skipped = self.warehouse.trusted(SKIPPED_FILES).replace(stray_files(spark, folder, expected))
+        for file in skipped.read().toLocalIterator():
+            log.warning("skipped %s: it is no CSV file of a table", file.arquivo)
         staging, loaded = self._staging(model.DELIVERIES), self._loaded_files(*self.specs)
         return self.load(read_deliveries(spark, folder, tables, staging, skipping=loaded))
 
     @staging_scope()
     def load(self, deliveries: DataFrame) -> list[TableSpec]:
-        """Load the new files of ``deliveries`` and label the calendar. Returns the tables that had any."""
+        """Load the new files of ``deliveries`` and the waiting records whose parent has come.
+
+        New days get their labels and new categories their paths. Returns the tables that had anything to load.
+        """
         for spec in self.specs:
-            self.audit_last_load(spec)
-        judged = self._judge(self._parse(deliveries))
-        self._each("quarantine", judged, lambda spec: self._keep_files_and_refusals(judged[spec], spec))
+            self._finish_last_load(spec)
+        parsed, parents = concurrently(self.warehouse.spark, call, [partial(self._parse, deliveries), self._parents])
+        judged = self._judge(parsed, parents)
+        rows = self._each("quarantine", judged, lambda spec: self._sort_out(judged[spec], parsed[spec].waiting, spec))
         for wave in parents_first(list(judged)):
-            self._each("load", wave, lambda spec: self._append(judged[spec], spec))
+            self._each("load", wave, lambda spec: self._append(rows[spec], spec))
         if model.CALENDAR in self.specs:
             label_stored_calendar(self.warehouse, self.language)
+        if model.CATEGORIES in self.specs:
+            store_category_paths(self.warehouse)
         return list(judged)
 
-    @staging_scope()
     def retry_orphans(self) -> list[TableSpec]:
-        """`load` again the records that earlier runs refused for a missing parent, which may have come since.
-
-        They count as their files sent again at the time of the refusal. So each refusal is retried
-        once, and a record that is refused anew waits for the next retry.
-        """
-        loads = [name for spec in self.specs for name in self.last_load(spec).names_so_far]
-        earlier = quarantined_records(self.warehouse, loads).where(F.col("rejeitado_em") < moment(self.run_time))
-        orphans = earlier.where(F.col(REASON) == UNKNOWN_PARENT).withColumnRenamed("rejeitado_em", "recebido_em")
-        # Record ids are unique only within a run.
-        resent = number_rows(orphans, ["recebido_em", "id", "arquivo"], "id")
-        return self.load(resent.select(*model.DELIVERIES.field_names))
+        """`load` the waiting records alone, for when their parents have come by another way."""
+        return self.load(literal_rows(self.warehouse.spark, [], model.DELIVERIES.schema))
 
     def last_load(self, spec: TableSpec) -> Batch:
         """The latest load whose rows are in the table."""
@@ -229,49 +268,90 @@ class Loader:
 
         return dict(zip(specs, concurrently(self.warehouse.spark, timed, specs)))
 
-    def _parse(self, deliveries: DataFrame) -> dict[TableSpec, DataFrame]:
-        """The typed records of the files that aren't loaded yet, for the tables that have any."""
-
-        def parse(spec: TableSpec) -> DataFrame | None:
-            new = deliveries.join(self._loaded_files(spec).select(*_FILE), _FILE, "left_anti")
-            parsed = stage(parse_records(new, spec), self._staging(spec))
-            if parsed.isEmpty():
+    def _parse(self, deliveries: DataFrame) -> dict[TableSpec, _Arrivals]:
+        """The typed records of the files that aren't loaded yet and of those that wait, for the tables with any."""
+
+        def parse(spec: TableSpec) -> _Arrivals:
+            records, waiting, waited = deliveries, None, 0
+            if self.last_load(spec).number >= 0:
+                records = records.join(self._loaded_files(spec).select(*_FILE), _FILE, "left_anti")
+                orphans = quarantined_records(self.warehouse, [_waiting_part(self.last_load(spec))])
+                if waited := orphans.count():
+                    waiting = number_rows(orphans, ["rejeitado_em", "id", "arquivo"], RECORD_ID, start=_WAITING.start)
+                    records = union_all([records, waiting.withColumn("id", F.col(RECORD_ID)).drop(RECORD_ID, REASON)])
+            delivery = Delivery.staged(parse_records(records, spec), spec, self._staging(spec))
+            if delivery.count == waited:
                 log.warning("no new files for %s; skipped", spec.delivered_as)
-                return None
-            for column in (field.name for field in spec.fields if field.serial):
-                numbered = assign_serial_keys(parsed, self.warehouse[spec.name], column)
-                parsed = parsed.where(~is_sound() | F.col(column).isNotNull()).unionByName(numbered)
-            return parsed
+            return _Arrivals(delivery, waiting, delivery.count > waited)
 
-        return {spec: rows for spec, rows in self._each("parse", self.specs, parse).items() if rows is not None}
+        parsed = self._each("parse", self.specs, parse)
+        return {spec: arrivals for spec, arrivals in parsed.items() if arrivals.delivery.count}
 
-    def _judge(self, parsed: dict[TableSpec, DataFrame]) -> dict[TableSpec, DataFrame]:
-        """``parsed`` with the keys enforced. Accepted records count as parents, although nothing is stored yet."""
-        judged, tables = {}, ChainMap({}, self.warehouse)
+    def _judge(self, parsed: dict[TableSpec, _Arrivals], tables: ChainMap) -> dict[TableSpec, DataFrame]:
+        """The records with the keys enforced. Accepted ones count as parents, although nothing is stored yet.
 
-        def judge(spec: TableSpec) -> DataFrame:
-            rows = stage(enforce_keys(parsed[spec], spec, tables), self._staging(spec)) if spec.key else parsed[spec]
-            if self.strict and (refused := rows.where(~is_sound()).groupBy(REASON).count().collect()):
+        Tables that have nothing but records that go on waiting are left out.
+        """
+
+        def judge(spec: TableSpec) -> DataFrame | None:
+            delivery = parsed[spec].delivery
+            rows = enforce_keys(delivery, spec, tables) if spec.key else delivery.records
+            if not parsed[spec].has_new and rows.where(~_is_orphan()).isEmpty():
+                return None
+            if self.strict and (refused := rows.where(~is_sound() & _is_new()).groupBy(REASON).count().collect()):
                 raise RejectedRecords(f"{spec.delivered_as} refuses records: {dict(refused)}")
             return rows
 
+        judged = {}
         for wave in parents_first(list(parsed)):
-            judged |= self._each("constraints", wave, judge)
-            for spec in wave:
-                tables[spec.name] = union_all([tables[spec.name], trusted_rows(judged[spec], spec, self.run_time)])
+            for spec, rows in self._each("constraints", wave, judge).items():
+                if rows is not None:
+                    judged[spec], accepted = rows, trusted_rows(rows, spec, self.run_time)
+                    tables[spec.name] = union_all([tables[spec.name], accepted])
+                    if spec == model.CUSTOMERS and model.ORDERS in self.specs:
+                        tables[STANDARD_PSEUDONYMS] = tables[STANDARD_PSEUDONYMS].union(pseudonymize(accepted))
         return judged
 
-    def _keep_files_and_refusals(self, judged: DataFrame, spec: TableSpec) -> None:
-        batch = self.last_load(spec).next
+    def _parents(self) -> ChainMap:
+        return with_standard_pseudonyms(self.warehouse) if model.ORDERS in self.specs else ChainMap({}, self.warehouse)
+
+    def _sort_out(self, judged: DataFrame, waiting: DataFrame | None, spec: TableSpec) -> DataFrame:
+        """Store the load's files and refusals, and return the rows to append."""
+        batch, refused = self.last_load(spec).next, _refusals(judged.where(_is_new()), spec, self.run_time)
+        if waiting is not None:
+            again = waiting.drop(REASON).join(judged.where(~is_sound()).select(RECORD_ID, REASON), RECORD_ID)
+            refused = refused.unionByName(again.drop(RECORD_ID))
         files = judged.groupBy(F.lit(spec.delivered_as).alias("tabela"), "arquivo", "recebido_em").agg(
-            F.count("*").alias("qtd_lidos"), F.count_if(is_sound()).alias("qtd_registros")
+            F.count_if(_is_new()).alias("qtd_lidos"), F.count_if(is_sound()).alias("qtd_registros")
         )
-        self._ledger.put(batch.name, files)
-        quarantine(self.warehouse, judged, spec, batch, self.run_time)
-
-    def _append(self, judged: DataFrame, spec: TableSpec) -> None:
-        self._table(spec).append(trusted_rows(judged, spec, self.run_time), self.last_load(spec).next)
+        kept = self.warehouse.table(spec.layer, QUARANTINE)
+        steps = [
+            partial(self._accepted, judged, spec),
+            partial(self._ledger.put, batch.name, files.where(F.col("qtd_lidos") + F.col("qtd_registros") > 0)),
+            partial(kept.put, batch.name, refused.where(~_is_orphan()).hint("rebalance")),
+        ]
+        if spec.foreign_keys:
+            steps.append(partial(kept.put, _waiting_part(batch), refused.where(_is_orphan()).hint("rebalance")))
+        return concurrently(self.warehouse.spark, call, steps)[0]
+
+    def _accepted(self, judged: DataFrame, spec: TableSpec) -> DataFrame:
+        rows = judged.select(RECORD_ID, REASON, *spec.field_names)
+        for column in (field.name for field in spec.fields if field.serial):
+            numbered = assign_serial_keys(rows, self.warehouse[spec.name], column, above=RESERVED_IDS)
+            rows = rows.where(F.col(column).isNotNull()).unionByName(numbered)
+        rows = trusted_rows(rows, spec, self.run_time)
+        return rows.sortWithinPartitions(*spec.sorted_by) if spec.sorted_by else rows
+
+    def _append(self, accepted: DataFrame, spec: TableSpec) -> None:
+        self._table(spec).append(accepted, self.last_load(spec).next)
+        self._finish_last_load(spec)
+
+    def _finish_last_load(self, spec: TableSpec) -> None:
+        """Audit the table's latest load, and retire the list of waiting records that it has replaced."""
         self.audit_last_load(spec)
+        last = self.last_load(spec)
+        if last.number > 0:
+            self.warehouse.table(spec.layer, QUARANTINE).retire(_waiting_part(last._replace(number=last.number - 1)))
 
     def _table(self, spec: TableSpec) -> StoredTable:
         return self.warehouse.table(spec.layer, spec.name)

@@ -58,19 +58,25 @@ def record_faults(deliveries: DataFrame, specs: Sequence[TableSpec]) -> DataFram
 
 def corrected_rows(deliveries: DataFrame, spec: TableSpec) -> DataFrame:
     """The valid rows delivered for a table in which a later record for a key corrects the earlier ones."""
-    valid = parse_records(deliveries, spec).where(is_sound()).select(RECORD_ID, *spec.field_names)
+    return latest_valid(parse_records(deliveries, spec), spec)
+
+
+def latest_valid(parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    """The fields of each key's last record that isn't refused."""
+    valid = parsed.where(is_sound()).select(RECORD_ID, *spec.field_names)
     return latest_per_key(valid, spec.key, [RECORD_ID]).drop(RECORD_ID)
 
 
-def assign_serial_keys(parsed: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+def assign_serial_keys(parsed: DataFrame, stored: DataFrame, column: str, above: int = 0) -> DataFrame:
     """The valid records that came without ``column``, numbered in order of delivery.
 
-    The numbers have no gaps and start above 0 and above every stored or validly delivered one.
+    The numbers have no gaps and start ``above`` a number and above every stored or validly delivered one.
     ``parsed`` is read more than once, so stage it first.
     """
     valid = parsed.where(is_sound())
-    highest = stored.select(column).union(valid.select(column)).agg(F.max(column)).first()[0]
-    return number_rows(valid.where(F.col(column).isNull()), [RECORD_ID], column, start=max(highest or 0, 0) + 1)
+    taken = stored.select(column).union(valid.select(column)).where(F.col(column) > above)
+    highest = taken.agg(F.max(column)).first()[0] or above
+    return number_rows(valid.where(F.col(column).isNull()), [RECORD_ID], column, start=highest + 1)
 
 
 def _bind_cells(deliveries: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The daily run: load the deliveries, rebuild the marts and the ranking, and check the result."""
+"""The daily run: load the deliveries and holidays, rebuild the marts and the ranking, and check the result."""
 
 from __future__ import annotations
 
@@ -11,15 +11,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from tillhouse.dimensions.calendar import mark_stored_calendar
 from tillhouse.functions.dates import PORTUGUESE
 from tillhouse.ingest.loader import DELIVERED_TABLES, Loader
+from tillhouse.ingest.records import corrected_rows
 from tillhouse.marts.publish import REGION_RANKING, publish_marts, refresh_region_ranking, shared_by_all_marts
-from tillhouse.model import TRUSTED, TableSpec
-from tillhouse.operators.staging import staging_scope
+from tillhouse.model import HOLIDAYS, TRUSTED, TableSpec
+from tillhouse.operators import staging
 from tillhouse.quality.refined import validate_refined
 from tillhouse.quality.report import Report
 from tillhouse.quality.trusted import post_load_profile, validate_trusted
 from tillhouse.sales import Sales
+from tillhouse.sources.csv_files import read_deliveries
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.status import ERROR, SKIPPED, SUCCESS
 from tillhouse.timing import Stopwatch
@@ -60,7 +63,7 @@ class DailyRun:
         stages = [self.load, *gates, self.publish_marts, self.refresh_ranking, self.check_refined]
         self.statuses = {stage.__name__: SKIPPED for stage in stages}
         try:
-            with staging_scope():
+            with staging.staging_scope():
                 for stage in stages:
                     self._attempt(stage)
         finally:
@@ -71,8 +74,10 @@ class DailyRun:
         loader = Loader(self.warehouse, self.run_time, self.specs, self.language, stopwatch=self.stopwatch)
         if isinstance(self.deliveries, str):
             loader.load_folder(self.deliveries)
+            self._sync_holidays(read_deliveries(self.warehouse.spark, self.deliveries, [HOLIDAYS.name]))
         else:
             loader.load(self.deliveries)
+            self._sync_holidays(self.deliveries)
         log.info("after the load: %s", dict(post_load_profile(self.warehouse).collect()))
 
     def check_trusted(self) -> None:
@@ -93,6 +98,11 @@ class DailyRun:
     def check_refined(self) -> None:
         self.report = validate_refined(self.warehouse, self._sales, self.run_time, self.stopwatch)
 
+    def _sync_holidays(self, deliveries: DataFrame) -> None:
+        holidays = staging.stage(corrected_rows(deliveries, HOLIDAYS))
+        if self.warehouse.trusted(HOLIDAYS.name).exists() or not holidays.isEmpty():
+            mark_stored_calendar(self.warehouse, holidays)
+
     @cached_property
     def _sales(self) -> Sales:
         """The loaded sales, joined once for all later stages."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Callable
 from datetime import datetime
 
@@ -11,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.arithmetic import amount, sum_or_zero
-from tillhouse.ingest.constraints import enforce_keys
+from tillhouse.ingest.constraints import Delivery, enforce_keys, with_standard_pseudonyms
 from tillhouse.ingest.loader import log_ingestion, quarantine, trusted_rows
 from tillhouse.ingest.records import RECORD_ID, is_sound, parse_records
 from tillhouse.model import ORDERS
+from tillhouse.operators.relational import having_keys
 from tillhouse.operators.staging import stage
 from tillhouse.sources.warehouse import Batch, StoredTable, Warehouse
 from tillhouse.streaming.runtime import start_stream
@@ -43,7 +43,7 @@ def load_order_files(
         judged, now = verdicts.read([batch.name]), clock()
         if judged.isEmpty():
             return
-        quarantine(warehouse, judged, ORDERS, batch, now)
+        quarantine(warehouse, judged, ORDERS, batch.name, now)
         _store_orders(orders, judged, batch, now)
         log_ingestion(warehouse, ORDERS, judged.agg(_orders_added()).first()[0], batch, now)
 
@@ -68,16 +68,16 @@ def _orders_added(weight: Column | None = None) -> Column:
 
 def _judge(warehouse: Warehouse, verdicts: StoredTable, parsed: DataFrame) -> DataFrame:
     """The verdicts on a batch's records, and on the earlier winners that they displace."""
-    arrived = parsed.withColumn(_DISPLACED, F.lit(False))
+    arrived, tables = parsed.withColumn(_DISPLACED, F.lit(False)), with_standard_pseudonyms(warehouse)
     if not verdicts.exists():
-        return enforce_keys(arrived, ORDERS, warehouse)
+        return enforce_keys(Delivery.staged(arrived, ORDERS), ORDERS, tables)
 
-    earlier = verdicts.read().join(arrived.select("id").distinct(), "id", "left_semi")
+    earlier = having_keys(verdicts.read(), arrived.select("id"))
     holders = earlier.where(is_sound()).join(earlier.where(_DISPLACED), RECORD_ID, "left_anti")
     holders = stage(holders.withColumn(_DISPLACED, F.lit(True)))
     # The holders compete for their ids again, so those ids don't count as stored.
-    others = warehouse[ORDERS.name].join(holders, "id", "left_anti")
-    judged = enforce_keys(arrived.unionByName(holders), ORDERS, ChainMap({ORDERS.name: others}, warehouse))
+    tables[ORDERS.name] = warehouse[ORDERS.name].join(holders, "id", "left_anti")
+    judged = enforce_keys(Delivery.staged(arrived.unionByName(holders), ORDERS), ORDERS, tables)
     return judged.where(~F.col(_DISPLACED) | ~is_sound())
 
 
