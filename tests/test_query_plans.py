@@ -1,6 +1,7 @@
 """The shape of the plans at scale: what is read, what is shuffled, and where a hot key's rows end up."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tests.support import AS_AT_SCALE, as_text, frame, records, settings
 from tillhouse.analytics import queries as analytics
 from tillhouse.marts import queries as marts
 from tillhouse.operators.sizing import HEAVY_GROUP_ROWS
+from tillhouse.operators.versions import join_as_of
 from tillhouse.quality import queries as quality
 from tillhouse.sales import Sales
 
@@ -41,6 +43,21 @@ def test_lines_are_read_narrowly_and_shuffled_by_order_alone(plan_of):
     assert not re.findall(r"hashpartitioning\(.*id_item", plan)
 
 
+def test_orders_are_shuffled_once_and_all_marts_share_one_join(plan_of):
+    plan = plan_of(lambda spark, folder: Sales.in_folder(spark, folder).lines_or_order("vlr_total"))
+    assert [plan.count(step) for step in ("Join", "Exchange", "pedido.parquet", "pedido_item.parquet")] == [1, 2, 1, 1]
+    assert not re.findall(r"hashpartitioning\(id_pedido\S* \D", plan_of(marts.brand_performance))
+
+
+def test_one_months_targets_read_only_that_months_orders(plan_of):
+    plan = plan_of(marts.brands_on_target)
+    assert re.search(r"pedido\.parquet.*In\(data, \[", plan) and "GreaterThanOrEqual(id_pedido," in plan
+
+
+def test_period_targets_sum_the_lines_before_repeating_them(plan_of):
+    assert re.search(r"Generate explode\(array\(CASE.*\n.*HashAggregate", plan_of(analytics.target_attainment))
+
+
 def test_a_reports_month_and_state_reach_the_scan_and_its_cut_precedes_the_shuffle(plan_of):
     plan = plan_of(marts.state_month_top)
     for pushed in ("GreaterThanOrEqual(data,2024-01-01)", "LessThan(data,2024-02-01)", "EqualTo(sgl_uf_entrega,SP)"):
@@ -63,3 +80,21 @@ def test_the_lines_of_a_huge_order_stay_spread_over_tasks(spark):
         per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
         assert as_text(joined.where("id_item IS NULL"), "id_pedido") == ["-2"]
     assert sum(per_task) == 6001 and max(per_task) < 600
+
+
+@pytest.mark.parametrize("lookup", ["catalogue", "versions"])
+def test_the_rows_of_a_hot_product_or_customer_stay_spread_over_tasks(spark, lookup):
+    number = F.col("id")
+    lines = spark.range(9000).withColumn("id_produto", F.when(number % 3 == 0, 0).otherwise(number % 1000))
+    sales = Sales({"pedido_item": lines, "produto": spark.range(1000).withColumn("id_marca", number)})
+    unaided = {HEAVY_GROUP_ROWS: "100", "spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, AS_AT_SCALE | unaided):
+        if lookup == "catalogue":
+            joined = sales.with_products(lines.withColumn("id_item", number), "id_marca")
+        else:
+            always = {"valid_from": F.lit("1900-01-01").cast("timestamp_ntz"), "valid_to": F.lit(None).cast("date")}
+            dated, versions = lines.withColumn("data", F.current_date()), sales.products("id_marca").withColumns(always)
+            joined = join_as_of(dated, versions, "id_produto", "data", heavy=sales.hot_products)
+        rows = joined.select(F.spark_partition_id().alias("task"), "id_produto", "id_marca").collect()
+    assert len(rows) == 9000 and all(row.id_produto == row.id_marca for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < 1200

@@ -64,7 +64,7 @@ def brand_penetration(sales: Sales) -> DataFrame:
     place, brand = ["mes_ano", "sgl_uf_entrega"], F.col("id_marca")
     lines = sales.sold_lines("sgl_uf_entrega", "cliente_id_hash").where(F.col("sgl_uf_entrega").isNotNull())
     orders = (
-        lines.join(sales.products("id_marca"), "id_produto")
+        sales.with_products(lines, "id_marca")
         .groupBy("id_pedido", order_month(), "sgl_uf_entrega", "cliente_id_hash")
         .agg(F.collect_set(brand).alias("marcas"))
     )

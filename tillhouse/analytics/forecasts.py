@@ -97,7 +97,7 @@ def category_demand_forecast(sales: Sales, start: date, horizon: int = 3) -> Dat
 
 def _monthly_demand(sales: Sales, start: date) -> DataFrame:
     """Per category and month counted from ``start``: its units, and the sum of its orders' average lines."""
-    lines = sales.sold_lines("qtd_produto").join(sales.products("id_categoria"), "id_produto")
+    lines = sales.with_products(sales.sold_lines("qtd_produto"), "id_categoria")
     orders = lines.groupBy("id_categoria", _months_from(start).alias("mes"), "id_pedido").agg(
         F.sum("qtd_produto").alias("qtd"), F.greatest(F.round(F.avg("qtd_produto")), F.lit(0)).alias("sinal")
     )

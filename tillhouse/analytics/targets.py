@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import amount, percentage, sum_or_zero
 from tillhouse.functions.logic import all_of
-from tillhouse.operators.relational import join_groups, union_all
+from tillhouse.operators.relational import join_groups, sum_by, union_all
 from tillhouse.operators.staging import stage
 from tillhouse.sales import Sales, line_value
 
@@ -50,13 +50,18 @@ def target_attainment(sales: Sales, targets: DataFrame) -> DataFrame:
 
 
 def _daily_sales_per_scope(sales: Sales, targets: DataFrame) -> DataFrame:
-    """Units and revenue per day for each scope that some target has."""
-    lines = (
-        sales.sold_lines("id_canal", "id_geografia_entrega", "qtd_produto", "vlr_unitario")
+    """Units and revenue per day for each scope that some target has.
+
+    Lines are summed per day and finest scope first, and only those sums are repeated for the wider scopes.
+    """
+    lines = sales.sold_lines("id_canal", "id_geografia_entrega", "qtd_produto", "vlr_unitario")
+    finest = (
+        sales.with_products(lines, "id_marca", "id_categoria")
         .withColumnRenamed("id_geografia_entrega", "id_geografia")
-        .join(sales.products("id_marca", "id_categoria"), "id_produto")
+        .groupBy(*SCOPE, "data")
+        .agg(F.sum("qtd_produto").alias("qtd"), F.sum(line_value()).alias("receita"))
     )
-    # Which of the four columns a target narrows: at most 16 shapes, each of which a line fits once.
+    # Which of the four columns a target narrows: at most 16 shapes, each of which a sum fits once.
     shapes = targets.select(*(F.col(column).isNotNull().alias(column) for column in SCOPE)).distinct().collect()
     scopes = [
         F.when(
@@ -65,11 +70,7 @@ def _daily_sales_per_scope(sales: Sales, targets: DataFrame) -> DataFrame:
         )
         for shape in shapes or [dict.fromkeys(SCOPE, False)]
     ]
-    scoped = lines.select(F.explode(F.array(*scopes)).alias("escopo"), "data", "qtd_produto", "vlr_unitario")
-    daily = (
-        scoped.where(F.col("escopo").isNotNull())
-        .select("escopo.*", "data", "qtd_produto", "vlr_unitario")
-        .groupBy(*SCOPE, "data")
-        .agg(F.sum("qtd_produto").alias("qtd"), F.sum(line_value()).alias("receita"))
-    )
-    return join_groups(daily, targets.select(*SCOPE).distinct(), SCOPE, "left_semi")
+    scoped = finest.select(F.explode(F.array(*scopes)).alias("escopo"), "data", "qtd", "receita")
+    widened = scoped.where(F.col("escopo").isNotNull()).select("escopo.*", "data", "qtd", "receita")
+    # Spark moves this join in front of the sum while the scopes in use can be broadcast.
+    return join_groups(sum_by(widened, [*SCOPE, "data"]), targets.select(*SCOPE).distinct(), SCOPE, "left_semi")

@@ -66,7 +66,8 @@ def sales_fact(sales: Sales, product_updates: DataFrame) -> DataFrame:
     """The `allocated_lines` with the brand, category and list price that their product had on the order day."""
     lines = allocated_lines(sales, "id_canal", "id_campanha", "id_geografia_entrega", "cliente_id_hash")
     lines = lines.withColumnRenamed("id_geografia_entrega", "id_geografia")
-    described = join_as_of(lines, products_at_midnight(product_updates), "id_produto", "data", order_months(sales))
+    versions = products_at_midnight(product_updates)
+    described = join_as_of(lines, versions, "id_produto", "data", order_months(sales), sales.hot_products)
     keys = [column for column in lines.columns if column not in FACT_MEASURES]
     return described.select(*keys, "id_marca", "id_categoria", "preco_sugerido", *FACT_MEASURES)
 

@@ -70,7 +70,7 @@ def brand_performance(sales: Sales, revenue: Revenue = Revenue.PER_LINE_TOTAL) -
     calendar = sales.tables["calendario"].select("data", "ano", "mes")
     lines = sales.lines(*_revenue_columns(revenue)).join(calendar, "data")
     if revenue is Revenue.PER_ORDER_TOTAL:
-        branded = lines.join(sales.products("id_marca"), "id_produto")
+        branded = sales.with_products(lines, "id_marca")
         once = branded.select("id_marca", "ano", "mes", "id_pedido", "vlr_total").distinct()
         sold = once.groupBy("id_marca", "ano", "mes").agg(F.sum("vlr_total").alias("vendido"))
     else:
@@ -119,12 +119,8 @@ def regional_sales(sales: Sales, revenue: Revenue = Revenue.PER_LINE_TOTAL) -> D
 
 def cancellation_analysis(sales: Sales, revenue: Revenue = Revenue.PER_LINE_TOTAL) -> DataFrame:
     """Orders, lines and value lost to cancellations, by month, state and brand name."""
-    lost = (
-        sales.lines("status", "sgl_uf_entrega", "flg_cancelado", *_revenue_columns(revenue))
-        .where(is_lost())
-        .join(sales.products("id_marca"), "id_produto")
-        .join(sales.brands(), "id_marca")
-    )
+    lines = sales.lines("status", "sgl_uf_entrega", "flg_cancelado", *_revenue_columns(revenue))
+    lost = sales.with_products(lines.where(is_lost()), "id_marca").join(sales.brands(), "id_marca")
     once_per_order = revenue is Revenue.PER_ORDER_TOTAL
     per_order = lost.groupBy(order_month(), "sgl_uf_entrega", F.col("nome_marca").alias("marca"), "id_pedido").agg(
         F.count("*").alias("linhas"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import first_midnight_from, month_of
 from tillhouse.operators.ordering import Groups, number_rows
+from tillhouse.operators.relational import salts
 from tillhouse.operators.sizing import heavy_keys
 from tillhouse.operators.staging import stage
 
@@ -65,15 +66,25 @@ def merge_observations(
 
 
 def join_as_of(
-    facts: DataFrame, versions: DataFrame, key: str, day: str, months: Sequence[date] | None = None
+    facts: DataFrame,
+    versions: DataFrame,
+    key: str,
+    day: str,
+    months: Sequence[date] | None = None,
+    heavy: Sequence | None = None,
 ) -> DataFrame:
     """``facts`` with the columns of their ``key``'s version at the start of ``day``; nulls if there is none.
 
     Each fact is compared with all versions of its key that span a midnight. For keys that change
     often, pass the ``months`` in which there are facts: versions are then filed under the months
-    they span, and a fact meets at most one per day of its own month.
+    they span, and a fact meets at most one per day of its own month. Where the versions may be
+    too many to broadcast, pass the ``heavy`` keys: their facts, and those without a key, are salted by ``id``.
     """
     first, end = F.col("_first_day"), F.col("_end_day")
+    if heavy is not None:
+        own, every = salts(facts, key, heavy, "id")
+        facts = facts.withColumn("_own_salt", F.when(F.col(key).isNull(), F.hash("id")).otherwise(own))
+        versions = versions.withColumn("_salt", every)
     spans = versions.withColumns({
         "_first_day": first_midnight_from(F.col("valid_from")),
         "_end_day": first_midnight_from(F.col("valid_to")),
@@ -85,4 +96,6 @@ def join_as_of(
         spanned = F.filter(calendar, lambda month: (month >= month_of(first)) & (end.isNull() | (month < end)))
         spans = spans.withColumn("_month", F.explode(spanned))
         holds &= month_of(day) == F.col("_month")
-    return facts.join(spans, holds, "left").drop("_key", "_first_day", "_end_day", "_month")
+    if heavy is not None:
+        holds &= F.col("_own_salt") == F.col("_salt")
+    return facts.join(spans, holds, "left").drop("_key", "_first_day", "_end_day", "_month", "_own_salt", "_salt")

@@ -26,15 +26,14 @@ PLAUSIBLE_SIZE = 10
 
 def trusted_checks(tables: Tables) -> DataFrame:
     """One row per check with its status and the number of offenders, as a single plan."""
-    checks, sales = [_row_checks(tables[table], table) for table in CHECKED_TABLES], Sales(tables)
+    checks = [_order_checks(Sales(tables)), *(_row_checks(tables[table], table) for table in CHECKED_TABLES)]
     for table, column in findings.CHECKED_FOREIGN_KEYS:
-        orphans, stranded = findings.orphans(tables, table, column), sum_or_zero("qtd_registros")
-        checks.append(count_offenders(orphans, "foreign_key", f"{table}.{column}", observed=stranded))
+        if column != "id_pedido":
+            orphans, stranded = findings.orphans(tables, table, column), sum_or_zero("qtd_registros")
+            checks.append(count_offenders(orphans, "foreign_key", f"{table}.{column}", observed=stranded))
     for table in KEYED_TABLES:
         repeated = findings.repeated_keys(tables, table)
         checks.append(count_offenders(repeated, "unique", f"{table}.{SPECS[table].key[0]}"))
-    checks.append(count_offenders(findings.orders_without_lines(sales), "no_lines", "pedido", WARNING))
-    checks.append(count_offenders(findings.order_total_mismatches(sales), "order_total", "pedido", WARNING))
     return union_all(checks)
 
 
@@ -58,6 +57,24 @@ def post_load_profile(tables: Tables) -> DataFrame:
     return union_all(row.unpivot([], row.columns, "metrica", "valor") for row in counts)
 
 
+def _order_checks(sales: Sales) -> DataFrame:
+    """Lines without an order, orders without lines and wrong totals, from one summary of the lines per order."""
+    copies = sales.tables["pedido_item"].groupBy("id_pedido", "id", findings.billable_value().alias("valor")).count()
+    summed = copies.groupBy("id_pedido").agg(F.sum("count").alias("linhas"), F.sum("valor").alias("valor"))
+    lines = F.col("linhas")
+    observed = {
+        ("foreign_key", "pedido_item.id_pedido", ERROR): sum_or_zero(F.when(F.col("known").isNull(), lines)),
+        ("no_lines", "pedido", WARNING): F.count_if(lines.isNull()),
+        ("order_total", "pedido", WARNING): F.count_if(findings.totals_disagree(F.col("vlr_total"), F.col("valor"))),
+    }
+    results = [
+        check_result(check, subject, status_if(count > 0, severity), count)
+        for (check, subject, severity), count in observed.items()
+    ]
+    orders = sales.orders("vlr_total").withColumn("known", F.lit(True)).join(summed, "id_pedido", "full")
+    return orders.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
 def _row_checks(rows: DataFrame, table: str) -> DataFrame:
     """A table's size and all its row rules, in one scan."""
     size = F.count("*")

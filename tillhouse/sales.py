@@ -7,19 +7,21 @@ from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
 from tillhouse.model import CANCELLED, CANCELLED_FLAG, COMPLETED, LINES, LIVE_FLAG
-from tillhouse.operators.relational import union_all
-from tillhouse.operators.sizing import few_enough_to_broadcast, heavy_keys
+from tillhouse.operators.relational import salts, union_all
+from tillhouse.operators.sizing import fits_a_broadcast, fits_one_task, heavy_keys
 from tillhouse.operators.staging import stage
 from tillhouse.sources.parquet import ParquetFolder, Tables
 
 # The region shown for an order whose place or region is unknown.
 OTHER_REGIONS = "Outros"
 
+_STANDS_FOR_ORDER = "_stands_for_order"
+
 
 def is_completed() -> Column:
     return F.col("status") == COMPLETED
@@ -54,11 +56,13 @@ class Sales:
     """Views of the sales in ``tables``.
 
     Every view has ``id_pedido`` and ``data``; those of lines also ``id_item`` and ``id_produto``.
-    Callers name the other columns they need, and only those are read and shuffled.
+    Callers name the other columns they need, and only those are read and shuffled. Sales that
+    derive from an ``origin`` with the same lines take its heavy keys instead of searching again.
     """
 
-    def __init__(self, tables: Tables) -> None:
+    def __init__(self, tables: Tables, origin: Sales | None = None) -> None:
         self.tables = tables
+        self._origin = origin
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Sales:
@@ -66,19 +70,23 @@ class Sales:
 
     @cached_property
     def huge_orders(self) -> list[int]:
-        """The ids of the orders that have too many lines, copies included, for one task."""
-        return heavy_keys(self.tables["pedido_item"], "id_pedido")
+        """The ids of the orders that have too many lines or copies for one task."""
+        if self._origin:
+            return self._origin.huge_orders
+        ids = self.tables["pedido_item"].select("id_pedido").union(self.tables["pedido"].select("id"))
+        return [] if fits_one_task(ids) else heavy_keys(ids, "id_pedido")
+
+    @cached_property
+    def hot_products(self) -> list[int]:
+        """The ids of the products that have too many lines for one task."""
+        if self._origin:
+            return self._origin.hot_products
+        ids = self.tables["pedido_item"].select("id_produto")
+        return [] if fits_one_task(ids) else heavy_keys(ids, "id_produto")
 
     def with_orders(self, orders: DataFrame) -> Sales:
         """The same sales with ``orders`` in place of the stored order table."""
-        return Sales(ChainMap({"pedido": orders}, self.tables))
-
-    def with_lines(self, lines: DataFrame) -> Sales:
-        """The sales of the staged ``lines`` alone. If they are few, the other orders are scanned but never shuffled."""
-        orders = self.tables["pedido"]
-        if few_enough_to_broadcast(lines):
-            orders = orders.join(F.broadcast(lines.select(F.col("id_pedido").alias("id"))), "id", "left_semi")
-        return Sales(ChainMap({"pedido": orders, "pedido_item": lines}, self.tables))
+        return Sales(ChainMap({"pedido": orders}, self.tables), self)
 
     def of_orders(self, condition: Column) -> Sales:
         """The sales of the orders that meet ``condition``, which reaches the scan.
@@ -98,10 +106,7 @@ class Sales:
 
     def orders(self, *columns: str, where: Column | None = None) -> DataFrame:
         """Each order once."""
-        # Spark adds this filter under inner joins. Having it everywhere lets all uses share one shuffle.
-        stored = self.tables["pedido"].where(F.col("id").isNotNull())
-        chosen = stored if where is None else stored.where(where)
-        return chosen.select(F.col("id").alias("id_pedido"), "data", *columns).distinct()
+        return self._order_rows(columns, F.lit(True) if where is None else where).distinct()
 
     def lines(self, *columns: str) -> DataFrame:
         """Each line that has an order, cancelled or not."""
@@ -124,6 +129,18 @@ class Sales:
         renamed = self.tables["produto"].withColumnsRenamed({"id": "id_produto", "nome": "nome_produto"})
         return renamed.select("id_produto", *columns)
 
+    def with_products(self, lines: DataFrame, *columns: str) -> DataFrame:
+        """The ``lines`` whose product exists, with its ``columns``.
+
+        Where the catalogue is too large to broadcast, a best seller's lines are salted.
+        """
+        products = self.products(*columns)
+        if fits_a_broadcast(products) or not self.hot_products:
+            return lines.join(products, "id_produto")
+        own, every = salts(lines, "id_produto", self.hot_products, "id_item")
+        salted = lines.withColumn("_salt", own).join(products.withColumn("_salt", every), ["id_produto", "_salt"])
+        return salted.drop("_salt")
+
     def brands(self) -> DataFrame:
         return self.tables["marca"].select(F.col("id").alias("id_marca"), F.col("nome").alias("nome_marca"))
 
@@ -144,41 +161,81 @@ class Sales:
 
     def shared(self, *columns: str) -> Sales:
         """Join orders and lines once, now, for several jobs that between them need ``columns``."""
-        other_lines = self._joined([*columns, "status", "flg_cancelado"], F.lit(True), ~is_live().eqNullSafe(True))
-        joined = union_all([self.live_lines_or_order(*columns, "status", "flg_cancelado"), other_lines])
-        return _SharedSales(self.tables, stage(joined))
+        return _SharedSales(self, stage(self.lines_or_order(*columns)))
+
+    def lines_or_order(self, *columns: str) -> DataFrame:
+        """All lines, and a row with null line columns for each order without any, from one join.
+
+        Of an order without a live line exactly one row is marked in `_STANDS_FOR_ORDER`.
+        """
+        orders, lines = self._sides([*columns, "status", "flg_cancelado"], F.lit(True), F.lit(True))
+        live = is_live().eqNullSafe(True)
+        is_first = F.row_number().over(Window.partitionBy("id_pedido").orderBy(live.desc())) == 1
+        joined = [self._join_ordinary(orders, lines, "left").withColumn(_STANDS_FOR_ORDER, is_first & ~live)]
+        if self.huge_orders:
+            bare = self._huge_without(orders, lines.where(live)).withColumn(_STANDS_FOR_ORDER, F.lit(True))
+            joined += [self._join_huge(orders, lines), bare]
+        return union_all(joined)
 
     def _joined(
         self, columns: Sequence[str], order_filter: Column, line_filter: Column, keep_orders: bool = False
     ) -> DataFrame:
-        of_line = [column for column in columns if column in LINES.field_names]
-        orders = self.orders(*(column for column in columns if column not in of_line), where=order_filter)
-        lines = self.tables["pedido_item"].where(line_filter)
-        lines = lines.select("id_pedido", F.col("id").alias("id_item"), "id_produto", *of_line)
-        is_huge = F.col("id_pedido").isin(self.huge_orders)
-        # Copies of a line belong to one order, so the join's shuffle brings them together and
-        # dropping them afterwards needs no second one.
-        ordinary = orders.where(~is_huge).join(lines.where(~is_huge), "id_pedido", "left" if keep_orders else "inner")
-        joined = [ordinary.distinct()]
+        orders, lines = self._sides(columns, order_filter, line_filter)
+        joined = [self._join_ordinary(orders, lines, "left" if keep_orders else "inner")]
         if self.huge_orders:
-            # A huge order's lines never meet in one task. There are under 4,096 such orders, so they are broadcast.
-            orders, lines = orders.where(is_huge), lines.where(is_huge)
-            joined.append(lines.distinct().join(F.broadcast(orders), "id_pedido"))
+            joined.append(self._join_huge(orders, lines))
             if keep_orders:
-                joined.append(orders.join(lines.select("id_pedido").distinct(), "id_pedido", "left_anti"))
+                joined.append(self._huge_without(orders, lines))
         return union_all(joined)
 
+    def _order_rows(self, columns: Sequence[str], condition: Column) -> DataFrame:
+        # Spark adds the first filter under inner joins. Having it everywhere lets all uses share one shuffle.
+        chosen = self.tables["pedido"].where(F.col("id").isNotNull() & condition)
+        return chosen.select(F.col("id").alias("id_pedido"), "data", *columns)
+
+    def _sides(self, columns: Sequence[str], order_filter: Column, line_filter: Column) -> tuple[DataFrame, DataFrame]:
+        """The chosen orders and lines with their share of ``columns``, copies and all."""
+        of_line = [column for column in columns if column in LINES.field_names]
+        lines = self.tables["pedido_item"].where(line_filter)
+        return (
+            self._order_rows([column for column in columns if column not in of_line], order_filter),
+            lines.select("id_pedido", F.col("id").alias("id_item"), "id_produto", *of_line),
+        )
+
+    def _join_ordinary(self, orders: DataFrame, lines: DataFrame, how: str) -> DataFrame:
+        """One shuffle per side, by order id. It brings copies together, so dropping them needs no second one."""
+        ordinary = ~self._is_huge()
+        once = orders.where(ordinary).repartition("id_pedido").distinct()
+        return once.join(lines.where(ordinary), "id_pedido", how).distinct()
+
+    def _join_huge(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
+        """A huge order's lines never meet in one task. There are under 4,096 such orders, so they are broadcast."""
+        huge = orders.where(self._is_huge()).distinct()
+        return lines.where(self._is_huge()).distinct().join(F.broadcast(huge), "id_pedido")
+
+    def _huge_without(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
+        with_lines = lines.where(self._is_huge()).select("id_pedido").distinct()
+        return orders.where(self._is_huge()).join(F.broadcast(with_lines), "id_pedido", "left_anti").distinct()
+
+    def _is_huge(self) -> Column:
+        return F.col("id_pedido").isin(self.huge_orders)
+
 
 class _SharedSales(Sales):
-    """Sales whose line views all read one staged join."""
+    """Sales whose line views all read one staged `Sales.lines_or_order`."""
 
-    def __init__(self, tables: Tables, joined: DataFrame) -> None:
-        super().__init__(tables)
+    def __init__(self, origin: Sales, joined: DataFrame) -> None:
+        super().__init__(origin.tables, origin)
         self._staged = joined
 
     def _joined(
         self, columns: Sequence[str], order_filter: Column, line_filter: Column, keep_orders: bool = False
     ) -> DataFrame:
-        bare_order = F.col("id_item").isNull()
-        wanted = (line_filter | bare_order) if keep_orders else (line_filter & ~bare_order)
-        return self._staged.where(order_filter & wanted).select("id_pedido", "data", "id_item", "id_produto", *columns)
+        is_line, rows = line_filter & F.col("id_item").isNotNull(), self._staged.where(order_filter)
+        if keep_orders:
+            of_line = ["id_item", "id_produto", *(column for column in columns if column in LINES.field_names)]
+            rows = rows.where(is_line | F.col(_STANDS_FOR_ORDER))
+            rows = rows.withColumns({column: F.when(is_line, F.col(column)) for column in of_line})
+        else:
+            rows = rows.where(is_line)
+        return rows.select("id_pedido", "data", "id_item", "id_produto", *columns)
