@@ -8,9 +8,15 @@ from tests.small_shop import SHOP
 from tests.support import as_text, frame, lines_of, make_tables, records, write_tables
 from tillhouse.dimensions import star
 from tillhouse.dimensions.calendar import calendar_between
+from tillhouse.dimensions.categories import category_paths
 from tillhouse.dimensions.customers import merge_customer_snapshots
 from tillhouse.dimensions.fact import SALES_FACT, allocated_lines, sales_fact, store_fact
-from tillhouse.dimensions.histories import merge_product_updates
+from tillhouse.dimensions.histories import (
+    MERGED_UPDATES,
+    merge_product_updates,
+    order_status_history,
+    product_price_history,
+)
 from tillhouse.dimensions.queries import publish_star_schema
 from tillhouse.model import STAR
 from tillhouse.sales import Sales
@@ -110,3 +116,60 @@ def test_star_keys_stay_stable_and_facts_meet_the_versions_of_their_day(spark, w
         507,2024-04-03,App,9,Capital,new,
     """)
     assert as_text(star.star_summary(warehouse), "qtd_fatos_ligados") == ["", *["7"] * 6]
+
+
+def test_members_described_after_their_first_sale_are_filled_in_under_the_same_id(spark, warehouse, tmp_path_factory):
+    def publish(day, **more):
+        rows = SHOP | {
+            "pedido": records("id data id_canal", (100, "2024-01-15", 3)),
+            "pedido_item": records("id id_pedido id_produto flg_cancelado", (1, 100, 99, "N")),
+        }
+        folder = write_tables(tmp_path_factory.mktemp("day"), **rows | more)
+        publish_star_schema(spark, folder, warehouse.root, datetime(2024, 4, day))
+        product = warehouse.table(STAR, "dim_produto").read().where("id_produto_trusted = 99")
+        channel = warehouse.table(STAR, "dim_canal").read().where("id_canal_trusted = 3")
+        return as_text(product, "id", "nome", "is_current") + as_text(channel, "id", "nome", "is_current")
+
+    assert publish(1) == ["4,,True", "1,,True"]
+    described = {"produto": records("id nome", (99, "Tardio")), "canal": records("id_canal nome", (3, "App"))}
+    assert publish(2, **described) == ["4,Tardio,True", "1,App,True"]
+
+
+def test_merging_the_same_updates_again_keeps_each_once(spark, warehouse):
+    updates = frame(spark, "produto_alteracao", records(UPDATE, (1, 10, "A", "2024-01-01")) * 2)
+    for _ in range(2):
+        merge_product_updates(warehouse, updates)
+    assert warehouse.refined(MERGED_UPDATES).read().count() == 1
+
+
+def test_paths_lead_from_the_root_unless_a_parent_is_missing_or_circular(spark):
+    categories = records(
+        "id_categoria nome id_categoria_pai nivel",
+        (1, "A", None, 1), (2, "B", 1, 2), (3, "C", 2, 2), (4, "D", 3, 3),
+        (5, "E", 9, 2), (6, "F", 7, 2), (7, "G", 6, 2),
+    )
+    assert as_text(category_paths(frame(spark, "categoria", categories))) == [
+        "1,1,1,A,True", "2,1,2,A > B,True", "3,1,3,A > B > C,False", "4,1,4,A > B > C > D,False",
+        "5,,,,False", "6,,,,False", "7,,,,False",
+    ]
+
+
+def test_status_changes_follow_event_time_and_then_id(spark):
+    updates = records(
+        "id id_pedido status alterado_em",
+        (4, 1, "CRIADO", "2024-01-01"), (1, 1, "PAGO", "2024-01-02"), (1, 1, "PAGO", "2024-01-02"),
+        (2, 1, "PAGO", "2024-01-03"), (3, 1, None, "2024-01-03"), (5, 2, None, "2024-01-01"),
+    )
+    history = order_status_history(frame(spark, "pedido_alteracao", updates))
+    assert as_text(history, "id", "status_anterior", "status_novo") == ["1,CRIADO,PAGO", "3,PAGO,", "4,,CRIADO"]
+
+
+def test_price_periods_take_each_days_last_known_price(spark):
+    updates = records(
+        "id id_produto preco_sugerido alterado_em",
+        (1, 1, "5.00", "2024-01-01 08:00"), (2, 1, "6.00", "2024-01-01 18:00"), (3, 1, None, "2024-01-02"),
+        (4, 1, "6.00", "2024-01-03"), (5, 1, "7.00", "2024-01-04"),
+    )
+    assert as_text(product_price_history(frame(spark, "produto_alteracao", updates))) == [
+        "1,2024-01-01,,6.00,2024-01-04", "1,2024-01-04,6.00,7.00,"
+    ]

@@ -149,7 +149,7 @@ def test_an_anomaly_needs_a_full_history_that_varies(spark):
 
 def test_a_star_of_awkward_sales_passes_its_checks(spark, awkward_folder):
     with settings(spark, AS_AT_SCALE):
-        assert as_text(validate_star_schema(spark, awkward_folder), "status", "observed") == ["SUCCESS,0"] * 19
+        assert as_text(validate_star_schema(spark, awkward_folder), "status", "observed") == ["SUCCESS,0"] * 20
 
 
 def test_every_way_to_break_a_history_is_found(spark):

@@ -88,15 +88,15 @@ def merge_product_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame
     """Merge ``updates``, however late, into the stored product dimension, and return the dimension.
 
     The versions alone can't absorb a late update: one that lands between two equal updates
-    makes the second start a version after all. So the updates are kept, and the products that
-    the new ones touch are rebuilt from them. Versions that survive keep their ids.
+    makes the second start a version after all. So the updates are kept, each once, and the products
+    that the new ones touch are rebuilt from them. Versions that survive keep their ids.
     """
     log, dimension = warehouse.refined(MERGED_UPDATES), warehouse.refined(PRODUCT_DIMENSION)
-    arrived = log.append(updates)
+    log.create(updates.schema).append_new(updates, "id")
     if not dimension.exists():
         return dimension.replace(product_versions(log.read())).read()
 
-    stored, touched = dimension.read(), stage(arrived.select("id_produto").distinct())
+    stored, touched = dimension.read(), stage(updates.select("id_produto").distinct())
     rebuilt = product_versions(stage(log.read().join(touched, "id_produto", "left_semi")))
     untouched = stored.join(touched.toDF(PRODUCT_KEY), PRODUCT_KEY, "left_anti")
     return dimension.replace(keep_surrogate_ids(rebuilt, stored, PRODUCT_KEY).unionByName(untouched)).read()

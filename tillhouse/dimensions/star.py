@@ -2,7 +2,8 @@
 
 A version keeps its surrogate ``id`` from run to run. Every natural key that a sale mentions has
 a member, with null attributes if no table describes it, and member 0 stands for "none". So
-every fact joins to exactly one row of each dimension.
+every fact joins to exactly one row of each dimension. When the description of such a blank member
+arrives, it is filled in under the same id.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.dimensions.calendar import calendar_covering
+from tillhouse.dimensions.calendar import HOLIDAY_COLUMNS, calendar_covering
 from tillhouse.dimensions.customers import CUSTOMER, CUSTOMER_DIMENSION, SCORE_COLUMNS, customer_rfm
 from tillhouse.dimensions.fact import (
     FACT_MEASURES,
@@ -27,9 +28,11 @@ from tillhouse.dimensions.fact import (
 from tillhouse.dimensions.histories import PRODUCT_ATTRIBUTES, PRODUCT_DIMENSION, PRODUCT_KEY, product_observations
 from tillhouse.functions.arithmetic import sum_or_zero
 from tillhouse.functions.dates import moment
+from tillhouse.functions.logic import any_of
 from tillhouse.ingest.updates import PRODUCT_UPDATE_COLUMNS
 from tillhouse.model import CAMPAIGNS, CHANNELS, PLACES, STAR, TableSpec
 from tillhouse.operators.relational import union_all
+from tillhouse.operators.sizing import fits_a_broadcast, heavy_keys
 from tillhouse.operators.staging import stage, staging_scope
 from tillhouse.operators.versions import join_as_of, merge_observations
 from tillhouse.sales import Sales
@@ -48,7 +51,8 @@ class Dimension(NamedTuple):
 
     ``members`` gives the members as they are at a run time. A dimension with a ``history`` takes
     its changes from that; any other gets a version whenever a run finds a ``tracked`` column changed.
-    The fact's ``fact_key`` replaces the sale's ``source_column``.
+    The fact's ``fact_key`` replaces the sale's ``source_column``. The ``timeless`` columns show their
+    present value in all versions. A ``computed`` member without values is a state of its own, not a blank to fill.
     """
 
     table: str
@@ -58,12 +62,17 @@ class Dimension(NamedTuple):
     fact_key: str
     members: Callable[[Sales, datetime], DataFrame]
     history: Callable[[Sales], DataFrame] | None = None
+    timeless: tuple[str, ...] = ()
+    computed: bool = False
 
 
 def _days(sales: Sales, _: datetime) -> DataFrame:
     calendar = sales.tables["calendario"]
     days = calendar_covering(calendar.select("data").union(sales.tables["pedido"].select("data")))
-    labelled = days.join(calendar.select("data", F.col("descricao").alias("rotulo")), "data", "left")
+    # A calendar has the holiday columns only once holidays have been delivered.
+    marks = literal_rows(calendar.sparkSession, [], "eh_feriado boolean, nome_feriado string, tipo_feriado string")
+    stored = union_all([calendar, marks]).select("data", F.col("descricao").alias("rotulo"), *HOLIDAY_COLUMNS)
+    labelled = days.join(stored, "data", "left").fillna({"eh_feriado": False})
     return labelled.withColumn("descricao", F.coalesce("rotulo", "descricao")).drop("rotulo")
 
 
@@ -99,11 +108,11 @@ def _with_mentioned(described: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 ORDER_DIMENSIONS = (
-    Dimension("dim_tempo", "data", ("descricao",), "data", "id_tempo", _days),
+    Dimension("dim_tempo", "data", ("descricao",), "data", "id_tempo", _days, timeless=HOLIDAY_COLUMNS),
     _master_data("dim_canal", CHANNELS, "id_canal"),
     _master_data("dim_campanha", CAMPAIGNS, "id_campanha"),
     _master_data("dim_geografia", PLACES, "id_geografia_entrega", ["cidade", "uf", "regiao"]),
-    Dimension(CUSTOMER_DIMENSION, CUSTOMER, SCORE_COLUMNS, CUSTOMER, "id_cliente", _customers),
+    Dimension(CUSTOMER_DIMENSION, CUSTOMER, SCORE_COLUMNS, CUSTOMER, "id_cliente", _customers, computed=True),
 )
 PRODUCTS = Dimension(
     PRODUCT_DIMENSION, PRODUCT_KEY, PRODUCT_ATTRIBUTES, "id_produto", "id_produto", _products, _product_history
@@ -120,10 +129,10 @@ def publish_star(warehouse: Warehouse, sales: Sales, run_time: datetime) -> None
     looked_up = [dimension.source_column for dimension in ORDER_DIMENSIONS]
     orders = sales.tables["pedido"].select("id", *looked_up, *SHARED_AMOUNTS).distinct()
     for dimension in ORDER_DIMENSIONS:
-        orders = _with_fact_key(orders, warehouse, dimension)
+        orders = _with_fact_key(orders, warehouse, dimension, sales.tables["pedido"])
     keyed = sales.with_orders(stage(orders))
     lines = allocated_lines(keyed, *(dimension.fact_key for dimension in ORDER_DIMENSIONS))
-    fact = _with_fact_key(lines, warehouse, PRODUCTS, order_months(sales))
+    fact = _with_fact_key(lines, warehouse, PRODUCTS, sales.tables["pedido_item"], order_months(sales))
     keys = [dimension.fact_key for dimension in DIMENSIONS]
     store_fact(warehouse, fact.select("id", "id_pedido", "data", *keys, *FACT_MEASURES), STAR)
 
@@ -152,7 +161,9 @@ def _update(warehouse: Warehouse, dimension: Dimension, sales: Sales, run_time:
     if stored is None:
         observations = members.withColumn("valid_from", moment(BEGINNING))
     else:
-        known = stored.where("is_current").select(key, moment(run_time).alias("valid_from"))
+        is_described = any_of(F.col(column).isNotNull() for column in dimension.tracked) | dimension.computed
+        firsts = stored.where((F.col("valid_from") == moment(BEGINNING)) & is_described)
+        known = firsts.select(key, moment(run_time).alias("valid_from"))
         dated = members.join(known, key, "left")
         dated = dated.where(F.col("valid_from").isNull()) if dimension.history else dated
         observations = dated.withColumn("valid_from", F.coalesce("valid_from", moment(BEGINNING)))
@@ -160,6 +171,9 @@ def _update(warehouse: Warehouse, dimension: Dimension, sales: Sales, run_time:
         observations = union_all([dimension.history(sales), observations])
 
     versions = merge_observations(stored, stage(observations), key, dimension.tracked)
+    if dimension.timeless:
+        present = members.select(key, *dimension.timeless)
+        versions = versions.drop(*dimension.timeless).join(present, key, "left").select(*versions.columns)
     none = literal_rows(
         warehouse.spark, [(NO_MEMBER, BEGINNING, True)], "id bigint, valid_from timestamp_ntz, is_current boolean"
     )
@@ -167,10 +181,12 @@ def _update(warehouse: Warehouse, dimension: Dimension, sales: Sales, run_time:
 
 
 def _with_fact_key(
-    rows: DataFrame, warehouse: Warehouse, dimension: Dimension, months: Sequence[date] | None = None
+    rows: DataFrame, warehouse: Warehouse, dimension: Dimension, source: DataFrame, months: Sequence[date] | None = None
 ) -> DataFrame:
+    """``rows`` with the id of their version in ``dimension``. Heavy keys are sought in their stored ``source``."""
     versions = warehouse.table(STAR, dimension.table).read().select(
         F.col(dimension.natural_key).alias(dimension.source_column), F.col("id").alias("_id"), "valid_from", "valid_to"
     )
-    linked = join_as_of(rows, versions, dimension.source_column, "data", months)
+    heavy = None if fits_a_broadcast(versions) else heavy_keys(source, dimension.source_column)
+    linked = join_as_of(rows, versions, dimension.source_column, "data", months, heavy)
     return linked.withColumn(dimension.fact_key, F.coalesce("_id", F.lit(NO_MEMBER))).drop("_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.dimensions.fact import FACT_MEASURES, SALES_FACT, SHARED_AMOUNTS
-from tillhouse.dimensions.star import DIMENSIONS, NO_MEMBER
+from tillhouse.dimensions.star import DIMENSIONS, NO_MEMBER, PRODUCTS
 from tillhouse.functions.logic import any_of
 from tillhouse.model import STAR
 from tillhouse.operators.relational import union_all
@@ -45,6 +45,12 @@ def misused_versions(fact: DataFrame, fact_key: str, versions: DataFrame) -> Dat
     return linked.where(F.col("valid_from").isNull() | (out_of_time & (F.col("id") != NO_MEMBER))).select("id")
 
 
+def blank_products(versions: DataFrame, sales: Sales) -> DataFrame:
+    """The versions without a name of products that the catalogue describes."""
+    blank = versions.where(F.col("nome").isNull()).withColumnRenamed(PRODUCTS.natural_key, "id_produto")
+    return blank.join(sales.products(), "id_produto", "left_semi").select("id")
+
+
 def diverging_months(fact: DataFrame, sales: Sales) -> DataFrame:
     """The months in which the fact's lines, units, value, discount or freight aren't exactly those of ``sales``."""
     lines = sales.live_lines(*SHARED_AMOUNTS, "qtd_produto", "vlr_unitario")
@@ -61,7 +67,11 @@ def diverging_months(fact: DataFrame, sales: Sales) -> DataFrame:
 def validate_star(warehouse: Warehouse, sales: Sales, run_time: datetime) -> Report:
     """Run the suite over the warehouse's star, which was built from ``sales``, and keep the results."""
     fact = warehouse.table(STAR, SALES_FACT).read()
-    checks = [count_offenders(diverging_months(fact, sales), "monthly_totals", SALES_FACT)]
+    blanks = blank_products(warehouse.table(STAR, PRODUCTS.table).read(), sales)
+    checks = [
+        count_offenders(diverging_months(fact, sales), "monthly_totals", SALES_FACT),
+        count_offenders(blanks, "described", PRODUCTS.table),
+    ]
     for dimension in DIMENSIONS:
         table, fact_key = dimension.table, dimension.fact_key
         versions = warehouse.table(STAR, table).read()
