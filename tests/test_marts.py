@@ -1,6 +1,6 @@
 """The marts, their options and their publication, against results worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +11,7 @@ from tests.support import as_text, lines_of, make_tables, records, write_tables
 from tillhouse.marts import monthly, publish, queries, regions, reports
 from tillhouse.marts.monthly import Revenue
 from tillhouse.sales import Sales
+from tillhouse.sources.literal import literal_rows
 
 
 @pytest.fixture(scope="module")
@@ -133,7 +134,7 @@ def test_a_refresh_empties_the_touched_month_and_leaves_the_others_files_alone(s
         (1, 103, "FINALIZADO", "2024-03-06", "2025-01-01"),
         (2, 101, "FINALIZADO", "2024-01-21", "2024-12-31"),
     )
-    table = warehouse.refined("analise_cancelamentos_mensal")
+    table = warehouse.refined(publish.CANCELLATIONS.table)
     queries.refresh_changed_months(spark, write_tables(tmp_path / "old", **SHOP | {"pedido": orders}), warehouse.root)
     before = table.parts
     assert sorted(before) == ["2024-01-01", "2024-03-01"]
@@ -143,3 +144,59 @@ def test_a_refresh_empties_the_touched_month_and_leaves_the_others_files_alone(s
         refreshed = queries.refresh_changed_months(spark, folder, warehouse.root)
         assert as_text(refreshed, "mes_ano", "reprocessado") == ["2024-01-01,False"]
         assert table.parts == {"2024-01-01": before["2024-01-01"]}
+
+
+def test_a_later_refresh_of_the_published_mart_keeps_the_updates_absorbed_before(spark, warehouse, tmp_path):
+    updates = records(
+        "id id_pedido status sgl_uf_entrega alterado_em recebido_em",
+        (1, 100, "CANCELADO", "BA", "2025-01-02", "2025-01-02"),
+        (2, 101, "FINALIZADO", "SP", "2025-01-09", "2025-01-09"),
+    )
+    early, late = (write_tables(tmp_path / str(count), **SHOP, pedido_alteracao=updates[:count]) for count in (1, 2))
+    publish.publish_marts(warehouse, Sales.in_folder(spark, early), [publish.CANCELLATIONS])
+    queries.refresh_changed_months(spark, early, warehouse.root)
+    twice = queries.refresh_changed_months(spark, late, warehouse.root, since=datetime(2025, 1, 8))
+    assert as_text(twice) == as_text(queries.refresh_changed_months(spark, late))
+    published = warehouse.refined(publish.CANCELLATIONS.table).read()
+    assert as_text(published, "sgl_uf_entrega", "marca") == ["BA,Alfa", "RJ,Beta"]
+
+
+def test_one_month_of_the_ranking_is_read_alone_and_the_reports_need_nothing_else(warehouse, sales):
+    publish.refresh_region_ranking(warehouse, sales)
+    march = publish.ranking_of_month(warehouse, date(2024, 3, 20))
+    assert march.count() == 1 and all("2024-03-01" in path for path in march.inputFiles())
+    assert publish.publish_ranking_reports(warehouse, date(2024, 3, 1), "Outros", "nis A") == [
+        ("top_with_state", 4, 9), ("region_month_top", 1, 700), ("product_trajectory", 2, 60),
+        ("compare_regions", 1, 4), ("national_best_sellers", 0, 0), ("ranking_profile", 1, 4), ("ranking_depth", 2, 4),
+    ]
+
+
+def test_a_national_best_seller_is_at_the_top_of_exactly_that_many_regions(spark):
+    places = [("Bola", "Sul", 1), ("Bola", "Norte", 2), ("Meia", "Sul", 1), ("Meia", "Sul", 2), ("Meia", "Norte", 3)]
+    places += [("Rede", region, 1) for region in ("Sul", "Norte", "Outros")]
+    ranking = literal_rows(spark, places, "nome_produto string, regiao string, ranking int")
+    national = reports.national_best_sellers(ranking.withColumn(regions.MONTH, F.lit(date(2024, 1, 1))), 2, 2)
+    assert as_text(national) == ["2024-01-01,Bola,Best Seller Nacional"]
+
+
+def test_state_and_yearly_tops(sales):
+    ranked = monthly.best_sellers_by_state(sales)
+    first = reports.state_month_top(ranked, date(2024, 1, 9), "SP", places=1)
+    assert as_text(first, "nome_produto", "total_qtd") == ["Camiseta A,2", "Tênis A,2"]
+    assert list(map(tuple, reports.yearly_top_products(ranked, 2024, 2).collect())) == [
+        ("Tênis B", 8, 2), ("Tênis A", 3, 2)
+    ]
+
+
+def test_the_trend_is_in_order_of_months(sales):
+    trend = reports.kpi_trend(monthly.sales_kpis(sales)).collect()
+    assert [",".join(map(str, row)) for row in trend] == [
+        "2024-01-01,1149.75,287.44,33.33", "2024-03-01,1480.00,493.33,0.00"
+    ]
+
+
+def test_a_brand_is_on_target_from_exactly_100_percent_and_without_a_target_neither(spark, tmp_path):
+    targets = records("ano mes id_marca valor", (2024, 1, 1, "949.75"), (2024, 1, 2, "350.00"))
+    folder = write_tables(tmp_path, **SHOP | {"meta": targets})
+    assert as_text(queries.brands_on_target(spark, folder)) == ["Alfa,949.75,949.75,100.00"]
+    assert as_text(queries.brands_below_target(spark, folder)) == ["Beta,2024,1,349.95,350.00,99.99"]

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import amount, sum_or_zero
 from tillhouse.functions.dates import month_of
-from tillhouse.marts import monthly, regions
+from tillhouse.ingest.updates import ORDER_UPDATE_COLUMNS, updated_orders
+from tillhouse.marts import monthly, regions, reports
+from tillhouse.operators.relational import having_keys
 from tillhouse.operators.staging import staging_scope
+from tillhouse.quality.profiles import ranking_depth, ranking_profile
 from tillhouse.sales import Sales
 from tillhouse.session import concurrently
-from tillhouse.sources.warehouse import StoredTable, Warehouse, partitions_of
+from tillhouse.sources.warehouse import WHOLE, StoredTable, Warehouse, partitions_of
 from tillhouse.status import ERROR, SUCCESS
 from tillhouse.timing import Stopwatch
 
@@ -52,6 +55,9 @@ REGIONAL_SALES = Mart("analise_regional", monthly.regional_sales, "receita_total
 MARTS = (BEST_SELLERS, BRAND_PERFORMANCE, KPIS, CANCELLATIONS, CATEGORY_VARIATION, REGIONAL_SALES)
 
 REGION_RANKING = "top10_best_sellers_regiao"
+ABSORBED_UPDATES = "pedido_alteracao_absorvida"
+
+REPORT_SCHEMA = "relatorio string, qtd_registros bigint, total_controle decimal(38,2)"
 
 
 def shared_by_all_marts(sales: Sales) -> Sales:
@@ -68,8 +74,7 @@ def publish_marts(
     def publish(mart: Mart) -> Publication:
         try:
             with stopwatch.measure("mart", mart.table):
-                stored = warehouse.refined(mart.table).replace(mart.build(sales)).read()
-                rows, total = stored.agg(F.count("*"), amount(sum_or_zero(mart.control_column))).first()
+                rows, total = _store(warehouse.refined(mart.table), mart.build(sales), F.col(mart.control_column))
         except Exception:
             log.exception("could not publish %s", mart.table)
             return Publication(mart.table, ERROR)
@@ -82,12 +87,11 @@ def publish_marts(
 def refresh_region_ranking(warehouse: Warehouse, sales: Sales) -> DataFrame:
     """Recompute the stored region ranking in full and return it. A failure leaves the old version in place.
 
-    Rows are stored in the order that dashboards ask for them, so a month's or region's top
-    places are found from Parquet's statistics without reading the rest.
+    Each month is a part of its own, sorted by region and place, so `ranking_of_month` opens no
+    other month's files and finds the top places from Parquet's statistics.
     """
     ranking = regions.region_ranking(sales).select(*regions.RANKING_COLUMNS, "uf", "id_produto", "participacao_pct")
-    clustered = ranking.sortWithinPartitions(*regions.IN_REGION, "ranking")
-    return warehouse.refined(REGION_RANKING).replace(clustered).read()
+    return warehouse.refined(REGION_RANKING).replace(ranking, F.col(regions.MONTH), ["regiao", "ranking"]).read()
 
 
 def stored_region_ranking(warehouse: Warehouse, sales: Sales) -> DataFrame:
@@ -96,23 +100,53 @@ def stored_region_ranking(warehouse: Warehouse, sales: Sales) -> DataFrame:
     return table.read() if table.exists() else refresh_region_ranking(warehouse, sales)
 
 
-def publish_by_month(table: StoredTable, rows: DataFrame) -> None:
-    """Store a mart with one partition per ``mes_ano``, so that `refresh_months` can replace some of them."""
-    table.replace(rows.withColumn("reprocessado", F.lit(False)), partition=F.col("mes_ano"))
+def ranking_of_month(warehouse: Warehouse, month: date) -> DataFrame:
+    """One month of the stored region ranking."""
+    return warehouse.refined(REGION_RANKING).read([month.replace(day=1).isoformat()])
 
 
-def refresh_months(
-    table: StoredTable, build: Callable[[Sales], DataFrame], sales: Sales, changed_orders: DataFrame
-) -> list[date]:
-    """Recompute the months in which ``changed_orders`` have their ``data``, and return those months.
+def publish_ranking_reports(warehouse: Warehouse, month: date, region: str, name_part: str) -> list[tuple]:
+    """Write the seven reports on the stored ranking as tables; returns each one's name, size and control total.
 
-    The other months' files stay untouched, and their orders never reach a shuffle. This suits
-    every mart in which one month doesn't depend on another.
+    Two of them show ``month``, one of those for ``region`` alone, and one follows the products with ``name_part``.
+    """
+    whole, of_month = warehouse.refined(REGION_RANKING).read(), ranking_of_month(warehouse, month)
+    wanted = {
+        "top_with_state": (reports.top_with_state(whole), F.col(regions.UNITS)),
+        "region_month_top": (reports.region_month_top(of_month, month, region), F.col("receita_total")),
+        "product_trajectory": (reports.product_trajectory(whole, name_part), F.col("participacao_pct")),
+        "compare_regions": (reports.compare_regions(of_month, month), F.col(regions.UNITS)),
+        "national_best_sellers": (reports.national_best_sellers(whole), F.lit(0)),
+        "ranking_profile": (ranking_profile(whole), F.col("total_linhas")),
+        "ranking_depth": (ranking_depth(whole), F.col("max_ranking")),
+    }
+    return concurrently(warehouse.spark, lambda name: (name, *_store(warehouse.refined(name), *wanted[name])), wanted)
+
+
+def absorb_order_updates(warehouse: Warehouse, mart: Mart, sales: Sales, updates: DataFrame) -> list[date]:
+    """Recompute the months of a published ``mart`` whose orders ``updates`` name, and return those months.
+
+    The updates are kept, and a month is rebuilt with all that were ever absorbed. The other months'
+    files stay untouched, and their orders never reach a shuffle. This suits every mart in which one
+    month doesn't depend on another.
     """
-    names = partitions_of(changed_orders, month_of("data"))
+    table, month = warehouse.refined(mart.table), F.col("mes_ano")
+    if not table.exists() or WHOLE in table.parts:
+        table.replace(table.read() if table.exists() else mart.build(sales), month)
+    absorbed = warehouse.trusted(ABSORBED_UPDATES).create(updates.schema)
+    absorbed.append_new(updates, "id")
+
+    changed = having_keys(sales.tables["pedido"], updates.select(F.col("id_pedido").alias("id")))
+    names = partitions_of(changed, month_of("data"))
     months = [date.fromisoformat(name) for name in names]
     if months:
-        in_months = (F.col("data") >= months[0]) & month_of("data").isin(months)
-        rebuilt = build(sales.of_orders(in_months)).withColumn("reprocessado", F.lit(True))
-        table.replace_partitions(rebuilt, F.col("mes_ano"), names)
+        touched = sales.of_orders((F.col("data") >= months[0]) & month_of("data").isin(months))
+        orders = touched.tables["pedido"].select("id", "data", *ORDER_UPDATE_COLUMNS)
+        updated = touched.with_orders(updated_orders(orders, absorbed.read(), datetime.now()))
+        table.replace_partitions(mart.build(updated), month, names)
     return months
+
+
+def _store(table: StoredTable, rows: DataFrame, control: Column) -> tuple[int, Decimal]:
+    """Replace ``table``, and read back its size and the sum of ``control``."""
+    return tuple(table.replace(rows).read().agg(F.count("*"), amount(sum_or_zero(control))).first())

@@ -10,9 +10,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import REPORT_MONTH, RUN_TIME
+from tillhouse.defaults import REPORT_MONTH
 from tillhouse.functions.dates import moment
-from tillhouse.ingest.updates import ORDER_UPDATE_COLUMNS, updated_orders
 from tillhouse.marts import monthly, publish, regions, reports
 from tillhouse.operators.staging import staging_scope
 from tillhouse.sales import Sales
@@ -127,7 +126,12 @@ def kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def brands_on_target(spark: SparkSession, folder: str, month: date = REPORT_MONTH) -> DataFrame:
     """The brands that met their target in one month, best first."""
-    return reports.brands_on_target(brand_performance(spark, folder), month.year, month.month)
+    sales = Sales.in_folder(spark, folder)
+    # The calendar says which days count for the month. It has one row per day.
+    of_month = sales.tables["calendario"].where((F.col("ano") == month.year) & (F.col("mes") == month.month))
+    days = [row.data for row in of_month.select("data").collect()]
+    performance = monthly.brand_performance(sales.of_orders(F.col("data").isin(days)))
+    return reports.brands_on_target(performance, month.year, month.month)
 
 
 def brands_below_target(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,17 +154,26 @@ def refresh_region_ranking(
     return store(Warehouse.at(spark, output), Sales.in_folder(spark, folder)).select(*regions.RANKING_COLUMNS)
 
 
+def publish_ranking_reports(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    month: date = REPORT_MONTH,
+    region: str = "Sudeste",
+    name_part: str = "Zuvaxi",
+) -> DataFrame:
+    """Store the region ranking by month and write its reports from there; returns their sizes and control totals."""
+    warehouse = Warehouse.at(spark, output)
+    publish.refresh_region_ranking(warehouse, Sales.in_folder(spark, folder))
+    written = publish.publish_ranking_reports(warehouse, month, region, name_part)
+    return literal_rows(spark, written, publish.REPORT_SCHEMA)
+
+
 def refresh_changed_months(
     spark: SparkSession, folder: str, output: str | None = None, since: datetime = datetime(2025, 1, 1)
 ) -> DataFrame:
     """The cancellation mart after absorbing the order updates received from ``since`` on, month by month."""
-    sales, mart = Sales.in_folder(spark, folder), publish.CANCELLATIONS
-    table = Warehouse.at(spark, output).refined(f"{mart.table}_mensal")
-    if not table.exists():
-        publish.publish_by_month(table, mart.build(sales))
-
-    orders = sales.tables["pedido"].select("id", "data", *ORDER_UPDATE_COLUMNS)
-    feed = sales.tables["pedido_alteracao"].where(F.col("recebido_em") >= moment(since))
-    changed = sales.orders().join(feed.select("id_pedido").distinct(), "id_pedido")
-    publish.refresh_months(table, mart.build, sales.with_orders(updated_orders(orders, feed, RUN_TIME)), changed)
-    return table.read()
+    warehouse, sales, mart = Warehouse.at(spark, output), Sales.in_folder(spark, folder), publish.CANCELLATIONS
+    updates = sales.tables["pedido_alteracao"].where(F.col("recebido_em") >= moment(since))
+    months = publish.absorb_order_updates(warehouse, mart, sales, updates)
+    return warehouse.refined(mart.table).read().withColumn("reprocessado", F.col("mes_ano").isin(months))

@@ -233,3 +233,19 @@ updated AS (
 SELECT *, mes_ano IN (SELECT mes_ano FROM orders WHERE id IN (SELECT id_pedido FROM recent)) AS reprocessado
 FROM ({_cancellations("updated")})""",
 )
+
+RANKING_REPORT_TOTALS = "\nUNION ALL\n".join(
+    f"SELECT '{report}' AS relatorio, count(*) AS qtd_registros, "
+    f"{money(f'coalesce(sum({column}), 0)')} AS total_controle FROM ({rows})"
+    for report, column, rows in (
+        ("top_with_state", "qtd_vendida", TOP_WITH_STATE),
+        ("region_month_top", "receita_total", REGION_MONTH_TOP),
+        ("product_trajectory", "participacao_pct", PRODUCT_TRAJECTORY),
+        ("compare_regions", "qtd_vendida", REGIONS_COMPARED),
+        ("national_best_sellers", "0", NATIONAL_BEST_SELLERS),
+        ("ranking_profile", "size", statement(REGION_RANKS, "SELECT count(*) AS size FROM region_ranks")),
+        ("ranking_depth", "depth", statement(
+            REGION_RANKS, "SELECT max(ranking) AS depth FROM region_ranks GROUP BY mes_referencia, regiao"
+        )),
+    )
+)
