@@ -1,18 +1,22 @@
 """A stream ends at its batch result, whatever the arrival order, the batch boundaries and the stops."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
-from tests.support import add_file, as_text, assert_same_rows, run_sql, stopping_before_write, write_tables
+from tests.support import Stopped, add_file, as_text, assert_same_rows, run_sql, stopping_before_write, write_tables
 from tillhouse.ingest.loader import AUDIT_LOG, quarantined_records
 from tillhouse.ingest.sql import ACCEPTED_ORDERS
 from tillhouse.model import ORDERS
+from tillhouse.operators.relational import sum_by
 from tillhouse.quality.report import HISTORY
 from tillhouse.sources.parquet import ParquetFolder
+from tillhouse.sources.warehouse import Batch
 from tillhouse.streaming import orders, queries, sql, totals
-from tillhouse.streaming.runtime import OrderBuckets
+from tillhouse.streaming.runtime import Journal
 
 TABLES = awkward_tables(seed=2)
 
@@ -45,18 +49,49 @@ def test_a_stopped_stream_resumes_to_the_batch_result(
     assert_same_rows(result.toArrow(), run_sql(folder, statement))
 
 
-def test_late_updates_revise_the_transitions_of_their_own_buckets_alone(spark, warehouse, tmp_path):
+def test_a_late_update_revises_the_transitions_and_writes_only_its_own_orders(spark, warehouse, tmp_path):
     folder = str(tmp_path / "tables")
+    tables = warehouse.trusted(orders.STATUS_UPDATES), warehouse.refined(orders.TRANSITION_COUNTS)
 
     def run():
-        updates = ParquetFolder(spark, folder).stream("pedido_alteracao")
-        orders.track_status_transitions(warehouse, updates, buckets=OrderBuckets(width=100)).awaitTermination()
-        return warehouse.trusted(orders.STATUS_UPDATES).parts
+        return queries.stream_status_transitions(spark, folder, warehouse.root)
 
-    before = feed_in_parts(folder, ["pedido_alteracao"], run, orders.TRANSITION_COUNTS)
+    feed_in_parts(folder, ["pedido_alteracao"], run, orders.TRANSITION_COUNTS)
+    before = [table.parts for table in tables]
     add_file(folder, "pedido_alteracao", [{"id": -1, "id_pedido": 7, "status": "PAGO", "alterado_em": "2023-06-01"}])
-    assert [bucket for bucket, part in run().items() if part != before[bucket]] == ["0"] and len(before) > 1
-    assert_same_rows(orders.transition_report(warehouse).toArrow(), run_sql(folder, sql.STATUS_TRANSITIONS))
+    assert_same_rows(run().toArrow(), run_sql(folder, sql.STATUS_TRANSITIONS))
+    for table, old in zip(tables, before):
+        assert old.items() < table.parts.items()
+        assert 0 < table.read(table.parts.keys() - old.keys()).count() <= 5 < table.read().count() / 30
+
+
+def test_a_journal_merges_its_parts_like_a_counter_and_a_replay_sees_the_same_revision(spark, warehouse):
+    journal = Journal(warehouse.refined("totals"), "id", partial(sum_by, key=["id"]), fan_in=2)
+    one_each, parts = spark.range(3).withColumn("units", F.lit(1)), []
+    for number in range(5):
+        journal.absorb(one_each, Batch("test", number))
+        parts.append(len(journal.table.parts))
+    assert parts == [1, 2, 2, 3, 2]
+    before, after = journal.revisions(one_each, Batch("test", 4))
+    assert as_text(before, "units") == ["4"] * 3 and as_text(after) == as_text(journal.read()) == ["0,5", "1,5", "2,5"]
+
+
+def test_lines_that_came_before_their_order_or_product_count_once_those_are_known(spark, warehouse, tmp_path):
+    halves = {name: [row for row in TABLES[name] if row["id"] % 2] for name in ("pedido", "produto", "pedido_item")}
+    folder = write_tables(tmp_path / "tables", **TABLES | halves)
+
+    def deliver(name):
+        add_file(folder, name, [row for row in TABLES[name] if row["id"] % 2 == 0])
+
+    queries.stream_best_sellers(spark, folder, warehouse.root)
+    deliver("pedido")
+    deliver("pedido_item")
+    with stopping_before_write(totals.RUNNING_UNITS), pytest.raises(Stopped):
+        queries.stream_best_sellers(spark, folder, warehouse.root)
+    queries.stream_best_sellers(spark, folder, warehouse.root)
+    deliver("produto")
+    result = queries.stream_best_sellers(spark, folder, warehouse.root)
+    assert_same_rows(result.toArrow(), run_sql(folder, sql.LIVE_BEST_SELLERS))
 
 
 def test_an_earlier_record_that_arrives_later_displaces_the_order_loaded_before(spark, warehouse, tmp_path):

@@ -1,11 +1,13 @@
 """Per-order state kept from streams: current values, agreement with the lines, and status changes.
 
-The state lies in tables bucketed by order id. A batch rewrites the buckets that it touches and
-recomputes their share of the figures, which is how late rows revise earlier results.
+The state lies in journals sorted by order id. A batch appends its own rows, looks up only the
+orders that it touches, and adds the difference that it makes to their figures. That is how late
+rows revise earlier results.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,11 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.dimensions.histories import status_changes
 from tillhouse.functions.arithmetic import amount, or_zero, sum_or_zero
 from tillhouse.functions.dates import month_of, whole_seconds_between
+from tillhouse.functions.logic import any_of
 from tillhouse.ingest.updates import ORDER_UPDATE_COLUMNS, UPDATE_ORDER
 from tillhouse.operators.relational import latest_per_key, sum_by, union_all
 from tillhouse.quality.findings import billable_value, totals_disagree
 from tillhouse.sources.warehouse import Batch, Warehouse
-from tillhouse.streaming.runtime import OrderBuckets, RunningTable, first_arrivals, start_stream
+from tillhouse.streaming.runtime import Journal, first_arrivals, start_stream
 
 CURRENT_ORDERS = "pedido_atual"
 MATCHED_ORDERS = "pedido_conciliado"
@@ -27,34 +30,29 @@ MATCHING_COUNTS = "conciliacao_pedidos"
 STATUS_UPDATES = "pedido_status_recebido"
 TRANSITION_COUNTS = "transicoes_status"
 
-_BUCKET = "faixa"
+_OUTCOME = ("data", "situacao")
 _TRANSITION = ("mes_ano", "status_anterior", "status_novo")
 
 
-def keep_current_orders(
-    warehouse: Warehouse, updates: DataFrame, every: str | None = None, buckets: OrderBuckets = OrderBuckets()
-) -> StreamingQuery:
-    """Keep each order's latest update in `CURRENT_ORDERS`. An older one that arrives later changes nothing."""
-    latest = partial(latest_per_key, key=["id_pedido"], order=["alterado_em", "id_alteracao"])
-    current = RunningTable(warehouse.trusted(CURRENT_ORDERS), buckets.number, latest)
+def keep_current_orders(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Upsert the updates into `current_orders`. An older one that arrives later changes nothing."""
     rows = updates.select("id_pedido", *ORDER_UPDATE_COLUMNS, "alterado_em", F.col("id").alias("id_alteracao"))
-    return start_stream(warehouse, CURRENT_ORDERS, rows, current.absorb, every)
+    return start_stream(warehouse, CURRENT_ORDERS, rows, _latest_updates(warehouse).absorb, every)
+
+
+def current_orders(warehouse: Warehouse) -> DataFrame:
+    """Each order's latest update. The stored table also holds replaced ones until its parts are merged."""
+    return _latest_updates(warehouse).read()
 
 
 def match_orders_and_lines(
-    warehouse: Warehouse,
-    orders: DataFrame,
-    lines: DataFrame,
-    every: str | None = None,
-    buckets: OrderBuckets = OrderBuckets(),
+    warehouse: Warehouse, orders: DataFrame, lines: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Match two streams by order, whichever side comes first, and keep the counts for `matching_report`.
 
     A stream join would hold every line forever. Here an order's state is one row: what the order
     says, and the count and value of its lines so far.
     """
-    bucket = buckets.number
-    matched = RunningTable(warehouse.trusted(MATCHED_ORDERS), bucket, _merge_sides)
     outcome = (
         F.when(F.col("data").isNull(), "no_order")
         .when(F.col("qtd_itens") == 0, "no_lines")
@@ -62,55 +60,81 @@ def match_orders_and_lines(
         .otherwise("ok")
     )
 
-    def absorb(rows: DataFrame, batch: Batch) -> None:
-        touched = matched.absorb(rows, batch)
-        counts = matched.table.read(touched).groupBy(bucket.alias(_BUCKET), "data", outcome.alias("situacao")).agg(
-            F.count("*").alias("qtd_pedidos"), F.sum("qtd_itens").alias("qtd_itens")
-        )
-        warehouse.refined(MATCHING_COUNTS).replace_partitions(counts, F.col(_BUCKET), touched, batch)
+    def figures(matched: DataFrame, sign: int) -> DataFrame:
+        signed = {"qtd_pedidos": F.lit(sign).cast("bigint"), "qtd_itens": sign * F.col("qtd_itens")}
+        return matched.withColumns({"situacao": outcome} | signed).select(*_OUTCOME, *signed)
 
     sides = union_all([
         orders.select(F.col("id").alias("id_pedido"), "data", "vlr_total"),
         lines.select("id_pedido", F.col("id").alias("id_item"), amount(billable_value()).alias("vlr_itens")),
     ])
     arrivals = first_arrivals(sides).withColumn("qtd_itens", F.col("id_item").isNotNull().cast("bigint"))
+    state = Journal(warehouse.trusted(MATCHED_ORDERS), "id_pedido", _merge_sides)
+    absorb = partial(_revise, state, figures, _counts(warehouse, MATCHING_COUNTS, _OUTCOME))
     return start_stream(warehouse, MATCHED_ORDERS, arrivals.drop("id_item"), absorb, every)
 
 
 def matching_report(warehouse: Warehouse) -> DataFrame:
     """Orders and their lines per order day and outcome: 'ok', 'mismatch', 'no_lines' or 'no_order'."""
-    return sum_by(warehouse.refined(MATCHING_COUNTS).read().drop(_BUCKET), ["data", "situacao"])
+    return _counts(warehouse, MATCHING_COUNTS, _OUTCOME).read()
 
 
-def track_status_transitions(
-    warehouse: Warehouse, updates: DataFrame, every: str | None = None, buckets: OrderBuckets = OrderBuckets()
-) -> StreamingQuery:
-    """Keep the figures for `transition_report`. Updates are kept too, as a late one can fall between any two."""
-    bucket = buckets.number
-    received = RunningTable(warehouse.trusted(STATUS_UPDATES), bucket, lambda rows: rows.distinct())
+def track_status_transitions(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the figures for `transition_report`. Updates are kept too, as a late one can fall between any two.
+
+    Changes are counted per length of wait, so that the longest wait can be withdrawn like any other.
+    """
     wait = or_zero(whole_seconds_between(F.col("mudanca_anterior"), F.col("alterado_em")))
 
-    def absorb(rows: DataFrame, batch: Batch) -> None:
-        touched = received.absorb(rows, batch)
-        changes = status_changes(received.table.read(touched)).with_previous("mudanca_anterior", "alterado_em").rows
-        dated = changes.withColumns({_BUCKET: bucket, "mes_ano": month_of(F.col("alterado_em").cast("date"))})
-        counts = dated.withColumnRenamed("status", "status_novo").groupBy(_BUCKET, *_TRANSITION).agg(
-            F.count("*").alias("qtd_mudancas"), F.sum(wait).alias("segundos_total"), F.max(wait).alias("segundos_max")
+    def figures(received: DataFrame, sign: int) -> DataFrame:
+        return status_changes(received).with_previous("mudanca_anterior", "alterado_em").rows.select(
+            month_of(F.col("alterado_em").cast("date")).alias("mes_ano"),
+            "status_anterior",
+            F.col("status").alias("status_novo"),
+            wait.alias("segundos"),
+            F.lit(sign).cast("bigint").alias("qtd_mudancas"),
         )
-        warehouse.refined(TRANSITION_COUNTS).replace_partitions(counts, F.col(_BUCKET), touched, batch)
 
+    state = Journal(warehouse.trusted(STATUS_UPDATES), "id_pedido", lambda rows: rows.distinct())
+    absorb = partial(_revise, state, figures, _waits(warehouse))
     return start_stream(warehouse, STATUS_UPDATES, updates.select("id_pedido", *UPDATE_ORDER, "status"), absorb, every)
 
 
 def transition_report(warehouse: Warehouse) -> DataFrame:
     """Per month and pair of statuses: how many orders made the change, and how long they had waited for it."""
-    return warehouse.refined(TRANSITION_COUNTS).read().groupBy(*_TRANSITION).agg(
+    return _waits(warehouse).read().groupBy(*_TRANSITION).agg(
         F.sum("qtd_mudancas").alias("qtd_mudancas"),
-        F.sum("segundos_total").alias("segundos_total"),
-        F.max("segundos_max").alias("segundos_max"),
+        F.sum(F.col("qtd_mudancas") * F.col("segundos")).alias("segundos_total"),
+        F.max("segundos").alias("segundos_max"),
     )
 
 
+def _revise(
+    state: Journal, figures: Callable[[DataFrame, int], DataFrame], counts: Journal, rows: DataFrame, batch: Batch
+) -> None:
+    """Withdraw the ``figures`` that the touched orders had, and add those that they have now."""
+    before, after = state.revisions(rows, batch)
+    counts.absorb(figures(before, -1).unionByName(figures(after, 1)), batch)
+
+
+def _latest_updates(warehouse: Warehouse) -> Journal:
+    latest = partial(latest_per_key, key=["id_pedido"], order=["alterado_em", "id_alteracao"])
+    return Journal(warehouse.trusted(CURRENT_ORDERS), "id_pedido", latest)
+
+
+def _waits(warehouse: Warehouse) -> Journal:
+    return _counts(warehouse, TRANSITION_COUNTS, [*_TRANSITION, "segundos"])
+
+
+def _counts(warehouse: Warehouse, table: str, key: Sequence[str]) -> Journal:
+    """A journal of signed counts per ``key``. Groups that add up to nothing disappear."""
+
+    def net(signed: DataFrame) -> DataFrame:
+        return sum_by(signed, key).where(any_of(F.col(count) != 0 for count in signed.drop(*key).columns))
+
+    return Journal(warehouse.refined(table), key[0], net)
+
+
 def _merge_sides(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id_pedido").agg(
         F.max("data").alias("data"),

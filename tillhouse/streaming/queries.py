@@ -26,7 +26,7 @@ def stream_order_upserts(spark: SparkSession, folder: str, output: str | None =
     """Every order's current state according to the stream of updates."""
     source, warehouse = ParquetFolder(spark, folder), Warehouse.at(spark, output)
     orders.keep_current_orders(warehouse, source.stream("pedido_alteracao")).awaitTermination()
-    return warehouse.trusted(orders.CURRENT_ORDERS).read()
+    return orders.current_orders(warehouse)
 
 
 def stream_daily_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

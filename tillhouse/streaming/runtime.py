@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.relational import having_keys
 from tillhouse.operators.staging import stage, staging_scope
 from tillhouse.session import prepare_session
 from tillhouse.sources.warehouse import Batch, StoredTable, Warehouse, partitions_of
@@ -29,22 +30,6 @@ _STATE_SETTINGS = {
 _START_LOCK = threading.Lock()
 
 
-@dataclass(frozen=True)
-class OrderBuckets:
-    """Partitions a table by ranges of ``width`` order ids, dealt in turn to ``count`` buckets.
-
-    Most news is about recent orders, whose ids are close, so a batch rewrites few buckets. Neither
-    number may change during a table's life: choose ``count`` for the orders that it will ever hold.
-    """
-
-    width: int = 10_000_000
-    count: int = 256
-
-    @property
-    def number(self) -> Column:
-        return F.pmod(F.call_function("div", F.col("id_pedido"), F.lit(self.width)), F.lit(self.count))
-
-
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of ``stream`` once, in the first micro-batch that has it.
 
@@ -93,6 +78,47 @@ class RunningTable:
         return touched
 
 
+@dataclass(frozen=True)
+class Journal:
+    """A table to which a batch appends only its own rows, sorted by ``key``. Reading it combines them with the older.
+
+    Parts are merged like the digits of a counter: every ``fan_in`` batches become one part, every
+    ``fan_in`` of those one again, and so on. So there are few parts, and a row is rewritten few times.
+    """
+
+    table: StoredTable
+    key: str
+    combine: Callable[[DataFrame], DataFrame]
+    fan_in: int = 16
+
+    def read(self) -> DataFrame:
+        return self.combine(self.table.read())
+
+    def absorb(self, changes: DataFrame, batch: Batch) -> DataFrame:
+        """Append ``changes``, once per ``batch``, and return them as stored."""
+        if not self.table.holds(batch):
+            self._merge_parts_before(batch)
+        return self.table.append(self.combine(changes).sortWithinPartitions(self.key), batch)
+
+    def revisions(self, changes: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        """`absorb` the ``changes``, and return the staged rows of their keys alone, as they were and as they are."""
+        added = self.absorb(changes, batch)
+        older = self.table.read(self.table.parts.keys() - {batch.name})
+        before = stage(self.combine(having_keys(older, added.select(self.key))))
+        return before, added if before.isEmpty() else stage(self.combine(before.unionByName(added)))
+
+    def _merge_parts_before(self, batch: Batch) -> None:
+        span = 1
+        while batch.number and batch.number % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        # A part's name ends in the number of its last batch.
+        merged = [name for name in self.table.parts if int(name.rpartition("-")[2]) >= batch.number - span]
+        if len(merged) > 1:
+            rows = self.combine(self.table.read(merged))
+            ordered = rows.repartitionByRange(self.key, F.hash(*rows.columns)).sortWithinPartitions(self.key)
+            self.table.append(ordered, Batch("merged", batch.number - 1), instead_of=merged)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that are unset while a query starts; it keeps a copy of the session."""

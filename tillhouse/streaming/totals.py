@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.arithmetic import amount, percentage, sum_or_zero
-from tillhouse.marts.monthly import rank_in_state, units_by_state
-from tillhouse.operators.relational import sum_by, union_all
-from tillhouse.operators.staging import stage
+from tillhouse.marts.monthly import rank_in_state
+from tillhouse.operators.relational import having_keys, sum_by, union_all
+from tillhouse.operators.staging import stage, staging_scope
 from tillhouse.quality.findings import row_rules
 from tillhouse.quality.report import HISTORY, history_rows, status_if
-from tillhouse.sales import Sales, is_cancelled, is_live
+from tillhouse.sales import Sales, is_cancelled, is_live, order_month
 from tillhouse.sources.parquet import Tables
 from tillhouse.sources.warehouse import Batch, Warehouse
 from tillhouse.streaming.runtime import RunningTable, first_arrivals, start_stream
 
 DAILY_SALES = "vendas_diarias"
+ARRIVED_UNITS = "unidades_recebidas"
 RUNNING_UNITS = "unidades_mensal_estado"
 CURRENT_BEST_SELLERS = "mais_vendidos_atuais"
 MONITOR = "monitor_pedidos"
@@ -53,21 +54,51 @@ def keep_best_sellers(
     """Keep each month and state's top products by live units in `CURRENT_BEST_SELLERS`.
 
     Orders and products come from ``sales``. All products' units are kept, since any of them may
-    rise into the top, and the months that a batch touches are ranked again.
+    rise into the top, and the months that a batch touches are ranked again. Units whose order or
+    product is still unknown wait, and are looked up again with every batch and at every start.
     """
     key, month = ["mes_ano", "sgl_uf_entrega", "id_produto"], F.col("mes_ano")
+    arrived, top = warehouse.trusted(ARRIVED_UNITS), warehouse.refined(CURRENT_BEST_SELLERS)
     units = RunningTable(warehouse.refined(RUNNING_UNITS), month, partial(sum_by, key=key))
 
-    def absorb(new_lines: DataFrame, batch: Batch) -> None:
-        added = units_by_state(sales.with_lines(new_lines)).select(*key, "total_qtd").fillna({"total_qtd": 0})
-        months = units.absorb(stage(added), batch)
+    def fold_in(batch: Batch) -> None:
+        placed = arrived.read([batch.name]).where(month.isNotNull())
+        months = units.absorb(placed.select(*key, F.col("qtd_produto").alias("total_qtd")), batch)
         named = units.table.read(months).join(sales.products("nome_produto"), "id_produto")
-        warehouse.refined(CURRENT_BEST_SELLERS).replace_partitions(rank_in_state(named, places), month, months, batch)
+        top.replace_partitions(rank_in_state(named, places), month, months, batch)
+
+    def absorb(new_lines: DataFrame, batch: Batch) -> None:
+        # The lookup is stored first. A replay can't repeat it: more orders may be known by then.
+        if not arrived.holds(batch):
+            waiting = [arrived.read().where(month.isNull())] if arrived.exists() else []
+            arrived.append(_with_month_and_state(union_all([new_lines, *waiting]), sales), batch, arrived.parts)
+        fold_in(batch)
+
+    # A lookup that a stop left unfinished is folded in before the next replaces it.
+    for last in map(arrived.last_batch, (CURRENT_BEST_SELLERS, ARRIVED_UNITS)):
+        if not top.holds(last):
+            fold_in(last)
+    if arrived.exists():
+        with staging_scope():
+            retried = _with_month_and_state(arrived.read().where(month.isNull()), sales)
+            if not retried.where(month.isNotNull()).isEmpty():
+                arrived.append(retried, arrived.last_batch(ARRIVED_UNITS).next, arrived.parts)
+                fold_in(arrived.last_batch(ARRIVED_UNITS))
 
     live = lines.where(is_live()).select("id", "id_pedido", "id_produto", "qtd_produto")
     return start_stream(warehouse, CURRENT_BEST_SELLERS, first_arrivals(live), absorb, every)
 
 
+def _with_month_and_state(lines: DataFrame, sales: Sales) -> DataFrame:
+    """The units of ``lines`` per order and product. The month is null unless both of those are known."""
+    sold = stage(lines.groupBy("id_pedido", "id_produto").agg(sum_or_zero("qtd_produto").alias("qtd_produto")))
+    orders = sales.with_orders(having_keys(sales.tables["pedido"], sold.select(F.col("id_pedido").alias("id"))))
+    dated = sold.join(orders.orders("sgl_uf_entrega"), "id_pedido", "left")
+    unknown = sold.select("id_produto").distinct().join(sales.products(), "id_produto", "left_anti")
+    marked = dated.join(unknown.withColumn("unknown", F.lit(True)), "id_produto", "left")
+    return marked.select(*sold.columns, "sgl_uf_entrega", F.when(F.isnull("unknown"), order_month()).alias("mes_ano"))
+
+
 def monitor_orders(warehouse: Warehouse, orders: DataFrame, tables: Tables, every: str | None = None) -> StreamingQuery:
     """Check arriving orders, and keep each load day's results in the quality history.
 
