@@ -37,6 +37,7 @@ def test_one_command_goes_from_files_to_checked_marts_and_retries_a_failed_stage
     for name, rows in SHOP.items():
         with open(tmp_path / f"{model.SPECS[name].delivered_as}.csv", "w", encoding="utf-8", newline="") as file:
             csv.writer(file).writerows([rows[0].keys(), *(row.values() for row in rows)])
+    (tmp_path / "feriado.csv").write_text("data,nome\n2024-01-01,Ano Novo\n")
     with stopping_before_write(REGION_RANKING, times=1):
         assert command("daily", "--csv", tmp_path, "--gate", "--language", "en_US", "--retry-delay", 0) == 0
 
@@ -46,7 +47,9 @@ def test_one_command_goes_from_files_to_checked_marts_and_retries_a_failed_stage
     assert {"load,pedido,1,0", "mart,kpis_vendas,1,0", "stage,refresh_ranking,2,1", "check,units,1,0"} <= set(
         as_text(timings, "etapa", "passo", "qtd_execucoes", "qtd_falhas")
     )
-    assert command("sql", "SELECT descricao FROM trusted.data WHERE data = '2024-01-01'") == 0
+    assert command("organize") == command("star") == 0
+    assert as_text(warehouse.table(model.STAR, "dim_tempo").read().where("eh_feriado"), "nome_feriado") == ["Ano Novo"]
+    assert command("sql", "SELECT descricao FROM trusted.data WHERE eh_feriado") == 0
     assert "Monday, 01 January 2024" in capsys.readouterr().out
 
 

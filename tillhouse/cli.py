@@ -15,6 +15,7 @@ from tillhouse.analytics.targets import ATTAINMENT, target_attainment
 from tillhouse.dimensions.calendar import mark_stored_calendar
 from tillhouse.dimensions.star import publish_star, star_summary
 from tillhouse.functions.dates import LANGUAGES, PORTUGUESE
+from tillhouse.ingest.layout import organize_lines, organize_orders
 from tillhouse.ingest.loader import LOADABLE_TABLES, Loader, RejectedRecords
 from tillhouse.ingest.records import corrected_rows
 from tillhouse.marts.publish import PUBLICATION_SCHEMA, publish_marts, refresh_region_ranking, shared_by_all_marts
@@ -93,6 +94,14 @@ def retry(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return True
 
 
+def organize(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Store the orders by month and the lines by order."""
+    warehouse = _warehouse(spark, arguments)
+    organize_orders(warehouse)
+    organize_lines(warehouse)
+    return True
+
+
 def publish(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Rebuild the six marts and the region ranking."""
     warehouse = _warehouse(spark, arguments)
@@ -213,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--retry-delay", type=float, default=300, help="seconds before a failed stage's second try")
     add(load, loading).add_argument("--strict", action="store_true", help="fail instead of quarantining records")
     add(retry, stored)
+    add(organize, stored)
     add(publish, stored)
     add(validate, stored).add_argument("layer", choices=(TRUSTED, REFINED, STAR))
     add(star, stored)

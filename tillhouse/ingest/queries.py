@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from tillhouse import model
 from tillhouse.defaults import RUN_TIME
 from tillhouse.functions.dates import moment
-from tillhouse.ingest import updates
+from tillhouse.governance.pseudonyms import publish_pseudonyms
+from tillhouse.ingest import layout, updates
+from tillhouse.ingest.corrections import merge_corrections
 from tillhouse.ingest.loader import DELIVERED_TABLES, Loader, quarantined_records
-from tillhouse.ingest.records import REASON, RECORD_ID, assign_serial_keys, parse_records
+from tillhouse.ingest.records import REASON, RECORD_ID, UNKNOWN_PARENT, assign_serial_keys, parse_records
 from tillhouse.model import TableSpec
+from tillhouse.operators.relational import union_all
 from tillhouse.operators.staging import stage
 from tillhouse.quality.trusted import post_load_profile
+from tillhouse.sales import Sales
+from tillhouse.session import concurrently
 from tillhouse.sources.database import Database
 from tillhouse.sources.parquet import ParquetFolder
 from tillhouse.sources.warehouse import Warehouse
@@ -67,6 +72,38 @@ def load_customers(
     return _appended(spark, folder, output, run_time, model.CUSTOMERS)
 
 
+def load_categories(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Load the delivered categories; returns each record with why it was refused, or as stored with its path."""
+    source, spec = ParquetFolder(spark, folder), model.CATEGORIES
+    warehouse = Warehouse.at(spark, output).create_layers(source)
+    Loader(warehouse, run_time, [spec]).load(source["carga_cadastro"])
+    refused = quarantined_records(warehouse).where(F.col("tabela") == spec.name).select("id", REASON)
+    records = parse_records(source["carga_cadastro"], spec).select(F.col(RECORD_ID).alias("id"), *spec.key)
+    accepted = records.join(refused, "id", "left_anti").join(warehouse[spec.name], list(spec.key))
+    no_path = refused.withColumn("caminho_completo", F.lit(None).cast("string"))
+    return union_all([no_path, accepted]).select("id", REASON, *spec.field_names, "caminho_completo")
+
+
+def load_pseudonyms(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Load the delivered customers and then their pseudonyms, and return the pseudonyms appended.
+
+    The customers stored before get the standard pseudonym, so a delivered one can't be their second.
+    """
+    source, spec = ParquetFolder(spark, folder), model.PSEUDONYMS
+    warehouse = Warehouse.at(spark, output).create_layers(source)
+    table = warehouse.table(spec.layer, spec.name)
+    if table.read().isEmpty():
+        publish_pseudonyms(warehouse, source["cliente_pii"])
+    loader = Loader(warehouse, run_time, [model.CUSTOMERS, spec])
+    customers = source["carga_csv"].where(F.col("tabela") == model.CUSTOMERS.name)
+    loader.load(customers.union(source["carga_cadastro"].where(F.col("tabela") == spec.name)))
+    return table.read(loader.last_load(spec).names_so_far)
+
+
 def recover_early_lines(
     spark: SparkSession,
     folder: str,
@@ -74,22 +111,22 @@ def recover_early_lines(
     run_time: datetime = RUN_TIME,
     previous_run: datetime = datetime(2025, 1, 9),
 ) -> DataFrame:
-    """Load orders and lines in two runs, then retry the first run's orphans; returns the lines that got in so.
+    """Load the deliveries in two runs; returns the line records that the first had to refuse and the second let in.
 
-    Those are the lines that were delivered before ``previous_run``, and their order only after it.
+    Those were delivered before ``previous_run``, and their order or product only after it.
     """
-    source, specs = ParquetFolder(spark, folder), [model.ORDERS, model.LINES]
+    source = ParquetFolder(spark, folder)
     warehouse, deliveries = Warehouse.at(spark, output).create_layers(source), source["carga_csv"]
-    Loader(warehouse, previous_run, specs).load(deliveries.where(F.col("recebido_em") < moment(previous_run)))
-    loader = Loader(warehouse, run_time, specs)
-    loader.load(deliveries)
-    retried = loader.retry_orphans()
-    recovered = loader.last_loaded_rows(model.LINES)
-    return recovered if model.LINES in retried else recovered.where(F.lit(False))
+    Loader(warehouse, previous_run).load(deliveries.where(F.col("recebido_em") < moment(previous_run)))
+    orphans = quarantined_records(warehouse).where(F.col(REASON) == UNKNOWN_PARENT)
+    Loader(warehouse, run_time).load(deliveries)
+    released = orphans.join(quarantined_records(warehouse), "id", "left_anti")
+    lines = parse_records(deliveries.join(released, "id", "left_semi"), model.LINES)
+    return lines.select(RECORD_ID, *model.LINES.field_names)
 
 
 def assign_line_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid order lines delivered without an id, with the ids that a load gives them."""
+    """The valid order lines delivered without an id, numbered on from the highest id stored or delivered."""
     tables = ParquetFolder(spark, folder)
     parsed = stage(parse_records(tables["carga_csv"], model.LINES).select(RECORD_ID, *model.LINES.field_names, REASON))
     return assign_serial_keys(parsed, tables["pedido_item"], "id").drop(REASON)
@@ -100,9 +137,20 @@ def apply_order_updates(
 ) -> DataFrame:
     """Replace the order table with one that shows each order's last update, and return the orders."""
     source = ParquetFolder(spark, folder)
-    table = Warehouse.at(spark, output).create_layers(source).trusted(model.ORDERS.name)
-    table.replace(updates.updated_orders(table.read(), source["pedido_alteracao"], run_time))
-    return table.read().select("id", "data", *updates.ORDER_UPDATE_COLUMNS, "criado_em", "atualizado_em")
+    warehouse = Warehouse.at(spark, output).create_layers(source)
+    layout.update_stored_orders(warehouse, source["pedido_alteracao"], run_time)
+    return warehouse["pedido"].select("id", "data", *updates.ORDER_UPDATE_COLUMNS, "criado_em", "atualizado_em")
+
+
+def organize_sales_tables(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Store the orders by month and the lines by order, then update the orders; returns control figures of both."""
+    source = ParquetFolder(spark, folder)
+    warehouse = Warehouse.at(spark, output).create_layers(source)
+    concurrently(spark, lambda organize: organize(warehouse), [layout.organize_orders, layout.organize_lines])
+    layout.update_stored_orders(warehouse, source["pedido_alteracao"], run_time)
+    return layout.control_figures(Sales(warehouse))
 
 
 def upsert_products(
@@ -114,6 +162,21 @@ def upsert_products(
     return table.replace(updates.upserted_products(table.read(), source["produto_alteracao"], run_time)).read()
 
 
+def upsert_brands_and_targets(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Merge the delivered corrections into the brands and then into their targets; returns the rows of both."""
+    source = ParquetFolder(spark, folder)
+    warehouse = Warehouse.at(spark, output).create_layers(source)
+    merged = union_all(
+        merge_corrections(warehouse, source["carga_csv"], spec, run_time)
+        .withColumnRenamed("id", "id_marca")
+        .withColumn("tabela", F.lit(spec.name))
+        for spec in (model.BRANDS, model.MONTHLY_TARGETS)
+    )
+    return merged.select("tabela", "id_marca", "ano", "mes", "nome", "dia", "valor", "criado_em", "atualizado_em")
+
+
 def exchange_with_database(spark: SparkSession, folder: str, table: str = "pedido") -> DataFrame:
     """Write the orders to a table of the database that the environment names, and return them as read back.
 

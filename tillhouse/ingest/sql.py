@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from tillhouse import model
 from tillhouse.functions.csv_text import NULL_CELLS
 from tillhouse.model import Field, TableSpec
-from tillhouse.sql import last_update, statement
+from tillhouse.sql import last_update, money, statement
 
 _CELL = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
 _RUN_TIME = "TIMESTAMP '2025-01-16'"
+_TRUE_WORDS, _FALSE_WORDS = ("true", "t", "yes", "y", "on", "1"), ("false", "f", "no", "n", "off", "0")
 
 _PARENTS_FIRST = (
     model.BRANDS, model.PRODUCTS, model.CALENDAR, model.CUSTOMERS, model.ORDERS, model.LINES, model.MONTHLY_TARGETS
@@ -31,6 +32,9 @@ def _converted(field: Field) -> str:
     if sql_type == "date":
         written_in_full = rf"regexp_full_match({cell}, '\d{{4}}-\d\d-\d\d') AND {cell} >= '0001'"
         return f"if({written_in_full}, try_cast({cell} AS DATE), NULL)"
+    if sql_type == "boolean":
+        word = f"lower(trim({cell}, ' '))"
+        return f"if({word} IN {_TRUE_WORDS + _FALSE_WORDS}, {word} IN {_TRUE_WORDS}, NULL)"
     if sql_type != "string":
         number = f"try_cast({cell} AS {sql_type if sql_type.startswith('decimal') else 'DECIMAL(38, 0)'})"
         return rf"if(regexp_full_match({cell}, ' *[+-]?\d+(\.\d+)? *'), try_cast({number} AS {sql_type}), NULL)"
@@ -40,7 +44,7 @@ def _converted(field: Field) -> str:
     return f"if(length({text}) > {field.length}, NULL, {text})" if field.length else text
 
 
-def parsed(spec: TableSpec) -> str:
+def parsed(spec: TableSpec, feed: str = "carga_csv") -> str:
     """The subquery ``parsed_<table>``: the table's delivered records, typed, with their ``fault``."""
     aliases = " ".join(f"WHEN '{alias}' THEN '{name}'" for alias, name in model.HEADER_ALIASES.items())
     values, misfits, missing, failed = [], [], [], ["false"]
@@ -53,6 +57,8 @@ def parsed(spec: TableSpec) -> str:
             missing.append(f"({value} IS NULL AND {given if field.serial else 'true'})")
         if field.pattern:
             failed.append(f"NOT regexp_matches({value}, '{field.pattern}')")
+        if field.bounds:
+            failed.append(f"{value} < {field.bounds[0]} OR {value} > {field.bounds[1]}")
     return f"""
 parsed_{spec.name} AS MATERIALIZED (
     SELECT id AS id_carga, arquivo, linha, tabela, registro, recebido_em,
@@ -66,7 +72,7 @@ parsed_{spec.name} AS MATERIALIZED (
         FROM (
             SELECT *, [CASE n {aliases} ELSE n END FOR n IN {_cells("cabecalho")}] AS names,
                    [if(t IN {NULL_CELLS}, NULL, t) FOR t IN {_cells("registro")}] AS cells
-            FROM carga_csv WHERE tabela = '{spec.delivered_as}'
+            FROM {feed} WHERE tabela = '{spec.delivered_as}'
         )
     )
 )"""
@@ -153,3 +159,85 @@ UNION ALL
 SELECT * FROM produto WHERE id NOT IN (SELECT id_produto FROM produto_alteracao)"""
 
 EXCHANGED_ORDERS = "SELECT DISTINCT id, data, status, sgl_uf_entrega, vlr_total FROM pedido"
+
+JUDGED_CATEGORIES = statement(
+    parsed(model.CATEGORIES, "carga_cadastro"),
+    """
+sifted AS MATERIALIZED (
+    SELECT * REPLACE (coalesce(fault, if(
+        id_categoria IN (SELECT id_categoria FROM categoria) OR nome IN (SELECT nome FROM categoria)
+        OR id_carga > min(id_carga) FILTER (fault IS NULL) OVER (PARTITION BY id_categoria)
+        OR id_carga > min(id_carga) FILTER (fault IS NULL) OVER (PARTITION BY nome), 'duplicate', NULL)) AS fault)
+    FROM parsed_categoria
+),
+links AS (
+    SELECT id_categoria, id_categoria_pai FROM categoria
+    UNION SELECT id_categoria, id_categoria_pai FROM sifted WHERE fault IS NULL
+),
+climbs(origin, reached) AS (
+    FROM links UNION SELECT origin, id_categoria_pai FROM climbs JOIN links ON id_categoria = reached
+),
+acyclic AS MATERIALIZED (
+    FROM sifted WHERE fault IS NULL AND id_categoria NOT IN (SELECT origin FROM climbs WHERE origin = reached)
+),
+admitted(node, name, parent) AS (
+    (SELECT id_categoria, nome, id_categoria_pai FROM categoria
+     UNION ALL SELECT id_categoria, nome, id_categoria_pai FROM acyclic WHERE id_categoria_pai IS NULL)
+    UNION SELECT id_categoria, nome, id_categoria_pai FROM acyclic JOIN admitted ON node = id_categoria_pai
+),
+paths(tip, path) AS (
+    SELECT node, name FROM admitted WHERE parent IS NULL
+    UNION ALL SELECT node, path || ' > ' || name FROM paths JOIN admitted ON parent = tip
+)""",
+    """
+SELECT id_carga AS id, NULL::VARCHAR AS motivo, id_categoria, nome, id_categoria_pai, nivel, ativo,
+       path AS caminho_completo
+FROM acyclic JOIN admitted ON node = id_categoria LEFT JOIN paths ON tip = node
+UNION ALL BY NAME
+SELECT id_carga AS id, coalesce(fault, 'reference') AS motivo
+FROM sifted WHERE fault IS NOT NULL OR id_categoria NOT IN (SELECT node FROM admitted)""",
+)
+
+ACCEPTED_PSEUDONYMS = statement(judged([model.CUSTOMERS]), parsed(model.PSEUDONYMS, "carga_cadastro"), """
+SELECT cliente_id, cliente_id_hash
+FROM (
+    FROM parsed_cliente_pseudo r
+    WHERE fault IS NULL AND cliente_id IN (SELECT cliente_id FROM judged_cliente_pii WHERE motivo IS NULL)
+      AND NOT EXISTS (FROM cliente_pii c WHERE sha256(c.cliente_id::VARCHAR) = r.cliente_id_hash)
+    QUALIFY id_carga = min(id_carga) OVER (PARTITION BY cliente_id)
+)
+QUALIFY cliente_id_hash IS NULL OR id_carga = min(id_carga) OVER (PARTITION BY cliente_id_hash)""")
+
+_SAME_ROW = " AND ".join(f"w.{key} IS NOT DISTINCT FROM s.{key}" for key in ("tabela", "id_marca", "ano", "mes"))
+
+CORRECTED_BRANDS_AND_TARGETS = statement(
+    parsed(model.BRANDS),
+    parsed(model.MONTHLY_TARGETS),
+    """
+stored AS (
+    SELECT 'marca' AS tabela, id AS id_marca, * EXCLUDE (id) FROM marca
+    UNION ALL BY NAME SELECT 'meta' AS tabela, * FROM meta
+),
+winners AS (
+    FROM (
+        SELECT tabela, id_carga, id AS id_marca, nome FROM parsed_marca WHERE fault IS NULL
+        UNION ALL BY NAME
+        SELECT tabela, id_carga, id_marca, ano, mes, dia, valor FROM parsed_meta
+        WHERE fault IS NULL AND id_marca IN (SELECT id FROM marca UNION SELECT id FROM parsed_marca WHERE fault IS NULL)
+    )
+    QUALIFY id_carga = max(id_carga) OVER (PARTITION BY tabela, id_marca, ano, mes)
+)""",
+    f"""
+SELECT w.tabela, w.id_marca, w.ano, w.mes, w.nome, w.dia, w.valor,
+       if(s.tabela IS NULL, {_RUN_TIME}, s.criado_em) AS criado_em, {_RUN_TIME} AS atualizado_em
+FROM winners w LEFT JOIN stored s ON {_SAME_ROW}
+UNION ALL BY NAME FROM stored s ANTI JOIN winners w ON {_SAME_ROW}""",
+)
+
+ORGANIZED_SALES_FIGURES = statement(f"""
+SELECT date_trunc('month', data)::DATE AS mes_ano, sgl_uf_entrega, count(id) AS qtd_pedidos,
+       count(*) FILTER (status = 'CANCELADO') AS qtd_cancelamentos, {money("coalesce(sum(vlr_total), 0)")} AS vlr_total,
+       coalesce(sum(size), 0)::BIGINT AS qtd_linhas, {money("coalesce(sum(worth), 0)")} AS vlr_linhas
+FROM ({UPDATED_ORDERS})
+FULL JOIN (SELECT id_pedido, count(*) AS size, sum(worth) AS worth FROM items GROUP BY ALL) ON id_pedido = id
+GROUP BY ALL""")
