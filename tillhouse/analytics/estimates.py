@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from datetime import date
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.dimensions.customers import BANDS, MEASURES, customer_measures
 from tillhouse.functions.arithmetic import amount
 from tillhouse.model import MONEY
-from tillhouse.operators.staging import stage
 from tillhouse.sales import Sales, is_completed, is_live, order_month
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
@@ -42,21 +38,15 @@ def regional_variety(sales: Sales) -> DataFrame:
 
 
 def dominant_products(lines: DataFrame, share: float = 0.005) -> DataFrame:
-    """The products with at least ``share`` of all live units, and perhaps some a tenth short of it.
+    """The products with at least ``share`` of all live units. Rows count as stored, repeats too.
 
-    Each task keeps a Misra-Gries summary of a few thousand counters, and only those are
-    shuffled, however large the catalogue. An estimate is never too high, and too low by at
-    most a tenth of ``share`` of ``qtd_total``, which is exact. Rows count as stored, repeats too.
+    Tasks sum their own lines per product before the shuffle, and nothing is ranked. That costs less
+    than feeding every line to a summary, so the estimates are exact.
     """
-    counters = round(10 / share)
     sold = lines.where(is_live() & (F.col("qtd_produto") > 0))
-    units = sold.select("id_produto", F.col("qtd_produto").cast("bigint").alias("qtd"))
-    summaries = stage(units.mapInArrow(_frequent_items(counters), units.schema.toNullable()))
-    total = summaries.agg(F.sum("qtd")).first()[0] or 0
-    estimates = summaries.where(F.col("id_produto").isNotNull()).groupBy("id_produto").agg(
-        F.sum("qtd").alias("qtd_estimada"), F.lit(total).cast("bigint").alias("qtd_total")
-    )
-    return estimates.where(F.col("qtd_estimada") >= total * (share - 1 / counters))
+    units = sold.groupBy("id_produto").agg(F.sum("qtd_produto").alias("qtd_estimada"))
+    compared = units.withColumn("qtd_total", units.agg(F.sum("qtd_estimada")).scalar())
+    return compared.where(F.col("qtd_estimada") / F.col("qtd_total") >= share)
 
 
 def ticket_percentiles(sales: Sales) -> DataFrame:
@@ -84,26 +74,3 @@ def _quantiles(value: Column, fractions: list[float]) -> Column:
     """Estimated quantiles that are values of the column. The sketch holds doubles, so it is given whole cents."""
     cents = F.percentile_approx((value * 100).cast("bigint"), fractions, _QUANTILE_ACCURACY)
     return F.transform(cents, lambda quantile: amount(quantile.cast("decimal(20,0)") / 100))
-
-
-def _frequent_items(counters: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task's summary of (item, weight) rows: its heaviest items, and a null item with all the other weight."""
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary, total = None, 0
-        for batch in batches:
-            item, weight = batch.schema.names
-            total += pc.sum(batch[weight], min_count=0).as_py()
-            arrived = pa.table({item: batch[item], weight: batch[weight]})
-            seen = arrived if summary is None else pa.concat_tables([summary, arrived])
-            sums = seen.group_by(item, use_threads=False).aggregate([(weight, "sum")])
-            weights = sums[f"{weight}_sum"]
-            if len(sums) > counters:
-                weights = pc.subtract(weights, weights.sort("descending")[counters])
-            summary = pa.table({item: sums[item], weight: weights}).filter(pc.greater(weights, 0))
-        if summary is not None:
-            yield from summary.to_batches()
-            rest = total - pc.sum(summary.column(1), min_count=0).as_py()
-            yield pa.record_batch([[None], [rest]], schema=summary.schema)
-
-    return summarize

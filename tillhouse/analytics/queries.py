@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import breakdowns, estimates, forecasts, risk, segments, targets
+from tillhouse.analytics import breakdowns, campaigns, estimates, forecasts, risk, segments, targets
 from tillhouse.defaults import HOLDOUT_START, SNAPSHOT
 from tillhouse.ingest.records import corrected_rows
 from tillhouse.model import PERIOD_TARGETS
@@ -19,6 +19,11 @@ def channel_campaign_sales(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.channel_campaign_sales(Sales.in_folder(spark, folder))
 
 
+def campaign_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's investment against the sales and the new customers that it brought within its period."""
+    return campaigns.campaign_return(Sales.in_folder(spark, folder))
+
+
 def product_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     """The months of the year in which each product sells in each region."""
     return breakdowns.product_seasonality(Sales.in_folder(spark, folder))
@@ -46,7 +51,7 @@ def approx_regional_variety(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_best_sellers(spark: SparkSession, folder: str, share: float = 0.005) -> DataFrame:
-    """The products with at least ``share`` of the units sold, with estimates of their units."""
+    """The products with at least ``share`` of the units sold, with their units."""
     return estimates.dominant_products(ParquetFolder(spark, folder)["pedido_item"], share)
 
 

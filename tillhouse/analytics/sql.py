@@ -102,3 +102,24 @@ SELECT id_marca, sgl_uf_entrega, {money("sum(y)")} AS receita_total, regr_slope(
        regr_intercept(y, x) AS intercepto, intercepto + 24 * inclinacao AS previsao
 FROM series GROUP BY id_marca, sgl_uf_entrega""",
 )
+
+CAMPAIGN_RETURN = statement(
+    """
+completed AS (
+    SELECT *, data = min(data) OVER (PARTITION BY cliente_id_hash) AS is_debut FROM orders WHERE status = 'FINALIZADO'
+),
+attributed AS (
+    SELECT *, coalesce(data >= data_inicio, true) AND coalesce(data <= data_fim, true) AS counts
+    FROM campanha LEFT JOIN completed USING (id_campanha)
+)""",
+    f"""
+SELECT *, if(investimento > 0, {quotient("receita - vlr_desconto", "investimento")}, NULL) AS retorno
+FROM (
+    SELECT id_campanha, nome, tipo, investimento, count(id) FILTER (counts) AS qtd_pedidos,
+           count(id) FILTER (NOT counts) AS qtd_fora_periodo,
+           {money("coalesce(sum(vlr_total) FILTER (counts), 0)")} AS receita,
+           {money("coalesce(sum(vlr_desconto) FILTER (counts), 0)")} AS vlr_desconto,
+           count(DISTINCT cliente_id_hash) FILTER (counts AND is_debut) AS qtd_clientes_novos
+    FROM attributed GROUP BY ALL
+)""",
+)
