@@ -99,7 +99,31 @@ def awkward_tables(seed):
             for i in range(300)
         ]),
     }
-    return tables | {"carga_csv": _deliveries(rng, days, hashes)}
+    tables["carga_csv"] = _deliveries(rng, days, hashes)
+    tables["carga_cadastro"] = _master_data(rng, hashes)
+    tables["campanha"] = [
+        {"id_campanha": 5, "nome": "Verão", "data_fim": date(2024, 1, 31), "investimento": "33.33"},
+        {"id_campanha": 6, "nome": "Verão", "data_inicio": date(2024, 1, 1), "investimento": "0.00"},
+    ]
+    return tables
+
+
+def _master_data(rng, hashes):
+    pick, flags = rng.choice, ["t", " YES ", "on", "Off", "0", "", "maybe"]
+    tangled = [
+        f"{rng.randrange(14, 70)},{pick(['A', *(f'N{n}' for n in range(90))])},{pick(['', '', *range(70)])},"
+        f"{pick([1, 2, 3] * 4 + [4])},{pick(flags)}"
+        for _ in range(70)
+    ]
+    # A long chain that starts with its leaf, and a cycle through the stored categories 12 and 13.
+    chain = [f"{node},Elo {node},{node + 1 if node < 140 else 0},3" for node in range(100, 141)]
+    columns = "id_categoria,nome,id_categoria_pai,nivel"
+    pseudonyms = [f"{rng.randrange(27, 42)},{pick([*hashes[28:36], '', 'X', 'X  ', 'x' * 65])}" for _ in range(40)]
+    return deliveries(
+        ("categoria", f"{columns},ativo", *tangled),
+        ("categoria", columns, *chain, "99,Laço,13,1", "98,Abaixo,99,2", "97,Ao lado,13,2"),
+        ("cliente_pseudo", "cliente_id,cliente_id_hash", *pseudonyms),
+    )
 
 
 def _deliveries(rng, days, hashes):

@@ -34,8 +34,14 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def samples():
-    """Finds a folder of sample tables by name."""
-    return lambda name: str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    """Finds a folder of sample tables by name. Tests that need one are skipped unless TEST_DATA_DIR is set."""
+
+    def find(name):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR doesn't name the folder of sample tables")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+    return find
 
 
 @pytest.fixture(scope="session")

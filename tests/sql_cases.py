@@ -38,9 +38,13 @@ CASES = [
     Case(ingest.load_orders, ingest_sql.ACCEPTED_ORDERS),
     Case(ingest.load_products, ingest_sql.ACCEPTED_PRODUCTS),
     Case(ingest.load_customers, ingest_sql.ACCEPTED_CUSTOMERS),
+    Case(ingest.load_categories, ingest_sql.JUDGED_CATEGORIES),
+    Case(ingest.load_pseudonyms, ingest_sql.ACCEPTED_PSEUDONYMS),
     Case(ingest.assign_line_keys, ingest_sql.ASSIGNED_LINE_KEYS),
     Case(ingest.apply_order_updates, ingest_sql.UPDATED_ORDERS),
+    Case(ingest.organize_sales_tables, ingest_sql.ORGANIZED_SALES_FIGURES),
     Case(ingest.upsert_products, ingest_sql.UPSERTED_PRODUCTS),
+    Case(ingest.upsert_brands_and_targets, ingest_sql.CORRECTED_BRANDS_AND_TARGETS),
     Case(ingest.exchange_with_database, ingest_sql.EXCHANGED_ORDERS),
     Case(marts.best_sellers_by_state, marts_sql.BEST_SELLERS_BY_STATE),
     Case(marts.brand_performance, marts_sql.BRAND_PERFORMANCE),
@@ -66,6 +70,7 @@ CASES = [
     Case(marts.publish_refined_marts, marts_sql.MART_CONTROL_TOTALS),
     Case(marts.refresh_region_ranking, marts_sql.REGION_RANKING),
     Case(marts.refresh_changed_months, marts_sql.REFRESHED_CANCELLATIONS),
+    Case(marts.publish_ranking_reports, marts_sql.RANKING_REPORT_TOTALS),
     Case(quality.validate_trusted_layer, quality_sql.TRUSTED_CHECKS),
     Case(quality.validate_refined_layer, quality_sql.REFINED_CHECKS),
     Case(quality.quality_report, quality_sql.LAYER_VERDICTS),
@@ -99,6 +104,7 @@ CASES = [
     Case(analytics.brand_penetration, analytics_sql.BRAND_PENETRATION),
     Case(analytics.cancellation_losses, analytics_sql.CANCELLATION_LOSSES),
     Case(analytics.target_attainment, analytics_sql.TARGET_ATTAINMENT),
+    Case(analytics.campaign_return, analytics_sql.CAMPAIGN_RETURN),
     Case(analytics.brand_sales_trend, analytics_sql.BRAND_SALES_TREND),
     Case(streaming.load_new_order_files, streaming_sql.ORDER_FILE_OUTCOMES),
     Case(streaming.stream_order_upserts, streaming_sql.CURRENT_ORDERS),
