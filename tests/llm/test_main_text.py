@@ -28,6 +28,8 @@ LAYOUTS = {
     "unmarked": f"""<div>{LINKS}</div><div>Sale ends today!</div><div><h1>Headline</h1><div>{BODY}</div></div>
         <div>{LINKS}</div><div>&copy; Made Up Ltd. Terms apply.</div>""",
     "form around all": f"<form><div class=menu>{LINKS}</div><div><h1>Headline</h1>{BODY}</div><footer>Bye</form>",
+    "layout classes": f"""<body class="sidebar-left"><div class="nav-open"><nav>{LINKS}</nav><article><h2>Headline</h2>
+        {BODY}</article></div>""",
     "hidden": f"""<title>Tab</title><style>p {{}}</style><article><script>write("<p>x</p>")</script><h1>Headline</h1>
         <!-- <p>y</p> --><p hidden>{NOISE}</p><div style="display: none">{NOISE}</div>{BODY}""",
 }

@@ -141,6 +141,8 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if tag in LANDMARKS or tag == "form" or attributes.get("role") in _FURNITURE_ROLES:
         return True
+    if tag in ("html", "body"):
+        return False
     # A heading's id is commonly made from its own text.
     names = attributes.get("class", "").split() + ([] if tag in _HEADINGS else attributes.get("id", "").split())
     for name in names:

@@ -156,20 +156,22 @@ def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> list[boo
     """Which elements are marked as furniture or lie in one that is.
 
     A mark doesn't count on a wrapper of the whole page, such as a form around everything: an element that holds
-    ``main``, or a top heading and most of the text. Nor does an article's own header take the headline with it.
+    ``main``, a top heading and most of the text, or an article and all of it. Nor does an article's own header take
+    the headline with it.
     """
     size = [0] * len(elements)
     for block in blocks:
         size[block.element] += len(block.text)
-    holds = [{element.tag} & {"main", "h1"} for element in elements]
+    holds = [{element.tag} & {"main", "h1", "article"} for element in elements]
     for number in range(len(elements) - 1, 0, -1):
         size[elements[number].parent] += size[number]
         holds[elements[number].parent] |= holds[number]
 
     furniture, in_article = [False] * len(elements), [False] * len(elements)
     for number, element in enumerate(elements):
-        dominates = "h1" in holds[number] and 2 * size[number] > size[0] and element.tag not in LANDMARKS
-        is_marked = element.is_furniture and not dominates and "main" not in holds[number]
+        share, held = size[number] / max(size[0], 1), holds[number]
+        dominates = element.tag not in LANDMARKS and ("h1" in held and share > 0.5 or "article" in held and share == 1)
+        is_marked = element.is_furniture and not dominates and "main" not in held
         is_headline = element.tag == "h1" and in_article[element.parent]
         furniture[number] = (is_marked or furniture[element.parent]) and not is_headline
         leaves_article = element.tag in LANDMARKS and element.tag != "header"
