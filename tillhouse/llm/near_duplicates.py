@@ -61,11 +61,12 @@ def shingle_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
         raise ValueError("a shingle needs at least one word")
     lowered = F.translate(text_of(), string.ascii_uppercase, string.ascii_lowercase)
     split = docs.select(*identity(), F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
-    last_start = F.greatest(F.size("words") - shingle_words, F.lit(0))
-    starts = split.withColumn("start", F.explode_outer(F.sequence(F.lit(0), last_start)))
-    shingle = F.concat_ws(" ", *(F.get("words", F.col("start") + offset) for offset in range(shingle_words)))
-    votes = starts.withColumns({"hash": F.when(F.size("words") > 0, F.xxhash64(shingle)), "weight": F.lit(1)})
-    return count_votes(votes, ["doc_id", "digest"], rows=F.count_if(F.col("start") == 0))
+    count = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
+    places = [F.slice("words", place + 1, count).alias(f"word_{place}") for place in range(shingle_words)]
+    shingles = split.select("doc_id", "digest", F.posexplode_outer(F.arrays_zip(*places)).alias("start", "shingle"))
+    joined = F.concat_ws(" ", *(f"shingle.word_{place}" for place in range(shingle_words)))
+    votes = shingles.withColumns({"hash": F.when(F.isnotnull("start"), F.xxhash64(joined)), "weight": F.lit(1)})
+    return count_votes(votes, ["doc_id", "digest"], rows=F.count_if(F.ifnull("start", F.lit(0)) == 0))
 
 
 def _precedence() -> Column:
