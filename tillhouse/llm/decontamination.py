@@ -117,7 +117,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Data
 
 
 def _leaks(matches: DataFrame, overlap: Overlap) -> DataFrame:
-    """What a group gathers here is bounded by the length of one item."""
+    """The items that consistent alignments cover far enough. No group spans two documents or two items."""
     slots = F.filter(F.arrays_zip("roles", "item_fills", "fills"), lambda word: word["roles"] > PRONOUN)
     covered = F.sequence("item_position", F.col("item_position") + F.size("fills") - 1)
     offset, literal = F.col("position") - F.col("item_position"), F.array_max("roles") == 0

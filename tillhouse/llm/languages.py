@@ -28,7 +28,8 @@ MAX_LANGUAGES = 1000
 # A trigram is stored as one number, with this many bits for each of its letters.
 _GRAM, _LETTER_BITS = 3, 21
 _GAP = ord(" ")
-_TEXTS_AT_ONCE, _GRAMS_AT_ONCE = 32, 128
+# These bound the tables of counts and of vectors that a task holds.
+_TEXTS_AT_ONCE, _TEXTS_COUNTED_AT_ONCE, _GRAMS_AT_ONCE = 32, 128, 128
 
 
 def trigram_counts(texts: Sequence[str], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +139,7 @@ def _letter_or_gap(character: str) -> int:
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in blocks(batch["text"]):
+        for rows, texts in blocks(batch["text"], _TEXTS_COUNTED_AT_ONCE):
             langs = batch["lang"][rows].dictionary_encode()
             grams, counts = trigram_counts(texts, langs.indices.to_numpy())
             lang, gram = seen = np.nonzero(counts)
