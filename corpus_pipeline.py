@@ -2,23 +2,30 @@
 
 Each stage takes a session, all that its predecessor kept, and the corpus folder. It returns whole rows with every
 column that they came with, whatever its name. No documents in gives none out.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_SHARD_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import decontamination, mixing, near_duplicates, quality, sharding
 from tillhouse.llm.corpus import MIX, SHARDS, read_table, training_labels
-from tillhouse.operators.staging import stage
+from tillhouse.operators.staging import staging_scope
+from tillhouse.session import build_session, scratch_root
+from tillhouse.sources.files import TemporaryFolder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a classifier from the labelled ones of ``docs``, and drop all that it rejects.
+    """Learn a classifier from the folder's labelled documents, and drop all ``docs`` that it rejects.
 
     Without labels all stay. A null text is judged as an empty one, and repeated rows are judged alike.
     """
-    return quality.keep_good(docs, quality.train(docs, training_labels(spark, sf_dir)))
+    model = quality.train(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return quality.keep_good(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +64,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads its predecessor's result as Parquet in shared storage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for number, (_, apply) in enumerate(STAGES):
-        docs = apply(spark, stage(docs) if number else docs, sf_dir)
+    """Apply the stages to the folder's documents.
+
+    Each stage's result is written to the shared scratch folder and read from there, so a lost executor costs only its
+    tasks. It is discarded once the next is written, so there are never more than two copies of the corpus.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for _, apply in STAGES:
+        written = TemporaryFolder(spark, scratch_root(spark))
+        with staging_scope():
+            kept = apply(spark, docs, sf_dir)
+            kept.write.mode("append").parquet(written.path)
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.schema(kept.schema).parquet(written.path), written
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into shuffled training shards.")
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="new folder to write the shards to")
+    arguments = parser.parse_args()
+    sharding.write_shards(run(SparkSession.getActiveSession() or build_session(), arguments.corpus), arguments.shards)
+
+
+if __name__ == "__main__":
+    main()
