@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,13 +51,33 @@ class Delivery:
         count, *spans = records.agg(F.count("*"), *(F.array(F.min(key), F.max(key)) for key in columns)).first()
         return cls(records, count, dict(zip(columns, spans)))
 
-    def narrowed(self, known: DataFrame) -> DataFrame:
-        """The distinct ``known`` keys, less most or all of those that no record has."""
+    def stored_keys(self, known: DataFrame) -> DataFrame:
+        """The distinct delivered keys that are among the ``known``."""
         key = known.columns
-        known = known.where(all_of(F.col(column).between(*self.spans[column]) for column in key))
-        if keys_fit_a_broadcast(known.sparkSession, self.count):
-            known = known.join(F.broadcast(self.records.select(*key)), key, "left_semi")
-        return known.distinct()
+        in_range = known.where(all_of(F.col(column).between(*self.spans[column]) for column in key))
+        delivered = self.records.select(*key)
+        wanted = F.broadcast(delivered) if self._is_small else delivered.distinct()
+        return self.as_findings(in_range.join(wanted, key, "left_semi").distinct().withColumn(_FINDING, F.lit(True)))
+
+    def missing_keys(self, known: DataFrame) -> tuple[DataFrame, Column]:
+        """Findings about the keys that the records refer to, and the test that tells from them which aren't ``known``.
+
+        Of a large delivery nearly all keys are known, so only the others are brought back to the records.
+        """
+        key, found = known.columns, self.stored_keys(known)
+        if self._is_small:
+            return found, F.col(*key).isNotNull() & F.col(_FINDING).isNull()
+        # The join is an outer one because Spark would move an anti join back in front of `distinct`.
+        missing = self.records.select(*key).dropna().distinct().join(found, key, "left").where(F.isnull(_FINDING))
+        return missing.withColumn(_FINDING, F.lit(True)), F.col(_FINDING)
+
+    def as_findings(self, per_key: DataFrame) -> DataFrame:
+        """``per_key``, which has at most one row for each record, broadcast if the delivery is small."""
+        return F.broadcast(per_key) if self._is_small else per_key
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return keys_fit_a_broadcast(self.records.sparkSession, self.count)
 
 
 def with_standard_pseudonyms(warehouse: Warehouse) -> ChainMap:
@@ -79,16 +100,15 @@ def enforce_keys(delivery: Delivery, spec: TableSpec, tables: Tables, repeats_al
     to_itself = [key for key in spec.foreign_keys if key.parent == spec.name]
     for key in spec.foreign_keys:
         if key not in to_itself:
-            keys = _refuse(keys, _missing(delivery, _parent_keys(tables, key)), F.col(_FINDING), UNKNOWN_PARENT)
+            keys = _refuse(keys, *delivery.missing_keys(_parent_keys(tables, key)), UNKNOWN_PARENT)
 
     unique = [] if repeats_allowed else [list(spec.key), *([column] for column in spec.unique)]
     valid = keys
     for key in unique:
-        stored = delivery.narrowed(tables[spec.name].select(*key)).withColumn(_FINDING, F.lit(True))
-        keys = _refuse(keys, stored, F.col(_FINDING), DUPLICATE)
+        keys = _refuse(keys, delivery.stored_keys(tables[spec.name].select(*key)), F.col(_FINDING), DUPLICATE)
     for key in unique:
         # In a tree, whether a record passes depends on which record is its parent, so the first valid one holds a key.
-        firsts = _first_of_contested(valid if to_itself else keys, key)
+        firsts = delivery.as_findings(_first_of_contested(valid if to_itself else keys, key))
         keys = _refuse(keys, firsts, F.col(RECORD_ID) > F.col(_FINDING), DUPLICATE)
     for key in to_itself:
         keys = stage(keys)
@@ -108,16 +128,6 @@ def _parent_keys(tables: Tables, foreign_key: ForeignKey) -> DataFrame:
     return union_all(tables[name].select(foreign_key.parent_column) for name in parents).toDF(foreign_key.column)
 
 
-def _missing(delivery: Delivery, parents: DataFrame) -> DataFrame:
-    """The values that the records refer to and ``parents`` lack.
-
-    The join is an outer one because Spark would move an anti join back in front of ``distinct``.
-    """
-    key, known = parents.columns, delivery.narrowed(parents).withColumn("_known", F.lit(True))
-    referred = delivery.records.select(*key).dropna().distinct().join(known, key, "left")
-    return referred.where(F.col("_known").isNull()).select(*key, F.lit(True).alias(_FINDING))
-
-
 def _first_of_contested(keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of ``key`` that several sound records claim, each with the first of those records."""
     contenders = keys.where(is_sound()).dropna(subset=key)

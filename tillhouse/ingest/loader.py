@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections import ChainMap
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import datetime
 from functools import partial
 from graphlib import TopologicalSorter
@@ -40,7 +40,7 @@ from tillhouse.operators.staging import staging_scope
 from tillhouse.session import Result, concurrently
 from tillhouse.sources.csv_files import read_deliveries, stray_files
 from tillhouse.sources.literal import literal_rows
-from tillhouse.sources.warehouse import Batch, StoredTable, Warehouse
+from tillhouse.sources.warehouse import Batch, Draft, StoredTable, Warehouse
 from tillhouse.timing import Stopwatch
 
 FILE_LEDGER = "arquivos_carregados"
@@ -189,6 +189,7 @@ class Loader:
         self.stopwatch = stopwatch or Stopwatch()
         self._ledger = warehouse.trusted(FILE_LEDGER).create(T.DataType.fromDDL(_LEDGER_SCHEMA))
         self._audit_log = _audit_log(warehouse)
+        self._row_counts: dict[Batch, int] = {}
 
     @staging_scope()
     def load_folder(self, folder: str) -> list[TableSpec]:
@@ -212,16 +213,21 @@ class Loader:
         """
         for spec in self.specs:
             self._finish_last_load(spec)
-        parsed, parents = concurrently(self.warehouse.spark, call, [partial(self._parse, deliveries), self._parents])
-        judged = self._judge(parsed, parents)
-        rows = self._each("quarantine", judged, lambda spec: self._sort_out(judged[spec], parsed[spec].waiting, spec))
-        for wave in parents_first(list(judged)):
-            self._each("load", wave, lambda spec: self._append(rows[spec], spec))
+        spark = self.warehouse.spark
+        parsed, parents = concurrently(spark, call, [partial(self._parse, deliveries), self._parents])
+        waves = self._judge(parsed, parents)
+        if self.strict:
+            waves = iter(list(waves))
+        # One wave is stored while the next is judged.
+        loaded, wave = [], next(waves, None)
+        while wave is not None:
+            loaded += wave
+            wave, _ = concurrently(spark, call, [partial(next, waves, None), partial(self._store, wave, parsed)])
         if model.CALENDAR in self.specs:
             label_stored_calendar(self.warehouse, self.language)
         if model.CATEGORIES in self.specs:
             store_category_paths(self.warehouse)
-        return list(judged)
+        return loaded
 
     def retry_orphans(self) -> list[TableSpec]:
         """`load` the waiting records alone, for when their parents have come by another way."""
@@ -235,8 +241,9 @@ class Loader:
         """Give the table's latest load its audit row, unless it has one."""
         batch = self.last_load(spec)
         if not self._audit_log.holds(batch):
-            accepted = self._ledger.read([batch.name]).agg(sum_or_zero("qtd_registros")).first()[0]
-            log_ingestion(self.warehouse, spec, accepted, batch, self.run_time)
+            if batch not in self._row_counts:
+                self._count_rows(batch)
+            log_ingestion(self.warehouse, spec, self._row_counts[batch], batch, self.run_time)
 
     def last_loaded_rows(self, spec: TableSpec) -> DataFrame:
         """The rows that the table's latest load appended, as long as the table hasn't been rewritten since."""
@@ -287,8 +294,8 @@ class Loader:
         parsed = self._each("parse", self.specs, parse)
         return {spec: arrivals for spec, arrivals in parsed.items() if arrivals.delivery.count}
 
-    def _judge(self, parsed: dict[TableSpec, _Arrivals], tables: ChainMap) -> dict[TableSpec, DataFrame]:
-        """The records with the keys enforced. Accepted ones count as parents, although nothing is stored yet.
+    def _judge(self, parsed: dict[TableSpec, _Arrivals], tables: ChainMap) -> Iterator[dict[TableSpec, DataFrame]]:
+        """The records with the keys enforced, wave by wave. Accepted ones count as parents, stored yet or not.
 
         Tables that have nothing but records that go on waiting are left out.
         """
@@ -302,21 +309,24 @@ class Loader:
                 raise RejectedRecords(f"{spec.delivered_as} refuses records: {dict(refused)}")
             return rows
 
-        judged = {}
         for wave in parents_first(list(parsed)):
-            for spec, rows in self._each("constraints", wave, judge).items():
-                if rows is not None:
-                    judged[spec], accepted = rows, trusted_rows(rows, spec, self.run_time)
-                    tables[spec.name] = union_all([tables[spec.name], accepted])
-                    if spec == model.CUSTOMERS and model.ORDERS in self.specs:
-                        tables[STANDARD_PSEUDONYMS] = tables[STANDARD_PSEUDONYMS].union(pseudonymize(accepted))
-        return judged
+            judged = {spec: rows for spec, rows in self._each("constraints", wave, judge).items() if rows is not None}
+            for spec, rows in judged.items():
+                accepted = trusted_rows(rows, spec, self.run_time)
+                tables[spec.name] = union_all([tables[spec.name], accepted])
+                if spec == model.CUSTOMERS and model.ORDERS in self.specs:
+                    tables[STANDARD_PSEUDONYMS] = tables[STANDARD_PSEUDONYMS].union(pseudonymize(accepted))
+            yield judged
+
+    def _store(self, judged: dict[TableSpec, DataFrame], parsed: dict[TableSpec, _Arrivals]) -> None:
+        drafts = self._each("write", judged, lambda spec: self._sort_out(judged[spec], parsed[spec].waiting, spec))
+        self._each("load", judged, lambda spec: self._append(drafts[spec], spec))
 
     def _parents(self) -> ChainMap:
         return with_standard_pseudonyms(self.warehouse) if model.ORDERS in self.specs else ChainMap({}, self.warehouse)
 
-    def _sort_out(self, judged: DataFrame, waiting: DataFrame | None, spec: TableSpec) -> DataFrame:
-        """Store the load's files and refusals, and return the rows to append."""
+    def _sort_out(self, judged: DataFrame, waiting: DataFrame | None, spec: TableSpec) -> Draft:
+        """Store the load's files and refusals, and write the rows to append."""
         batch, refused = self.last_load(spec).next, _refusals(judged.where(_is_new()), spec, self.run_time)
         if waiting is not None:
             again = waiting.drop(REASON).join(judged.where(~is_sound()).select(RECORD_ID, REASON), RECORD_ID)
@@ -326,24 +336,31 @@ class Loader:
         )
         kept = self.warehouse.table(spec.layer, QUARANTINE)
         steps = [
-            partial(self._accepted, judged, spec),
-            partial(self._ledger.put, batch.name, files.where(F.col("qtd_lidos") + F.col("qtd_registros") > 0)),
+            partial(self._write_accepted, judged, spec),
+            partial(self._keep_files, batch, files.where(F.col("qtd_lidos") + F.col("qtd_registros") > 0)),
             partial(kept.put, batch.name, refused.where(~_is_orphan()).hint("rebalance")),
         ]
         if spec.foreign_keys:
             steps.append(partial(kept.put, _waiting_part(batch), refused.where(_is_orphan()).hint("rebalance")))
         return concurrently(self.warehouse.spark, call, steps)[0]
 
-    def _accepted(self, judged: DataFrame, spec: TableSpec) -> DataFrame:
+    def _keep_files(self, batch: Batch, files: DataFrame) -> None:
+        self._ledger.put(batch.name, files)
+        self._count_rows(batch)
+
+    def _count_rows(self, batch: Batch) -> None:
+        self._row_counts[batch] = self._ledger.read([batch.name]).agg(sum_or_zero("qtd_registros")).first()[0]
+
+    def _write_accepted(self, judged: DataFrame, spec: TableSpec) -> Draft:
         rows = judged.select(RECORD_ID, REASON, *spec.field_names)
         for column in (field.name for field in spec.fields if field.serial):
             numbered = assign_serial_keys(rows, self.warehouse[spec.name], column, above=RESERVED_IDS)
             rows = rows.where(F.col(column).isNotNull()).unionByName(numbered)
         rows = trusted_rows(rows, spec, self.run_time)
-        return rows.sortWithinPartitions(*spec.sorted_by) if spec.sorted_by else rows
+        return self._table(spec).draft(rows.sortWithinPartitions(*spec.sorted_by) if spec.sorted_by else rows)
 
-    def _append(self, accepted: DataFrame, spec: TableSpec) -> None:
-        self._table(spec).append(accepted, self.last_load(spec).next)
+    def _append(self, accepted: Draft, spec: TableSpec) -> None:
+        self._table(spec).adopt(accepted, self.last_load(spec).next)
         self._finish_last_load(spec)
 
     def _finish_last_load(self, spec: TableSpec) -> None:

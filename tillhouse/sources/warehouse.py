@@ -40,6 +40,13 @@ class MissingTable(LookupError):
     """The table has never been written."""
 
 
+class Draft(NamedTuple):
+    """Rows that are on disk, but not part of their table yet."""
+
+    schema: T.StructType
+    folder: str
+
+
 class Batch(NamedTuple):
     """Names a write, so that repeating it changes nothing. A writer's numbers go up from 0."""
 
@@ -85,6 +92,7 @@ class StoredTable:
         self.spark = spark
         self.folder = folder
         self._files = files
+        self._last_read = (0, "{}")
 
     @property
     def version(self) -> int:
@@ -143,10 +151,26 @@ class StoredTable:
         """
         name = batch.name if batch else uuid.uuid4().hex
         if not self.holds(batch):
-            rows = self._with_all_columns(rows)
-            self._publish(rows.schema, {name: self._write(rows)}, dropped=instead_of, batch=batch)
+            schema, folder = self.draft(rows)
+            self._publish(schema, {name: folder}, dropped=instead_of, batch=batch)
         return self.read([name])
 
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write ``rows`` for `adopt`. Several tables can so be written side by side and then changed in order.
+
+        The rows get all of the table's columns, so a reader that takes the schema from any one file finds them all.
+        """
+        manifest = self._manifest()
+        columns = T.StructType.fromJson(manifest.schema) if manifest.parts else []
+        if lacking := [column for column in columns if column.name not in rows.columns]:
+            rows = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in lacking})
+        return Draft(rows.schema, self._write(rows))
+
+    def adopt(self, draft: Draft, batch: Batch) -> None:
+        """`append` the rows of a `draft`."""
+        if not self.holds(batch):
+            self._publish(draft.schema, {batch.name: draft.folder}, batch=batch)
+
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add, once each, those of ``rows`` whose ``key`` the table lacks."""
         stored = having_keys(self.read().select(key), rows.select(key))
@@ -154,8 +178,8 @@ class StoredTable:
 
     def put(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the part ``name``, in place of any earlier one, and return them as stored."""
-        rows = self._with_all_columns(rows)
-        self._publish(rows.schema, {name: self._write(rows)}, dropped=[name])
+        schema, folder = self.draft(rows)
+        self._publish(schema, {name: folder}, dropped=[name])
         return self.read([name])
 
     def retire(self, name: str) -> None:
@@ -187,13 +211,6 @@ class StoredTable:
         written = (f"{self.folder}/data/{name}" for name in self._files.names_in(f"{self.folder}/data"))
         return [folder for folder in written if folder not in in_use]
 
-    def _with_all_columns(self, rows: DataFrame) -> DataFrame:
-        """Parts agree in their columns, so a reader that takes the schema from any one file finds them all."""
-        manifest = self._manifest()
-        columns = T.StructType.fromJson(manifest.schema) if manifest.parts else []
-        lacking = [column for column in columns if column.name not in rows.columns]
-        return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in lacking})
-
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{self.folder}/data/{uuid.uuid4().hex}"
         rows.write.parquet(folder, partitionBy=partition_by)
@@ -232,14 +249,17 @@ class StoredTable:
         return f"{self.folder}/manifests/{version:010d}.json"
 
     def _manifest(self) -> _Manifest:
-        """The last manifest. Versions have no gaps, so bisection finds it without listing them all."""
-        last, beyond = 0, 1
+        """The last manifest. Versions have no gaps, so bisection from the one read before finds it."""
+        known, text = self._last_read
+        last, beyond = known, known + 1
         while self._files.exists(self._manifest_path(beyond)):
             last, beyond = beyond, beyond * 2
         while beyond - last > 1:
             middle = (last + beyond) // 2
             last, beyond = (middle, beyond) if self._files.exists(self._manifest_path(middle)) else (last, middle)
-        return _Manifest(**json.loads(self._files.read_text(self._manifest_path(last)))) if last else _Manifest()
+        if last > known:
+            _, text = self._last_read = last, self._files.read_text(self._manifest_path(last))
+        return _Manifest(**json.loads(text))
 
 
 def _columns(schema: T.StructType) -> set[str]:
@@ -254,6 +274,7 @@ class Warehouse:
         self.spark = spark
         self._files = Files(spark, str(root))
         self.root = self._files.absolute(str(root))
+        self._tables: dict[str, StoredTable] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
@@ -264,7 +285,8 @@ class Warehouse:
         return self.table(SPECS[name].layer, name).read()
 
     def table(self, layer: str, name: str) -> StoredTable:
-        return StoredTable(self.spark, self._files, f"{self.root}/{layer}/{name}")
+        folder = f"{self.root}/{layer}/{name}"
+        return self._tables.setdefault(folder, StoredTable(self.spark, self._files, folder))
 
     def trusted(self, name: str) -> StoredTable:
         return self.table(TRUSTED, name)
