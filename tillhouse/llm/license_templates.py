@@ -78,6 +78,18 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 distributed with this file, You can obtain one at
 """
 
+# Long licences are known by the header that they quote, or else by a passage near their start.
+_FIRST_PASSAGES = {
+    "Apache-2.0": """
+        Apache License Version 2.0, January 2004. TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+    """,
+    "CC0-1.0": "Creative Commons Legal Code. CC0 1.0 Universal",
+    "LGPL-3.0": """
+        This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the
+        GNU General Public License, supplemented by the additional permissions listed below.
+    """,
+}
+
 # Abbreviation, name and version of the GNU licences.
 _GNU = {
     "GPL-2.0": ("GPL", "GNU General Public License", "2"),
@@ -131,7 +143,7 @@ def standard_templates() -> list[Template]:
         conditions = "-".join(_CONDITIONS[condition] for condition in code.split("-"))
         names[f"CC-{code}-4.0"] = [f"CC {code} 4.0", f"a Creative Commons {conditions} 4.0 International License"]
 
-    templates = [Template(identifier, text) for identifier, text in texts.items()]
+    templates = [Template(identifier, text) for identifier, text in (*texts.items(), *_FIRST_PASSAGES.items())]
     for identifier, known_as in names.items():
         templates.append(Template(identifier, f"SPDX-License-Identifier: {identifier}"))
         templates += [Template(identifier, f"{opening} {name}") for opening in _OPENINGS for name in known_as]
