@@ -2,7 +2,7 @@ import random
 
 from tests.llm.support import by_id, documents, prose, without_broadcasts
 from tillhouse.llm.corpus import read_table
-from tillhouse.llm.decontamination import contamination, keep_clean
+from tillhouse.llm.decontamination import Overlap, contamination, keep_clean
 from tillhouse.llm.queries import benchmark_contamination
 from tillhouse.sources.literal import literal_rows
 
@@ -23,6 +23,7 @@ def test_rewritten_questions_are_caught_only_if_their_slots_are_consistent(spark
         (ORIGINAL.title(), leaked),
         (QUESTION.format("Omar", "1,250.5", "pounds", "nine", "pounds", "Li", "Omar").replace("her", "his"), rewritten),
         (QUESTION.format("Maria", 7, "cups", 2, "cups", "Tom", "Maria").lower(), rewritten),
+        (QUESTION.format("Omar", 3, "feet", 1, "foot", "Li", "Omar"), rewritten),
         (QUESTION.format("Omar", 7, "kg", 2, "kg", "Li", "Zoe"), clean),
         (QUESTION.format("Omar", 7, "kg", 2, "kg", "Omar", "Omar"), clean),
         (QUESTION.format("Omar", 7, "kg", 2, "hours", "Li", "Omar"), clean),
@@ -34,6 +35,13 @@ def test_rewritten_questions_are_caught_only_if_their_slots_are_consistent(spark
     assert {(row.item_id, row.coverage, row.leaked_items) for row in rows} == {(101, 1.0, 1), (None, 0.0, 0)}
 
 
+def test_equal_numbers_must_stay_equal_unless_numbers_are_free(spark):
+    items = benchmark(spark, [QUESTION.format("Maria", 5, "kg", 5, "kg", "Tom", "Maria")])
+    docs = documents(spark, [QUESTION.format("Omar", 7, "kg", given, "kg", "Li", "Omar") for given in (7, 2)])
+    assert by_id(contamination(docs, items), "contaminated") == {0: True, 1: False}
+    assert keep_clean(docs, items, Overlap(free_numbers=True)).isEmpty()
+
+
 def test_two_rewrites_in_one_document_and_short_items(spark):
     first = QUESTION.format("Omar", 7, "kg", 2, "kg", "Li", "Omar")
     second = QUESTION.format("Ann", 9, "oz", 3, "oz", "Bo", "Ann")

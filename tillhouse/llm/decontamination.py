@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import text_of
 from tillhouse.llm.joins import filter_documents, identity, lookup
-from tillhouse.llm.question_templates import NAME, PRONOUN, Canonicaliser, Words
+from tillhouse.llm.question_templates import NAME, NUMBER, PRONOUN, Canonicaliser, Words
 from tillhouse.llm.text_blocks import blocks, windows
 from tillhouse.operators.staging import stage
 
@@ -36,13 +36,15 @@ class Overlap:
 
     It is contaminated when consistent windows of ``window`` words cover ``enough_words`` of an item's words, or
     ``enough_share`` of them. An item shorter than a window must occur whole. One with fewer than ``min_item_words``
-    words, such as a bare answer, is evidence of nothing.
+    words, such as a bare answer, is evidence of nothing. With ``free_numbers``, equal numbers in an item are taken
+    for a coincidence, and may be replaced by different ones.
     """
 
     window: int = 8
     enough_words: int = 13
     enough_share: float = 0.7
     min_item_words: int = 5
+    free_numbers: bool = False
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -118,7 +120,8 @@ def _scan(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Data
 
 def _leaks(matches: DataFrame, overlap: Overlap) -> DataFrame:
     """The items that consistent alignments cover far enough. No group spans two documents or two items."""
-    slots = F.filter(F.arrays_zip("roles", "item_fills", "fills"), lambda word: word["roles"] > PRONOUN)
+    last_unchecked = NUMBER if overlap.free_numbers else PRONOUN
+    slots = F.filter(F.arrays_zip("roles", "item_fills", "fills"), lambda word: word["roles"] > last_unchecked)
     covered = F.sequence("item_position", F.col("item_position") + F.size("fills") - 1)
     offset, literal = F.col("position") - F.col("item_position"), F.array_max("roles") == 0
     alignments = matches.groupBy(*_DOCUMENT, *_ITEM, offset, literal.alias("literal")).agg(

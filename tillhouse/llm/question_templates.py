@@ -28,14 +28,15 @@ _LISTED_WORDS = {
         seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
         billion dozen
     """,
-    UNIT: "cm feet ft g inches kg km kph kwh l lb lbs m mg min ml mm mph oz percent sec",
+    UNIT: "cm ft g kg km kph kwh l lb lbs m mg min ml mm mph oz percent sec",
 }
-# Units that also occur with a plural s.
+# Units that are written out. One is the same word as its plural, which changes with the number before it.
 _COUNTED_UNITS = """
     acre cent centimeter centimetre cup day degree dollar euro foot gallon gram hectare hour inch joule kilogram
     kilometer kilometre liter litre meter metre mile milligram milliliter millilitre millimeter millimetre minute month
     ounce pint pound quart rupee second ton tonne volt watt week yard year yen
 """
+_IRREGULAR_PLURALS = {"foot": "feet", "inch": "inches"}
 
 
 class Words(NamedTuple):
@@ -59,9 +60,10 @@ class Canonicaliser:
 
     def __init__(self) -> None:
         roles = {word: role for role, words in _LISTED_WORDS.items() for word in words.split()}
-        roles |= {unit + ending: UNIT for unit in _COUNTED_UNITS.split() for ending in ("", "s")}
-        tokens = tokenize(list(roles))
-        self._listed, order = np.unique(tokens.value[tokens.form >= UNIT_SIGN], return_index=True)
+        singulars = {_IRREGULAR_PLURALS.get(unit, f"{unit}s"): unit for unit in _COUNTED_UNITS.split()}
+        roles |= dict.fromkeys([*singulars, *singulars.values()], UNIT)
+        self._listed, order = np.unique(_hashes(list(roles)), return_index=True)
+        self._values = _hashes([singulars.get(word, word) for word in roles])[order]
         self._roles = np.array(list(roles.values()), np.uint8)[order]
 
     def __call__(self, texts: Sequence[str]) -> Words:
@@ -69,4 +71,11 @@ class Canonicaliser:
         text, value, form = (column[tokens.form >= UNIT_SIGN] for column in tokens)
         by_form = np.select([form == DIGITS, form == UNIT_SIGN, form == CAPITALISED], [NUMBER, UNIT, NAME], FIXED)
         place = np.searchsorted(self._listed, value) % len(self._listed)
-        return Words(text, value, np.where(self._listed[place] == value, self._roles[place], by_form).astype(np.uint8))
+        is_listed = self._listed[place] == value
+        role = np.where(is_listed, self._roles[place], by_form).astype(np.uint8)
+        return Words(text, np.where(is_listed, self._values[place], value), role)
+
+
+def _hashes(words: Sequence[str]) -> np.ndarray:
+    tokens = tokenize(words)
+    return tokens.value[tokens.form >= UNIT_SIGN]
