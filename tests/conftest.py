@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Tables this small are done before the JVM's optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Creating a local file is slow, so handfuls of rows aren't cut into one for every core.
+        "spark.sql.leafNodeDefaultParallelism": "3",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving time, on which no result may depend.
