@@ -5,7 +5,8 @@ and store the ids of the refused records. Those are few as a rule, and then Spar
 and the records themselves are never shuffled.
 
 Of a stored table only the range of keys that the delivery spans is read. Ids rise with time, so
-that leaves most of the history unopened.
+that leaves most of the history unopened. Where the range is wide, as that of pseudonyms always is,
+a sieve of the delivered keys stops nearly all other stored keys before the shuffle.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tillhouse.ingest.records import DUPLICATE, REASON, RECORD_ID, UNKNOWN_PAREN
 from tillhouse.model import CUSTOMERS, PSEUDONYMS, ForeignKey, TableSpec
 from tillhouse.operators.hierarchy import ancestors
 from tillhouse.operators.relational import join_groups, union_all
+from tillhouse.operators.sieve import Sieve
 from tillhouse.operators.sizing import keys_fit_a_broadcast
 from tillhouse.operators.staging import stage
 from tillhouse.sources.parquet import Tables
@@ -56,8 +58,11 @@ class Delivery:
         key = known.columns
         in_range = known.where(all_of(F.col(column).between(*self.spans[column]) for column in key))
         delivered = self.records.select(*key)
-        wanted = F.broadcast(delivered) if self._is_small else delivered.distinct()
-        return self.as_findings(in_range.join(wanted, key, "left_semi").distinct().withColumn(_FINDING, F.lit(True)))
+        if self._is_small:
+            found = in_range.join(F.broadcast(delivered), key, "left_semi")
+        else:
+            found = Sieve(delivered, self.count).passed(in_range).join(delivered.distinct(), key, "left_semi")
+        return self.as_findings(found.distinct().withColumn(_FINDING, F.lit(True)))
 
     def missing_keys(self, known: DataFrame) -> tuple[DataFrame, Column]:
         """Findings about the keys that the records refer to, and the test that tells from them which aren't ``known``.

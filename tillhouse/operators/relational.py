@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import all_of
+from tillhouse.operators.sieve import Sieve
 from tillhouse.operators.sizing import keys_fit_a_broadcast
 
 # Salts reach the partitions by hash, so it takes several for each to fill them evenly.
@@ -44,12 +45,15 @@ def salts(rows: DataFrame, key: str, heavy: Sequence, row_id: str) -> tuple[Colu
 def having_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``stored`` rows that match one of the staged ``keys``, a single column.
 
-    The keys' range reaches the scan. If they are few, the other rows are dropped without a shuffle.
+    The keys' range reaches the scan. If they are few, the other rows are dropped without a shuffle,
+    and if not, a `Sieve` drops nearly all of those before it.
     """
     (key,) = keys.columns
     lowest, highest, count = keys.agg(F.min(key), F.max(key), F.count(key)).first()
-    wanted = F.broadcast(keys) if keys_fit_a_broadcast(keys.sparkSession, count) else keys.distinct()
-    return stored.where(F.col(key).between(lowest, highest)).join(wanted, key, "left_semi")
+    in_range = stored.where(F.col(key).between(lowest, highest))
+    if keys_fit_a_broadcast(keys.sparkSession, count):
+        return in_range.join(F.broadcast(keys), key, "left_semi")
+    return Sieve(keys, count).passed(in_range).join(keys.distinct(), key, "left_semi")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
