@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import text_of, unused_name
+from tillhouse.operators.sieve import Sieve
 from tillhouse.operators.staging import stage
 
 # Session setting: a table of ids and numbers is broadcast up to this many rows. No result depends on it.
@@ -24,16 +25,30 @@ def identity() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_of()).alias("digest")]
 
 
-def broadcast_if_few(narrow: DataFrame) -> DataFrame:
-    """``narrow`` rows, marked for a broadcast if a count allows it, and otherwise left to be shuffled."""
-    return F.broadcast(narrow) if _are_few(narrow) else narrow
+def join_by_id(rows: DataFrame, narrow: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner or semi join on ``doc_id`` to a ``narrow`` table that lists only some of the ``rows``.
+
+    A small table is broadcast. Otherwise only the rows that pass a `Sieve` of its ids are shuffled.
+    """
+    count = narrow.count()
+    if count <= _broadcast_rows(narrow):
+        return rows.join(F.broadcast(narrow), "doc_id", how)
+    return Sieve(narrow.select("doc_id"), count).passed(rows).join(narrow, "doc_id", how)
 
 
 def filter_documents(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose `identity` is ``listed`` ("left_semi") or is not ("left_anti")."""
+    """The rows of stored ``docs``, unchanged, whose `identity` is ``listed`` ("left_semi") or is not ("left_anti").
+
+    A short list is broadcast. Otherwise only the texts that pass a `Sieve` of it are shuffled for the exact check.
+    """
     name = unused_name()
     identities = stage(listed.select(F.struct("doc_id", "digest").alias(name)))
-    return docs.join(broadcast_if_few(identities), F.struct(*identity()) == F.col(name), how)
+    count, is_listed = identities.count(), F.struct(*identity()) == F.col(name)
+    if count <= _broadcast_rows(identities):
+        return docs.join(F.broadcast(identities), is_listed, how)
+    sieve = Sieve(identities.select(f"{name}.*"), count)
+    checked = sieve.passed(docs, identity()).join(identities, is_listed, how)
+    return checked.union(sieve.stopped(docs, identity())) if how == "left_anti" else checked
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "inner") -> DataFrame:
@@ -43,7 +58,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Co
     to the salts that ask for it.
     """
     table = stage(table)
-    if _are_few(table):
+    if table.count() <= _broadcast_rows(table):
         return rows.join(F.broadcast(table), list(keys), how)
     salted = _salted(rows, spread_by)
     asked_for = salted.select(*keys, "_salt").distinct().join(table, list(keys))
@@ -61,5 +76,5 @@ def _salted(rows: DataFrame, spread_by: Column) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
 
 
-def _are_few(rows: DataFrame) -> bool:
-    return rows.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS, _DEFAULT_BROADCAST_ROWS))
+def _broadcast_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_ROWS, _DEFAULT_BROADCAST_ROWS))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import text_of, uniform
-from tillhouse.llm.joins import broadcast_if_few
+from tillhouse.llm.joins import join_by_id
 from tillhouse.llm.linear_models import fit_hinge, fit_logistic, sigmoid
 from tillhouse.llm.text_blocks import DIGITS, blocks, scrambled, tokenize, windows
 
@@ -82,7 +82,7 @@ def train(
     the ratios, and one with both labels counts for both. Without labels every text scores 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
-    examples = docs.select("doc_id", text_of().alias("text")).join(broadcast_if_few(known), "doc_id").drop("doc_id")
+    examples = join_by_id(docs.select("doc_id", text_of().alias("text")), known).drop("doc_id")
 
     tallies = examples.mapInArrow(_count_features, "feature int, bad long, good long")
     totals = tallies.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()

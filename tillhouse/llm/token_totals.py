@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.llm.expressions import text_of
-from tillhouse.llm.joins import broadcast_if_few
+from tillhouse.llm.joins import join_by_id
 from tillhouse.llm.token_counting import Tokenizer
 from tillhouse.operators.staging import stage, staging_scope
 from tillhouse.sources.warehouse import Batch, Warehouse
@@ -109,7 +109,7 @@ class TokenTotals:
         """What ``ids`` count so far. Their range reaches the scan, and only their own entries are added up."""
         least, greatest = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
         entries = self._ledger.read().where(F.col("doc_id").between(least, greatest))
-        own = entries.join(broadcast_if_few(ids.distinct()), "doc_id", "left_semi")
+        own = join_by_id(entries, ids.distinct(), "left_semi")
         return own.groupBy("doc_id", *GROUP).agg(*_sums(_AMOUNTS)).where(F.col("documents") != 0)
 
 
