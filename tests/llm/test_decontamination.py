@@ -1,6 +1,7 @@
 import random
 
 from tests.llm.support import by_id, documents, prose, without_broadcasts
+from tillhouse.llm import decontamination
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.decontamination import Overlap, contamination, keep_clean
 from tillhouse.llm.queries import benchmark_contamination
@@ -89,3 +90,31 @@ def test_odd_rows_and_empty_tables(spark, odd_documents, odd_rows, no_documents)
     assert kept.schema == odd_documents.schema and kept.count() == len(odd_rows) - 3
     assert keep_clean(odd_documents, benchmark(spark, [])).count() == len(odd_rows)
     assert contamination(no_documents, items).collect() == []
+
+
+def test_a_stock_phrase_counts_towards_a_leak_without_pairing_all_who_share_it(spark, monkeypatch):
+    # Made-up exam questions: 40 with a stem of ten words, and 20 with a preamble that is long enough to be a leak.
+    stem, preamble = "which of the following is the most likely cause of", prose(14, 99)
+    questions = [(number or None, f"{stem} {prose(20, number)}") for number in range(40)]
+    questions += [(number, f"{preamble} {prose(20, number)}") for number in range(40, 60)]
+    benchmark = literal_rows(spark, questions, "item_id long, text string")
+    docs = documents(spark, [
+        (None, questions[0][1]), (1, f"{stem} {prose(3, 1)}"), (2, f"{stem} {prose(2, 2)}"),
+        (3, f"{stem} {prose(9, 3, 'bb')} {prose(8, 3)}"), (4, preamble),
+        *((number, f"{stem} {prose(20, number, 'bb')}") for number in range(5, 205)),
+    ])
+    judge, joined = decontamination._leaks, []
+
+    def counting_judge(matches, overlap):
+        joined.append(matches.count())
+        return judge(matches, overlap)
+
+    monkeypatch.setattr(decontamination, "_leaks", counting_judge)
+    with without_broadcasts(spark):
+        verdicts = set(contamination(docs, benchmark).collect())
+    monkeypatch.setattr(decontamination, "_STOCK_PHRASE_USES", len(questions))
+    assert verdicts == set(contamination(docs, benchmark).collect())
+    assert {row.doc_id: (row.leaked_items, row.coverage) for row in verdicts if row.contaminated} == {
+        None: (1, 1.0), 1: (1, 13 / 30), 3: (1, 18 / 30), 4: (20, 14 / 34),
+    }
+    assert joined[0] < 200 and joined[1] > 24_000

@@ -28,6 +28,8 @@ _DOCUMENT, _ITEM = ("doc_id", "digest"), ("item_id", "item_digest", "item_words"
 
 # The filter that every task holds has 2⁶ to 2²² words of 64 bits, so at most 32 MB for a benchmark of any size.
 _FILTER_ADDRESS_BITS = range(6, 23)
+# A window that the items have more often than this is a stock phrase. No result depends on it.
+_STOCK_PHRASE_USES = 16
 
 
 @dataclass(frozen=True)
@@ -114,26 +116,59 @@ def _scan(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Data
     ))
     wanted = item_windows.withColumnsRenamed({"position": "item_position", "fills": "item_fills"}).distinct()
     is_window = F.col("window").isNotNull()
-    matches = lookup(scanned.where(is_window), wanted, ["window"], F.struct(*_DOCUMENT, "position"))
-    return scanned.where(~is_window), _leaks(matches, overlap)
+    return scanned.where(~is_window), _leaks(_matches(scanned.where(is_window), wanted, overlap), overlap)
+
+
+def _matches(found: DataFrame, wanted: DataFrame, overlap: Overlap) -> DataFrame:
+    """The equal windows of every document and item between which there can be a leak.
+
+    A stock phrase, such as "which of the following is the most likely", would pair all documents that have it with
+    all items that do. Where an item's stock phrases are too short to be a leak by themselves, they are looked up only
+    in the documents that have another of its windows.
+    """
+    document, item = F.struct(*_DOCUMENT).alias("document"), F.struct(*_ITEM).alias("item")
+    place = F.struct(*_DOCUMENT, "position")
+    stock = wanted.groupBy("window").count().where(F.col("count") > _STOCK_PHRASE_USES).drop("count")
+    if stock.isEmpty():
+        return lookup(found, wanted, ["window"], place)
+
+    per_item = lookup(wanted, stock, ["window"], item).groupBy(item).agg(
+        F.size(_union(_covered())).alias("words"), F.collect_set("window").alias("deferred")
+    )
+    harmless = per_item.where(~_is_enough(F.col("words"), F.col("item.item_words"), overlap)).drop("words")
+    marked = stage(wanted.select("*", item).join(harmless, "item", "left").withColumn(
+        "deferred", F.coalesce(F.array_contains("deferred", F.col("window")), F.lit(False))
+    ))
+    telling = stage(lookup(found, marked.where(~F.col("deferred")), ["window"], place))
+    suspects = telling.select(document, "item").distinct()
+    asked_for = lookup(suspects, marked.where("deferred"), ["item"], F.col("document"))
+    return telling.unionByName(found.select("*", document).join(asked_for, ["document", "window"]).drop("document"))
 
 
 def _leaks(matches: DataFrame, overlap: Overlap) -> DataFrame:
     """The items that consistent alignments cover far enough. No group spans two documents or two items."""
     last_unchecked = NUMBER if overlap.free_numbers else PRONOUN
     slots = F.filter(F.arrays_zip("roles", "item_fills", "fills"), lambda word: word["roles"] > last_unchecked)
-    covered = F.sequence("item_position", F.col("item_position") + F.size("fills") - 1)
     offset, literal = F.col("position") - F.col("item_position"), F.array_max("roles") == 0
     alignments = matches.groupBy(*_DOCUMENT, *_ITEM, offset, literal.alias("literal")).agg(
-        _union(slots).alias("slots"), _union(covered).alias("covered")
+        _union(slots).alias("slots"), _union(_covered()).alias("covered")
     )
     pairs = alignments.where(_consistent(F.col("slots"))).groupBy(*_DOCUMENT, *_ITEM).agg(
         F.size(_union(F.col("covered"))).alias("words"),
         F.size(_union(F.when(F.col("literal"), F.col("covered")))).alias("literal_words"),
     )
-    words, coverage = F.col("words"), F.col("words") / F.col("item_words")
-    leaks = pairs.where((words >= overlap.enough_words) | (coverage >= overlap.enough_share))
-    return leaks.withColumns({"coverage": coverage, "reparameterised": words > F.col("literal_words")})
+    words, item_words = F.col("words"), F.col("item_words")
+    leaks = pairs.where(_is_enough(words, item_words, overlap))
+    return leaks.withColumns({"coverage": words / item_words, "reparameterised": words > F.col("literal_words")})
+
+
+def _covered() -> Column:
+    """The places of a window's words in its item."""
+    return F.sequence("item_position", F.col("item_position") + F.size("item_fills") - 1)
+
+
+def _is_enough(words: Column, item_words: Column, overlap: Overlap) -> Column:
+    return (words >= overlap.enough_words) | (words / item_words >= overlap.enough_share)
 
 
 def _union(arrays: Column) -> Column:
@@ -182,10 +217,12 @@ def _suspect_windows(
         })
         for rows, texts in blocks(batch["text"]):
             words = canonicalise(texts)
-            for stream in (words.value, words.template):
-                for length in lengths:
-                    starts, hashes = windows(stream, words.text, length)
-                    if (passed := known.may_hold(hashes)).any():
+            template = words.template
+            for length in lengths:
+                starts, written = windows(words.value, words.text, length)
+                _, typed = windows(template, words.text, length)
+                for hashes, is_new in ((written, True), (typed, typed != written)):
+                    if (passed := known.may_hold(hashes) & is_new).any():
                         yield _window_rows(batch[rows], words, starts[passed], hashes[passed], length)
 
 
