@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from tests.llm.support import by_id, documents, prose, without_broadcasts
 from tillhouse.llm import decontamination
 from tillhouse.llm.corpus import read_table
@@ -16,6 +18,19 @@ def benchmark(spark, texts):
     return literal_rows(spark, list(enumerate(texts, 100)), "item_id long, text string")
 
 
+@pytest.fixture
+def joined(monkeypatch):
+    """How many pairs of windows each scan of the test has joined."""
+    judge, counts = decontamination._leaks, []
+
+    def counting_judge(matches, overlap):
+        counts.append(matches.count())
+        return judge(matches, overlap)
+
+    monkeypatch.setattr(decontamination, "_leaks", counting_judge)
+    return counts
+
+
 def test_rewritten_questions_are_caught_only_if_their_slots_are_consistent(spark):
     leaked, rewritten, clean = (True, False), (True, True), (False, False)
     cases = [
@@ -92,7 +107,7 @@ def test_odd_rows_and_empty_tables(spark, odd_documents, odd_rows, no_documents)
     assert contamination(no_documents, items).collect() == []
 
 
-def test_a_stock_phrase_counts_towards_a_leak_without_pairing_all_who_share_it(spark, monkeypatch):
+def test_a_stock_phrase_counts_towards_a_leak_without_pairing_all_who_share_it(spark, monkeypatch, joined):
     # Made-up exam questions: 40 with a stem of ten words, and 20 with a preamble that is long enough to be a leak.
     stem, preamble = "which of the following is the most likely cause of", prose(14, 99)
     questions = [(number or None, f"{stem} {prose(20, number)}") for number in range(40)]
@@ -103,13 +118,6 @@ def test_a_stock_phrase_counts_towards_a_leak_without_pairing_all_who_share_it(s
         (3, f"{stem} {prose(9, 3, 'bb')} {prose(8, 3)}"), (4, preamble),
         *((number, f"{stem} {prose(20, number, 'bb')}") for number in range(5, 205)),
     ])
-    judge, joined = decontamination._leaks, []
-
-    def counting_judge(matches, overlap):
-        joined.append(matches.count())
-        return judge(matches, overlap)
-
-    monkeypatch.setattr(decontamination, "_leaks", counting_judge)
     with without_broadcasts(spark):
         verdicts = set(contamination(docs, benchmark).collect())
     monkeypatch.setattr(decontamination, "_STOCK_PHRASE_USES", len(questions))
@@ -118,3 +126,12 @@ def test_a_stock_phrase_counts_towards_a_leak_without_pairing_all_who_share_it(s
         None: (1, 1.0), 1: (1, 13 / 30), 3: (1, 18 / 30), 4: (20, 14 / 34),
     }
     assert joined[0] < 200 and joined[1] > 24_000
+
+
+def test_copies_of_an_item_all_count_but_are_joined_once(spark, joined):
+    docs = documents(spark, [prose(20, 1)] * 100 + [prose(20, 2)])
+    verdicts = contamination(docs, benchmark(spark, [prose(20, 3)] + [prose(20, 1)] * 300)).collect()
+    assert {row.doc_id: (row.item_id, row.leaked_items) for row in verdicts} == {
+        **dict.fromkeys(range(100), (101, 300)), 100: (None, 0),
+    }
+    assert joined == [100 * 13]

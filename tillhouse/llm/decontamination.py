@@ -24,7 +24,7 @@ from tillhouse.llm.text_blocks import blocks, windows
 from tillhouse.operators.staging import stage
 
 _WINDOW_COLUMNS = "window long, position long, fills array<long>"
-_DOCUMENT, _ITEM = ("doc_id", "digest"), ("item_id", "item_digest", "item_words")
+_DOCUMENT, _ITEM = ("doc_id", "digest"), ("item_id", "item_digest", "item_copies", "item_words")
 
 # The filter that every task holds has 2⁶ to 2²² words of 64 bits, so at most 32 MB for a benchmark of any size.
 _FILTER_ADDRESS_BITS = range(6, 23)
@@ -57,11 +57,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     word. A tie goes to the least item id. Clean rows have 0, null, 0 and false.
 
     Case, punctuation and spacing don't matter. Null and empty texts are clean, and such items match nothing. Rows
-    are judged by their text, whether their ids are null or repeated. Other columns are ignored.
+    are judged by their text, whether their ids are null or repeated. An item's text counts once for each id that it
+    has. Other columns are ignored.
     """
     rows, leaks = _scan(docs, benchmark, overlap)
     precedence = F.struct((-F.col("coverage")).alias("lack"), "item_id", "coverage", "reparameterised")
-    worst = leaks.groupBy(*_DOCUMENT).agg(F.count("*").alias("items"), F.min(precedence).alias("worst"))
+    worst = leaks.groupBy(*_DOCUMENT).agg(F.sum("item_copies").alias("items"), F.min(precedence).alias("worst"))
     document = F.struct(*_DOCUMENT).alias("document")
     verdicts = worst.select(document, "items", "worst")
     return lookup(rows.select("*", document), verdicts, ["document"], F.col("position"), "left").select(
@@ -103,8 +104,7 @@ def _filter_of(item_windows: DataFrame, count: int) -> _WindowFilter:
 
 def _scan(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
     """One pass over the texts: a narrow row for each of them, and a row for each item that one holds."""
-    canonicalise = Canonicaliser()
-    items = benchmark.select("item_id", F.xxhash64(text_of()).alias("item_digest"), text_of().alias("text")).distinct()
+    canonicalise, items = Canonicaliser(), _distinct_items(benchmark)
     item_windows = stage(items.mapInArrow(
         partial(_item_windows, canonicalise, overlap),
         f"{items.drop('text').schema.toNullable().toDDL()}, item_words long, roles array<byte>, {_WINDOW_COLUMNS}",
@@ -119,6 +119,16 @@ def _scan(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Data
     return scanned.where(~is_window), _leaks(_matches(scanned.where(is_window), wanted, overlap), overlap)
 
 
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    """Each text once, under its least id, so that a document isn't paired with every copy of an item."""
+    named = benchmark.select("item_id", text_of().alias("text")).distinct()
+    return named.groupBy("text").agg(
+        F.min(F.struct("item_id"))["item_id"].alias("item_id"),
+        F.xxhash64("text").alias("item_digest"),
+        F.count("*").alias("item_copies"),
+    )
+
+
 def _matches(found: DataFrame, wanted: DataFrame, overlap: Overlap) -> DataFrame:
     """The equal windows of every document and item between which there can be a leak.
 
