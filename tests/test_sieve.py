@@ -3,6 +3,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import settings
+from tillhouse.operators.relational import having_keys
 from tillhouse.operators.sieve import Sieve
 from tillhouse.sources.literal import literal_rows
 
@@ -31,3 +33,11 @@ def test_nulls_repeats_wider_types_and_clashing_names(spark):
     sieve = Sieve(keys, 4)
     assert Counter(map(tuple, sieve.passed(rows).collect())) == Counter(listed)
     assert Counter(map(tuple, sieve.stopped(rows).collect())) == Counter(others)
+
+
+@pytest.mark.parametrize("threshold, is_sifted", [("1", True), ("-1", False)])
+def test_many_keys_are_looked_up_through_a_sieve_unless_broadcasts_are_off(spark, threshold, is_sifted):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        found = having_keys(spark.range(1000), spark.range(0, 1000, 7))
+        assert ("Broadcast" in found._jdf.queryExecution().executedPlan().toString()) == is_sifted
+        assert sorted(row.id for row in found.collect()) == list(range(0, 1000, 7))

@@ -25,7 +25,7 @@ from tillhouse.ingest.records import DUPLICATE, REASON, RECORD_ID, UNKNOWN_PAREN
 from tillhouse.model import CUSTOMERS, PSEUDONYMS, ForeignKey, TableSpec
 from tillhouse.operators.hierarchy import ancestors
 from tillhouse.operators.relational import join_groups, union_all
-from tillhouse.operators.sieve import Sieve
+from tillhouse.operators.sieve import sifted
 from tillhouse.operators.sizing import keys_fit_a_broadcast
 from tillhouse.operators.staging import stage
 from tillhouse.sources.parquet import Tables
@@ -61,7 +61,7 @@ class Delivery:
         if self._is_small:
             found = in_range.join(F.broadcast(delivered), key, "left_semi")
         else:
-            found = Sieve(delivered, self.count).passed(in_range).join(delivered.distinct(), key, "left_semi")
+            found = sifted(in_range, delivered, self.count).join(delivered.distinct(), key, "left_semi")
         return self.as_findings(found.distinct().withColumn(_FINDING, F.lit(True)))
 
     def missing_keys(self, known: DataFrame) -> tuple[DataFrame, Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import all_of
-from tillhouse.operators.sieve import Sieve
+from tillhouse.operators.sieve import sifted
 from tillhouse.operators.sizing import keys_fit_a_broadcast
 
 # Salts reach the partitions by hash, so it takes several for each to fill them evenly.
@@ -53,7 +53,7 @@ def having_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     in_range = stored.where(F.col(key).between(lowest, highest))
     if keys_fit_a_broadcast(keys.sparkSession, count):
         return in_range.join(F.broadcast(keys), key, "left_semi")
-    return Sieve(keys, count).passed(in_range).join(keys.distinct(), key, "left_semi")
+    return sifted(in_range, keys, count).join(keys.distinct(), key, "left_semi")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

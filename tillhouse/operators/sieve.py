@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import broadcasts_are_off
+
 # The bits are rows of 64-bit words: 32 MB at most, however many keys there are.
 _WORDS_PER_PAGE = 512
 MAX_PAGES = 8192
@@ -23,6 +25,11 @@ _KEYS_PER_WORD = 4
 _MAX_KEYS_PER_WORD = 32
 
 
+def sifted(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """The ``rows`` that pass a `Sieve` of ``count`` ``keys``; all of them if the session has turned broadcasts off."""
+    return rows if broadcasts_are_off(rows.sparkSession) else Sieve(keys, count).passed(rows)
+
+
 class Sieve:
     """Parts rows, without moving them, into those that may have one of ``count`` ``keys`` and those that can't.
 

@@ -52,6 +52,10 @@ def keys_fit_a_broadcast(spark: SparkSession, count: int) -> bool:
     return count * _BYTES_PER_BROADCAST_KEY <= _setting_in_bytes(spark, _BROADCAST_THRESHOLD)
 
 
+def broadcasts_are_off(spark: SparkSession) -> bool:
+    return _setting_in_bytes(spark, _BROADCAST_THRESHOLD) < 0
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
