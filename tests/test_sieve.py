@@ -3,7 +3,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import assert_same_rows, run_sql, settings
+from tillhouse.ingest.queries import load_trusted_layer
+from tillhouse.ingest.sql import LOAD_SUMMARY
 from tillhouse.operators.relational import having_keys
 from tillhouse.operators.sieve import Sieve
 from tillhouse.sources.literal import literal_rows
@@ -41,3 +43,9 @@ def test_many_keys_are_looked_up_through_a_sieve_unless_broadcasts_are_off(spark
         found = having_keys(spark.range(1000), spark.range(0, 1000, 7))
         assert ("Broadcast" in found._jdf.queryExecution().executedPlan().toString()) == is_sifted
         assert sorted(row.id for row in found.collect()) == list(range(0, 1000, 7))
+
+
+def test_a_load_that_sifts_the_stored_keys_equals_its_sql(spark, awkward_folder):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        summary = load_trusted_layer(spark, awkward_folder).toArrow()
+    assert_same_rows(summary, run_sql(awkward_folder, LOAD_SUMMARY), [])
