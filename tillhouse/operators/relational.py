@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import all_of
 from tillhouse.operators.sieve import sifted
-from tillhouse.operators.sizing import keys_fit_a_broadcast
+from tillhouse.operators.sizing import initial_partitions, keys_fit_a_broadcast
 
 # Salts reach the partitions by hash, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 4
@@ -37,7 +37,7 @@ def salts(rows: DataFrame, key: str, heavy: Sequence, row_id: str) -> tuple[Colu
 
     Returns its value for one of those rows, and the generator of its values for a row of the other side.
     """
-    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
+    count = initial_partitions(rows.sparkSession) * _SALTS_PER_PARTITION
     spread = F.when(F.col(key).isin(list(heavy)), count).otherwise(1)
     return F.pmod(F.hash(row_id), spread), F.explode(F.sequence(F.lit(0), spread - 1))
 

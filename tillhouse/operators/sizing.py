@@ -1,8 +1,10 @@
-"""Measurements that choose between two plans with the same result: which keys are heavy, and what is small."""
+"""Measurements that choose between plans with the same result: heavy keys, small tables, numbers of tasks."""
 
 from __future__ import annotations
 
+import math
 import re
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,16 @@ _BUCKETS = 4 * HEAVY_KEY_BOUND
 _BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 _BYTES_PER_BROADCAST_KEY = 32
 
+# Session setting: shuffles get a partition for this much stored input, by default about half a million sales lines.
+INPUT_PER_PARTITION = "spark.tillhouse.inputPerPartition"
+_DEFAULT_INPUT_PER_PARTITION = "4m"
+# Beyond this, keeping track of the partitions becomes the larger cost. A session may still ask for more.
+_MOST_PARTITIONS = 20_000
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Jobs that run side by side open tables of different sizes.
+_PARTITIONS_LOCK = threading.Lock()
+
 
 def heavy_keys(rows: DataFrame, key: str) -> list:
     """The non-null values of ``key`` that have too many of the ``rows`` for one task.
@@ -56,10 +68,42 @@ def broadcasts_are_off(spark: SparkSession) -> bool:
     return _setting_in_bytes(spark, _BROADCAST_THRESHOLD) < 0
 
 
+def partitions_for(*tables: DataFrame) -> int:
+    """How many partitions keep a task's share of ``tables`` the same, however large they are."""
+    share = _setting_in_bytes(tables[0].sparkSession, INPUT_PER_PARTITION, _DEFAULT_INPUT_PER_PARTITION)
+    return min(math.ceil(sum(map(_source_bytes, tables)) / share), _MOST_PARTITIONS)
+
+
+def initial_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle may have before Spark merges the small ones."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(spark.conf.get(_INITIAL_PARTITIONS, "1")))
+
+
+def make_room_for(table: DataFrame) -> DataFrame:
+    """Return ``table``, after raising the session's `initial_partitions` to the `partitions_for` it.
+
+    An aggregate takes its number of tasks from the session alone: repartitioning its input would
+    bring a hot key's rows together before they are summed. Small shuffles are merged again.
+    """
+    spark, needed = table.sparkSession, partitions_for(table)
+    with _PARTITIONS_LOCK:
+        if needed > initial_partitions(spark):
+            spark.conf.set(_INITIAL_PARTITIONS, needed)
+    return table
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of what ``rows`` are read from. A source of unknown size, such as a database, counts as nothing."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    unknown = _setting_in_bytes(rows.sparkSession, "spark.sql.defaultSizeInBytes")
+    return sum(size for size in sizes if size < unknown)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _setting_in_bytes(spark: SparkSession, name: str) -> int:
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+def _setting_in_bytes(spark: SparkSession, name: str, *default: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name, *default).strip().lower()).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

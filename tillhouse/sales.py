@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.model import CANCELLED, CANCELLED_FLAG, COMPLETED, LINES, LIVE_FLAG
 from tillhouse.operators.relational import salts, union_all
-from tillhouse.operators.sizing import fits_a_broadcast, fits_one_task, heavy_keys
+from tillhouse.operators.sizing import fits_a_broadcast, fits_one_task, heavy_keys, partitions_for
 from tillhouse.operators.staging import stage
 from tillhouse.sources.parquet import ParquetFolder, Tables
 
@@ -204,9 +204,22 @@ class Sales:
 
     def _join_ordinary(self, orders: DataFrame, lines: DataFrame, how: str) -> DataFrame:
         """One shuffle per side, by order id. It brings copies together, so dropping them needs no second one."""
-        ordinary = ~self._is_huge()
-        once = orders.where(ordinary).repartition("id_pedido").distinct()
-        return once.join(lines.where(ordinary), "id_pedido", how).distinct()
+        return self._ordinary_once(orders).join(lines.where(~self._is_huge()), "id_pedido", how).distinct()
+
+    def _ordinary_once(self, orders: DataFrame) -> DataFrame:
+        """The ``orders`` that aren't huge, each once, in the partitions that their lines will follow.
+
+        A task holds all its lines in memory to drop their copies. So large tables get a number of
+        tasks that grows with them, which Spark neither caps at the session's nor merges.
+        """
+        ordinary = orders.where(~self._is_huge())
+        if self._join_tasks <= orders.sparkSession.sparkContext.defaultParallelism:
+            return ordinary.repartition("id_pedido").distinct()
+        return ordinary.repartition(self._join_tasks, "id_pedido").distinct()
+
+    @cached_property
+    def _join_tasks(self) -> int:
+        return partitions_for(self.tables["pedido"], self.tables["pedido_item"])
 
     def _join_huge(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
         """A huge order's lines never meet in one task. There are under 4,096 such orders, so they are broadcast."""

@@ -25,6 +25,9 @@ PLANNER_SETTINGS = {
     # Spark 4.1 may skip the shuffle after a union of like-partitioned inputs and then, once it has
     # reused an exchange below, fail to line their partitions up. Groups come out split and wrong.
     "spark.sql.unionOutputPartitioning": "false",
+    # Spark merges shuffle partitions by their compressed size, up to 64 MB. That is three million
+    # sales lines, which take some 25 times as much memory once they are sorted and grouped.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 SETTINGS = PLANNER_SETTINGS | {

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import OPTIONAL_TABLES, SPECS
+from tillhouse.operators.sizing import make_room_for
 from tillhouse.session import prepare_session
 from tillhouse.sources.files import Files
 from tillhouse.sources.literal import literal_rows
@@ -30,7 +31,7 @@ class ParquetFolder:
         spec = SPECS[name]
         if spec in OPTIONAL_TABLES and not self.find(name):
             return literal_rows(self.spark, [], spec.schema)
-        return self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{name}.parquet")
+        return make_room_for(self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{name}.parquet"))
 
     def find(self, name: str) -> str | None:
         """The full address of a table's data, if the folder has it."""

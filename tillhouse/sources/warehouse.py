@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tillhouse.model import LAYERS, REFINED, SPECS, TRUSTED, WAREHOUSE_TABLES
 from tillhouse.operators.relational import having_keys
+from tillhouse.operators.sizing import make_room_for
 from tillhouse.session import prepare_session, scratch_root
 from tillhouse.sources.files import Files
 from tillhouse.sources.literal import literal_rows
@@ -282,7 +283,7 @@ class Warehouse:
         return cls(spark, root or f"{scratch_root(spark)}/warehouse-{uuid.uuid4().hex}")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.table(SPECS[name].layer, name).read()
+        return make_room_for(self.table(SPECS[name].layer, name).read())
 
     def table(self, layer: str, name: str) -> StoredTable:
         folder = f"{self.root}/{layer}/{name}"
