@@ -29,13 +29,18 @@ def allocated_lines(sales: Sales, *order_columns: str) -> DataFrame:
     has a positive value, so the shares always add up to the order's amounts.
     """
     lines = sales.live_lines(*order_columns, *SHARED_AMOUNTS, "qtd_produto", "vlr_unitario")
+    return _allocated(lines, sales.huge_orders, *order_columns)
+
+
+def _allocated(lines: DataFrame, huge_orders: list[int], *kept: str) -> DataFrame:
+    """The facts of ``lines``, which have their order's whole `SHARED_AMOUNTS`, with the ``kept`` columns."""
     lines = lines.withColumn("peso", F.greatest(line_value(), F.lit(0)))
     shares = {
         f"parte_{name}": or_zero(share_in_cents(F.col(name), F.col("peso"), F.col("peso_total"))).cast(MONEY)
         for name in SHARED_AMOUNTS
     }
     shared = (
-        Groups.of(lines, "id_pedido", ["id_item"], sales.huge_orders)
+        Groups.of(lines, "id_pedido", ["id_item"], huge_orders)
         .with_totals(peso_total=F.sum("peso"), ultimo_item=F.max("id_item"))
         .with_columns(**shares)
         .with_totals(**{f"soma_{name}": F.sum(f"parte_{name}") for name in SHARED_AMOUNTS})
@@ -46,7 +51,7 @@ def allocated_lines(sales: Sales, *order_columns: str) -> DataFrame:
         F.col("id_item").alias("id"),
         "id_pedido",
         "data",
-        *order_columns,
+        *kept,
         "id_produto",
         F.col("qtd_produto").alias("qtd_vendida"),
         amount(line_value()).alias("vlr_total"),
@@ -63,15 +68,26 @@ def order_months(sales: Sales) -> list[date]:
 
 
 def sales_fact(sales: Sales, product_updates: DataFrame) -> DataFrame:
-    """The `allocated_lines` with the brand, category and list price that their product had on the order day."""
-    lines = allocated_lines(sales, "id_canal", "id_campanha", "id_geografia_entrega", "cliente_id_hash")
-    lines = lines.withColumnRenamed("id_geografia_entrega", "id_geografia")
+    """The `allocated_lines` with the brand, category and list price that their product had on the order day.
+
+    Lines meet their products first, while they are narrow: an order's customer alone is wider than a whole line.
+    """
+    of_order = ["id_canal", "id_campanha", "id_geografia_entrega", "cliente_id_hash"]
+    of_product = ["id_marca", "id_categoria", "preco_sugerido"]
+    lines = sales.live_lines("qtd_produto", "vlr_unitario").withColumnRenamed("id_item", "id")
     versions = products_at_midnight(product_updates)
     described = join_as_of(lines, versions, "id_produto", "data", order_months(sales), sales.hot_products)
-    keys = [column for column in lines.columns if column not in FACT_MEASURES]
-    return described.select(*keys, "id_marca", "id_categoria", "preco_sugerido", *FACT_MEASURES)
+    whole = sales.with_order_columns(described.withColumnRenamed("id", "id_item"), *of_order, *SHARED_AMOUNTS)
+    return (
+        _allocated(whole, sales.huge_orders, *of_order, *of_product)
+        .select("id", "id_pedido", "data", *of_order, "id_produto", *of_product, *FACT_MEASURES)
+        .withColumnRenamed("id_geografia_entrega", "id_geografia")
+    )
 
 
 def store_fact(warehouse: Warehouse, fact: DataFrame, layer: str = REFINED) -> StoredTable:
-    """Replace the stored fact. It has one part per month: ``read(["2024-01-01"])`` opens no other month's files."""
-    return warehouse.table(layer, SALES_FACT).replace(fact, partition=month_of("data"))
+    """Replace the stored fact. It has one part per month: ``read(["2024-01-01"])`` opens no other month's files.
+
+    An order's lines stay side by side, so that the columns they share compress to little more than one copy.
+    """
+    return warehouse.table(layer, SALES_FACT).replace(fact, month_of("data"), ["id_pedido"], together=["id_pedido"])

@@ -124,6 +124,20 @@ class Sales:
         """The live lines, plus one row with null line columns for each order that has none."""
         return self._joined(columns, F.lit(True), is_live(), keep_orders=True)
 
+    def with_order_columns(self, lines: DataFrame, *columns: str) -> DataFrame:
+        """``lines`` from one of the views, with further ``columns`` of their orders.
+
+        Adding wide columns late keeps them out of the shuffles before, which would carry them once per line.
+        """
+        orders, huge = self._order_rows(columns, F.lit(True)).withColumnRenamed("data", "_day"), self._is_huge()
+        joined = [lines.where(~huge).join(self._ordinary_once(orders), "id_pedido")]
+        if self.huge_orders:
+            joined.append(lines.where(huge).join(F.broadcast(orders.where(huge).distinct()), "id_pedido"))
+        # Lines of an id stored under two days are there once for each. Spark would make a plain
+        # equality of the days a second join key, and shuffle both sides again for it.
+        same_day = F.coalesce(F.datediff("data", "_day") == 0, F.coalesce("data", "_day").isNull())
+        return union_all(joined).where(same_day).drop("_day")
+
     def products(self, *columns: str) -> DataFrame:
         """The catalogue by ``id_produto``; the name is ``nome_produto``."""
         renamed = self.tables["produto"].withColumnsRenamed({"id": "id_produto", "nome": "nome_produto"})

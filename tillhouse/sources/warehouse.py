@@ -188,9 +188,17 @@ class StoredTable:
         if name in self.parts:
             self._publish(self.schema, {}, dropped=[name])
 
-    def replace(self, rows: DataFrame, partition: Column | None = None, order: Sequence[str] = ()) -> StoredTable:
-        """Make ``rows``, which may derive from it, the whole table: the part `WHOLE`, or partitions in ``order``."""
-        parts = {WHOLE: self._write(rows)} if partition is None else self._write_partitions(rows, partition, order)
+    def replace(
+        self, rows: DataFrame, partition: Column | None = None, order: Sequence[str] = (), together: Sequence[str] = ()
+    ) -> StoredTable:
+        """Make ``rows``, which may derive from it, the whole table: the part `WHOLE`, or partitions in ``order``.
+
+        A partition's rows that agree in the columns ``together`` go to one file, unless they are too many for a task.
+        """
+        if partition is None:
+            parts = {WHOLE: self._write(rows)}
+        else:
+            parts = self._write_partitions(rows, partition, order, together)
         self._publish(rows.schema, parts, dropped=self.parts)
         return self
 
@@ -217,9 +225,11 @@ class StoredTable:
         rows.write.parquet(folder, partitionBy=partition_by)
         return folder
 
-    def _write_partitions(self, rows: DataFrame, partition: Column, order: Sequence[str]) -> dict[str, str]:
+    def _write_partitions(
+        self, rows: DataFrame, partition: Column, order: Sequence[str], together: Sequence[str] = ()
+    ) -> dict[str, str]:
         # Each partition starts as a few shards. Rebalancing merges small ones and splits large ones further.
-        shard = F.pmod(F.hash(*rows.columns), F.lit(_SHARDS_PER_PARTITION))
+        shard = F.pmod(F.hash(*(together or rows.columns)), F.lit(_SHARDS_PER_PARTITION))
         named = rows.withColumns({_PARTITION: partition_name(partition), "_shard": shard})
         balanced = named.hint("rebalance", _PARTITION, "_shard").drop("_shard")
         folder = self._write(balanced.sortWithinPartitions(_PARTITION, *order), _PARTITION)
