@@ -1,5 +1,8 @@
 """Larger tables get more tasks, not larger ones."""
 
+import math
+from importlib import import_module
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from tillhouse.sources.parquet import ParquetFolder
 from tillhouse.sources.warehouse import Warehouse
 
 MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+INPUT_PER_PARTITION = "spark.tillhouse.inputPerPartition"
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # A few thousand rows stand for tables that are far too large for the session's two partitions.
@@ -21,18 +25,21 @@ CRAMPED = {
 
 @pytest.fixture
 def cramped(spark):
-    share = {"spark.tillhouse.inputPerPartition": str(64_000 // spark.sparkContext.defaultParallelism)}
+    share = {INPUT_PER_PARTITION: str(64_000 // spark.sparkContext.defaultParallelism)}
     with settings(spark, CRAMPED | share):
         yield spark
 
 
 def shop(folder, orders):
     """Tables with ``orders`` orders of four lines each."""
-    lines = ((line, line // 4, line, "N") for line in range(4 * orders))
+    heads = ((order, "2024-01-01", "FINALIZADO", "SP", "9.00") for order in range(orders))
+    lines = ((line, line // 4, line, "N", 1, "2.00") for line in range(4 * orders))
     return write_tables(
         folder,
-        pedido=records("id data status", *((order, "2024-01-01", "FINALIZADO") for order in range(orders))),
-        pedido_item=records("id id_pedido id_produto flg_cancelado", *lines),
+        pedido=records("id data status sgl_uf_entrega vlr_total", *heads),
+        pedido_item=records("id id_pedido id_produto flg_cancelado qtd_produto vlr_unitario", *lines),
+        produto=records("id nome id_marca", (1, "Caneca", 1)),
+        marca=records("id nome", (1, "Alfa")),
     )
 
 
@@ -60,3 +67,20 @@ def test_a_session_keeps_its_own_merged_size_and_its_larger_number_of_partitions
     with settings(cramped, own):
         Sales.in_folder(cramped, shop(tmp_path, 1500)).lines()
         assert {name: cramped.conf.get(name) for name in own} == own
+
+
+@pytest.mark.parametrize("package, query", [
+    ("quality", "quality_report"),
+])
+def test_a_query_joins_its_sales_in_as_many_tasks_as_their_size_calls_for(cramped, tmp_path, package, query):
+    folder, context = shop(tmp_path, 1500), cramped.sparkContext
+    stored = sum(path.stat().st_size for name in ("pedido", "pedido_item") for path in tmp_path.glob(f"{name}.*/*"))
+    context.setLocalProperty("spark.jobGroup.id", query)
+    try:
+        getattr(import_module(f"tillhouse.{package}.queries"), query)(cramped, folder).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert math.ceil(stored / int(cramped.conf.get(INPUT_PER_PARTITION))) in {stage.numTasks for stage in stages}
