@@ -70,6 +70,7 @@ def test_a_session_keeps_its_own_merged_size_and_its_larger_number_of_partitions
 
 
 @pytest.mark.parametrize("package, query", [
+    ("quality", "validate_refined_layer"),
     ("quality", "quality_report"),
     ("quality", "reconcile_marts_by_month"),
     ("marts", "refresh_region_ranking"),
