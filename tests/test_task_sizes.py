@@ -73,6 +73,7 @@ def test_a_session_keeps_its_own_merged_size_and_its_larger_number_of_partitions
     ("quality", "validate_refined_layer"),
     ("quality", "quality_report"),
     ("quality", "reconcile_marts_by_month"),
+    ("marts", "publish_ranking_reports"),
     ("marts", "refresh_region_ranking"),
     ("analytics", "cancellation_losses"),
     ("analytics", "brand_penetration"),
