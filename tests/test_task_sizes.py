@@ -76,6 +76,7 @@ def test_a_session_keeps_its_own_merged_size_and_its_larger_number_of_partitions
     ("marts", "publish_ranking_reports"),
     ("marts", "refresh_region_ranking"),
     ("analytics", "cancellation_losses"),
+    ("marts", "top_products_by_region"),
     ("analytics", "brand_penetration"),
     ("marts", "regional_sales"),
 ])
