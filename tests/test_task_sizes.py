@@ -83,6 +83,7 @@ def test_a_session_keeps_its_own_merged_size_and_its_larger_number_of_partitions
     ("marts", "sales_kpis"),
     ("analytics", "channel_campaign_sales"),
     ("quality", "order_total_mismatches"),
+    ("marts", "best_sellers_by_state"),
 ])
 def test_a_query_joins_its_sales_in_as_many_tasks_as_their_size_calls_for(cramped, tmp_path, package, query):
     folder, context = shop(tmp_path, 1500), cramped.sparkContext
