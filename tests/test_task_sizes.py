@@ -97,3 +97,21 @@ def test_a_query_joins_its_sales_in_as_many_tasks_as_their_size_calls_for(crampe
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query))
     stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
     assert math.ceil(stored / int(cramped.conf.get(INPUT_PER_PARTITION))) in {stage.numTasks for stage in stages}
+
+
+@pytest.mark.parametrize("package, query, view", [
+    ("plans", "daily_batch_run", "lines_or_order"),
+])
+def test_a_job_that_rewrites_its_sales_still_joins_them_in_small_tasks(
+    cramped, tmp_path, monkeypatch, package, query, view
+):
+    join, largest = getattr(Sales, view), []
+
+    def measured_join(sales, *columns):
+        lines = join(sales, *columns)
+        largest.append(largest_task(lines))
+        return lines
+
+    monkeypatch.setattr(Sales, view, measured_join)
+    getattr(import_module(f"tillhouse.{package}.queries"), query)(cramped, shop(tmp_path, 1500))
+    assert max(largest) < 6000 / 4
