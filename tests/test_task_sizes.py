@@ -103,6 +103,7 @@ def test_a_query_joins_its_sales_in_as_many_tasks_as_their_size_calls_for(crampe
     ("plans", "daily_batch_run", "lines_or_order"),
     ("plans", "stage_run_times", "lines_or_order"),
     ("dimensions", "publish_star_schema", "live_lines"),
+    ("quality", "validate_star_schema", "live_lines"),
 ])
 def test_a_job_that_rewrites_its_sales_still_joins_them_in_small_tasks(
     cramped, tmp_path, monkeypatch, package, query, view
