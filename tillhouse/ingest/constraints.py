@@ -26,7 +26,7 @@ from tillhouse.model import CUSTOMERS, PSEUDONYMS, ForeignKey, TableSpec
 from tillhouse.operators.hierarchy import ancestors
 from tillhouse.operators.relational import join_groups, union_all
 from tillhouse.operators.sieve import sifted
-from tillhouse.operators.sizing import keys_fit_a_broadcast
+from tillhouse.operators.sizing import fits_a_broadcast, keys_fit_a_broadcast
 from tillhouse.operators.staging import stage
 from tillhouse.sources.parquet import Tables
 from tillhouse.sources.warehouse import Warehouse
@@ -56,22 +56,25 @@ class Delivery:
     def stored_keys(self, known: DataFrame) -> DataFrame:
         """The distinct delivered keys that are among the ``known``."""
         key = known.columns
-        in_range = known.where(all_of(F.col(column).between(*self.spans[column]) for column in key))
         delivered = self.records.select(*key)
         if self._is_small:
-            found = in_range.join(F.broadcast(delivered), key, "left_semi")
+            found = self._in_range(known).join(F.broadcast(delivered), key, "left_semi")
         else:
-            found = sifted(in_range, delivered, self.count).join(delivered.distinct(), key, "left_semi")
+            found = self._candidates(known).join(delivered.distinct(), key, "left_semi")
         return self.as_findings(found.distinct().withColumn(_FINDING, F.lit(True)))
 
     def missing_keys(self, known: DataFrame) -> tuple[DataFrame, Column]:
         """Findings about the keys that the records refer to, and the test that tells from them which aren't ``known``.
 
-        Of a large delivery nearly all keys are known, so only the others are brought back to the records.
+        Where both sides are large, nearly all keys are known, so only the others are brought back to the records.
         """
-        key, found = known.columns, self.stored_keys(known)
+        key = known.columns
+        not_found = F.col(*key).isNotNull() & F.col(_FINDING).isNull()
         if self._is_small:
-            return found, F.col(*key).isNotNull() & F.col(_FINDING).isNull()
+            return self.stored_keys(known), not_found
+        found = self._candidates(known).distinct().withColumn(_FINDING, F.lit(True))
+        if fits_a_broadcast(known):
+            return found, not_found
         # The join is an outer one because Spark would move an anti join back in front of `distinct`.
         missing = self.records.select(*key).dropna().distinct().join(found, key, "left").where(F.isnull(_FINDING))
         return missing.withColumn(_FINDING, F.lit(True)), F.col(_FINDING)
@@ -80,6 +83,14 @@ class Delivery:
         """``per_key``, which has at most one row for each record, broadcast if the delivery is small."""
         return F.broadcast(per_key) if self._is_small else per_key
 
+    def _in_range(self, known: DataFrame) -> DataFrame:
+        return known.where(all_of(F.col(column).between(*self.spans[column]) for column in known.columns))
+
+    def _candidates(self, known: DataFrame) -> DataFrame:
+        """The ``known`` keys that may have been delivered. A sieve costs a scan, which few keys aren't worth."""
+        in_range, delivered = self._in_range(known), self.records.select(*known.columns)
+        return in_range if fits_a_broadcast(known) else sifted(in_range, delivered, self.count)
+
     @cached_property
     def _is_small(self) -> bool:
         return keys_fit_a_broadcast(self.records.sparkSession, self.count)

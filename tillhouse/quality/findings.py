@@ -83,16 +83,28 @@ def field_violations(tables: Tables, names: Sequence[str] = ("pedido", "pedido_i
     return listed.groupBy("tabela", "chave", "regra").agg(F.count("*").alias("qtd_registros"))
 
 
-def orphans(tables: Tables, table: str, column: str) -> DataFrame:
-    """The values of a foreign key that have no parent, null included, each with the rows that hold it.
+def references(tables: Tables, table: str, column: str) -> DataFrame:
+    """Each value of a foreign key, null included, with the rows that hold it and its parent's key, ``pai``, if any.
 
     The rows are counted before the join, so a value that a third of the table holds is one row.
-    The join is an outer one because Spark would move an anti join back in front of the count.
     """
     foreign_key = next(key for key in SPECS[table].foreign_keys if key.column == column)
     held = tables[table].groupBy(column).agg(F.count("*").alias("qtd_registros"))
     parents = tables[foreign_key.parent].select(F.col(foreign_key.parent_column).alias("pai")).distinct()
-    return held.join(parents, F.col(column) == F.col("pai"), "left").where(F.col("pai").isNull()).select(
+    return held.join(parents, F.col(column) == F.col("pai"), "left")
+
+
+def lacks_parent() -> Column:
+    """Whether one of the `references` leads nowhere."""
+    return F.col("pai").isNull()
+
+
+def orphans(tables: Tables, table: str, column: str) -> DataFrame:
+    """The values of a foreign key that have no parent, null included, each with the rows that hold it.
+
+    They come from an outer join because Spark would move an anti join back in front of the count.
+    """
+    return references(tables, table, column).where(lacks_parent()).select(
         F.lit(f"{table}.{column}").alias("subject"), F.col(column).cast("string").alias("valor"), "qtd_registros"
     )
 

@@ -17,11 +17,12 @@ from tillhouse.functions.arithmetic import amount, or_zero, percentage, sum_or_z
 from tillhouse.marts.publish import BEST_SELLERS, BRAND_PERFORMANCE
 from tillhouse.model import REFINED
 from tillhouse.operators.relational import union_all
+from tillhouse.operators.staging import stage, staging_scope
 from tillhouse.quality.report import Report, file_report, status_if
 from tillhouse.sales import Sales, order_month
 from tillhouse.session import concurrently
 from tillhouse.sources.literal import literal_rows
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import StoredTable, Warehouse
 from tillhouse.status import ERROR, SUCCESS, WARNING
 from tillhouse.timing import Stopwatch
 
@@ -34,19 +35,23 @@ ATTAINMENT_TOLERANCE = Decimal("0.01")
 
 _SCHEMA = "check_name string, status string, observed decimal(38,2)"
 
+# How many of the best sellers mart's rows a row stands for.
+_ROWS = "qtd_linhas"
+
 log = logging.getLogger(__name__)
 
 
-def rank_integrity(best_sellers: DataFrame) -> DataFrame:
+def rank_integrity(best_sellers: DataFrame, weight: str | None = None) -> DataFrame:
     """Per month and state: whether the ranks start at 1, and how many gaps they have.
 
     ``qtd_gaps`` counts every rank that isn't its predecessor plus 1, so ties count.
     ``qtd_gaps_reais`` counts only the ranks that no tie explains. Tied rows are counted first,
-    and the window sees each distinct rank once.
+    and the window sees each distinct rank once. The column ``weight`` says how many rows each stands for.
     """
     group, rank, tied = ["mes_ano", "sgl_uf_entrega"], F.col("posicao"), F.col("count")
     ascending = Window.partitionBy(*group).orderBy("posicao")
-    ranks = best_sellers.groupBy(*group, "posicao").count().withColumns({
+    size = F.sum(weight) if weight else F.count("*")
+    ranks = best_sellers.groupBy(*group, "posicao").agg(size.alias("count")).withColumns({
         "jumps": or_zero((rank != F.lag(rank).over(ascending) + 1).cast("int")),
         "ahead": F.sum(tied).over(ascending) - tied,
     })
@@ -97,14 +102,16 @@ def reconcile_by_month(best_sellers: DataFrame, kpis: DataFrame, sales: Sales) -
     return reconcile(union_all(refined), union_all(trusted), "mes_ano", "medida")
 
 
+@staging_scope()
 def refined_checks(warehouse: Warehouse, sales: Sales, today: date, stopwatch: Stopwatch | None = None) -> DataFrame:
     """One row per check of the stored marts. Checks that can't run give an ERROR, and the others go on."""
     stopwatch = stopwatch or Stopwatch()
     a, b = warehouse.refined(BEST_SELLERS.table), warehouse.refined(BRAND_PERFORMANCE.table)
+    ranked = _best_sellers_reader(a)
     groups: dict[tuple[str, ...], Callable[[], DataFrame]] = {
-        ("rows_a", "filled_uf", "filled_name", "date_range"): lambda: _coverage(a.read(), today),
-        ("rank_start", "rank_gaps"): lambda: _ranks(a.read()),
-        ("units",): lambda: _agreement("units", a.read(), "total_qtd", sales.live_lines("qtd_produto"), "qtd_produto"),
+        ("rows_a", "filled_uf", "filled_name", "date_range"): lambda: _coverage(ranked(), today),
+        ("rank_start", "rank_gaps"): lambda: _ranks(ranked()),
+        ("units",): lambda: _agreement("units", ranked(), "total_qtd", sales.live_lines("qtd_produto"), "qtd_produto"),
         ("rows_b", "attainment", "negatives"): lambda: _percentages(b.read()),
         ("idle_brands",): lambda: _idle_brands(b.read(), sales.tables["marca"]),
         ("value",): lambda: _agreement("value", b.read(), "vlr_total_vendido", sales.orders("vlr_total"), "vlr_total"),
@@ -132,6 +139,21 @@ def validate_refined(
     return file_report(warehouse, REFINED, refined_checks(warehouse, sales, run_time.date(), stopwatch), run_time)
 
 
+def _best_sellers_reader(mart: StoredTable) -> Callable[[], DataFrame]:
+    """What gives the checks the best sellers: tied rows merged into one, from a single scan of the mart.
+
+    If that scan fails, each check reads the mart itself, so a damaged column stops only those that need it.
+    """
+    named = F.when(F.col("nome_produto").isNotNull(), True).alias("nome_produto")
+    try:
+        tied = mart.read().groupBy("mes_ano", "sgl_uf_entrega", "posicao", named)
+        merged = stage(tied.agg(F.count("*").alias(_ROWS), F.sum("total_qtd").alias("total_qtd")))
+    except Exception:
+        log.warning("could not read all of %s; its checks run separately", mart.folder)
+        return lambda: mart.read().withColumn(_ROWS, F.lit(1))
+    return lambda: merged
+
+
 def _result(name: str, status: Column, observed: Column | None = None) -> Column:
     """A check's result. One whose status is null is left out."""
     value = F.lit(None) if observed is None else observed
@@ -148,7 +170,10 @@ def _evaluate(rows: DataFrame, *results: Column) -> DataFrame:
 
 
 def _coverage(best_sellers: DataFrame, today: date) -> DataFrame:
-    size, with_state, with_name = F.count("*"), F.count("sgl_uf_entrega"), F.count("nome_produto")
+    def filled(column: str) -> Column:
+        return sum_or_zero(F.when(F.col(column).isNotNull(), F.col(_ROWS)))
+
+    size, with_state, with_name = sum_or_zero(_ROWS), filled("sgl_uf_entrega"), filled("nome_produto")
     sparse = (size == 0) | (F.least(with_state, with_name) * 100 < size * REQUIRED_FILL)
     return _evaluate(
         best_sellers,
@@ -163,7 +188,7 @@ def _coverage(best_sellers: DataFrame, today: date) -> DataFrame:
 
 def _ranks(best_sellers: DataFrame) -> DataFrame:
     return _evaluate(
-        rank_integrity(best_sellers),
+        rank_integrity(best_sellers, _ROWS),
         _count("rank_start", F.count_if(F.col("min_posicao") != 1), ERROR),
         _count("rank_gaps", sum_or_zero("qtd_gaps"), WARNING),
     )
