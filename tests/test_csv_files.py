@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import as_text, settings
 from tillhouse.operators.staging import stage
+from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import read_deliveries, stray_files
 
 TABLES = ["pedido", "pedido_item", "produto"]
@@ -106,6 +107,33 @@ def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path, split_bytes):
     assert [row.registro for row in read(spark, tmp_path, split_bytes)] == written
 
 
+def test_a_record_of_two_lines_gets_no_other_text_sorted_or_copied(spark, tmp_path, monkeypatch):
+    copied, windowed = [], []
+
+    def recording(rows, *arguments):
+        staged = stage(rows, *arguments)
+        if "registro" in rows.columns:
+            copied.append(staged.count())
+            windowed.append("Window" in rows._jdf.queryExecution().executedPlan().toString())
+        return staged
+
+    monkeypatch.setattr(csv_files, "stage", recording)
+    written = [f'{number},"two\nlines"' if number == 500 else f'{number},"one"' for number in range(1000)]
+    write(tmp_path, "produto.csv", "\n".join(["id,nome", *written]))
+    assert [row.registro for row in read(spark, tmp_path)] == written
+    assert max(copied) < 10 and not any(windowed)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "1", "-1"], ids=["broadcast", "sifted", "shuffled"])
+def test_long_cells_repeats_and_empty_lines_survive_however_the_lines_are_joined(spark, tmp_path, threshold):
+    long_cell = '1,"' + "line\n\n" * 4500 + '"'
+    written = [long_cell, ",", '2,"a\nb"', '2,"a\nb"', '3,"a\nb","c\nd"', '4,"never closed', *["5,again"] * 5000]
+    write(tmp_path, "produto.csv", "\n\n".join(["id,nome,descricao", *written]))
+    write(tmp_path, "pedido.csv", "id\n1\n")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert [row.registro for row in read(spark, tmp_path, 20_000)] == ["1", *written]
+
+
 def test_known_files_are_skipped_unless_they_were_sent_again(spark, tmp_path):
     folder = tmp_path / "entregas de março 100%"
     write(folder, "pedido_1.csv", "id\nknown\n")

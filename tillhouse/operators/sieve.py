Find multi-line CSV records without sorting their whole split

Symptom: In load_csv_folder, one quoted line break made a task hold every line of its file split, each with its text, header and path.
Evidence: At ten times sf0.1, 856,215 lines (103 MB) were shuffled and sorted to rejoin 3,403 records. That window was the largest task of the load at 126 MB, and it grows with the split size.
Fix: The window sorts only the numbers of the lines that can open or close a cell. A Bloom filter of at most 32 MB then picks out the lines of multi-line records, and the rest go from the file straight to the parser. Tables with such records cost one more scan; the others one less.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2004 -> 1869 s, shuffle 1.83 -> 0.82 GB, spill 0.32 -> 0.00 GB, read 13.49 -> 9.51 GB, longest task 54 -> 50 s, peak JVM execution memory of a task 839 -> 436 MB; at 6 GB of input CPU 9863 -> 8229 s, shuffle 10.78 -> 4.80 GB, spill 8.89 -> 3.14 GB, read 83.02 -> 58.55 GB, longest task 53 -> 52 s, peak JVM execution memory of a task 2986 -> 2986 MB; with hot keys, at 1 GB of input CPU 1936 -> 1390 s, shuffle 1.72 -> 0.79 GB, spill 0.24 -> 0.00 GB, read 12.83 -> 9.25 GB, longest task 52 -> 39 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -30,6 +30,14 @@ def sifted(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     return rows if broadcasts_are_off(rows.sparkSession) else Sieve(keys, count).passed(rows)
 
 
+def parted(rows: DataFrame, keys: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The `sifted` ``rows``, and all the others."""
+    if broadcasts_are_off(rows.sparkSession):
+        return rows, rows.where(F.lit(False))
+    sieve = Sieve(keys, count)
+    return sieve.passed(rows), sieve.stopped(rows)
+
+
 class Sieve:
     """Parts rows, without moving them, into those that may have one of ``count`` ``keys`` and those that can't.
 

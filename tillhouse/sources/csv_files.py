@@ -3,8 +3,8 @@
 Spark's CSV reader has one header for all files, loses a record's original text, and reads a
 file in a single task as soon as cells may hold line breaks. Here files are read as lines, in
 splits of any size. Whether a split starts inside a quoted cell follows from a short summary of
-the splits before it, so even one huge file is spread over the cluster. Only the splits in which
-a cell does span lines are shuffled and stored. All others go from the file straight to the parser.
+the splits before it, so even one huge file is spread over the cluster. Only the records that do
+span lines have their text shuffled and stored. All others go from the file straight to the parser.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from tillhouse.functions.dates import utc_clock_time
 from tillhouse.model import HOLIDAYS, PERIOD_TARGETS, SPECS
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.relational import join_groups, union_all
+from tillhouse.operators.sieve import parted
 from tillhouse.operators.staging import stage
 from tillhouse.session import prepare_session
 from tillhouse.sources.literal import literal_rows
@@ -34,6 +35,9 @@ _TABLE_NAMES = sorted((spec.delivered_as for spec in (*SPECS.values(), HOLIDAYS,
 # More lines than this can't be in one split.
 _LINES_PER_SPLIT = 2**32
 
+# A quote that never closes may reach over a whole split, so the lines behind it are listed this many at a time.
+_LINES_PER_LIST = 4096
+
 _FILE = ["arquivo", "recebido_em"]
 _SPLIT = ["arquivo", "split"]
 _ORIGIN = ("id", "arquivo", "tabela", "cabecalho", "linha", "recebido_em")
@@ -75,15 +79,16 @@ def read_deliveries(
     files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     lines = {table: _lines(files, table, modified) for table, modified in oldest.items()}
     splits = _describe_splits(_classified(union_all(lines.values())))
-    splits = stage(splits.join(new.select("arquivo", F.lit(True).alias("is_new")), "arquivo", "left"))
+    splits = stage(splits.join(new.select("arquivo", "tabela", F.lit(True).alias("is_new")), "arquivo", "left"))
     # Each table has a scan of its own, so that a reader of one table opens no other's files.
-    placed = union_all(_placed(own, splits).withColumn("tabela", F.lit(table)) for table, own in lines.items())
+    placed = {table: _placed(own, splits).withColumn("tabela", F.lit(table)) for table, own in lines.items()}
+    open_splits = splits.where(F.col("is_new") & F.col("has_open_cells"))
+    with_open_cells = sorted(row.tabela for row in open_splits.select("tabela").distinct().collect())
 
     text = F.col("registro")
-    records.append(placed.where(~F.col("has_open_cells")).select(*_ORIGIN, text))
-    if not splits.where("has_open_cells").isEmpty():
-        pieces = stage(_with_record_starts(_classified(placed.where("has_open_cells"))), staging)
-        records.append(stage(_join_continued_lines(pieces), staging))
+    records += [own.select(*_ORIGIN, text) for table, own in placed.items() if table not in with_open_cells]
+    if with_open_cells:
+        records.append(_whole_records(union_all(placed[table] for table in with_open_cells), staging))
     # Only the carriage return that ends a record belongs to the line ending.
     whole = union_all(records).withColumn("registro", _without_final_return(text))
     return whole.where((F.col("linha") > 1) & (text != ""))
@@ -184,13 +189,44 @@ def _placed(lines: DataFrame, splits: DataFrame) -> DataFrame:
     return wanted.withColumns({"id": F.col("split_number") * _LINES_PER_SPLIT + row, "linha": F.col("offset") + row})
 
 
+def _whole_records(lines: DataFrame, staging: str | None) -> DataFrame:
+    """The records of the `_placed` ``lines``. Nearly all that have a single line stay in their scan."""
+    starts = stage(_spanning_lines(_classified(lines.where("has_open_cells"))))
+    suspects, single = parted(lines.select(*_ORIGIN, "registro"), starts.select("id"), starts.count())
+    pieces = stage(suspects.join(starts, "id", "left"), staging)
+    return union_all([single, stage(_join_continued_lines(pieces), staging)])
+
+
+def _spanning_lines(lines: DataFrame) -> DataFrame:
+    """The ``id`` and ``start`` of the `_classified` ``lines`` that leave a cell open or begin inside one.
+
+    Only the lines that may change the state and each split's last one are sorted, without their text.
+    Each of them begins in the same state as the lines that were left out just before it.
+    """
+    line, row = F.col("id"), F.col("linha") - F.col("offset")
+    opens, continues = F.col("flips") == 1, F.col("start") < F.col("linha")
+    turns = lines.where(opens | F.col("resets") | (row == F.col("size"))).select(
+        "split_number", "id", "linha", "flips", "resets", "entry_flips", "entry_opener"
+    )
+    previous = F.coalesce(F.lag(line).over(_in_split()), F.col("split_number") * _LINES_PER_SPLIT)
+    runs = _with_record_starts(turns).withColumn("first", F.when(continues, previous + 1).otherwise(line))
+    heads = F.explode(F.sequence("first", line, F.lit(_LINES_PER_LIST)))
+    lists = runs.where(opens | continues).withColumn("first", heads)
+    listed = F.sequence("first", F.least(F.col("first") + _LINES_PER_LIST - 1, line))
+    return lists.select(F.explode(listed).alias("id"), "start")
+
+
 def _with_record_starts(lines: DataFrame) -> DataFrame:
     """``lines`` with ``start``: the number of the line on which their record starts."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
+    in_split = _in_split()
     inside = (F.col("flips_before") + F.when(F.col("was_reset"), 0).otherwise(F.col("entry_flips"))) % 2 == 1
     opener = F.max(F.when(F.col("flips") == 1, F.col("linha"))).over(_before(in_split))
     start = F.when(inside, F.coalesce(opener, "entry_opener")).otherwise(F.col("linha"))
-    return _with_flips_before(lines, in_split).select(*_ORIGIN, "registro", "flips", start.alias("start"))
+    return _with_flips_before(lines, in_split).withColumn("start", start)
+
+
+def _in_split() -> WindowSpec:
+    return Window.partitionBy("split_number").orderBy("id")
 
 
 def _with_flips_before(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -208,10 +244,10 @@ def _before(order: WindowSpec) -> WindowSpec:
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """One row per record. The lines after a quote that never closes stay records of their own."""
+    """One row per record. Lines without a ``start``, or after a quote that never closes, are records of their own."""
     record, text = ["arquivo", "start"], F.col("registro")
     continues = F.col("start") < F.col("linha")
-    spans_lines = continues | (F.col("flips") == 1)
+    spans_lines = F.col("start").isNotNull()
     continuations = lines.where(continues).withColumn("registro", _without_final_return(text))
     closers = continuations.where(is_well_formed(continuing_a_cell("registro")))
     closed = closers.select(*record, F.lit(True).alias("closed"))
