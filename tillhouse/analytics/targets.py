Sum the sales of target_attainment by day before shuffling them

Symptom: target_attainment shuffled 394 MB for 76 MB of input.
Evidence: Every task saw every day, so 1.5 million daily sums left the tasks as 5.9 million partial ones (148 MB). They were then shuffled twice more (79 MB), days outside all target periods included.
Fix: Finish those sums in the task that makes them. Each task takes an even range of days, a Bloom filter of at most 32 MB keeps the scopes and days that a target covers, and one aggregate replaces two. No table is broadcast by hint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 875 -> 627 s, shuffle 4.55 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 388 -> 258 MB; at 6 GB of input CPU 4059 -> 2573 s, shuffle 35.26 -> 12.27 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 830 -> 436 MB; with hot keys, at 1 GB of input CPU 780 -> 619 s, shuffle 3.53 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 388 -> 258 MB.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import amount, percentage, sum_or_zero
 from tillhouse.functions.logic import all_of
 from tillhouse.operators.relational import join_groups, sum_by, union_all
+from tillhouse.operators.sieve import sifted
+from tillhouse.operators.sizing import initial_partitions, partitions_for
 from tillhouse.operators.staging import stage
 from tillhouse.sales import Sales, line_value
 
@@ -19,6 +21,10 @@ SCOPE = ("id_marca", "id_categoria", "id_canal", "id_geografia")
 # The `id_tipo_meta` of targets in units. All others are in money.
 UNITS_TARGET = 2
 
+# Sales are sifted by blocks of days. Block numbers wrap around, so even an endless period has only so many.
+_DAYS_PER_BLOCK = 32
+_BLOCKS = 64
+
 
 def target_attainment(sales: Sales, targets: DataFrame) -> DataFrame:
     """Per target, the completed sales in its scope and period, both ends included, and their percentage of it.
@@ -35,11 +41,11 @@ def target_attainment(sales: Sales, targets: DataFrame) -> DataFrame:
     readings = targets.select("*", F.inline(ends))
 
     # With the days of the readings added, each of them finds its total by equality.
-    days = union_all([_daily_sales_per_scope(sales, targets), readings.select(*SCOPE, "data")])
+    asked = readings.select(*SCOPE, "data", F.lit(1).alias("leituras"))
+    days = sum_by(union_all([_daily_sales_per_scope(sales, targets), asked]), [*SCOPE, "data"])
     to_date = Window.partitionBy(*SCOPE).orderBy("data")
-    running = days.groupBy(*SCOPE, "data").agg(
-        F.sum(F.sum("qtd")).over(to_date).alias("qtd"), F.sum(F.sum("receita")).over(to_date).alias("receita")
-    )
+    running = days.withColumns({name: F.sum(name).over(to_date) for name in ("qtd", "receita")})
+    running = running.where(F.col("leituras").isNotNull())
 
     total = F.when(F.col("id_tipo_meta") == UNITS_TARGET, F.col("qtd")).otherwise(F.col("receita"))
     signed = F.when(F.col("periodo_inicio") <= F.col("periodo_fim"), F.col("sinal") * total)
@@ -50,14 +56,18 @@ def target_attainment(sales: Sales, targets: DataFrame) -> DataFrame:
 
 
 def _daily_sales_per_scope(sales: Sales, targets: DataFrame) -> DataFrame:
-    """Units and revenue per day for each scope that some target has.
+    """Partial sums of units and revenue for each scope and day that some target covers, and for a few others.
 
     Lines are summed per day and finest scope first, and only those sums are repeated for the wider scopes.
+    Each task takes a range of days, so the parts of a wider scope's day add up before the next shuffle.
+    The ranges are of even size: a day that has too many lines is cut by scope.
     """
     lines = sales.sold_lines("id_canal", "id_geografia_entrega", "qtd_produto", "vlr_unitario")
     finest = (
         sales.with_products(lines, "id_marca", "id_categoria")
         .withColumnRenamed("id_geografia_entrega", "id_geografia")
+        .select(*SCOPE, "data", "qtd_produto", "vlr_unitario")
+        .repartitionByRange(_day_ranges(sales), "data", *SCOPE)
         .groupBy(*SCOPE, "data")
         .agg(F.sum("qtd_produto").alias("qtd"), F.sum(line_value()).alias("receita"))
     )
@@ -72,5 +82,29 @@ def _daily_sales_per_scope(sales: Sales, targets: DataFrame) -> DataFrame:
     ]
     scoped = finest.select(F.explode(F.array(*scopes)).alias("escopo"), "data", "qtd", "receita")
     widened = scoped.where(F.col("escopo").isNotNull()).select("escopo.*", "data", "qtd", "receita")
-    # Spark moves this join in front of the sum while the scopes in use can be broadcast.
-    return join_groups(sum_by(widened, [*SCOPE, "data"]), targets.select(*SCOPE).distinct(), SCOPE, "left_semi")
+    covered = _covered_blocks(targets)
+    return sifted(widened.withColumn("chave", _block_key(_block("data"))), covered, covered.count()).drop("chave")
+
+
+def _day_ranges(sales: Sales) -> int:
+    """How many tasks sum the lines. Left to itself, Spark would merge them by the small size of their shuffle."""
+    orders, lines = sales.tables["pedido"], sales.tables["pedido_item"]
+    spark = lines.sparkSession
+    return max(partitions_for(orders, lines) or initial_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def _covered_blocks(targets: DataFrame) -> DataFrame:
+    """The `_block_key` of each block of days that a target's period touches."""
+    first, last = _block("periodo_inicio"), _block("periodo_fim")
+    blocks = F.explode(F.sequence(first, F.least(last, first + _BLOCKS - 1)))
+    touched = targets.where(F.col("periodo_inicio") <= F.col("periodo_fim")).withColumn("bloco", blocks)
+    return touched.select(_block_key(F.col("bloco")).alias("chave"))
+
+
+def _block(day: str) -> Column:
+    return F.floor(F.unix_date(day) / _DAYS_PER_BLOCK)
+
+
+def _block_key(block: Column) -> Column:
+    """A hash of the row's scope and a ``block``. Hashing skips nulls, which would make brand 1 look like channel 1."""
+    return F.xxhash64(F.pmod(block, _BLOCKS), *(F.coalesce(F.col(name).cast("bigint"), F.lit(-1)) for name in SCOPE))
